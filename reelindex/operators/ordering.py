@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelindex.runtime import materialize, small_table
 from reelindex.schemas import LONG, record
@@ -57,13 +56,13 @@ def number_rows(rows: DataFrame, order_by: Order, within: Sequence[str] = ()) ->
     Blocks are numbered in parallel and shifted by the sizes of those before them. Only these sizes are
     fetched: one row per block, and one more per group.
     """
-    blocks = sorted_blocks(rows, [*within, *order_by])
-    piece = [*within, "block"]
+    blocks = sorted_blocks(rows, [*within, *order_by]).withColumn("piece", F.struct("block", *within))
+    sizes = blocks.groupBy("piece").agg(F.min("serial"), F.count("*")).collect()
     shifts, numbered = [], Counter()
-    sizes = blocks.groupBy(*piece).agg(F.min("serial"), F.count("*"))
-    for *group, block, first_serial, size in sorted(sizes.collect(), key=lambda row: row.block):
-        shifts.append((*group, block, numbered[tuple(group)] + 1 - first_serial))
-        numbered[tuple(group)] += size
-    schema = record(StructType([blocks.schema[name] for name in piece]), shift=LONG)
-    shifted = blocks.join(small_table(rows.sparkSession, shifts, schema), piece)
+    for piece, first_serial, size in sorted(sizes, key=lambda row: row.piece.block):
+        group = piece[1:]
+        shifts.append((piece.asDict(), numbered[group] + 1 - first_serial))
+        numbered[group] += size
+    schema = record(piece=blocks.schema["piece"].dataType, shift=LONG)
+    shifted = blocks.join(small_table(rows.sparkSession, shifts, schema), "piece")
     return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias("position"))

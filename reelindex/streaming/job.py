@@ -37,6 +37,8 @@ def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 class StreamJob(ABC):
     """Keeps tables under ``path`` current. Subclasses must make applying a batch twice harmless."""
 
+    # The tables that ``prepare`` takes as streams.
+    inputs = ("change_feed",)
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str):

@@ -120,6 +120,8 @@ class IndexLag(StreamJob):
     stored, and each batch matches anew the notices that its rows could concern.
     """
 
+    inputs = ("change_feed", "bulk_responses")
+
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = HOUR):
         super().__init__(spark, path)
         self.patience = patience
