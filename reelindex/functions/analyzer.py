@@ -60,6 +60,10 @@ class Analyzer:
         """A text's terms in order, repeats included."""
         return F.array_compact(self.positioned_terms(text))
 
+    def distinct_terms(self, text: Column) -> Column:
+        """A text's terms without repeats. A word that recurs is stemmed only once."""
+        return F.array_distinct(F.array_compact(self.filter_tokens(F.array_distinct(tokens(text)))))
+
 
 def is_among(token: Column, words: frozenset[str]) -> Column:
     return token.isin(sorted(words))

@@ -32,7 +32,7 @@ def genre_examples(catalogue: Catalogue, analyzer: Analyzer = Analyzer()) -> Dat
     """Every film with its ``split``, its genre ids as ``labels`` and its hashed terms as ``features``."""
     tags = catalogue.existing(catalogue.tags, genre_id="genre")
     labels = tags.groupBy(F.col("film_id").alias("id")).agg(F.collect_set("genre_id").alias("labels"))
-    hashed = F.transform(analyzer.terms(prose()), lambda term: F.pmod(F.hash(term), F.lit(FEATURES)))
+    hashed = F.transform(analyzer.distinct_terms(prose()), lambda term: F.pmod(F.hash(term), F.lit(FEATURES)))
     films = spread(catalogue.films).select("id", F.array_union(hashed, F.lit([_PRIOR])).alias("features"))
     return materialize(films.join(labels, "id", "left").withColumn("split", split_of(F.col("labels").isNotNull())))
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from reelindex.models.features import TEST, TRAIN, split_of
 from reelindex.runtime import materialize, run_together, small_table, stage
-from reelindex.schemas import DOUBLE, LONG, ROLES, STRING, record
+from reelindex.schemas import DOUBLE, LONG, ROLES, record
 from reelindex.sinks.tables import write_table
 from reelindex.sources.catalogue import Catalogue
 
@@ -25,7 +25,7 @@ KINDS = ("type", "genre", *ROLES)
 SHRINKAGE = 10.0
 RIDGE = 0.01
 
-_EFFECTS = record(kind=STRING, trait=STRING, films=LONG, excess=DOUBLE)
+_EFFECTS = record(trait=LONG, films=LONG, excess=DOUBLE)
 _BLEND = record(mean=DOUBLE, intercept=DOUBLE, coefficients=ArrayType(DOUBLE))
 
 
@@ -36,12 +36,13 @@ def rating_examples(catalogue: Catalogue) -> DataFrame:
 
 
 def film_traits(catalogue: Catalogue) -> DataFrame:
-    """The distinct (kind, trait) of every film, with its ``split`` and ``known`` rating. Each film has a type."""
-    types = catalogue.films.select("id", F.lit("type").alias("kind"), F.col("type").alias("trait"))
+    """Every film's distinct ``kind`` and hashed ``trait``, its type at least, with ``split`` and ``known``."""
+    types = catalogue.films.select("id", F.lit("type").alias("kind"), F.col("type").alias("value"))
     genres = catalogue.tags.select("film_id", F.lit("genre"), "genre_id")
     people = catalogue.listed_credits.select("film_id", "role", "person_id")
-    traits = types.union(genres.union(people).dropna().distinct())
-    return materialize(traits.join(rating_examples(catalogue).drop("rating"), "id"))
+    traits = types.union(genres.union(people).dropna())
+    hashed = traits.select("id", "kind", F.xxhash64("kind", "value").alias("trait"))
+    return materialize(hashed.join(rating_examples(catalogue).drop("rating"), "id").distinct())
 
 
 def _film_effects(traits: DataFrame, effects: DataFrame, mean: float) -> DataFrame:
@@ -49,7 +50,7 @@ def _film_effects(traits: DataFrame, effects: DataFrame, mean: float) -> DataFra
     own_excess, own_count = F.zeroifnull(F.col("known") - mean), F.col("known").isNotNull().cast("int")
     effect = F.zeroifnull((F.col("excess") - own_excess) / (F.col("films") - own_count + SHRINKAGE))
     by_kind = [F.zeroifnull(F.avg(F.when(F.col("kind") == kind, effect))) for kind in KINDS]
-    by_film = traits.join(effects, ["kind", "trait"], "left").groupBy("id", "split", "known")
+    by_film = traits.join(effects, "trait", "left").groupBy("id", "split", "known")
     return by_film.agg(F.array(*by_kind).alias("effects"))
 
 
@@ -64,7 +65,7 @@ class RatingModel:
     def fit(cls, examples: DataFrame, traits: DataFrame) -> "RatingModel":
         mean, variance = examples.agg(F.avg("known"), F.var_pop("known")).first()
         mean = (LOWEST + HIGHEST) / 2 if mean is None else mean
-        by_trait = traits.dropna(subset=["known", "trait"]).groupBy("kind", "trait")
+        by_trait = traits.dropna(subset="known").groupBy("trait")
         effects = stage(by_trait.agg(F.count("*").alias("films"), F.sum(F.col("known") - mean).alias("excess")))
         if not variance:
             return cls(effects, mean, mean, [0.0] * len(KINDS))

@@ -21,7 +21,8 @@ def assign_themes(bags: DataFrame, themes: int = THEMES, seed: int = 0) -> DataF
     if film_count == 0:
         return bags.select("id", F.lit(0).alias("cluster"))
     terms = F.flatten(F.transform("counts", lambda entry: F.array_repeat(entry["term"], entry["tf"].cast("int"))))
-    counted = HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="tf").transform(bags.withColumn("terms", terms))
+    hashing = HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="tf")
+    counted = hashing.transform(bags.withColumn("terms", terms))
     doc_freq = counted.select(Summarizer.numNonZeros(F.col("tf"))).first()[0].toArray()
     idf = np.log1p(film_count / np.maximum(doc_freq, 1))
     weighted = ElementwiseProduct(scalingVec=idf, inputCol="tf", outputCol="features").transform(counted)

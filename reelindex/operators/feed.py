@@ -47,35 +47,38 @@ def behind_the_mark(feed: DataFrame, period: timedelta = POLL_PERIOD) -> DataFra
     return late.select("change_id", "entity", "id", "updated_at", "mark", behind).distinct()
 
 
-def extend_bursts(bursts: DataFrame, edits: DataFrame, gap: timedelta) -> tuple[DataFrame, DataFrame]:
+def extend_bursts(bursts: DataFrame, edits: DataFrame, gap: timedelta) -> DataFrame:
     """Fold new, distinct edits into stored bursts: runs of edits to one row at most ``gap`` apart.
 
-    Returns the bursts to store, and the stored ones that an earlier burst has absorbed. Edits in one period
-    of length ``gap`` always share a burst, so they are aggregated first; what a window then holds for a
-    busy row is bounded by time, not by the number of its edits.
+    Returns the bursts that gained edits, and with ``edits`` 0 those that an earlier one has absorbed. Edits
+    in one period of length ``gap`` always share a burst, so they are aggregated first; what a window then
+    holds for a busy row is bounded by time, not by the number of its edits.
     """
-    row, gap_micros = ["entity", "id"], gap // MICROSECOND
-    span = [F.min("first_edit").alias("first_edit"), F.max("last_edit").alias("last_edit")]
-    totals = [*span, F.sum("edits").alias("edits")]
-
-    single = {"first_edit": F.col("updated_at"), "last_edit": F.col("updated_at"), "edits": F.lit(1)}
-    fresh = edits.withColumns(single).groupBy(*row, period_number("updated_at", gap).alias("period")).agg(*totals)
-    reach = fresh.groupBy(*row).agg(*span).toDF(*row, "earliest", "latest")
-    nearby = bursts.join(reach, row).where(
-        (micros_between("last_edit", "earliest") <= gap_micros)
-        & (micros_between("latest", "first_edit") <= gap_micros)
+    row, is_stored = ["entity", "id"], F.col("is_stored")
+    fresh = edits.groupBy(*row, period_number("updated_at", gap)).agg(
+        F.min("updated_at").alias("first_edit"), F.max("updated_at").alias("last_edit"), F.count("*").alias("edits")
     )
+    stored = bursts.join(edits.select(*row), row, "left_semi").withColumn("is_stored", F.lit(True))
+    pieces = stored.unionByName(fresh.select(*bursts.columns).withColumn("is_stored", F.lit(False)))
 
-    pieces = nearby.select(*bursts.columns, F.lit(True).alias("stored")).unionByName(
-        fresh.select(*bursts.columns, F.lit(False).alias("stored"))
-    )
     silence = micros_between(_max_before("last_edit", "first_edit", *row), "first_edit")
-    opens = F.when(silence.isNull() | (silence > gap_micros), F.col("first_edit"))
-    pieces = pieces.withColumn("opens", opens).withColumn(
-        "start", F.max("opens").over(Window.partitionBy(*row).orderBy("first_edit"))
+    opening = F.when(silence.isNull() | (silence > gap // MICROSECOND), F.col("first_edit"))
+    start = F.max("opening").over(Window.partitionBy(*row).orderBy("first_edit"))
+    pieces = pieces.withColumn("opening", opening).withColumn("start", start)
+
+    # A stored piece also reports, with no edits, under the start that it is giving up.
+    starts = F.array_distinct(F.array("start", F.when(is_stored, F.col("first_edit")).otherwise(F.col("start"))))
+    counts_here = F.col("first_edit") == F.col("start")
+    merged = pieces.withColumn("first_edit", F.explode(starts)).groupBy(*row, "first_edit")
+    return (
+        merged.agg(
+            F.max("last_edit").alias("last_edit"),
+            F.sum(F.when(counts_here, F.col("edits")).otherwise(0)).alias("edits"),
+            F.bool_and(is_stored & counts_here).alias("unchanged"),
+        )
+        .where(~F.col("unchanged"))
+        .drop("unchanged")
     )
-    merged = pieces.groupBy(*row, "start").agg(*totals).drop("start")
-    return merged, pieces.where(F.col("stored") & (F.col("first_edit") != F.col("start")))
 
 
 def first_acknowledgement(notices: DataFrame, acks: DataFrame, patience: timedelta) -> DataFrame:

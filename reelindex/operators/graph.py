@@ -1,5 +1,7 @@
 """The credit network, in which films and persons are neighbours: its components and PageRank."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,36 @@ from reelindex.sources.catalogue import Catalogue
 DAMPING = 0.85
 RANK_ITERATIONS = 20
 # A node with more neighbours than this is split over several join keys.
-EDGES_PER_SHARD = 100_000
+EDGES_PER_SHARD = 20_000
 _STEPS_PER_PLAN = 10
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Add a unique 64-bit ``node``, so that iterations shuffle numbers rather than text ids."""
-    return stage(rows.withColumn("node", F.monotonically_increasing_id()))
+@dataclass(frozen=True)
+class CreditNetwork:
+    """The network with 64-bit numbers in place of text ids, which makes all later shuffles much smaller.
+
+    films: film, id
+    persons: person, id
+    edges: the distinct (film, person) whose ends both exist
+    """
+
+    films: DataFrame
+    persons: DataFrame
+    edges: DataFrame
+
+    @classmethod
+    def of(cls, catalogue: Catalogue, credits: DataFrame) -> "CreditNetwork":
+        def numbered(rows: DataFrame, side: str) -> DataFrame:
+            return stage(rows.select(F.monotonically_increasing_id().alias(side), "id"))
+
+        films, persons = run_together(
+            credits.sparkSession,
+            lambda: numbered(catalogue.films, "film"),
+            lambda: numbered(catalogue.persons, "person"),
+        )
+        resolved = credits.join(persons.toDF("person", "person_id"), "person_id")
+        resolved = resolved.join(films.toDF("film", "film_id"), "film_id")
+        return cls(films, persons, stage(resolved.select("film", "person").distinct()))
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -24,21 +49,22 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """For undirected edges (a, b), one (node, label) per node with a neighbour; connected nodes share a label.
+    """For undirected edges (a, b), a (node, label) per node with a neighbour; connected nodes share a label.
 
     The graph is contracted until no edge is left: each node merges into whichever of itself and its
     neighbours has the least hash. Hash order makes even long chains vanish in a logarithmic number of
     steps, and a step is an aggregate and two joins, so no node's neighbours ever meet in one task.
     """
+    lesser_end = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
+    offer = [F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("label")]
+    best_offer = F.min_by("label", F.xxhash64("label")).alias("label")
+
     merges = []
     edges = _simple_edges(edges)
     while not edges.isEmpty():
-        lesser_end = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("label"))
-        merged = stage(offers.groupBy("node").agg(F.min_by("label", F.xxhash64("label")).alias("label")))
-        merges.append(merged)
+        merges.append(stage(edges.select(*offer).groupBy("node").agg(best_offer)))
         for end in ("a", "b"):
-            edges = edges.join(merged.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
+            edges = edges.join(merges[-1].toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
         edges = _simple_edges(edges)
 
     labels = merges.pop() if merges else edges.toDF("node", "label")
@@ -50,43 +76,41 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
 def film_components(catalogue: Catalogue) -> DataFrame:
     """Each film's group of films connected through shared people: its least id, and its size in both."""
-    films = _numbered(catalogue.films.select("id"))
-    credits = catalogue.existing(catalogue.credits, person_id="person").join(films.toDF("film_id", "node"), "film_id")
+    network = CreditNetwork.of(catalogue, catalogue.credits)
     # Tying a person's films to one of them connects the same films as tying every pair.
-    anchors = stage(credits.groupBy("person_id").agg(F.min_by("node", F.xxhash64("node")).alias("anchor")))
-    labels = component_labels(credits.join(anchors, "person_id").select("node", "anchor").toDF("a", "b"))
+    anchors = stage(network.edges.groupBy("person").agg(F.min_by("film", F.xxhash64("film")).alias("anchor")))
+    ties = network.edges.join(anchors, "person").select("film", "anchor").toDF("a", "b")
+    labels = component_labels(ties).toDF("film", "label")
 
-    anchored = anchors.groupBy(F.col("anchor").alias("node")).count()
-    members = films.join(labels, "node", "left").join(anchored, "node", "left")
-    members = stage(members.select("id", F.coalesce("label", "node").alias("label"), "count"))
+    anchored = anchors.groupBy(F.col("anchor").alias("film")).count()
+    members = network.films.join(labels, "film", "left").join(anchored, "film", "left")
+    members = stage(members.select("id", F.coalesce("label", "film").alias("label"), "count"))
     groups = members.groupBy("label").agg(
-        F.min("id").alias("component"), F.count("*").alias("films"), F.zeroifnull(F.sum("count")).alias("persons")
+        F.min("id").alias("component"),
+        F.count("*").alias("films"),
+        F.zeroifnull(F.sum("count")).alias("persons"),
     )
     return members.join(stage(groups), "label").select("id", "component", "films", "persons")
 
 
-def _shards(degree: Column, edges_per_shard: int) -> Column:
-    return F.ceil(degree / edges_per_shard)
+class _Outgoing:
+    """The edges (source, node) that lead from one side to the other. Those of a hot source are salted."""
 
+    def __init__(self, edges: DataFrame, edges_per_shard: int):
+        self._shards = F.ceil(F.col("degree") / edges_per_shard)
+        degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
+        hot = stage(degrees.where(F.col("degree") > edges_per_shard))
+        self._salted = not hot.isEmpty()
+        if self._salted:
+            shard = F.zeroifnull(F.pmod(F.xxhash64("node"), self._shards))
+            edges = edges.join(hot, "source", "left").select("source", shard.alias("shard"), "node")
+        self._edges = edges
 
-def _pass_scores(scores: DataFrame, edges: DataFrame, edges_per_shard: int) -> DataFrame:
-    """One side's two latest scores, ``now`` and ``before``, from those of the other side."""
-    degree = F.col("degree")
-    shares = scores.select(
-        F.col("node").alias("source"),
-        F.explode(F.sequence(F.lit(0), _shards(degree, edges_per_shard) - 1)).alias("shard"),
-        (F.col("now") / degree).alias("now"),
-        (F.col("before") / degree).alias("before"),
-    )
-    return (
-        edges.join(shares, ["source", "shard"])
-        .groupBy("node")
-        .agg(
-            F.count("*").alias("degree"),
-            (1 - DAMPING + DAMPING * F.sum("now")).alias("now"),
-            F.coalesce(1 - DAMPING + DAMPING * F.sum("before"), F.lit(1.0)).alias("before"),
-        )
-    )
+    def carry(self, values: DataFrame) -> DataFrame:
+        """Join each source's row, which has its ``degree``, to all its edges."""
+        if self._salted:
+            values = values.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
+        return self._edges.join(values.hint("shuffle_hash"), ["source", "shard"] if self._salted else "source")
 
 
 def credit_page_rank(
@@ -94,39 +118,36 @@ def credit_page_rank(
 ) -> DataFrame:
     """The PageRank ``score``, starting from 1, of each film and person with a credit in a listed role.
 
-    Films take their scores only from persons and the reverse. Passing two successive iterations' scores
-    back and forth together therefore crosses each edge once per iteration, not twice.
+    Films take their scores only from persons and the reverse. Passing the two latest scores, ``now`` and
+    ``before``, back and forth together therefore crosses each edge once per iteration, not twice. Steps
+    that share a plan also share the shuffle of the edges.
     """
-    links = catalogue.existing(catalogue.listed_credits, person_id="person", film_id="film_work")
-    links = stage(links.select("film_id", "person_id").distinct())
-
-    def nodes(key: str) -> DataFrame:
-        return _numbered(links.groupBy(key).agg(F.count("*").alias("degree")))
-
-    films, persons = run_together(links.sparkSession, lambda: nodes("film_id"), lambda: nodes("person_id"))
-    ends = links.join(films.toDF("film_id", "film_degree", "film"), "film_id")
-    ends = ends.join(persons.toDF("person_id", "person_degree", "person"), "person_id")
-    shards = [
-        F.pmod(F.xxhash64("film", "person"), _shards(F.col(f"{side}_degree"), edges_per_shard)).alias(f"{side}_shard")
-        for side in ("film", "person")
-    ]
-    edges = stage(ends.select("film", "person", *shards))
-    directions = [
-        edges.select("person", "person_shard", "film").toDF("source", "shard", "node"),
-        edges.select("film", "film_shard", "person").toDF("source", "shard", "node"),
+    network, degree = CreditNetwork.of(catalogue, catalogue.listed_credits), F.col("degree")
+    sides = [("person", network.persons), ("film_work", network.films)]
+    outgoing = run_together(
+        network.edges.sparkSession,
+        lambda: _Outgoing(network.edges.toDF("node", "source"), edges_per_shard),
+        lambda: _Outgoing(network.edges.toDF("source", "node"), edges_per_shard),
+    )
+    received = [
+        F.count("*").alias("degree"),
+        (1 - DAMPING + DAMPING * F.sum(F.col("now") / degree)).alias("now"),
+        F.coalesce(1 - DAMPING + DAMPING * F.sum(F.col("before") / degree), F.lit(1.0)).alias("before"),
     ]
-    sides = [("person", persons), ("film_work", films)]
 
-    scores = persons.select("node", "degree", F.lit(1.0).alias("now"), F.lit(None).cast("double").alias("before"))
-    for step in range(1, iterations + 1):
-        scores = _pass_scores(scores, directions[(step - 1) % 2], edges_per_shard)
-        if step % _STEPS_PER_PLAN == 0 or step == iterations:
-            scores = stage(scores)
-    other_scores = _pass_scores(scores, directions[iterations % 2], edges_per_shard)
+    def passed_on(scores: DataFrame, step: int) -> DataFrame:
+        return outgoing[step % 2].carry(scores.withColumnRenamed("node", "source")).groupBy("node").agg(*received)
 
-    def named(step: int, result: DataFrame, score: str) -> DataFrame:
+    def named(scores: DataFrame, step: int, score: str) -> DataFrame:
         entity, ids = sides[step % 2]
-        joined = ids.toDF("id", "neighbours", "node").join(result, "node")
+        joined = ids.toDF("node", "id").join(scores, "node")
         return joined.select(F.lit(entity).alias("entity"), "id", F.col(score).alias("score"))
 
-    return named(iterations, scores, "now").unionByName(named(iterations + 1, other_scores, "before"))
+    latest = network.edges.groupBy(F.col("person").alias("node")).agg(F.count("*").alias("degree"))
+    latest = latest.withColumns({"now": F.lit(1.0), "before": F.lit(None).cast("double")})
+    for done in range(iterations):
+        latest = passed_on(latest, done)
+        if (done + 1) % _STEPS_PER_PLAN == 0 or done + 1 == iterations:
+            latest = stage(latest)
+    other_side = passed_on(latest, iterations)
+    return named(latest, iterations, "now").unionByName(named(other_side, iterations + 1, "before"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.functions.columns import once
+from reelindex.operators.graph import CreditNetwork
 from reelindex.runtime import stage
 from reelindex.sources.catalogue import Catalogue
 
@@ -17,17 +18,15 @@ RARE_FILMS = 100
 _TOLERANCE = 1e-9
 
 
-def _crews(catalogue: Catalogue, min_shared: int, rare_films: int) -> DataFrame:
-    """Each film's ``people`` as numbers, rarest first; how many are ``rare``; and a digest, ``crew``."""
-    links = catalogue.existing(catalogue.listed_credits, person_id="person", film_id="film_work")
-    links = stage(links.select("film_id", "person_id").distinct())
-    persons = stage(links.groupBy("person_id").count().withColumn("person", F.monotonically_increasing_id()))
-    crews = links.join(persons, "person_id").groupBy("film_id").agg(
+def _crews(edges: DataFrame, min_shared: int, rare_films: int) -> DataFrame:
+    """Each film's ``people``, rarest first; how many of them are ``rare``; and their digest, ``crew``."""
+    counted = edges.join(stage(edges.groupBy("person").count()), "person")
+    crews = counted.groupBy("film").agg(
         F.sort_array(F.collect_list(F.struct("count", "person")))["person"].alias("people"),
         F.count_if(F.col("count") <= rare_films).alias("rare"),
     )
     digest = F.unhex(F.sha2(F.col("people").cast("string"), 256))
-    return stage(crews.where(F.size("people") >= min_shared).withColumn("crew", digest))
+    return crews.where(F.size("people") >= min_shared).withColumn("crew", digest)
 
 
 def _join_keys(crews: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
@@ -87,12 +86,13 @@ def films_sharing_people(
     """
     if min_shared < 2 or not 0 < min_similarity <= 1:
         raise ValueError("min_shared must be at least 2, and min_similarity above 0 and at most 1")
-    films = _crews(catalogue, min_shared, rare_films)
+    network = CreditNetwork.of(catalogue, catalogue.listed_credits)
+    films = stage(_crews(network.edges, min_shared, rare_films).join(network.films, "film"))
     crews = stage(films.groupBy("crew", "people", "rare").count())
     repeated = crews.where(F.col("count") > 1).select("crew", "crew", F.size("people"), F.lit(1.0))
     pairs = _similar_crews(crews, min_shared, min_similarity).union(repeated)
 
-    members = films.select("crew", "film_id")
+    members = films.select("crew", "id")
     return (
         pairs.join(members.toDF("crew_a", "a"), "crew_a")
         .join(members.toDF("crew_b", "b"), "crew_b")

@@ -1,6 +1,6 @@
 """Checking raw JSON submissions against the strict document schema, and typing those that fit."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +36,8 @@ def _members_fit(members: Column, schema: StructType) -> Column:
 
 def _typed(value: Column, kind: DataType) -> Column:
     if isinstance(kind, ArrayType):
-        return F.transform(J.as_list(value), lambda element: element.try_cast(kind.elementType))
+        single = F.when(~J.is_absent(value), F.array(value.try_cast(kind.elementType)))
+        return F.coalesce(value.try_cast(kind), single)
     return value.try_cast(kind)
 
 
@@ -63,20 +64,30 @@ def _with_body(submissions: DataFrame) -> DataFrame:
     return spread(submissions).select("*", once(body).alias("body"))
 
 
-def with_verdicts(submissions: DataFrame) -> DataFrame:
-    """Add ``verdict``, the first fault found or 'valid', and for valid rows the typed ``content``."""
+@cache
+def _verdict() -> Column:
+    """The first fault of ``body``, or 'valid'. The expression is large, so it is built only once."""
     body = F.col("body")
     top_level, *nested = _unknown_keys(body).values()
-    verdict = (
+    return (
         F.when(body.isNull(), "malformed")
         .when(F.size(top_level) > 0, "unknown_field")
         .when(F.size(F.concat(*nested)) > 0, "unknown_nested")
         .when(_members_fit(body, DOCUMENT), VALID)
         .otherwise("bad_type")
     )
-    content = F.struct(*[_typed(body[name], DOCUMENT[name].dataType).alias(name) for name in CONTENT_COLUMNS])
-    judged = _with_body(submissions).select("*", once(verdict).alias("verdict"))
-    return judged.withColumn("content", F.when(F.col("verdict") == VALID, content)).drop("body")
+
+
+@cache
+def _content() -> Column:
+    columns = [_typed(F.col("body")[name], DOCUMENT[name].dataType).alias(name) for name in CONTENT_COLUMNS]
+    return F.when(F.col("verdict") == VALID, F.struct(*columns))
+
+
+def with_verdicts(submissions: DataFrame) -> DataFrame:
+    """Add ``verdict``, and for valid rows the typed ``content``."""
+    judged = _with_body(submissions).withColumn("verdict", once(_verdict()))
+    return judged.withColumn("content", _content()).drop("body")
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from reelindex.operators import drift
 from reelindex.operators.documents import build_documents
 from reelindex.runtime import cached, job_dir, run_together
 from reelindex.schemas import ENTITIES
-from reelindex.sinks.keyed_table import RUN, KeyedTable, document_table
+from reelindex.sinks.keyed_table import DELETED, RUN, KeyedTable, document_table
 from reelindex.sinks.tables import write_table
 from reelindex.sources.catalogue import Catalogue
 from reelindex.sources.marks import read_marks
@@ -117,7 +117,8 @@ def sync_deletes(spark: SparkSession, source_dir: str, output_dir: str | None =
     stored = index.read()
     removed = write_table(drift.orphan_ids(catalogue, stored), f"{out}/removed")
     with cached(drift.ids_naming_deleted_rows(catalogue, stored)) as outdated:
-        index.merge(build_documents(catalogue.only_films(outdated)), deletes=removed)
+        rebuilt = build_documents(catalogue.only_films(outdated))
+        index.merge(rebuilt.unionByName(removed.withColumn(DELETED, F.lit(True)), allowMissingColumns=True))
     return index.read(with_run=True).withColumn("rebuilt", F.col(RUN) == index.last_run).drop(RUN)
 
 

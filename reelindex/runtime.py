@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 SCAN_SPLIT_BYTES = 128 * 2**20
+MIN_TASK_BYTES = 32 * 2**10
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -86,16 +87,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly per-row work, if the scan is too small to occupy them.
+    """Deal rows out to more cores before costly per-row work, if the scan is too small to occupy them.
 
     An input with a full split for every core is returned as it is, so large tables are never shuffled.
-    Neither are streams, whose size is unknown.
+    A stream is always dealt out, since a micro-batch is often a single file.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming:
+        return rows.repartition(cores)
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if estimated_bytes < cores * SCAN_SPLIT_BYTES else rows
+    tasks = min(cores, estimated_bytes // MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * SCAN_SPLIT_BYTES else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

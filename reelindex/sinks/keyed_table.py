@@ -21,7 +21,7 @@ from reelindex.folders import Folder
 from reelindex.operators.ordering import latest_per_key
 from reelindex.schemas import DOCUMENT, LONG, record, strictly
 
-RUN, _DELETED = "_run", "_deleted"
+RUN, DELETED = "_run", "_deleted"
 
 # Change folders are folded into one beyond this number, and into the snapshot beyond this share of its rows.
 MAX_CHANGE_FOLDERS = 16
@@ -46,7 +46,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
         self.spark, self.schema, self.key = spark, schema, list(key)
         self._folder = Folder(spark, path)
-        self._stored_schema = record(schema, **{RUN: LONG, _DELETED: BooleanType()})
+        self._stored_schema = record(schema, **{RUN: LONG, DELETED: BooleanType()})
 
     def exists(self) -> bool:
         return self._manifest().snapshot is not None
@@ -60,26 +60,23 @@ class KeyedTable:
         """The current rows; ``with_run`` adds column ``RUN``, the run that last wrote each one."""
         return self._current(self._manifest()).select(*self.schema.names, *([RUN] if with_run else []))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, run: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         manifest = self._manifest()
-        run = manifest.last_run + 1
-        self._publish(manifest, last_run=run, snapshot=self._write(self._stamp(rows, run)), changes=[])
+        run = manifest.last_run + 1 if run is None else run
+        snapshot = self._write(self._stamp(rows, run).where(~F.col(DELETED)))
+        self._publish(manifest, last_run=run, snapshot=snapshot, changes=[])
 
-    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, run: int | None = None) -> None:
-        """In one step insert or wholly replace ``upserts``, and remove the other keys in ``deletes``."""
+    def merge(self, rows: DataFrame, run: int | None = None) -> None:
+        """Insert or wholly replace ``rows``. One that is true in the optional ``DELETED`` column removes its key."""
         manifest = self._manifest()
         run = manifest.last_run + 1 if run is None else run
         if run <= manifest.last_run:
             return
-        rows = self._stamp(upserts, run)
         if manifest.snapshot is None:
-            self._publish(manifest, last_run=run, snapshot=self._write(rows))
+            self.replace(rows, run)
             return
-        if deletes is not None:
-            tombstones = deletes.select(*self.key, F.lit(run).alias(RUN), F.lit(True).alias(_DELETED))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        self._publish(manifest, last_run=run, changes=[*manifest.changes, self._write(rows)])
+        self._publish(manifest, last_run=run, changes=[*manifest.changes, self._write(self._stamp(rows, run))])
         if len(manifest.changes) >= MAX_CHANGE_FOLDERS:
             self.compact()
 
@@ -98,15 +95,16 @@ class KeyedTable:
         if not manifest.changes:
             return snapshot
         untouched = snapshot.join(self._scan(manifest.changes).select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(self._latest_changes(manifest).where(~F.col(_DELETED)))
+        return untouched.unionByName(self._latest_changes(manifest).where(~F.col(DELETED)))
 
     def _latest_changes(self, manifest: _Manifest) -> DataFrame:
         changes = self._scan(manifest.changes)
         return changes if len(manifest.changes) == 1 else latest_per_key(changes, self.key, [RUN])
 
     def _stamp(self, rows: DataFrame, run: int) -> DataFrame:
-        checked = strictly(rows, self.schema, self._folder.path)
-        return checked.withColumns({RUN: F.lit(run).cast(LONG), _DELETED: F.lit(False)})
+        strictly(rows.drop(DELETED), self.schema, self._folder.path)
+        deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
+        return rows.select(*self.schema.names, F.lit(run).cast("long").alias(RUN), deleted.alias(DELETED))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self._folder.path}/{name}" for name in folders]

@@ -10,8 +10,9 @@ from reelindex.functions.columns import MICROSECOND, micros_between, period_star
 from reelindex.operators import feed
 from reelindex.operators.changes import follow_links
 from reelindex.operators.responses import acknowledgements
+from reelindex.runtime import cached
 from reelindex.schemas import ENTITIES, LONG, STRING, TIMESTAMP, record
-from reelindex.sinks.keyed_table import KeyedTable
+from reelindex.sinks.keyed_table import DELETED, KeyedTable
 from reelindex.sinks.tables import BatchLog
 from reelindex.sources.catalogue import Catalogue
 from reelindex.streaming.job import StreamJob
@@ -33,22 +34,22 @@ class RebuildQueue(StreamJob):
         return usable.drop("updated_at").dropDuplicates(["change_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Notices are counted per edited row first; a busy person would otherwise multiply them by their films.
-        edited = batch.groupBy("entity", "id").agg(
-            F.count("*").alias("notices"),
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        catalogue = self.open_catalogue()
-        reached = catalogue.existing(follow_links(catalogue, edited).distinct(), film_id="film_work")
-        arrived = reached.withColumn("id", F.col("film_id")).select(*self.queue.schema.names)
-        waiting = self.queue.read().join(arrived.select("id"), "id", "left_semi")
-        totals = waiting.unionByName(arrived).groupBy("id").agg(
-            F.sum("notices").alias("notices"),
-            F.min("first_received_at").alias("first_received_at"),
-            F.max("last_received_at").alias("last_received_at"),
-        )
-        self.queue.merge(totals, run=batch_id)
+        def totals(rows: DataFrame, *key: str) -> DataFrame:
+            return rows.groupBy(*key).agg(
+                F.sum("notices").alias("notices"),
+                F.min("first_received_at").alias("first_received_at"),
+                F.max("last_received_at").alias("last_received_at"),
+            )
+
+        catalogue, arrival = self.open_catalogue(), F.col("received_at")
+        single = {"notices": F.lit(1), "first_received_at": arrival, "last_received_at": arrival}
+        # Notices are totalled per edited row first, or a busy person's would be multiplied by their films.
+        with cached(totals(batch.withColumns(single), "entity", "id")) as edited:
+            reached = follow_links(catalogue, edited).distinct().withColumn("id", F.col("film_id"))
+            with cached(totals(reached, "id")) as arrived:
+                waiting = self.queue.read().join(arrived, "id", "left_semi")
+                queued = waiting.unionByName(catalogue.existing(arrived, id="film_work"))
+                self.queue.merge(totals(queued, "id"), run=batch_id)
 
     def result(self) -> DataFrame:
         return self.queue.read()
@@ -106,8 +107,8 @@ class EditBursts(StreamJob):
         return feed.dated_notices(notices).select("entity", "id", "updated_at").dropna().dropDuplicates()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        extended, absorbed = feed.extend_bursts(self.bursts.read(), batch, self.gap)
-        self.bursts.merge(extended, absorbed, run=batch_id)
+        changed = feed.extend_bursts(self.bursts.read(), batch, self.gap)
+        self.bursts.merge(changed.withColumn(DELETED, F.col("edits") == 0), run=batch_id)
 
     def result(self) -> DataFrame:
         return self.bursts.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelindex.runtime import small_table
 from reelindex.schemas import LONG, STRING, SchemaError, record
 from reelindex.sinks import keyed_table
-from reelindex.sinks.keyed_table import KeyedTable
+from reelindex.sinks.keyed_table import DELETED, KeyedTable
 from tests.support.tables import assert_same_rows
 
 SCHEMA = record(key=LONG, value=STRING)
@@ -33,7 +33,8 @@ def test_merges_act_like_a_dict_through_compactions(table, rows, monkeypatch):
     table.replace(rows(dict.fromkeys(expected, "first")))
     for run in range(1, 9):
         deleted, *written = rng.sample(range(80, 115), 5)
-        table.merge(rows(dict.fromkeys(written, f"run {run}")), deletes=rows({deleted: None}))
+        changes = rows(dict.fromkeys([deleted, *written], f"run {run}"))
+        table.merge(changes.withColumn(DELETED, F.col("key") == deleted))
         expected.pop(deleted, None)
         expected.update(dict.fromkeys(written, (f"run {run}", run)))
         assert_same_rows(table.read(with_run=True), [(key, *row) for key, row in expected.items()])
