@@ -45,9 +45,9 @@ def unit_vectors(bags: DataFrame, themes: DataFrame) -> DataFrame:
 def theme_centres(vectors: DataFrame) -> DataFrame:
     """The direction of each cluster's mean vector, as (cluster, term, centre_weight) of length 1."""
     sums = stage(vectors.groupBy("cluster", "term").agg(F.sum("weight").alias("total")))
-    lengths = stage(sums.groupBy("cluster").agg(F.sqrt(F.sum(F.pow("total", 2))).alias("length")))
+    one_per_theme = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.pow("total", 2))).alias("length"))
     centre_weight = (F.col("total") / F.col("length")).alias("centre_weight")
-    return sums.join(lengths, "cluster").select("cluster", "term", centre_weight)
+    return sums.join(F.broadcast(one_per_theme), "cluster").select("cluster", "term", centre_weight)
 
 
 def theme_fits(vectors: DataFrame, centres: DataFrame) -> DataFrame:

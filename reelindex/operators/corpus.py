@@ -112,17 +112,11 @@ class TextIndex:
             ),
         )
 
-    def only_terms(self, wanted: DataFrame) -> "TextIndex":
-        """The entries of the terms in ``wanted``. Field totals still describe the whole index."""
-        terms = wanted.select("term")
-        return TextIndex(
-            self.postings.join(terms, "term", "left_semi"), self.terms.join(terms, "term", "left_semi"), self.fields
-        )
-
     def statistics(self) -> DataFrame:
         """What ranking needs for each field and term: frequencies, mean field length and BM25's ``idf``."""
         docs, doc_freq = F.col("field_docs"), F.col("doc_freq")
-        return self.terms.join(self.fields, "field").select(
+        # There is one row of totals for each of at most eight fields.
+        return self.terms.join(F.broadcast(self.fields), "field").select(
             "field",
             "term",
             "doc_freq",

@@ -64,5 +64,5 @@ def number_rows(rows: DataFrame, order_by: Order, within: Sequence[str] = ()) ->
         shifts.append((piece.asDict(), numbered[group] + 1 - first_serial))
         numbered[group] += size
     schema = record(piece=blocks.schema["piece"].dataType, shift=LONG)
-    shifted = blocks.join(small_table(rows.sparkSession, shifts, schema), "piece")
+    shifted = blocks.join(F.broadcast(small_table(rows.sparkSession, shifts, schema)), "piece")
     return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias("position"))

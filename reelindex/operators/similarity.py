@@ -15,6 +15,8 @@ from reelindex.sources.catalogue import Catalogue
 
 # Someone in more films than this is too common to be a key alone, and is paired with a second person.
 RARE_FILMS = 100
+# Crews larger than this are few and would have many such pairs, so they meet each other under single people.
+LARGE_CREW = 32
 _TOLERANCE = 1e-9
 
 
@@ -42,7 +44,12 @@ def _join_keys(crews: DataFrame, min_shared: int, min_similarity: float) -> Data
         alone = F.array(key(first, F.lit(-1), first + 1))
         seconds = F.sequence(first + 1, last_first + 1)
         paired = F.transform(seconds, lambda second: key(first, F.get(people, second), second))
-        return F.when(first < F.col("rare"), alone).otherwise(paired)
+        meets_only_large = size * min_similarity > LARGE_CREW + _TOLERANCE
+        return (
+            F.when((first < F.col("rare")) | meets_only_large, alone)
+            .when(size > LARGE_CREW, F.concat(alone, paired))
+            .otherwise(paired)
+        )
 
     keys = F.flatten(F.transform(F.sequence(F.lit(0), last_first), keys_from))
     return crews.select("crew", size.alias("size"), F.inline(keys))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelindex.operators import responses
 from reelindex.operators.documents import build_documents
+from reelindex.operators.rebuild import documents_for
 from reelindex.retry import Backoff
 from reelindex.runtime import cached, job_dir, run_together, spread
 from reelindex.schemas import DOCUMENT_COLUMNS
@@ -68,6 +69,6 @@ def retry_failed_loads(spark: SparkSession, source_dir: str, output_dir: str | N
     """Rebuild the films whose latest load failed for a passing reason, and export them to ``bulk``."""
     out, catalogue = job_dir(spark, output_dir), Catalogue.from_parquet(spark, source_dir)
     with cached(responses.worth_retrying(read_table(spark, source_dir, "bulk_responses"))) as failed:
-        retries = write_table(build_documents(catalogue.only_films(failed)).join(failed, "id"), f"{out}/retries")
+        retries = write_table(documents_for(catalogue, failed).join(failed, "id"), f"{out}/retries")
     write_bulk_files(retries.select(*DOCUMENT_COLUMNS), f"{out}/bulk")
     return retries

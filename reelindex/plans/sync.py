@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelindex.operators import drift
 from reelindex.operators.documents import build_documents
+from reelindex.operators.rebuild import documents_for
 from reelindex.runtime import cached, job_dir, run_together
 from reelindex.schemas import ENTITIES
 from reelindex.sinks.keyed_table import DELETED, RUN, KeyedTable, document_table
@@ -117,7 +118,7 @@ def sync_deletes(spark: SparkSession, source_dir: str, output_dir: str | None =
     stored = index.read()
     removed = write_table(drift.orphan_ids(catalogue, stored), f"{out}/removed")
     with cached(drift.ids_naming_deleted_rows(catalogue, stored)) as outdated:
-        rebuilt = build_documents(catalogue.only_films(outdated))
+        rebuilt = documents_for(catalogue, outdated)
         index.merge(rebuilt.unionByName(removed.withColumn(DELETED, F.lit(True)), allowMissingColumns=True))
     return index.read(with_run=True).withColumn("rebuilt", F.col(RUN) == index.last_run).drop(RUN)
 

@@ -1,6 +1,6 @@
 """The five relational tables of the film catalogue, wherever they are stored."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,16 @@ from reelindex.sources.tables import read_table
 # The link table that ties each of the two other entities to films.
 LINK_TABLES = {"person": "person_film_work", "genre": "genre_film_work"}
 CATALOGUE_TABLES = (*ENTITIES, *LINK_TABLES.values())
+# The column that holds the film's id, in each table that has one.
+FILM_KEYS = {"film_work": "id", "person_film_work": "film_work_id", "genre_film_work": "film_work_id"}
+
+MAX_LISTED_IDS = 200
+
+
+def few_ids(ids: DataFrame) -> list[str] | None:
+    """The values of a one-column table, or None if there are too many to spell out in a filter."""
+    rows = ids.take(MAX_LISTED_IDS + 1)
+    return [value for (value,) in rows] if len(rows) <= MAX_LISTED_IDS else None
 
 
 class Catalogue:
@@ -62,11 +72,16 @@ class Catalogue:
 
     def only_films(self, film_ids: DataFrame) -> "Catalogue":
         """The catalogue narrowed to the films in column ``id``, links included, before any wide join."""
+        ids = film_ids.select("id")
+        return self._narrowed(FILM_KEYS, lambda table, key: table.join(ids.toDF(key), key, "left_semi"))
+
+    def only_listed(self, ids: list[str] | None, keys: Mapping[str, str]) -> "Catalogue":
+        """The catalogue with each table in ``keys`` filtered to a list of ids; unchanged if there is no list.
 
-        def open_table(name: str) -> DataFrame:
-            if name in LINK_TABLES:
-                return self.table(name)
-            key = "id" if name == "film_work" else "film_work_id"
-            return self.table(name).join(film_ids.select(F.col("id").alias(key)), key, "left_semi")
+        Unlike a join, the filter reaches the scan: a database answers it from an index, and Parquet skips
+        row groups.
+        """
+        return self if ids is None else self._narrowed(keys, lambda table, key: table.where(F.col(key).isin(ids)))
 
-        return Catalogue(open_table)
+    def _narrowed(self, keys: Mapping[str, str], narrow: Callable[[DataFrame, str], DataFrame]) -> "Catalogue":
+        return Catalogue(lambda name: narrow(self.table(name), keys[name]) if name in keys else self.table(name))

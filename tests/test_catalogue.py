@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from reelindex.operators import similarity
 from reelindex.operators.graph import credit_page_rank
 from reelindex.operators.similarity import films_sharing_people
 from reelindex.plans import catalogue
@@ -85,7 +86,8 @@ def test_page_rank_with_hot_nodes_in_shards(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(("min_shared", "min_similarity", "rare_films"), [(3, 0.5, 0), (3, 0.5, 45), (2, 0.3, 45)])
-def test_similar_crews_are_all_found(spark, tmp_path, min_shared, min_similarity, rare_films):
+def test_similar_crews_are_all_found(spark, tmp_path, monkeypatch, min_shared, min_similarity, rare_films):
+    monkeypatch.setattr(similarity, "LARGE_CREW", 5)
     rng, people = random.Random(3), [f"p{i}" for i in range(25)]
     crews = {f"f{i:03}": set(rng.choices(people, range(1, 26), k=rng.randint(1, 16))) for i in range(200)}
     source = write_tables(

@@ -1,3 +1,4 @@
+import json
 from collections import Counter, defaultdict
 
 from reelindex.plans import ingest, streams
@@ -5,7 +6,7 @@ from reelindex.streaming.indexing import DocumentIngest
 from tests.support import plain_json
 from tests.support.plain_json import valid_submissions
 from tests.support.plain_text import PlainAnalyzer
-from tests.support.tables import assert_same_rows, load
+from tests.support.tables import assert_same_rows, at, load, write_tables
 
 
 def judged(source_dir):
@@ -84,3 +85,11 @@ def test_search_alerts(spark, source_dir):
         held = set(analyzer.terms(row["content"]["title"], row["content"]["description"]))
         expected += [(s, row["submission_id"], row["doc_id"]) for s, terms in wanted.items() if set() < terms <= held]
     assert_same_rows(streams.stream_search_alerts(spark, source_dir), expected)
+
+
+def test_a_huge_submission_is_read_whole(spark, tmp_path):
+    body = {"description": 'ж "7" \\ ' * 100_000, "actors": [{"id": i} for i in range(30_000)]}
+    source = write_tables(tmp_path, raw_documents=[(1, "f", at(0), json.dumps(body))])
+    document = ingest.conform_types(spark, source).first()
+    assert document.description == body["description"]
+    assert [actor.id for actor in document.actors] == [str(i) for i in range(30_000)]
