@@ -29,7 +29,9 @@ def assign_themes(bags: DataFrame, themes: int = THEMES, seed: int = 0) -> DataF
     k_means = KMeans(
         k=themes, distanceMeasure="cosine", initMode="random", maxIter=ITERATIONS, seed=seed, predictionCol="cluster"
     )
-    with cached(weighted.select("id", "features")) as vectors:
+    # Every task sends a full set of centres in each iteration, so there is only one task per core.
+    cores = bags.sparkSession.sparkContext.defaultParallelism
+    with cached(weighted.select("id", "features").coalesce(cores)) as vectors:
         return stage(k_means.fit(vectors).transform(vectors).select("id", "cluster"))
 
 

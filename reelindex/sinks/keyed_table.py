@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from reelindex.folders import Folder
 from reelindex.operators.ordering import latest_per_key
+from reelindex.runtime import small_table
 from reelindex.schemas import DOCUMENT, LONG, record, strictly
 
 RUN, DELETED = "_run", "_deleted"
@@ -91,7 +92,9 @@ class KeyedTable:
             self._publish(manifest, changes=[self._write(self._latest_changes(manifest))])
 
     def _current(self, manifest: _Manifest) -> DataFrame:
-        snapshot = self._scan([manifest.snapshot] if manifest.snapshot else [])
+        if manifest.snapshot is None:
+            return small_table(self.spark, [], self._stored_schema)
+        snapshot = self._scan([manifest.snapshot])
         if not manifest.changes:
             return snapshot
         untouched = snapshot.join(self._scan(manifest.changes).select(*self.key), self.key, "left_anti")

@@ -6,11 +6,14 @@ from reelindex.runtime import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
+# Tests run many tiny queries, for which the optimizing compiler costs more than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="awkward,sf0.001",
+        default="awkward",
         help="comma-separated inputs of the whole-job tests: awkward, empty, or folders in TEST_DATA_DIR",
     )
     parser.addoption("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
@@ -33,7 +36,9 @@ def spark(tmp_path_factory, pytestconfig):
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {QUICK_JVM}",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         **dict(setting.split("=", 1) for setting in pytestconfig.getoption("conf")),
     }
     session = build_session("local[4]", settings)
@@ -47,6 +52,11 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_dir):
+    return os.path.join(data_dir, "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
