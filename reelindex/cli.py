@@ -7,13 +7,14 @@ import os
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelindex.plans.registry import all_jobs
 from reelindex.plans.search import saved_searches
 from reelindex.runtime import build_session
-from reelindex.sinks.bulk_endpoint import BulkLoader, HttpTransport
+from reelindex.sinks.bulk_endpoint import BulkLoader, HttpTransport, rejected_items
 from reelindex.sources.catalogue import Catalogue
 from reelindex.sources.database import Database
 from reelindex.sources.tables import read_analyzer, read_table
@@ -21,11 +22,14 @@ from reelindex.streaming.indexing import DocumentIngest, LiveIndex, SearchAlerts
 from reelindex.streaming.job import TRIGGER_PERIOD, StreamJob
 from reelindex.streaming.monitoring import ChangeRates, EditBursts, IndexLag, RebuildQueue
 from reelindex.streaming.replay import file_stream
-from reelindex.sync import PAUSE, IndexSync, first_marks, repeat
+from reelindex.sync import PAUSE, IndexSync, Publisher, first_marks, repeat
+
+log = logging.getLogger(__name__)
 
 # JDBC properties that are read from the environment, to keep them out of process listings.
 LOGIN_VARIABLES = {"user": "REELINDEX_DB_USER", "password": "REELINDEX_DB_PASSWORD"}
-STREAMS = ("index", "ingest", "alerts", "queue", "rates", "bursts", "lag")
+_SELF_CONTAINED_STREAMS = {"ingest": DocumentIngest, "rates": ChangeRates, "bursts": EditBursts, "lag": IndexLag}
+STREAMS = ("index", "queue", "alerts", *_SELF_CONTAINED_STREAMS)
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -39,10 +43,19 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _run_sync(spark: SparkSession, args: argparse.Namespace) -> None:
+def _publisher(endpoint: str | None, folder: str) -> Publisher | None:
+    """Loads documents into the search engine at ``endpoint``, keeping each load's outcomes under ``folder``."""
+
     def publish(documents: DataFrame) -> None:
-        BulkLoader(HttpTransport(args.endpoint)).load(documents, f"{args.state}/loads/{uuid.uuid4().hex}")
+        log_dir = f"{folder}/loads/{uuid.uuid4().hex}"
+        outcomes = BulkLoader(HttpTransport(endpoint)).load(documents, log_dir)
+        if count := rejected_items(outcomes).count():
+            log.warning("the endpoint rejected %d documents; see %s/rejects", count, log_dir)
+
+    return publish if endpoint else None
+
 
+def _run_sync(spark: SparkSession, args: argparse.Namespace) -> None:
     def with_catalogue(action: Callable[[Catalogue], object]) -> None:
         if args.jdbc_url:
             login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
@@ -50,7 +63,7 @@ def _run_sync(spark: SparkSession, args: argparse.Namespace) -> None:
         else:
             action(Catalogue.from_parquet(spark, args.source, verify=True))
 
-    sync = IndexSync(spark, args.index, args.state, publish if args.endpoint else None, args.look_back)
+    sync = IndexSync(spark, args.index, args.state, _publisher(args.endpoint, args.state), args.look_back)
     if args.full_load:
         with_catalogue(sync.full_load)
     elif not sync.is_deployed():
@@ -58,27 +71,24 @@ def _run_sync(spark: SparkSession, args: argparse.Namespace) -> None:
     repeat(lambda: with_catalogue(sync.run_cycle), args.cycles, args.pause)
 
 
-def _stream_job(spark: SparkSession, name: str, source_dir: str, path: str) -> StreamJob:
-    def open_catalogue() -> Catalogue:
-        return Catalogue.from_parquet(spark, source_dir, verify=True)
-
-    match name:
-        case "index" | "ingest":
-            job = LiveIndex(spark, path, open_catalogue) if name == "index" else DocumentIngest(spark, path)
-            if not job.index.exists():
-                job.seed(read_table(spark, source_dir, "movie_index"))
-            return job
-        case "alerts":
-            searches = saved_searches(spark, source_dir, "text")
-            return SearchAlerts(spark, path, searches, read_analyzer(spark, source_dir))
+def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    open_catalogue = partial(Catalogue.from_parquet, spark, args.source, verify=True)
+    match args.stream:
+        case "index":
+            return LiveIndex(spark, args.output, open_catalogue, _publisher(args.endpoint, args.output))
         case "queue":
-            return RebuildQueue(spark, path, open_catalogue)
-        case _:
-            return {"rates": ChangeRates, "bursts": EditBursts, "lag": IndexLag}[name](spark, path)
+            return RebuildQueue(spark, args.output, open_catalogue)
+        case "alerts":
+            searches = saved_searches(spark, args.source, "text")
+            return SearchAlerts(spark, args.output, searches, read_analyzer(spark, args.source))
+        case name:
+            return _SELF_CONTAINED_STREAMS[name](spark, args.output)
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = _stream_job(spark, args.stream, args.source, args.output)
+    job = _stream_job(spark, args)
+    if args.seed:
+        job.seed(read_table(spark, args.source, "movie_index"))
     streams = [file_stream(spark, f"{args.inbox}/{table}", table) for table in job.inputs]
     job.start(*streams, every=None if args.drain else args.every).awaitTermination()
 
@@ -120,13 +130,20 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder with a subfolder for each streamed table")
     stream.add_argument("--output", required=True, help="folder of the job's tables and checkpoint")
     stream.add_argument("--every", type=_seconds, default=TRIGGER_PERIOD, help="seconds per batch (default 30)")
+    stream.add_argument("--seed", action="store_true", help="index, ingest: start from the source's movie_index")
+    stream.add_argument("--endpoint", help="index: base URL of a search engine that is also sent the documents")
     stream.add_argument("--drain", action="store_true", help="stop when the present files are done")
     stream.set_defaults(action=_run_stream)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "stream":
+        for option, streams in (("seed", ("index", "ingest")), ("endpoint", ("index",))):
+            if getattr(args, option) and args.stream not in streams:
+                parser.error(f"--{option} doesn't apply to the {args.stream} stream")
     if args.command == "list":
         for name, job in all_jobs().items():
             print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")

@@ -10,15 +10,16 @@ from reelindex.functions.analyzer import Analyzer
 from reelindex.models.features import TEST, TRAIN, split_of, vector_sum
 from reelindex.operators.corpus import prose
 from reelindex.runtime import materialize, run_together, small_table, spread
-from reelindex.schemas import INT, LONG, STRING, STRINGS, record
+from reelindex.schemas import INT, STRING, STRINGS, record
 from reelindex.sinks.tables import write_table
 from reelindex.sources.catalogue import Catalogue
 
-# Terms are hashed and the commonest genres are the classes, so the model's size is independent of the data.
-FEATURES = 2**20
-MAX_CLASSES = 256
+# Terms are hashed and the commonest genres are the classes. The weights thus take at most 1 MB per class
+# however large the catalogue, and can be broadcast.
+FEATURES = 2**18
+MAX_CLASSES = 128
 # Every term is taken to have been seen in this many more films, spread like all films over the genres.
-SMOOTHING = 10.0
+SMOOTHING = 4.0
 # Log odds are kept in whole millionths. Their sums are then exact, and equal texts always score alike.
 _UNITS = 1e6
 # The feature that every film has; its weights are the genres' prior odds.
@@ -81,7 +82,8 @@ class GenreModel:
         """Each film's most likely ``genre_id``; null only if there was nothing to learn from."""
         if not self.classes:
             return examples.select("id", "split", F.lit(None).cast(STRING).alias("genre_id"))
-        evidence = examples.select("id", "split", F.explode("features").alias("feature")).join(self.weights, "feature")
+        features = examples.select("id", "split", F.explode("features").alias("feature"))
+        evidence = features.join(F.broadcast(self.weights), "feature")
         scored = evidence.groupBy("id", "split").agg(vector_sum("weights", len(self.classes)).alias("scores"))
         best = F.array_position("scores", F.array_max("scores")).cast("int")
         return scored.select("id", "split", F.element_at(F.lit(self.classes), best).alias("genre_id"))

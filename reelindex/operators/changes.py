@@ -88,7 +88,7 @@ def touched_film_ids(catalogue: Catalogue, changes: DataFrame) -> DataFrame:
 
 def touched_films(catalogue: Catalogue, changes: DataFrame) -> DataFrame:
     """The existing films that ``changes`` touch, each once, as (id, updated_at)."""
-    return catalogue.only_films(touched_film_ids(catalogue, changes)).films.select("id", "updated_at")
+    return catalogue.films.select("id", "updated_at").join(touched_film_ids(catalogue, changes), "id", "left_semi")
 
 
 def _causes(catalogue: Catalogue, changes: DataFrame) -> DataFrame:

@@ -20,17 +20,26 @@ def prose() -> Column:
     return F.concat_ws(" ", *PROSE_FIELDS)
 
 
-def _field_texts(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per document and field, with the field's ``texts`` as a list."""
-    entries = [
-        F.struct(F.lit(name).alias("field"), (F.array(name) if name in PROSE_FIELDS else F.col(name)).alias("texts"))
-        for name in fields
-    ]
-    return spread(documents).select("id", F.inline(F.array(*entries)))
+def field_texts(documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """One row per document and field, as (id, field, texts); a single text becomes a list of one."""
+
+    def entry(field: str) -> Column:
+        texts = F.array(field) if field in PROSE_FIELDS else F.col(field)
+        return F.struct(F.lit(field).alias("field"), texts.alias("texts"))
+
+    return documents.select("id", F.inline(F.array(*map(entry, fields))))
+
+
+def edited_texts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``field_texts`` of the ``new`` documents that their ``old`` editions, if any, don't have."""
+    digest = F.sha2(F.concat_ws(" ", "texts"), 256)
+    before = field_texts(old.join(new.select("id"), "id", "left_semi")).withColumn("digest", digest)
+    after = field_texts(new).withColumn("digest", digest)
+    return after.join(before, ["id", "field", "digest"], "left_anti").drop("digest")
 
 
 def _texts(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return _field_texts(documents, fields).select("id", "field", F.posexplode("texts").alias("elem", "text"))
+    return field_texts(spread(documents), fields).select("id", "field", F.posexplode("texts").alias("elem", "text"))
 
 
 def token_table(documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
@@ -74,10 +83,10 @@ def count_terms(sorted_terms: Column) -> Column:
     return bind(F.filter(F.sequence(F.lit(1), F.size(sorted_terms)), ends_run), runs)
 
 
-def term_vectors(documents: DataFrame, analyzer: Analyzer, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    """One row per document and field with terms: ``field_length`` and the term ``counts``. Needs no shuffle."""
+def term_vectors(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """For the ``field_texts`` that have terms: ``field_length`` and the term ``counts``. Needs no shuffle."""
     terms = F.sort_array(analyzer.terms(F.concat_ws(" ", "texts")))
-    analysed = _field_texts(documents, fields).select("id", "field", once(terms).alias("terms"))
+    analysed = texts.select("id", "field", once(terms).alias("terms"))
     return analysed.where(F.size("terms") > 0).select(
         "id",
         "field",
@@ -101,8 +110,12 @@ class TextIndex:
 
     @classmethod
     def build(cls, documents: DataFrame, analyzer: Analyzer, fields: Sequence[str] = TEXT_FIELDS) -> "TextIndex":
-        """Analyse the documents once; the three tables are views of that result."""
-        vectors = materialize(term_vectors(documents, analyzer, fields))
+        return cls.of_texts(field_texts(spread(documents), fields), analyzer)
+
+    @classmethod
+    def of_texts(cls, texts: DataFrame, analyzer: Analyzer) -> "TextIndex":
+        """Analyse ``field_texts`` once; the three tables are views of that result."""
+        vectors = materialize(term_vectors(texts, analyzer))
         postings = vectors.select("field", "id", "field_length", F.inline("counts"))
         return cls(
             postings.select("field", "term", "id", "tf", "field_length"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelindex.operators.changes import touched_film_ids
 from reelindex.operators.documents import build_documents
-from reelindex.runtime import cached
+from reelindex.runtime import cached, materialize
 from reelindex.sources.catalogue import FILM_KEYS, LINK_TABLES, Catalogue, few_ids
 
 
@@ -21,6 +21,8 @@ def documents_for(catalogue: Catalogue, film_ids: DataFrame) -> DataFrame:
     if listed is None:
         return build_documents(catalogue.only_films(film_ids))
     films = catalogue.only_listed(listed, FILM_KEYS)
+    # Read once, so that a credit added meanwhile can't name someone who was not looked up.
+    films = films.replacing(person_film_work=materialize(films.table("person_film_work")))
     people = few_ids(films.listed_credits.select("person_id").distinct())
     return build_documents(films.only_listed(people, {"person": "id"}))
 

@@ -1,13 +1,13 @@
 WITH entries AS (
     SELECT
-        entry.id, role, place, entry.person.id AS person_id,
+        entry.id, role, place, entry.person IS NULL AS is_gap, entry.person.id AS person_id,
         known.id IS NOT NULL AND entry.person.name IS DISTINCT FROM full_name AS outdated,
         if(outdated, full_name, entry.person.name) AS name
     FROM {{_stored_people}} entry LEFT JOIN person known ON known.id = entry.person.id
 ), patched AS (
     SELECT
         id, role, count(*) FILTER (outdated) AS renamed,
-        list({'id': person_id, 'name': name} ORDER BY place) AS people,
+        list(if(is_gap, NULL, {'id': person_id, 'name': name}) ORDER BY place) AS people,
         list(DISTINCT name ORDER BY name NULLS LAST) AS names
     FROM entries
     GROUP BY id, role

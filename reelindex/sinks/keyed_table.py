@@ -61,6 +61,10 @@ class KeyedTable:
         """The current rows; ``with_run`` adds column ``RUN``, the run that last wrote each one."""
         return self._current(self._manifest()).select(*self.schema.names, *([RUN] if with_run else []))
 
+    def last_written(self) -> DataFrame:
+        """The rows that the latest run inserted or replaced."""
+        return self.read(with_run=True).where(F.col(RUN) == self.last_run).drop(RUN)
+
     def replace(self, rows: DataFrame, run: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         manifest = self._manifest()

@@ -70,10 +70,15 @@ class Catalogue:
             rows = rows.join(self.table(entity).select(F.col("id").alias(column)), column, "left_semi")
         return rows
 
+    def replacing(self, **tables: DataFrame) -> "Catalogue":
+        return Catalogue(lambda name: tables[name] if name in tables else self.table(name))
+
     def only_films(self, film_ids: DataFrame) -> "Catalogue":
         """The catalogue narrowed to the films in column ``id``, links included, before any wide join."""
         ids = film_ids.select("id")
-        return self._narrowed(FILM_KEYS, lambda table, key: table.join(ids.toDF(key), key, "left_semi"))
+        return self.replacing(
+            **{name: self.table(name).join(ids.toDF(key), key, "left_semi") for name, key in FILM_KEYS.items()}
+        )
 
     def only_listed(self, ids: list[str] | None, keys: Mapping[str, str]) -> "Catalogue":
         """The catalogue with each table in ``keys`` filtered to a list of ids; unchanged if there is no list.
@@ -81,7 +86,6 @@ class Catalogue:
         Unlike a join, the filter reaches the scan: a database answers it from an index, and Parquet skips
         row groups.
         """
-        return self if ids is None else self._narrowed(keys, lambda table, key: table.where(F.col(key).isin(ids)))
-
-    def _narrowed(self, keys: Mapping[str, str], narrow: Callable[[DataFrame, str], DataFrame]) -> "Catalogue":
-        return Catalogue(lambda name: narrow(self.table(name), keys[name]) if name in keys else self.table(name))
+        if ids is None:
+            return self
+        return self.replacing(**{name: self.table(name).where(F.col(key).isin(ids)) for name, key in keys.items()})

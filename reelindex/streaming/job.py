@@ -66,7 +66,9 @@ class StreamJob(ABC):
             .foreachBatch(self._apply_cached)
             .trigger(**trigger)
         )
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        # Adaptive execution doesn't merge state partitions, so unless told otherwise there is one per core.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with _default_settings(self.spark, _STATE_SETTINGS | partitions):
             return writer.start()
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:

@@ -114,8 +114,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     def some(make) -> list | None:
         return pick([None, [make() for _ in range(rng.randrange(5))], [make()]])
 
+    def listed_person() -> dict | None:
+        return pick([{"id": any_id(persons), "name": pick(NAMES)}] * 9 + [None])
+
     def document(film_id: str) -> dict:
-        entries = {name: some(lambda: {"id": any_id(persons), "name": pick(NAMES)}) for name in PEOPLE_LISTS.values()}
+        entries = {name: some(listed_person) for name in PEOPLE_LISTS.values()}
         names = {name: some(lambda: pick(NAMES)) for name in NAME_LISTS.values()}
         own = {"id": film_id, "imdb_rating": pick(RATINGS), "title": text(4), "description": text(25)}
         return own | {"genres": some(lambda: pick([*GENRES, "Gone"]))} | names | entries

@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 
 from reelindex.cli import main
+from reelindex.sinks.bulk_endpoint import DryRunTransport
 from reelindex.sinks.keyed_table import document_table
 from tests.support.tables import arrow_table, assert_same_rows, at, write_tables
 
@@ -34,3 +35,13 @@ def test_full_load_then_polling_then_streaming_share_one_index(spark, tmp_path,
     pq.write_table(arrow_table("change_feed", [(1, "film_work", "f", None, at(2))]), inbox / "0.parquet")
     main(["stream", "index", "--source", source, "--inbox", str(inbox.parent), "--output", out, "--drain"])
     assert_same_rows(indexed_titles(), [("streamed",)])
+
+
+def test_documents_reach_the_endpoint_and_rejects_are_reported(spark, tmp_path, out, monkeypatch, caplog):
+    monkeypatch.setattr("reelindex.cli.HttpTransport", lambda url: DryRunTransport())
+    source = write_tables(tmp_path / "source", film_work=[("titled", "Title"), ("untitled", None)])
+    folders = ["--source", source, "--index", f"{out}/index", "--state", f"{out}/state"]
+    main(["sync", *folders, "--full-load", "--cycles", "0", "--endpoint", "http://search.example"])
+    outcomes = spark.read.parquet(f"{out}/state/loads/*/outcomes")
+    assert_same_rows(outcomes.select("id", "status"), [("titled", 201), ("untitled", 400)])
+    assert "rejected 1 documents" in caplog.text

@@ -128,7 +128,8 @@ def test_nested_person_filter(spark, source_dir):
         return bool(conditions) and all(conditions)
 
     for request, document in all_pairs(source_dir, "name"):
-        if count := sum(fits(request, person) for person in document.get(PEOPLE_LISTS.get(request["role"])) or []):
+        people = document.get(PEOPLE_LISTS.get(request["role"])) or []
+        if count := sum(fits(request, person) for person in people if person):
             expected.append((request["search_id"], document["id"], count))
     assert_same_rows(search.nested_person_filter(spark, source_dir), expected)
 
