@@ -34,8 +34,10 @@ STREAMS = ("index", "queue", "alerts", *_SELF_CONTAINED_STREAMS)
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
-    folders = {"output_dir": args.output, "index_dir": f"{args.output}/index", "state_dir": f"{args.output}/state"}
-    accepted = inspect.signature(job).parameters if args.output else ()
+    folders = {"output_dir": args.output, "text_index_dir": args.text_index}
+    if args.output:
+        folders |= {"index_dir": f"{args.output}/index", "state_dir": f"{args.output}/state"}
+    accepted = inspect.signature(job).parameters
     result = job(spark, args.source, **{name: path for name, path in folders.items() if name in accepted})
     if args.result:
         result.write.parquet(args.result)
@@ -107,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--source", required=True, help=source_help)
     run.add_argument("--output", help="folder for the tables that the job writes")
+    run.add_argument("--text-index", help="for searches: folder of an inverted index that term_postings wrote")
     run.add_argument("--result", help="new folder for the result; without it the first rows are shown")
     run.set_defaults(action=_run_job)
 

@@ -22,8 +22,12 @@ class Folder:
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._resolve(name))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern."""
+        return [match.getPath().getName() for match in self._fs.globStatus(self._resolve(pattern)) or []]
+
     def last_match(self, pattern: str) -> str | None:
-        """The name of the alphabetically last file that matches a glob pattern."""
+        """The alphabetically last of ``matches``, without fetching the others from the JVM."""
         matches = self._fs.globStatus(self._resolve(pattern))
         return matches[-1].getPath().getName() if matches else None
 

@@ -1,6 +1,6 @@
 """Text analysis over whole document tables: tokens, terms, and the inverted index as three tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,8 @@ from reelindex.runtime import materialize, spread
 from reelindex.schemas import NAME_LISTS, PEOPLE_LISTS
 
 PROSE_FIELDS = ("title", "description")
-TEXT_FIELDS = (*PROSE_FIELDS, *NAME_LISTS.values(), *(f"{people}.name" for people in PEOPLE_LISTS.values()))
+PERSON_FIELDS = {role: f"{people}.name" for role, people in PEOPLE_LISTS.items()}
+TEXT_FIELDS = (*PROSE_FIELDS, *NAME_LISTS.values(), *PERSON_FIELDS.values())
 
 
 def prose() -> Column:
@@ -20,7 +21,7 @@ def prose() -> Column:
     return F.concat_ws(" ", *PROSE_FIELDS)
 
 
-def field_texts(documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+def field_texts(documents: DataFrame, fields: Iterable[str] = TEXT_FIELDS) -> DataFrame:
     """One row per document and field, as (id, field, texts); a single text becomes a list of one."""
 
     def entry(field: str) -> Column:
@@ -38,11 +39,11 @@ def edited_texts(old: DataFrame, new: DataFrame) -> DataFrame:
     return after.join(before, ["id", "field", "digest"], "left_anti").drop("digest")
 
 
-def _texts(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _texts(documents: DataFrame, fields: Iterable[str]) -> DataFrame:
     return field_texts(spread(documents), fields).select("id", "field", F.posexplode("texts").alias("elem", "text"))
 
 
-def token_table(documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+def token_table(documents: DataFrame, fields: Iterable[str] = TEXT_FIELDS) -> DataFrame:
     """Every word as (id, field, elem, pos, token): its text's place in the list, and its own in the text."""
     words = F.posexplode(tokens(F.col("text"))).alias("pos", "token")
     return _texts(documents, fields).select("id", "field", "elem", words)
@@ -59,12 +60,18 @@ def vocabulary(words: DataFrame, analyzer: Analyzer) -> DataFrame:
     return words.groupBy("token").agg(term.alias("term"), F.count("*").alias("occurrences"))
 
 
-def term_table(documents: DataFrame, analyzer: Analyzer, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+def term_table(documents: DataFrame, analyzer: Analyzer, fields: Iterable[str] = TEXT_FIELDS) -> DataFrame:
     """Every term as (id, field, elem, pos, term). Stop words leave gaps in ``pos``."""
     terms = F.posexplode(analyzer.positioned_terms(F.col("text"))).alias("pos", "term")
     return _texts(documents, fields).select("id", "field", "elem", terms).where(F.col("term").isNotNull())
 
 
+def bare_postings(documents: DataFrame, analyzer: Analyzer, fields: Iterable[str] = TEXT_FIELDS) -> DataFrame:
+    """The distinct (field, term, id): postings without counts, which is all that unranked searches need."""
+    terms = F.explode(analyzer.distinct_terms(F.concat_ws(" ", "texts"))).alias("term")
+    return field_texts(spread(documents), fields).select("field", terms, "id")
+
+
 def count_terms(sorted_terms: Column) -> Column:
     """A non-empty sorted list of terms as a list of distinct (term, tf), counted within the row."""
 
@@ -109,7 +116,7 @@ class TextIndex:
     fields: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, analyzer: Analyzer, fields: Sequence[str] = TEXT_FIELDS) -> "TextIndex":
+    def build(cls, documents: DataFrame, analyzer: Analyzer, fields: Iterable[str] = TEXT_FIELDS) -> "TextIndex":
         return cls.of_texts(field_texts(spread(documents), fields), analyzer)
 
     @classmethod

@@ -1,10 +1,18 @@
-"""Jobs that answer the saved searches of one kind against the stored documents."""
+"""Jobs that answer the saved searches of one kind against the stored documents.
+
+Those that take ``text_index_dir`` use the inverted index stored there, if given, and then analyse no document.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelindex.functions.analyzer import Analyzer
 from reelindex.operators import filters, search
-from reelindex.operators.corpus import PROSE_FIELDS, TextIndex
+from reelindex.operators.corpus import PERSON_FIELDS, PROSE_FIELDS, TextIndex, bare_postings, term_table
+from reelindex.schemas import NAME_LISTS
+from reelindex.sinks.text_index import TextIndexStore
 from reelindex.sources.tables import read_analyzer, read_table
 
 
@@ -16,41 +24,58 @@ def _inputs(spark: SparkSession, source_dir: str, kind: str) -> tuple[DataFrame,
     return read_table(spark, source_dir, "movie_index"), saved_searches(spark, source_dir, kind)
 
 
-def _scores(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
-    documents, requests = _inputs(spark, source_dir, kind)
-    analyzer = read_analyzer(spark, source_dir)
-    return search.bm25_scores(TextIndex.build(documents, analyzer, PROSE_FIELDS), requests, analyzer)
+def _text_inputs(spark: SparkSession, source_dir: str, kind: str) -> tuple[DataFrame, DataFrame, Analyzer]:
+    return *_inputs(spark, source_dir, kind), read_analyzer(spark, source_dir)
+
+
+def _prose_index(documents: DataFrame, analyzer: Analyzer, stored_at: str | None) -> TextIndex:
+    if stored_at:
+        return TextIndexStore(documents.sparkSession, stored_at).read()
+    return TextIndex.build(documents, analyzer, PROSE_FIELDS)
+
+
+def _postings(documents: DataFrame, analyzer: Analyzer, fields: Iterable[str], stored_at: str | None) -> DataFrame:
+    if stored_at:
+        return TextIndexStore(documents.sparkSession, stored_at).read().postings
+    return bare_postings(documents, analyzer, fields)
 
 
-def text_search(spark: SparkSession, source_dir: str) -> DataFrame:
+def text_search(spark: SparkSession, source_dir: str, text_index_dir: str | None = None) -> DataFrame:
     """Rank documents by BM25 over title and description, and return each search's ten best."""
-    return search.best_hits(_scores(spark, source_dir, "text"))
+    documents, requests, analyzer = _text_inputs(spark, source_dir, "text")
+    return search.best_hits(search.bm25_scores(_prose_index(documents, analyzer, text_index_dir), requests, analyzer))
 
 
-def filtered_search(spark: SparkSession, source_dir: str) -> DataFrame:
+def filtered_search(spark: SparkSession, source_dir: str, text_index_dir: str | None = None) -> DataFrame:
     """Return each search's ten best hits within its genres and ratings, and its total number of hits."""
-    scores = _scores(spark, source_dir, "filtered")
-    return search.best_filtered_hits(scores, *_inputs(spark, source_dir, "filtered"))
+    documents, requests, analyzer = _text_inputs(spark, source_dir, "filtered")
+    scores = search.bm25_scores(_prose_index(documents, analyzer, text_index_dir), requests, analyzer)
+    return search.best_filtered_hits(scores, documents, requests)
 
 
-def search_facets(spark: SparkSession, source_dir: str) -> DataFrame:
+def search_facets(spark: SparkSession, source_dir: str, text_index_dir: str | None = None) -> DataFrame:
     """Break all hits of each text search down by genre, with counts and mean rating."""
-    return search.genre_facets(*_inputs(spark, source_dir, "text"), read_analyzer(spark, source_dir))
+    documents, requests, analyzer = _text_inputs(spark, source_dir, "text")
+    postings = _postings(documents, analyzer, PROSE_FIELDS, text_index_dir)
+    return search.genre_facets(search.any_term_hits(postings, requests, analyzer), documents)
 
 
-def phrase_search(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count where a search's words stand in a title or description in order and at the same distances."""
-    return search.phrase_matches(*_inputs(spark, source_dir, "phrase"), read_analyzer(spark, source_dir))
+def search_by_name(spark: SparkSession, source_dir: str, text_index_dir: str | None = None) -> DataFrame:
+    """Find films by words in the names of one role; the words may come from different people."""
+    documents, requests, analyzer = _text_inputs(spark, source_dir, "name")
+    return search.name_matches(_postings(documents, analyzer, NAME_LISTS.values(), text_index_dir), requests, analyzer)
 
 
-def search_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find films by words in the names of one role; the words may come from different people."""
-    return search.name_matches(*_inputs(spark, source_dir, "name"), read_analyzer(spark, source_dir))
+def phrase_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count where a search's words stand in a title or description in order and at the same distances."""
+    documents, requests, analyzer = _text_inputs(spark, source_dir, "phrase")
+    return search.phrase_matches(term_table(documents, analyzer, PROSE_FIELDS), requests, analyzer)
 
 
 def nested_person_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find films in which one and the same person meets every condition on id and name."""
-    return search.person_matches(*_inputs(spark, source_dir, "name"), read_analyzer(spark, source_dir))
+    documents, requests, analyzer = _text_inputs(spark, source_dir, "name")
+    return search.person_matches(term_table(documents, analyzer, PERSON_FIELDS.values()), documents, requests, analyzer)
 
 
 def keyword_filter(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ Rewriting a large table for every small change is out of the question, so a tabl
 a few folders of changes, which reads overlay on it with an anti join. A numbered manifest lists the current
 folders. It is published after the data, so a write that fails leaves the earlier state readable.
 
-A table has one writer at a time. Nothing is ever removed: folders that the latest manifest no longer lists
-are left to the storage's retention policy.
+A table has one writer at a time. It removes nothing, since readers may still be using an earlier state.
 """
 
 import json
@@ -95,6 +94,12 @@ class KeyedTable:
         else:
             self._publish(manifest, changes=[self._write(self._latest_changes(manifest))])
 
+    def unused_folders(self) -> list[str]:
+        """Superseded and unfinished data folders. They can go once no write and no earlier read is running."""
+        manifest = self._manifest()
+        unused = set(self._folder.matches("data-*")) - {manifest.snapshot, *manifest.changes}
+        return [f"{self._folder.path}/{name}" for name in sorted(unused)]
+
     def _current(self, manifest: _Manifest) -> DataFrame:
         if manifest.snapshot is None:
             return small_table(self.spark, [], self._stored_schema)

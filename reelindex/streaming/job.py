@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelindex.runtime import cached
+from reelindex.runtime import cached, small_table
 
 TRIGGER_PERIOD = timedelta(seconds=30)
 
@@ -72,6 +72,8 @@ class StreamJob(ABC):
             return writer.start()
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session has adaptive execution off; the union moves the batch to the job's.
+        rows = small_table(self.spark, [], batch.schema).unionByName(batch)
         # Stateful operators commit as the batch is computed, which must happen in full and only once.
-        with cached(batch):
-            self.apply(batch, batch_id)
+        with cached(rows):
+            self.apply(rows, batch_id)

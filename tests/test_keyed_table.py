@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def test_a_table_that_was_never_written_is_empty(table):
     assert table.read().count() == 0
 
 
-def test_merges_act_like_a_dict_through_compactions(table, rows, monkeypatch):
+def test_merges_act_like_a_dict_through_compactions(table, rows, out, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 2)
     rng, expected = random.Random(1), {key: ("first", 0) for key in range(100)}
     table.replace(rows(dict.fromkeys(expected, "first")))
@@ -38,7 +39,9 @@ def test_merges_act_like_a_dict_through_compactions(table, rows, monkeypatch):
         expected.pop(deleted, None)
         expected.update(dict.fromkeys(written, (f"run {run}", run)))
         assert_same_rows(table.read(with_run=True), [(key, *row) for key, row in expected.items()])
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
+    used = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(used) <= 3
+    assert set(table.unused_folders()) == {str(path) for path in Path(out).glob("data-*") if path.name not in used}
 
 
 def test_a_repeated_run_is_skipped(table, rows):

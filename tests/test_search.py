@@ -6,8 +6,10 @@ from functools import cache
 from statistics import fmean
 
 import numpy as np
+import pytest
 
 from reelindex.plans import search
+from reelindex.plans.text import term_postings
 from reelindex.schemas import NAME_LISTS, PEOPLE_LISTS
 from tests.support.plain_text import PlainAnalyzer, tokens
 from tests.support.tables import assert_same_rows, load
@@ -160,3 +162,11 @@ def test_fuzzy_title_search(spark, source_dir):
         if nearest and all(edits <= min(len(typed) // 3, 2) for typed, edits in nearest.items()):
             expected.append((request["search_id"], document["id"], sum(nearest.values())))
     assert_same_rows(search.fuzzy_title_search(spark, source_dir), expected)
+
+
+def test_a_stored_index_gives_the_same_answers(spark, awkward_dir, out):
+    with pytest.raises(FileNotFoundError):
+        search.text_search(spark, awkward_dir, f"{out}/text_index")
+    term_postings(spark, awkward_dir, out)
+    for job in (search.text_search, search.filtered_search, search.search_facets, search.search_by_name):
+        assert_same_rows(job(spark, awkward_dir, f"{out}/text_index"), job(spark, awkward_dir))
