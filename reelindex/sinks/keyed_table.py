@@ -72,7 +72,10 @@ class KeyedTable:
         self._publish(manifest, last_run=run, snapshot=snapshot, changes=[])
 
     def merge(self, rows: DataFrame, run: int | None = None) -> None:
-        """Insert or wholly replace ``rows``. One that is true in the optional ``DELETED`` column removes its key."""
+        """Insert or wholly replace ``rows``, which must have distinct keys.
+
+        A row that is true in the optional column ``DELETED`` removes its key instead.
+        """
         manifest = self._manifest()
         run = manifest.last_run + 1 if run is None else run
         if run <= manifest.last_run:

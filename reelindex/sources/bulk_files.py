@@ -15,16 +15,21 @@ _STRICT_JSON = {
 }
 
 
+def _opens_with(text: Column, pattern: str) -> Column:
+    """Whether a short pattern matches at the start. Slicing first spares decoding a long line for the regex."""
+    return text.isNotNull() & F.substring(text, 1, 64).rlike(f"^{pattern}")
+
+
 def _is_action(line: Column) -> Column:
-    return line.isNotNull() & line.rlike(r'^\s*\{\s*"index"\s*:')
+    return _opens_with(line, r'\s*\{\s*"index"\s*:')
 
 
 def _pair_lines(lines: Column) -> Column:
     def pair_from(line: Column, place: Column) -> Column:
-        following = F.get(lines, place + 1)
-        return F.when(_is_action(line), F.array(line, F.when(~_is_action(following), following))).when(
-            ~_is_action(F.get(lines, place - 1)), F.array(F.lit(None), line)
-        )
+        previous, following = F.get(lines, place - 1), F.get(lines, place + 1)
+        with_source = F.array(line, F.when(~_is_action(following), following))
+        without_action = F.array(F.lit(None), line)
+        return F.when(_is_action(line), with_source).when(~_is_action(previous), without_action)
 
     return F.array_compact(F.transform(lines, pair_from))
 
@@ -36,7 +41,7 @@ def read_line_pairs(spark: SparkSession, path: str) -> DataFrame:
     one record, so files can be split anywhere for reading and nothing has to be shuffled or sorted.
     """
     value = F.col("value")
-    restored = F.when(value.rlike(r"^ *:"), F.concat(F.lit(_ACTION_OPENING), value)).otherwise(value)
+    restored = F.when(_opens_with(value, " *:"), F.concat(F.lit(_ACTION_OPENING), value)).otherwise(value)
     pairs = bind(F.array_remove(F.split(restored, "\n"), ""), _pair_lines)
     records = spark.read.text(path, lineSep="\n" + _ACTION_OPENING).select(F.explode(pairs).alias("pair"))
     return records.select(F.col("pair")[0].alias("action_line"), F.col("pair")[1].alias("source_line"))
