@@ -42,7 +42,8 @@ def top_list(rows: DataFrame, group: str, order_by: Order, limit: int, entry: Co
 def sorted_blocks(rows: DataFrame, order_by: Order) -> DataFrame:
     """Cut a total order into ranges of similar size: adds ``block``, and ``serial``, gapless within a block.
 
-    The borders come from a sample, so the result is materialized for all readers to see the same ones.
+    Each block is one sorted partition. The borders come from a sample, so the result is materialized for all
+    readers to see the same ones.
     """
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     return materialize(

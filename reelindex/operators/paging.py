@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -72,28 +73,22 @@ class _TimeCursors:
         return pages
 
 
-def _block_outcomes(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk each block from every state it can be entered in.
+def _block_outcome(size: int, block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk a block from every state it can be entered in, and report where each walk ends.
 
     States 0 to size - 1 have that many rows on the open page. In the last state a page has just been filled
     by a row that ties with the block's first.
     """
-    walks = {}
-    for batch in batches:
-        for block, rows in _by_block(batch):
-            times = rows["micros"].to_numpy()
-            if block not in walks:
-                walks[block] = times[0], _TimeCursors([*range(size), 0], [_BEFORE_ALL] * size + [times[0]], size)
-            walks[block][1].walk(times)
-    for block, (first_time, cursors) in walks.items():
-        yield pa.record_batch(
-            {
-                "block": pa.array([block], pa.int32()),
-                "first_time": [first_time],
-                "taken": [cursors.taken],
-                "after": [cursors.after],
-            }
-        )
+    head = next(block, None)
+    if head is None:
+        return
+    first_time = head["micros"][0].as_py()
+    cursors = _TimeCursors([*range(size), 0], [_BEFORE_ALL] * size + [first_time], size)
+    for batch in chain([head], block):
+        cursors.walk(batch["micros"].to_numpy())
+    yield pa.record_batch(
+        {"block": head["block"][:1], "first_time": [first_time], "taken": [cursors.taken], "after": [cursors.after]}
+    )
 
 
 def _entry_states(outcomes: Sequence[Row], size: int) -> dict[int, tuple[int, int]]:
@@ -107,20 +102,14 @@ def _entry_states(outcomes: Sequence[Row], size: int) -> dict[int, tuple[int, in
     return entries
 
 
-def _assign_pages(size: int, entries: dict, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    walks = {}
-    for batch in batches:
-        for block, rows in _by_block(batch):
-            taken, after = entries[block]
-            cursor = walks.setdefault(block, _TimeCursors([taken], [after], size))
-            pages = cursor.walk(rows["micros"].to_numpy())
-            yield rows.select(["id", "micros"]).append_column("page", pa.array(pages, mask=pages == 0))
-
-
-def _by_block(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
-    blocks, starts, lengths = np.unique(batch["block"].to_numpy(), return_index=True, return_counts=True)
-    for block, start, length in zip(blocks, starts, lengths, strict=True):
-        yield int(block), batch.slice(start, length)
+def _assign_pages(size: int, entries: dict, block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cursor = None
+    for batch in block:
+        if cursor is None:
+            taken, after = entries[batch["block"][0].as_py()]
+            cursor = _TimeCursors([taken], [after], size)
+        pages = cursor.walk(batch["micros"].to_numpy())
+        yield batch.select(["id", "micros"]).append_column("page", pa.array(pages, mask=pages == 0))
 
 
 def time_cursor_pages(rows: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
@@ -134,7 +123,7 @@ def time_cursor_pages(rows: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     dated = rows.select("id", F.unix_micros("updated_at").alias("micros")).dropna(subset="micros")
     blocks = sorted_blocks(dated, ["micros", "id"])
     outcome = record(block=INT, first_time=LONG, taken=ArrayType(LONG), after=ArrayType(LONG))
-    outcomes = blocks.select("block", "micros").mapInArrow(partial(_block_outcomes, size), outcome)
+    outcomes = blocks.select("block", "micros").mapInArrow(partial(_block_outcome, size), outcome)
     assign = partial(_assign_pages, size, _entry_states(outcomes.collect(), size))
     paged = blocks.drop("serial").mapInArrow(assign, record(id=STRING, micros=LONG, page=LONG))
     undated = rows.where(F.col("updated_at").isNull()).select("id", "updated_at")

@@ -20,6 +20,14 @@ from reelindex.streaming.job import StreamJob
 HOUR = timedelta(hours=1)
 
 
+def _notice_totals(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(
+        F.sum("notices").alias("notices"),
+        F.min("first_received_at").alias("first_received_at"),
+        F.max("last_received_at").alias("last_received_at"),
+    )
+
+
 class RebuildQueue(StreamJob):
     """The films that notices have touched, with how many did and when the first and last arrived."""
 
@@ -34,22 +42,15 @@ class RebuildQueue(StreamJob):
         return usable.drop("updated_at").dropDuplicates(["change_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def totals(rows: DataFrame, *key: str) -> DataFrame:
-            return rows.groupBy(*key).agg(
-                F.sum("notices").alias("notices"),
-                F.min("first_received_at").alias("first_received_at"),
-                F.max("last_received_at").alias("last_received_at"),
-            )
-
         catalogue, arrival = self.open_catalogue(), F.col("received_at")
         single = {"notices": F.lit(1), "first_received_at": arrival, "last_received_at": arrival}
         # Notices are totalled per edited row first, or a busy person's would be multiplied by their films.
-        with cached(totals(batch.withColumns(single), "entity", "id")) as edited:
+        with cached(_notice_totals(batch.withColumns(single), "entity", "id")) as edited:
             reached = follow_links(catalogue, edited).distinct().withColumn("id", F.col("film_id"))
-            with cached(totals(reached, "id")) as arrived:
+            with cached(_notice_totals(reached, "id")) as arrived:
                 waiting = self.queue.read().join(arrived, "id", "left_semi")
                 queued = waiting.unionByName(catalogue.existing(arrived, id="film_work"))
-                self.queue.merge(totals(queued, "id"), run=batch_id)
+                self.queue.merge(_notice_totals(queued, "id"), run=batch_id)
 
     def result(self) -> DataFrame:
         return self.queue.read()
@@ -140,6 +141,7 @@ class IndexLag(StreamJob):
         earliest, latest = batch.agg(F.min(time), F.max(time)).first()
         if earliest is None:
             return
+        # Stored rows further than ``patience`` from all of the batch can't matter, and needn't be read.
         reach = self.patience // MICROSECOND
         period = F.timestamp_micros(F.lit(earliest - reach)), F.timestamp_micros(F.lit(latest + reach))
 
