@@ -21,7 +21,10 @@ def _with_genres(tags: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def _under_films(catalogue: Catalogue, links: DataFrame) -> DataFrame:
-    return catalogue.films.select(F.col("id").alias("film_id"), "title").join(links, "film_id", "left")
+    """Films left-joined to their links, in two parts: Spark can split a hot film only in an inner join."""
+    films = catalogue.films.select(F.col("id").alias("film_id"), "title")
+    unlinked = films.join(links.select("film_id").distinct(), "film_id", "left_anti")
+    return films.join(links, "film_id").unionByName(unlinked, allowMissingColumns=True)
 
 
 def flat_credits(catalogue: Catalogue) -> DataFrame:

@@ -58,7 +58,7 @@ def extend_bursts(bursts: DataFrame, edits: DataFrame, gap: timedelta) -> DataFr
     fresh = edits.groupBy(*row, period_number("updated_at", gap)).agg(
         F.min("updated_at").alias("first_edit"), F.max("updated_at").alias("last_edit"), F.count("*").alias("edits")
     )
-    stored = bursts.join(edits.select(*row), row, "left_semi").withColumn("is_stored", F.lit(True))
+    stored = bursts.join(edits.select(*row).distinct(), row, "left_semi").withColumn("is_stored", F.lit(True))
     pieces = stored.unionByName(fresh.select(*bursts.columns).withColumn("is_stored", F.lit(False)))
 
     silence = micros_between(_max_before("last_edit", "first_edit", *row), "first_edit")

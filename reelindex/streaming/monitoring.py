@@ -144,9 +144,10 @@ class IndexLag(StreamJob):
         # Stored rows further than ``patience`` from all of the batch can't matter, and needn't be read.
         reach = self.patience // MICROSECOND
         period = F.timestamp_micros(F.lit(earliest - reach)), F.timestamp_micros(F.lit(latest + reach))
+        ids = batch.select("id").distinct()
 
         def concerned(stored: DataFrame, time_column: str) -> DataFrame:
-            return stored.where(F.col(time_column).between(*period)).join(batch.select("id"), "id", "left_semi")
+            return stored.where(F.col(time_column).between(*period)).join(ids, "id", "left_semi")
 
         self.acks.append(batch.select("id", "sent_at").dropna().distinct(), batch_id)
         known = concerned(self.matches.read(), "received_at").where(F.unix_micros("received_at") <= latest)
