@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
-SCAN_SPLIT_BYTES = 128 * 2**20
 MIN_TASK_BYTES = 32 * 2**10
 
 SESSION_SETTINGS = {
@@ -98,8 +97,9 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows.repartition(cores)
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     tasks = min(cores, estimated_bytes // MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * SCAN_SPLIT_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * split_bytes else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
