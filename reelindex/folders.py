@@ -43,6 +43,14 @@ class Folder:
         if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder that the caller has made itself."""
+        self._fs.delete(self._resolve(name), True)
+
+    def remove_at_exit(self, name: str) -> None:
+        """Like ``remove``, but when the application ends."""
+        self._fs.deleteOnExit(self._resolve(name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelindex.folders import Folder
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 MIN_TASK_BYTES = 32 * 2**10
 
@@ -66,11 +68,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later joins are planned from the true size.
 
-    A checkpoint keeps its plan's size estimate, which in a loop of joins grows without bound.
+    A checkpoint keeps its plan's size estimate, which in a loop of joins grows without bound. The files
+    are removed when the application ends.
     """
-    path = f"{shared_dir(rows.sparkSession)}/stage-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    shared, name = Folder(rows.sparkSession, shared_dir(rows.sparkSession)), f"stage-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{shared.path}/{name}")
+    shared.remove_at_exit(name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{shared.path}/{name}")
 
 
 @contextmanager

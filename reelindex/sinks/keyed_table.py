@@ -1,23 +1,25 @@
 """Upserts and deletes on plain Parquet.
 
 Rewriting a large table for every small change is out of the question, so a table is a snapshot folder plus
-a few folders of changes, which reads overlay on it with an anti join. A numbered manifest lists the current
+a few small folders of changes, which reads overlay on it with an anti join. A numbered manifest lists the current
 folders. It is published after the data, so a write that fails leaves the earlier state readable.
 
-A table has one writer at a time. It removes nothing, since readers may still be using an earlier state.
+A table has one writer at a time. A writer removes only folders that it wrote itself, a day after they were
+superseded, since readers may still be using an earlier state.
 """
 
 import json
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from reelindex.folders import Folder
-from reelindex.operators.ordering import latest_per_key
+from reelindex.operators.ordering import latest_per_key, union_all
 from reelindex.runtime import small_table
 from reelindex.schemas import DOCUMENT, LONG, record, strictly
 
@@ -26,27 +28,56 @@ RUN, DELETED = "_run", "_deleted"
 # Change folders are folded into one beyond this number, and into the snapshot beyond this share of its rows.
 MAX_CHANGE_FOLDERS = 16
 MAX_CHANGED_SHARE = 0.2
+RETENTION_SECONDS = 24 * 3600
 
 
 @dataclass(frozen=True)
 class _Manifest:
     number: int = 0
     last_run: int = -1
+    last_label: str | None = None
+    last_folder: str | None = None
     snapshot: str | None = None
+    snapshot_rows: int = 0
     changes: list[str] = field(default_factory=list)
+    changed_rows: int = 0
+
+    @property
+    def folders(self) -> set[str | None]:
+        return {self.last_folder, self.snapshot, *self.changes}
+
+
+def _manifest_name(number: int) -> str:
+    return f"manifest-{number:012d}.json"
 
 
 class KeyedTable:
     """A table with one row per non-null key, which refuses columns and types outside its schema.
 
     Every write belongs to a numbered run, by default the next one. A caller that may repeat a write, such
-    as a stream replaying a batch, passes the number itself; a run that is already stored is then skipped.
+    as a stream replaying a batch, passes the number itself, or a label; a run that is already stored is skipped.
+
+    ``fold`` is an aggregate that gives a struct of all columns but the key. With it, merged rows don't replace the
+    stored ones but are combined with them, when they are read or compacted, so a writer never reads the table.
+    ``partition_by`` and ``sort_by`` lay the files out so that filters on these columns skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        fold: Column | None = None,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self.spark, self.schema, self.key = spark, schema, list(key)
+        self._fold, self._partition_by, self._order = fold, list(partition_by), [*partition_by, *sort_by]
         self._folder = Folder(spark, path)
         self._stored_schema = record(schema, **{RUN: LONG, DELETED: BooleanType()})
+        self._known_manifest = 0
+        self._own_folders_last_used: dict[str, float] = {}
 
     def exists(self) -> bool:
         return self._manifest().snapshot is not None
@@ -61,82 +92,108 @@ class KeyedTable:
         return self._current(self._manifest()).select(*self.schema.names, *([RUN] if with_run else []))
 
     def last_written(self) -> DataFrame:
-        """The rows that the latest run inserted or replaced."""
-        return self.read(with_run=True).where(F.col(RUN) == self.last_run).drop(RUN)
+        """The rows that the latest run inserted or replaced, from the one folder that it wrote."""
+        return self._scan([self._manifest().last_folder]).where(~F.col(DELETED)).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, run: int | None = None) -> None:
+    def replace(self, rows: DataFrame, run: int | None = None, label: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         manifest = self._manifest()
         run = manifest.last_run + 1 if run is None else run
-        snapshot = self._write(self._stamp(rows, run).where(~F.col(DELETED)))
-        self._publish(manifest, last_run=run, snapshot=snapshot, changes=[])
+        folder, count = self._write(self._stamp(rows, run).where(~F.col(DELETED)))
+        written = {"last_run": run, "last_label": label, "last_folder": folder}
+        self._publish(manifest, **written, snapshot=folder, snapshot_rows=count, changes=[], changed_rows=0)
 
-    def merge(self, rows: DataFrame, run: int | None = None) -> None:
+    def merge(self, rows: DataFrame, run: int | None = None, label: str | None = None) -> None:
         """Insert or wholly replace ``rows``, which must have distinct keys.
 
         A row that is true in the optional column ``DELETED`` removes its key instead.
         """
         manifest = self._manifest()
         run = manifest.last_run + 1 if run is None else run
-        if run <= manifest.last_run:
-            return
-        if manifest.snapshot is None:
-            self.replace(rows, run)
+        if run <= manifest.last_run or (label is not None and label == manifest.last_label):
             return
-        self._publish(manifest, last_run=run, changes=[*manifest.changes, self._write(self._stamp(rows, run))])
-        if len(manifest.changes) >= MAX_CHANGE_FOLDERS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the change folders together, and into a new snapshot once that is worth its cost."""
-        manifest = self._manifest()
-        if not manifest.changes:
+        if not manifest.snapshot_rows and not manifest.changed_rows:
+            self.replace(rows, run, label)
             return
-        if self._scan(manifest.changes).count() > MAX_CHANGED_SHARE * self._scan([manifest.snapshot]).count():
-            self._publish(manifest, snapshot=self._write(self._current(manifest)), changes=[])
-        else:
-            self._publish(manifest, changes=[self._write(self._latest_changes(manifest))])
+        folder, count = self._write(self._stamp(rows, run))
+        written = {"last_run": run, "last_label": label, "last_folder": folder}
+        changes = [*manifest.changes, folder] if count else manifest.changes
+        self._compact(self._publish(manifest, **written, changes=changes, changed_rows=manifest.changed_rows + count))
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished data folders. They can go once no write and no earlier read is running."""
-        manifest = self._manifest()
-        unused = set(self._folder.matches("data-*")) - {manifest.snapshot, *manifest.changes}
+        unused = set(self._folder.matches("data-*")) - self._manifest().folders
         return [f"{self._folder.path}/{name}" for name in sorted(unused)]
 
+    def _compact(self, manifest: _Manifest) -> None:
+        if manifest.changed_rows > MAX_CHANGED_SHARE * manifest.snapshot_rows:
+            folder, count = self._write(self._current(manifest))
+            self._publish(manifest, snapshot=folder, snapshot_rows=count, changes=[], changed_rows=0)
+        elif len(manifest.changes) > MAX_CHANGE_FOLDERS:
+            folder, count = self._write(self._one_per_key(self._scan(manifest.changes)))
+            self._publish(manifest, changes=[folder], changed_rows=count)
+
     def _current(self, manifest: _Manifest) -> DataFrame:
-        if manifest.snapshot is None:
-            return small_table(self.spark, [], self._stored_schema)
         snapshot = self._scan([manifest.snapshot])
         if not manifest.changes:
             return snapshot
-        untouched = snapshot.join(self._scan(manifest.changes).select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(self._latest_changes(manifest).where(~F.col(DELETED)))
-
-    def _latest_changes(self, manifest: _Manifest) -> DataFrame:
         changes = self._scan(manifest.changes)
-        return changes if len(manifest.changes) == 1 else latest_per_key(changes, self.key, [RUN])
+        keys = changes.select(*self.key)
+        if self._fold is not None:
+            changes = self._one_per_key(changes.unionByName(snapshot.join(keys, self.key, "left_semi")))
+        elif len(manifest.changes) > 1:
+            changes = self._one_per_key(changes)
+        return snapshot.join(keys, self.key, "left_anti").unionByName(changes.where(~F.col(DELETED)))
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        if self._fold is None:
+            return latest_per_key(rows, self.key, [RUN])
+        folded = rows.groupBy(*self.key).agg(self._fold.alias("folded"), F.max(RUN).alias(RUN))
+        return folded.select(*self.key, "folded.*", RUN, F.lit(False).alias(DELETED))
 
     def _stamp(self, rows: DataFrame, run: int) -> DataFrame:
         strictly(rows.drop(DELETED), self.schema, self._folder.path)
         deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
         return rows.select(*self.schema.names, F.lit(run).cast("long").alias(RUN), deleted.alias(DELETED))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self._folder.path}/{name}" for name in folders]
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame) -> str:
-        name = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder.path}/{name}")
-        return name
+    def _scan(self, folders: Sequence[str | None]) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema)
+        scans = [reader.parquet(f"{self._folder.path}/{name}") for name in folders if name]
+        return union_all(scans) if scans else small_table(self.spark, [], self._stored_schema)
+
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        """Write a new folder; return its name and its number of rows."""
+        name, written = f"data-{uuid.uuid4().hex}", Observation()
+        if self._order:
+            rows = rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(self._partition_by)
+        writer.parquet(f"{self._folder.path}/{name}")
+        self._own_folders_last_used[name] = time.monotonic()
+        return name, written.get["rows"]
 
     def _manifest(self) -> _Manifest:
-        name = self._folder.last_match("manifest-*.json")
-        return _Manifest(**json.loads(self._folder.read_text(name))) if name else _Manifest()
-
-    def _publish(self, previous: _Manifest, **updates) -> None:
-        manifest = replace(previous, number=previous.number + 1, **updates)
-        self._folder.publish_text(f"manifest-{manifest.number:012d}.json", json.dumps(asdict(manifest)))
+        """The latest manifest. Numbers have no gaps, so it is found by leaps from the last one seen, not by listing."""
+        leap = 1
+        while leap:
+            if self._folder.exists(_manifest_name(self._known_manifest + leap)):
+                self._known_manifest, leap = self._known_manifest + leap, 2 * leap
+            else:
+                leap //= 2
+        if not self._known_manifest:
+            return _Manifest()
+        return _Manifest(**json.loads(self._folder.read_text(_manifest_name(self._known_manifest))))
+
+    def _publish(self, previous: _Manifest, **updates) -> _Manifest:
+        manifest, now = replace(previous, number=previous.number + 1, **updates), time.monotonic()
+        self._folder.publish_text(_manifest_name(manifest.number), json.dumps(asdict(manifest)))
+        in_use = previous.folders | manifest.folders
+        for name, last_used in list(self._own_folders_last_used.items()):
+            if name in in_use:
+                self._own_folders_last_used[name] = now
+            elif now - last_used > RETENTION_SECONDS:
+                self._folder.remove(name)
+                del self._own_folders_last_used[name]
+        return manifest
 
 
 def document_table(spark: SparkSession, path: str) -> KeyedTable:

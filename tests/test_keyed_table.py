@@ -1,9 +1,11 @@
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelindex.folders import Folder
 from reelindex.runtime import small_table
 from reelindex.schemas import LONG, STRING, SchemaError, record
 from reelindex.sinks import keyed_table
@@ -41,6 +43,7 @@ def test_merges_act_like_a_dict_through_compactions(table, rows, out, monkeypatc
         assert_same_rows(table.read(with_run=True), [(key, *row) for key, row in expected.items()])
     used = {Path(file).parent.name for file in table.read().inputFiles()}
     assert len(used) <= 3
+    used |= {Path(file).parent.name for file in table.last_written().inputFiles()}
     assert set(table.unused_folders()) == {str(path) for path in Path(out).glob("data-*") if path.name not in used}
 
 
@@ -62,3 +65,34 @@ def test_a_failed_write_leaves_the_earlier_state(table, rows):
 def test_rows_outside_the_schema_are_refused(table, rows, columns):
     with pytest.raises(SchemaError):
         table.merge(rows({1: "a"}).selectExpr(*columns))
+
+
+def test_folded_rows_add_up_through_compactions(spark, out, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 2)
+    schema, expected = record(key=LONG, total=LONG), Counter()
+    table = KeyedTable(spark, out, schema, ["key"], fold=F.struct(F.sum("total").alias("total")))
+    for keys in (range(50), [1, 2], [2, 60], [2, 3], range(45, 65), [60]):
+        table.merge(small_table(spark, [(key, 1) for key in keys], schema))
+        expected.update(keys)
+        assert_same_rows(table.read(), expected.items())
+
+
+def test_an_old_table_is_opened_in_few_steps(spark, table, rows, out, monkeypatch):
+    table.replace(rows({1: "a"}))
+    first, probes, exists = next(Path(out).glob("manifest-*")).read_text(), [], Folder.exists
+    for number in range(2, 3001):
+        Path(out, f"manifest-{number:012d}.json").write_text(first.replace('"last_run": 0', f'"last_run": {number}'))
+    monkeypatch.setattr(Folder, "exists", lambda folder, name: probes.append(name) or exists(folder, name))
+    assert KeyedTable(spark, out, SCHEMA, ["key"]).last_run == 3000
+    assert len(probes) < 50
+
+
+def test_a_writer_removes_only_its_own_superseded_folders(spark, table, rows, out, monkeypatch):
+    KeyedTable(spark, out, SCHEMA, ["key"]).replace(rows({1: "from an earlier writer"}))
+    inherited = set(Path(out).glob("data-*"))
+    for retention, folders in ((3600, 5), (0, 3)):
+        monkeypatch.setattr(keyed_table, "RETENTION_SECONDS", retention)
+        for value in "abcd":
+            table.replace(rows({1: value}))
+        assert inherited <= set(Path(out).glob("data-*")) and len(list(Path(out).glob("data-*"))) == folders
+    assert_same_rows(table.read(), [(1, "d")])
