@@ -1,5 +1,7 @@
 """Strict reading of untrusted JSON, on top of Spark's variant type. Bad input gives null, never an error."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,8 +9,11 @@ from reelindex.functions.columns import bind
 
 # The number and string tokens of the JSON grammar. Possessive quantifiers keep long texts off the stack.
 NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_STRING_CONTENT}"'
 _NEXT_BARE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({NUMBER})(?!\s*:)'
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_TAG = "s"
 
 
 def parse_exactly(text: Column, as_type: str = "variant") -> Column:
@@ -53,20 +58,49 @@ def as_list(value: Column) -> Column:
     return F.when(~is_absent(value), F.coalesce(elements, F.array(value)))
 
 
-def _typed_at(value: Column, path: str, json_kind: str, as_type: str) -> Column:
+def string_at(value: Column, path: str) -> Column:
+    """The string at ``path``. Other kinds of value are not coerced; they give null."""
     found_kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
-    return F.when(found_kind == json_kind, F.try_variant_get(value, path, as_type))
+    return F.when(found_kind == "STRING", F.try_variant_get(value, path, "string"))
 
 
-def string_at(value: Column, path: str) -> Column:
-    """The string at ``path``. Other kinds of value are not coerced; they give null."""
-    return _typed_at(value, path, "STRING", "string")
+def to_json_with_nulls(value: Column) -> Column:
+    return F.to_json(value, {"ignoreNullFields": "false"})
+
 
+@dataclass(frozen=True)
+class Tolerant:
+    """A JSON value whose objects may repeat keys, which a variant can't hold. The last one counts.
 
-def int_at(value: Column, path: str) -> Column:
-    """The 32-bit integer at ``path``. Other kinds of value are not coerced; they give null."""
-    return _typed_at(value, path, "BIGINT", "int")
+    It is kept as text and read level by level. All strings in it begin with a tag, so that one that has lost its
+    quotes can't be taken for a number, a list or an object. Asking for the wrong kind gives null.
+    """
 
+    text: Column
 
-def to_json_with_nulls(value: Column) -> Column:
-    return F.to_json(value, {"ignoreNullFields": "false"})
+    @classmethod
+    def parse(cls, text: Column) -> "Tolerant":
+        """Like ``parse_exactly``, apart from repeated keys."""
+        seal = F.xxhash64(text).cast("string")
+        tagged = F.regexp_replace(text, f'"({_STRING_CONTENT})"', f'"{_STRING_TAG}$1"')
+        sealed = cls(F.concat(F.lit("["), tagged, F.lit(',"'), seal, F.lit('"]'))).elements()
+        return cls(bind(sealed, lambda pair: F.when(F.get(pair, 1) == seal, F.get(pair, 0))))
+
+    def is_object(self) -> Column:
+        return self.text.startswith("{").eqNullSafe(True)
+
+    def members(self, *keys: str) -> Column:
+        """A struct with the ``text`` of an object's value for each key."""
+        tagged, plain = (", ".join(f"`{tag}{key}`: string" for key in keys) for tag in (_STRING_TAG, ""))
+        return F.from_json(F.when(self.is_object(), self.text), f"struct<{tagged}>").cast(f"struct<{plain}>")
+
+    def elements(self) -> Column:
+        """The ``text`` of each element of a list."""
+        return F.from_json(bind(self.text, lambda it: F.when(it.startswith("["), it)), "array<string>", STANDARD_JSON)
+
+    def string(self) -> Column:
+        return F.when(self.text.startswith(_STRING_TAG), F.substr(self.text, F.lit(len(_STRING_TAG) + 1)))
+
+    def integer(self) -> Column:
+        """The value if it is written as a whole number and fits 32 bits."""
+        return self.text.try_cast("int")

@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelindex.functions import json_values as J
 from reelindex.functions.columns import once
+from reelindex.functions.json_values import Tolerant
 from reelindex.operators.ordering import latest_per_key, number_rows
 from reelindex.runtime import materialize, spread
 
 STORED_STATUSES = (200, 201)
 
 
-def is_passing_failure(status: Column) -> Column:
+def is_passing_failure(status: Column | int) -> Column | bool:
     """Overload and server faults, which a later attempt may get past."""
     return (status == 429) | (status >= 500)
 
@@ -22,28 +22,34 @@ def response_items(responses: DataFrame) -> DataFrame:
     ``failure`` says why a response failed as a whole. Copies of a response are kept: callers remove them
     after parsing, when rows are narrow, so that bodies need no shuffle.
     """
-    http_status, item = F.col("http_status"), F.col("item")
-    body = F.when(http_status < 400, J.parse_exactly(F.col("body"), "struct<items:array<variant>>"))
+
+    def value(name: str) -> Tolerant:
+        return Tolerant(F.col(name))
+
+    http_status = F.col("http_status")
     failure = (
         F.when(http_status.isNull(), "connection_lost")
         .when(http_status >= 400, "http_error")
-        .when(F.col("body").isNull(), "unreadable_body")
+        .when(~value("body").is_object(), "unreadable_body")
     )
     response = ["response_id", "request_id", "sent_at", "http_status"]
     return (
         spread(responses)
-        .select(*response, once(body).alias("body"))
-        .select(*response, failure.alias("failure"), F.col("body.items").alias("items"))
-        .select(*response, "failure", F.posexplode_outer("items").alias("offset", "item"))
+        .select(*response, once(F.when(http_status < 400, Tolerant.parse(F.col("body")).text)).alias("body"))
+        .select(*response, failure.alias("failure"), value("body").members("items").alias("body"))
+        .select(*response, "failure", F.posexplode_outer(value("body.items").elements()).alias("offset", "item"))
+        .withColumn("item", once(value("item").members("index")))
+        .withColumn("item", once(value("item.index").members("_id", "status", "error")))
+        .withColumn("error", value("item.error").members("type", "reason"))
         .select(
             *response,
             "failure",
             F.coalesce(F.col("offset") + 1, F.lit(0)).alias("item_no"),
-            J.string_at(item, "$.index._id").alias("doc_id"),
-            J.int_at(item, "$.index.status").alias("status"),
-            J.members(item, "$.index.error").isNotNull().alias("has_error"),
-            J.string_at(item, "$.index.error.type").alias("error_type"),
-            J.string_at(item, "$.index.error.reason").alias("reason"),
+            value("item._id").string().alias("doc_id"),
+            value("item.status").integer().alias("status"),
+            value("item.error").is_object().alias("has_error"),
+            value("error.type").string().alias("error_type"),
+            value("error.reason").string().alias("reason"),
         )
     )
 

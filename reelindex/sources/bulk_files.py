@@ -1,50 +1,48 @@
 """Reading bulk-load text files back into documents."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelindex.functions import json_values as J
-from reelindex.functions.columns import bind, once
+from reelindex.functions.columns import once
 from reelindex.schemas import CONTENT_COLUMNS, DOCUMENT, STRING, record
 
-_ACTION_OPENING = '{"index"'
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+_ACTION = r'^\s*+\{\s*+"index"\s*+:'
+_STRICT_JSON = {**J.STANDARD_JSON, "columnNameOfCorruptRecord": "unreadable"}
 
 
-def _opens_with(text: Column, pattern: str) -> Column:
-    """Whether a short pattern matches at the start. Slicing first spares decoding a long line for the regex."""
-    return text.isNotNull() & F.substring(text, 1, 64).rlike(f"^{pattern}")
-
-
-def _is_action(line: Column) -> Column:
-    return _opens_with(line, r'\s*\{\s*"index"\s*:')
-
-
-def _pair_lines(lines: Column) -> Column:
-    def pair_from(line: Column, place: Column) -> Column:
-        previous, following = F.get(lines, place - 1), F.get(lines, place + 1)
-        with_source = F.array(line, F.when(~_is_action(following), following))
-        without_action = F.array(F.lit(None), line)
-        return F.when(_is_action(line), with_source).when(~_is_action(previous), without_action)
-
-    return F.array_compact(F.transform(lines, pair_from))
+def _pair(lines: DataFrame, previous: Column, following: Column, is_decided: Column) -> DataFrame:
+    """The pairs that the decided lines open: an action's with the source after it, and a source's that has none."""
+    is_action, text = F.col("line.is_action"), F.col("line.text")
+    placed = lines.withColumns({"after_action": previous, "following": following, "is_decided": is_decided})
+    openers = placed.where(F.col("is_decided") & (is_action | ~F.col("after_action").eqNullSafe(True)))
+    source = F.when(~is_action, text).when(~F.col("following.is_action"), F.col("following.text"))
+    return openers.select(F.when(is_action, text).alias("action_line"), source.alias("source_line"))
 
 
 def read_line_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Each (action_line, source_line) in the files; a line without a partner is paired with null.
 
-    Records are cut where an action line opens rather than at every line feed. A pair is then always within
-    one record, so files can be split anywhere for reading and nothing has to be shuffled or sorted.
+    Files are split at any line, whatever their spacing, and lines are paired within each split. Only an action at
+    the end of a split or a source at its start needs a neighbour elsewhere. These are settled among the first and
+    last lines of a file's splits, so no task holds more than a split.
     """
-    value = F.col("value")
-    restored = F.when(_opens_with(value, " *:"), F.concat(F.lit(_ACTION_OPENING), value)).otherwise(value)
-    pairs = bind(F.array_remove(F.split(restored, "\n"), ""), _pair_lines)
-    records = spark.read.text(path, lineSep="\n" + _ACTION_OPENING).select(F.explode(pairs).alias("pair"))
-    return records.select(F.col("pair")[0].alias("action_line"), F.col("pair")[1].alias("source_line"))
+    lines = spark.read.text(path, lineSep="\n").where(F.col("value") != "")
+    lines = lines.select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.struct(F.col("value").alias("text"), F.col("value").rlike(_ACTION).alias("is_action")).alias("line"),
+    )
+    in_split = Window.partitionBy("file", "split").orderBy("serial")
+    in_file = Window.partitionBy("file").orderBy("split", "serial")
+    previous, following = F.lag("line.is_action"), F.lead("line")
+    is_first, is_last = F.lag("serial").over(in_split).isNull(), F.lead("serial").over(in_split).isNull()
+    looks_outside = F.when(F.col("line.is_action"), is_last).otherwise(is_first)
+
+    inner = _pair(lines, previous.over(in_split), following.over(in_split), ~looks_outside)
+    ends = lines.withColumns({"is_end": is_first | is_last, "looks_outside": looks_outside}).where("is_end")
+    return inner.union(_pair(ends, previous.over(in_file), following.over(in_file), F.col("looks_outside")))
 
 
 def with_targets(pairs: DataFrame) -> DataFrame:

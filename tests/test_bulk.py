@@ -6,13 +6,16 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelindex.operators.responses import acknowledgements
 from reelindex.plans import bulk
 from reelindex.retry import Backoff
 from reelindex.schemas import DOCUMENT_COLUMNS
 from reelindex.sinks.bulk_endpoint import BulkLoader, DryRunTransport, HttpTransport, RequestRefused
+from reelindex.sources.bulk_files import read_line_pairs
 from reelindex.sources.tables import read_table
-from tests.support.tables import assert_same_rows, load, rows_of, run_sql
+from tests.support.tables import assert_same_rows, at, load, rows_of, run_sql, write_tables
 
 
 def test_exported_files_parse_back_to_the_documents(spark, source_dir, out):
@@ -38,7 +41,38 @@ def test_restore_is_independent_of_how_files_are_split(spark, awkward_dir, set_c
     assert_same_rows(bulk.restore_documents(spark, f"{out}/backup"), run_sql(awkward_dir, "bulk_restore"))
 
 
-def test_restore_quarantines_damaged_lines(spark, tmp_path, out):
+def test_a_file_with_any_spacing_is_read_by_several_tasks(spark, tmp_path, set_conf, many_blocks):
+    set_conf("spark.sql.files.maxPartitionBytes", "5000")
+    pairs = [(f'{" " * 70}{{ "index" : {{"_id": "{i}"}}}}', f'{{"title": "index", "id": "{i}"}}') for i in range(500)]
+    (tmp_path / "backup.txt").write_text("".join(f"{action}\n{source}\n" for action, source in pairs))
+    found = rows_of(read_line_pairs(spark, str(tmp_path / "backup.txt")).withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row.pop("task") for row in found).values()) < 250
+    assert_same_rows(found, pairs)
+
+
+def test_a_response_that_repeats_keys_is_still_read(spark, tmp_path, out):
+    # Responses made up for the test. The last two items are of the wrong types.
+    items = [
+        '{"index":{"_id":"x","_id":"a","status":429,"error":{"type":"busy","reason":"say \\"when\\""}}}',
+        '{"index":{"_id":"b","status":201,"result":"created","result":"created"}}',
+        '{"index":{"_id":7,"status":"500","error":{"type":{},"reason":1.0}}}',
+        json.dumps('{"index":{"error":{}}}'),
+    ]
+    body = f'{{"took":1,"took":2,"items":[{",".join(items)}]}}'
+    responses = [(1, 1, 1, at(0), 200, body), (2, 2, 1, at(1), 200, body + "}"), (3, 3, 1, at(2), 200, '"{}"')]
+    source = write_tables(tmp_path / "source", bulk_responses=responses, film_work=[("a", "A"), ("b", "B")])
+    unreadable = [(response, 0, None, 200, "unreadable_body", None) for response in (2, 3)]
+    errors = [(1, 1, "a", 429, "busy", 'say "when"'), (1, 3, None, None, None, None), *unreadable]
+    assert_same_rows(bulk.load_errors(spark, source).drop("request_id"), errors)
+    assert_same_rows(acknowledgements(read_table(spark, source, "bulk_responses")), [("b", at(0))])
+    assert_same_rows(bulk.retry_failed_loads(spark, source, out).select("id", "last_status"), [("a", 429)])
+    assert_same_rows(bulk.restore_documents(spark, f"{out}/bulk").select("id", "title"), [("a", "A")])
+
+
+@pytest.mark.parametrize("split_bytes", ["23", "70", "1m"])
+def test_restore_quarantines_damaged_lines(spark, tmp_path, out, set_conf, split_bytes):
+    set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
+
     def action(film_id):
         return json.dumps({"index": {"_index": "movies", "_id": film_id}})
 
