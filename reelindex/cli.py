@@ -4,17 +4,16 @@ import argparse
 import inspect
 import logging
 import os
-import uuid
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from reelindex.plans.registry import all_jobs
 from reelindex.plans.search import saved_searches
 from reelindex.runtime import build_session
-from reelindex.sinks.bulk_endpoint import BulkLoader, HttpTransport, rejected_items
+from reelindex.sinks.bulk_endpoint import BulkLoader, HttpTransport, ResendingLoader
 from reelindex.sources.catalogue import Catalogue
 from reelindex.sources.database import Database
 from reelindex.sources.tables import read_analyzer, read_table
@@ -24,8 +23,6 @@ from reelindex.streaming.monitoring import ChangeRates, EditBursts, IndexLag, Re
 from reelindex.streaming.replay import file_stream
 from reelindex.sync import PAUSE, IndexSync, Publisher, first_marks, repeat
 
-log = logging.getLogger(__name__)
-
 # JDBC properties that are read from the environment, to keep them out of process listings.
 LOGIN_VARIABLES = {"user": "REELINDEX_DB_USER", "password": "REELINDEX_DB_PASSWORD"}
 _SELF_CONTAINED_STREAMS = {"ingest": DocumentIngest, "rates": ChangeRates, "bursts": EditBursts, "lag": IndexLag}
@@ -34,11 +31,13 @@ STREAMS = ("index", "queue", "alerts", *_SELF_CONTAINED_STREAMS)
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
-    folders = {"output_dir": args.output, "text_index_dir": args.text_index}
+    options = {"output_dir": args.output, "text_index_dir": args.text_index}
     if args.output:
-        folders |= {"index_dir": f"{args.output}/index", "state_dir": f"{args.output}/state"}
+        options |= {"index_dir": f"{args.output}/index", "state_dir": f"{args.output}/state"}
+    if args.endpoint:
+        options["loader"] = BulkLoader(HttpTransport(args.endpoint))
     accepted = inspect.signature(job).parameters
-    result = job(spark, args.source, **{name: path for name, path in folders.items() if name in accepted})
+    result = job(spark, args.source, **{name: value for name, value in options.items() if name in accepted})
     if args.result:
         result.write.parquet(args.result)
     else:
@@ -47,21 +46,18 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publisher(endpoint: str | None, folder: str) -> Publisher | None:
     """Loads documents into the search engine at ``endpoint``, keeping each load's outcomes under ``folder``."""
+    return partial(ResendingLoader(HttpTransport(endpoint)).publish, folder=folder) if endpoint else None
 
-    def publish(documents: DataFrame) -> None:
-        log_dir = f"{folder}/loads/{uuid.uuid4().hex}"
-        outcomes = BulkLoader(HttpTransport(endpoint)).load(documents, log_dir)
-        if count := rejected_items(outcomes).count():
-            log.warning("the endpoint rejected %d documents; see %s/rejects", count, log_dir)
 
-    return publish if endpoint else None
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
+    return Database(spark, args.jdbc_url, login, slices=args.slices)
 
 
 def _run_sync(spark: SparkSession, args: argparse.Namespace) -> None:
     def with_catalogue(action: Callable[[Catalogue], object]) -> None:
         if args.jdbc_url:
-            login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
-            Database(spark, args.jdbc_url, login, slices=args.slices).with_catalogue(action)
+            _database(spark, args).with_catalogue(action)
         else:
             action(Catalogue.from_parquet(spark, args.source, verify=True))
 
@@ -77,7 +73,8 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     open_catalogue = partial(Catalogue.from_parquet, spark, args.source, verify=True)
     match args.stream:
         case "index":
-            return LiveIndex(spark, args.output, open_catalogue, _publisher(args.endpoint, args.output))
+            source = _database(spark, args) if args.jdbc_url else open_catalogue
+            return LiveIndex(spark, args.output, source, _publisher(args.endpoint, args.output))
         case "queue":
             return RebuildQueue(spark, args.output, open_catalogue)
         case "alerts":
@@ -104,20 +101,23 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     source_help = "folder of the input tables, each as <name>.parquet"
+    database_help = f"the live database; log in by {' and '.join(LOGIN_VARIABLES.values())}"
+    slices_help = "parallel reads per database table"
 
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--source", required=True, help=source_help)
     run.add_argument("--output", help="folder for the tables that the job writes")
     run.add_argument("--text-index", help="for searches: folder of an inverted index that term_postings wrote")
+    run.add_argument("--endpoint", help="for bulk_load: base URL of the search engine; without it, a dry run")
     run.add_argument("--result", help="new folder for the result; without it the first rows are shown")
     run.set_defaults(action=_run_job)
 
     sync = commands.add_parser("sync", help="poll the catalogue and keep an index current")
     origin = sync.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help=source_help)
-    origin.add_argument("--jdbc-url", help=f"the live database; log in by {' and '.join(LOGIN_VARIABLES.values())}")
-    sync.add_argument("--slices", type=int, default=Database.slices, help="parallel reads per database table")
+    origin.add_argument("--jdbc-url", help=database_help)
+    sync.add_argument("--slices", type=int, default=Database.slices, help=slices_help)
     sync.add_argument("--index", required=True, help="folder of the document table")
     sync.add_argument("--state", required=True, help="folder of the marks")
     sync.add_argument("--endpoint", help="base URL of a search engine that is also sent the documents")
@@ -129,7 +129,9 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", help="run a streaming job on arriving Parquet files")
     stream.add_argument("stream", choices=STREAMS)
-    stream.add_argument("--source", required=True, help=source_help)
+    stream.add_argument("--source", help=source_help)
+    stream.add_argument("--jdbc-url", help=f"index: rebuild from {database_help}")
+    stream.add_argument("--slices", type=int, default=Database.slices, help=slices_help)
     stream.add_argument("--inbox", required=True, help="folder with a subfolder for each streamed table")
     stream.add_argument("--output", required=True, help="folder of the job's tables and checkpoint")
     stream.add_argument("--every", type=_seconds, default=TRIGGER_PERIOD, help="seconds per batch (default 30)")
@@ -144,9 +146,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "stream":
-        for option, streams in (("seed", ("index", "ingest")), ("endpoint", ("index",))):
+        for option, streams in (("seed", ("index", "ingest")), ("endpoint", ("index",)), ("jdbc_url", ("index",))):
             if getattr(args, option) and args.stream not in streams:
-                parser.error(f"--{option} doesn't apply to the {args.stream} stream")
+                parser.error(f"--{option.replace('_', '-')} doesn't apply to the {args.stream} stream")
+        reads_tables = args.seed or not (args.jdbc_url or args.stream in _SELF_CONTAINED_STREAMS)
+        if reads_tables and not args.source:
+            parser.error("this stream needs --source")
+    if args.command == "run" and args.endpoint and args.job != "bulk_load":
+        parser.error("--endpoint only applies to bulk_load")
     if args.command == "list":
         for name, job in all_jobs().items():
             print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")

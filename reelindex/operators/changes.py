@@ -10,7 +10,7 @@ from reelindex.functions.columns import floor_div, instant
 from reelindex.operators.ordering import number_rows, union_all
 from reelindex.runtime import materialize
 from reelindex.schemas import ENTITIES, TIMESTAMP
-from reelindex.sources.catalogue import LINK_TABLES, Catalogue, few_ids
+from reelindex.sources.catalogue import LINK_TABLES, Catalogue
 from reelindex.sources.marks import Marks
 
 BATCH_SIZE = 100
@@ -75,9 +75,7 @@ def links_naming(catalogue: Catalogue, entity: str, changed: Catalogue) -> DataF
     table = catalogue.table(LINK_TABLES[entity])
     films, others = (changed.table(end).select(F.col("id").alias(end)) for end in ("film_work", entity))
     film_id, other_id = F.col("film_work_id"), F.col(f"{entity}_id")
-    listed = few_ids(films.union(others))
-    links = table if listed is None else table.where(film_id.isin(listed) | other_id.isin(listed))
-    matched = links.join(films, film_id == F.col("film_work"), "left").join(others, other_id == F.col(entity), "left")
+    matched = table.join(films, film_id == F.col("film_work"), "left").join(others, other_id == F.col(entity), "left")
     return matched.dropna(how="all", subset=["film_work", entity]).select(*table.columns)
 
 

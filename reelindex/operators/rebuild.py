@@ -1,36 +1,27 @@
-"""Rebuilding only the documents that some changes touch, with reads in proportion to the changes."""
+"""Rebuilding only the documents that some changes touch. One id or a billion take the same plan."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelindex.operators.changes import touched_film_ids
 from reelindex.operators.documents import build_documents
-from reelindex.runtime import cached, materialize
-from reelindex.sources.catalogue import FILM_KEYS, LINK_TABLES, Catalogue, few_ids
+from reelindex.runtime import cached
+from reelindex.sources.catalogue import Catalogue
 
 
 def documents_for(catalogue: Catalogue, film_ids: DataFrame) -> DataFrame:
     """The current documents of the films in column ``id`` of a cached table.
 
-    A few films, and their people, are looked up by key; more are selected by joins.
+    Films, links and persons are each cut down by a semi join before they meet. The size of the cached ids is
+    known, so Spark filters the scans with them and shuffles no whole table unless they are many.
     """
-    listed = few_ids(film_ids.select("id"))
-    if listed is None:
-        return build_documents(catalogue.only_films(film_ids))
-    films = catalogue.only_listed(listed, FILM_KEYS)
-    # Read once, so that a credit added meanwhile can't name someone who was not looked up.
-    films = films.replacing(person_film_work=materialize(films.table("person_film_work")))
-    people = few_ids(films.listed_credits.select("person_id").distinct())
-    return build_documents(films.only_listed(people, {"person": "id"}))
+    return build_documents(catalogue.only_films(film_ids).only_credited())
 
 
 @contextmanager
 def touched_documents(catalogue: Catalogue, changes: DataFrame) -> Iterator[DataFrame]:
     """For use in a ``with`` block: the documents of the films that distinct (entity, id) ``changes`` touch."""
-    linked = few_ids(changes.where(F.col("entity").isin(*LINK_TABLES)).select("id"))
-    links = catalogue.only_listed(linked, {table: f"{entity}_id" for entity, table in LINK_TABLES.items()})
-    with cached(touched_film_ids(links, changes)) as film_ids:
+    with cached(touched_film_ids(catalogue, changes)) as film_ids:
         yield documents_for(catalogue, film_ids)

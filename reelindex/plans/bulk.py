@@ -30,7 +30,7 @@ def bulk_load(
     """Send all film documents through ``loader``, by default as a dry run, and return each one's outcome."""
     loader = loader or BulkLoader(DryRunTransport(), Backoff(sleep=lambda seconds: None))
     documents = build_documents(Catalogue.from_parquet(spark, source_dir))
-    return loader.load(documents, job_dir(spark, output_dir)).drop("reason")
+    return loader.load(documents, job_dir(spark, output_dir)).drop("sends", "reason")
 
 
 def restore_documents(spark: SparkSession, bulk_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,17 +7,22 @@ They work on ``index`` and ``state`` in the output folder, which start as copies
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import UTC, datetime, timedelta
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelindex.functions.columns import finite
 from reelindex.operators import drift
 from reelindex.operators.documents import build_documents
 from reelindex.operators.rebuild import documents_for
+from reelindex.retry import Backoff
 from reelindex.runtime import cached, job_dir, run_together
-from reelindex.schemas import ENTITIES
+from reelindex.schemas import DOCUMENT, ENTITIES, INT, record
+from reelindex.sinks.bulk_endpoint import OverloadedTransport, ResendingLoader
 from reelindex.sinks.keyed_table import DELETED, RUN, KeyedTable, document_table
-from reelindex.sinks.tables import write_table
+from reelindex.sinks.tables import BatchLog, write_table
 from reelindex.sources.catalogue import Catalogue
 from reelindex.sources.marks import read_marks
 from reelindex.sources.tables import read_table
@@ -111,6 +116,30 @@ def sync_restart(
     return restarted.index.read(with_run=True).withColumn("last_run", last_run).drop(RUN)
 
 
+def sync_to_endpoint(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Endpoint drill: three cycles against a stand-in that is down in the first and throttles in the others.
+
+    It starts from an empty index, and returns what each completed cycle sent with the last ``status`` and the number
+    of ``sends``. The command ``reelindex sync --endpoint`` runs the same service against a real endpoint.
+    """
+    out, numbers = job_dir(spark, output_dir), count(1)
+    sent = BatchLog(spark, f"{out}/sent", record(record(cycle=INT), DOCUMENT, status=INT, sends=INT))
+
+    def publish(cycle: int, documents: DataFrame) -> None:
+        loader = ResendingLoader(OverloadedTransport(down=cycle == 1), Backoff(sleep=lambda seconds: None))
+        answered = documents.join(loader.publish(documents, out).select("id", "status", "sends"), "id")
+        sent.append(answered.withColumns({"cycle": F.lit(cycle), "imdb_rating": finite(F.col("imdb_rating"))}), cycle)
+
+    def run_cycle() -> None:
+        service = IndexSync(spark, f"{out}/index", f"{out}/state", partial(publish, next(numbers)))
+        if not service.is_deployed():
+            service.deploy(read_marks(spark, source_dir))
+        service.run_cycle(Catalogue.from_parquet(spark, source_dir))
+
+    repeat(run_cycle, cycles=3, pause=timedelta(0))
+    return sent.read()
+
+
 def sync_deletes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop the documents of deleted films, listed in ``removed``; rebuild those naming deleted people or genres."""
     out, catalogue = job_dir(spark, output_dir), Catalogue.from_parquet(spark, source_dir)

@@ -1,12 +1,13 @@
 """The five relational tables of the film catalogue, wherever they are stored."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelindex.schemas import ENTITIES, ROLES
+from reelindex.sources.marks import Marks
 from reelindex.sources.tables import read_table
 
 # The link table that ties each of the two other entities to films.
@@ -15,14 +16,6 @@ CATALOGUE_TABLES = (*ENTITIES, *LINK_TABLES.values())
 # The column that holds the film's id, in each table that has one.
 FILM_KEYS = {"film_work": "id", "person_film_work": "film_work_id", "genre_film_work": "film_work_id"}
 
-MAX_LISTED_IDS = 200
-
-
-def few_ids(ids: DataFrame) -> list[str] | None:
-    """The values of a one-column table, or None if there are too many to spell out in a filter."""
-    rows = ids.take(MAX_LISTED_IDS + 1)
-    return [value for (value,) in rows] if len(rows) <= MAX_LISTED_IDS else None
-
 
 class Catalogue:
     """Opens each table on first use, through a function from table name to DataFrame."""
@@ -80,12 +73,14 @@ class Catalogue:
             **{name: self.table(name).join(ids.toDF(key), key, "left_semi") for name, key in FILM_KEYS.items()}
         )
 
-    def only_listed(self, ids: list[str] | None, keys: Mapping[str, str]) -> "Catalogue":
-        """The catalogue with each table in ``keys`` filtered to a list of ids; unchanged if there is no list.
+    def only_credited(self) -> "Catalogue":
+        """The catalogue without the persons whom no document of its films lists."""
+        credited = self.listed_credits.select(F.col("person_id").alias("id")).distinct()
+        return self.replacing(person=self.persons.join(credited, "id", "left_semi"))
+
+    def around_changes(self, marks: Marks, entities: Sequence[str] = ENTITIES) -> "Catalogue":
+        """A catalogue with at least the rows needed to rebuild the films that edits after ``marks`` touch.
 
-        Unlike a join, the filter reaches the scan: a database answers it from an index, and Parquet skips
-        row groups.
+        A source that can select these itself sends nothing else. Files can't, and leave it to the joins.
         """
-        if ids is None:
-            return self
-        return self.replacing(**{name: self.table(name).where(F.col(key).isin(ids)) for name, key in keys.items()})
+        return self

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder with their tables and checkpoint, and how they are started."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -8,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelindex.folders import Folder
 from reelindex.runtime import cached, small_table
 
 TRIGGER_PERIOD = timedelta(seconds=30)
@@ -56,6 +58,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result so far."""
 
+    def batch_label(self, batch_id: int) -> str:
+        """A name that a batch keeps when it is replayed, and that no batch of another stream has."""
+        stream_id = json.loads(Folder(self.spark, self.path).read_text("checkpoint/metadata"))["id"]
+        return f"{stream_id}/{batch_id}"
+
     def start(self, *streams: DataFrame, every: timedelta | None = TRIGGER_PERIOD) -> StreamingQuery:
         """Start, or resume from the checkpoint. With ``every=None``, stop once the present input is done."""
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}

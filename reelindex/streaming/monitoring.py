@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelindex.functions.columns import MICROSECOND, micros_between, period_start
@@ -20,22 +20,29 @@ from reelindex.streaming.job import StreamJob
 HOUR = timedelta(hours=1)
 
 
-def _notice_totals(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy(*key).agg(
+def _totals() -> Column:
+    return F.struct(
         F.sum("notices").alias("notices"),
         F.min("first_received_at").alias("first_received_at"),
         F.max("last_received_at").alias("last_received_at"),
     )
 
 
+def _notice_totals(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(_totals().alias("totals")).select(*key, "totals.*")
+
+
 class RebuildQueue(StreamJob):
-    """The films that notices have touched, with how many did and when the first and last arrived."""
+    """The films that notices have touched, with how many did and when the first and last arrived.
+
+    A batch only appends its own totals, and never reads the queue.
+    """
 
     def __init__(self, spark: SparkSession, path: str, open_catalogue: Callable[[], Catalogue]):
         super().__init__(spark, path)
         self.open_catalogue = open_catalogue
         schema = record(id=STRING, notices=LONG, first_received_at=TIMESTAMP, last_received_at=TIMESTAMP)
-        self.queue = KeyedTable(spark, f"{path}/queue", schema, ["id"])
+        self.queue = KeyedTable(spark, f"{path}/queue", schema, ["id"], fold=_totals())
 
     def prepare(self, notices: DataFrame) -> DataFrame:
         usable = notices.where(F.col("entity").isin(*ENTITIES) & F.col("id").isNotNull())
@@ -48,9 +55,7 @@ class RebuildQueue(StreamJob):
         with cached(_notice_totals(batch.withColumns(single), "entity", "id")) as edited:
             reached = follow_links(catalogue, edited).distinct().withColumn("id", F.col("film_id"))
             with cached(_notice_totals(reached, "id")) as arrived:
-                waiting = self.queue.read().join(arrived, "id", "left_semi")
-                queued = waiting.unionByName(catalogue.existing(arrived, id="film_work"))
-                self.queue.merge(_notice_totals(queued, "id"), run=batch_id)
+                self.queue.merge(catalogue.existing(arrived, id="film_work"), run=batch_id)
 
     def result(self) -> DataFrame:
         return self.queue.read()
@@ -102,13 +107,22 @@ class EditBursts(StreamJob):
         super().__init__(spark, path)
         self.gap = gap
         schema = record(entity=STRING, id=STRING, first_edit=TIMESTAMP, last_edit=TIMESTAMP, edits=LONG)
-        self.bursts = KeyedTable(spark, f"{path}/bursts", schema, ["entity", "id", "first_edit"])
+        self.bursts = KeyedTable(spark, f"{path}/bursts", schema, ["entity", "id", "first_edit"], sort_by=["last_edit"])
 
     def prepare(self, notices: DataFrame) -> DataFrame:
         return feed.dated_notices(notices).select("entity", "id", "updated_at").dropna().dropDuplicates()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = feed.extend_bursts(self.bursts.read(), batch, self.gap)
+        earliest, latest = batch.agg(F.unix_micros(F.min("updated_at")), F.unix_micros(F.max("updated_at"))).first()
+        if earliest is None:
+            return
+        # The files are sorted by time, so those with only bursts out of the batch's reach are skipped.
+        reach = self.gap // MICROSECOND
+        nearby = self.bursts.read().where(
+            (F.col("last_edit") >= F.timestamp_micros(F.lit(earliest - reach)))
+            & (F.col("first_edit") <= F.timestamp_micros(F.lit(latest + reach)))
+        )
+        changed = feed.extend_bursts(nearby, batch, self.gap)
         self.bursts.merge(changed.withColumn(DELETED, F.col("edits") == 0), run=batch_id)
 
     def result(self) -> DataFrame:

@@ -45,3 +45,14 @@ def test_documents_reach_the_endpoint_and_rejects_are_reported(spark, tmp_path,
     outcomes = spark.read.parquet(f"{out}/state/loads/*/outcomes")
     assert_same_rows(outcomes.select("id", "status"), [("titled", 201), ("untitled", 400)])
     assert "rejected 1 documents" in caplog.text
+
+
+def test_the_load_job_goes_to_the_given_endpoint(spark, tmp_path, out, monkeypatch):
+    def endpoint(url):
+        assert url == "http://search.example"
+        return lambda payload: b'{"items": [{"index": {"status": 200}}]}'
+
+    monkeypatch.setattr("reelindex.cli.HttpTransport", endpoint)
+    source = write_tables(tmp_path / "source", film_work=[("f", "Title")])
+    main(["run", "bulk_load", "--source", source, "--output", out, "--endpoint", "http://search.example"])
+    assert_same_rows(spark.read.parquet(f"{out}/outcomes").select("id", "status", "attempts"), [("f", 200, 1)])
