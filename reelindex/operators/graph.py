@@ -110,7 +110,7 @@ class _Outgoing:
         """Join each source's row, which has its ``degree``, to all its edges."""
         if self._salted:
             values = values.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
-        return self._edges.join(values.hint("shuffle_hash"), ["source", "shard"] if self._salted else "source")
+        return self._edges.join(values, ["source", "shard"] if self._salted else "source")
 
 
 def credit_page_rank(

@@ -17,9 +17,25 @@ from reelindex.sources.catalogue import Catalogue
 RARE_FILMS = 100
 # Crews larger than this are few and would have many such pairs, so they meet each other under single people.
 LARGE_CREW = 32
+# More crews than this under one key, or films with one crew, are cut into tiles that are paired in parallel.
+TILE_ROWS = 256
 _TOLERANCE = 1e-9
 
 
+def _tiles() -> Column:
+    """An aggregate: the number of tiles that a group is cut into."""
+    return F.ceil(F.count("*") / TILE_ROWS).alias("tiles")
+
+
+def _each_tile(tiles: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
+
+
+def _deal(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread rows that are about to multiply. Adaptive execution would see how few they are and merge them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def _crews(edges: DataFrame, min_shared: int, rare_films: int) -> DataFrame:
     """Each film's ``people``, rarest first; how many of them are ``rare``; and their digest, ``crew``."""
     counted = edges.join(stage(edges.groupBy("person").count()), "person")
@@ -62,11 +78,15 @@ def _similar_crews(crews: DataFrame, min_shared: int, min_similarity: float) ->
         return shared * (1 + min_similarity) >= (size_a + size_b) * min_similarity - _TOLERANCE
 
     keys = _join_keys(crews, min_shared, min_similarity)
+    crowded = stage(keys.groupBy("key").agg(_tiles()).where(F.col("tiles") > 1))
+    keys = keys.join(crowded, "key", "left").fillna(1, "tiles")
     # The smaller crew of a pair must share more of itself, so it needs fewer keys.
     smaller = keys.where(enough(F.col("most_shared"), F.col("size"), F.col("size")))
+    in_all_tiles = smaller.select("crew", "size", "most_shared", "key", _each_tile("tiles"))
+    in_one_tile = keys.select("crew", "size", "most_shared", "key", F.pmod(F.xxhash64("crew"), "tiles"))
     candidates = (
-        smaller.toDF("crew_a", "size_a", "key", "most_a")
-        .join(keys.toDF("crew_b", "size_b", "key", "most_b"), "key")
+        _deal(in_all_tiles.toDF("crew_a", "size_a", "most_a", "key", "tile"), "key", "tile")
+        .join(_deal(in_one_tile.toDF("crew_b", "size_b", "most_b", "key", "tile"), "key", "tile"), ["key", "tile"])
         .where(F.struct("size_a", "crew_a") < F.struct("size_b", "crew_b"))
         .where(enough(F.least("most_a", "most_b"), F.col("size_a"), F.col("size_b")))
         .select("crew_a", "crew_b")
@@ -84,6 +104,18 @@ def _similar_crews(crews: DataFrame, min_shared: int, min_similarity: float) ->
     )
 
 
+def _film_pairs(pairs: DataFrame, films: DataFrame, crews: DataFrame) -> DataFrame:
+    """Add to pairs of crews each film ``a`` of the one with each film ``b`` of the other, tile by tile."""
+    sizes = crews.select("crew", "tiles")
+    tiles = films.join(sizes, "crew").groupBy("crew", F.pmod(F.xxhash64("id"), "tiles")).agg(F.collect_list("id"))
+    pairs = pairs.join(sizes.toDF("crew_a", "tiles_a"), "crew_a").join(sizes.toDF("crew_b", "tiles_b"), "crew_b")
+    for side in "ab":
+        key = [f"crew_{side}", f"tile_{side}"]
+        pairs = _deal(pairs.withColumn(key[1], _each_tile(f"tiles_{side}")), *key).join(tiles.toDF(*key, side), key)
+    pairs = _deal(pairs, "crew_a", "tile_a", "crew_b", "tile_b")
+    return pairs.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
+
+
 def films_sharing_people(
     catalogue: Catalogue, min_shared: int = 3, min_similarity: float = 0.5, rare_films: int = RARE_FILMS
 ) -> DataFrame:
@@ -95,14 +127,11 @@ def films_sharing_people(
         raise ValueError("min_shared must be at least 2, and min_similarity above 0 and at most 1")
     network = CreditNetwork.of(catalogue, catalogue.listed_credits)
     films = stage(_crews(network.edges, min_shared, rare_films).join(network.films, "film"))
-    crews = stage(films.groupBy("crew", "people", "rare").count())
+    crews = stage(films.groupBy("crew", "people", "rare").agg(F.count("*").alias("count"), _tiles()))
     repeated = crews.where(F.col("count") > 1).select("crew", "crew", F.size("people"), F.lit(1.0))
     pairs = _similar_crews(crews, min_shared, min_similarity).union(repeated)
-
-    members = films.select("crew", "id")
     return (
-        pairs.join(members.toDF("crew_a", "a"), "crew_a")
-        .join(members.toDF("crew_b", "b"), "crew_b")
+        _film_pairs(pairs, films, crews)
         .where((F.col("crew_a") != F.col("crew_b")) | (F.col("a") < F.col("b")))
         .select(F.least("a", "b").alias("film_a"), F.greatest("a", "b").alias("film_b"), "shared", "similarity")
     )

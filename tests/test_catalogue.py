@@ -5,6 +5,7 @@ from itertools import combinations
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelindex.operators import similarity
 from reelindex.operators.graph import credit_page_rank
@@ -12,7 +13,7 @@ from reelindex.operators.similarity import films_sharing_people
 from reelindex.plans import catalogue
 from reelindex.schemas import ROLES, TABLES, SchemaError
 from reelindex.sources.catalogue import CATALOGUE_TABLES, Catalogue
-from tests.support.tables import assert_same_rows, load, write_tables
+from tests.support.tables import assert_same_rows, at, load, write_tables
 
 
 def network(source_dir, roles=None):
@@ -88,6 +89,7 @@ def test_page_rank_with_hot_nodes_in_shards(spark, awkward_dir):
 @pytest.mark.parametrize(("min_shared", "min_similarity", "rare_films"), [(3, 0.5, 0), (3, 0.5, 45), (2, 0.3, 45)])
 def test_similar_crews_are_all_found(spark, tmp_path, monkeypatch, min_shared, min_similarity, rare_films):
     monkeypatch.setattr(similarity, "LARGE_CREW", 5)
+    monkeypatch.setattr(similarity, "TILE_ROWS", 8)
     rng, people = random.Random(3), [f"p{i}" for i in range(25)]
     crews = {f"f{i:03}": set(rng.choices(people, range(1, 26), k=rng.randint(1, 16))) for i in range(200)}
     source = write_tables(
@@ -101,3 +103,42 @@ def test_similar_crews_are_all_found(spark, tmp_path, monkeypatch, min_shared, m
     assert expected
     found = films_sharing_people(Catalogue.from_parquet(spark, source), min_shared, min_similarity, rare_films)
     assert_same_rows(found, expected)
+
+
+def test_the_pairs_of_one_crew_come_from_many_tasks(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.shuffle.partitions", "16")
+    films, people = [(f"f{i}",) for i in range(3000)], [("a",), ("b",), ("c",)]
+    credits = [(*film, *person, "actor") for film in films for person in people]
+    source = write_tables(tmp_path, film_work=films, person=people, person_film_work=credits)
+    sizes = dict(catalogue.related_films(spark, source).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 3000 * 2999 // 2 and max(sizes) < sum(sizes) / 6
+
+
+def test_rows_that_fail_a_check_are_listed(spark, tmp_path, out):
+    source = write_tables(
+        tmp_path / "source",
+        film_work=[{"id": "f", "updated_at": at(0)}],
+        person=[("undated", "Ann")],
+        person_film_work=[("f", "deleted", "actor")] * 3,
+    )
+    catalogue.catalogue_integrity(spark, source, out)
+    failures = spark.read.parquet(f"{out}/failures").select("check_name", "row.id", "row.person_id", "failing_rows")
+    links = [("credit_no_person", None, "deleted", 3), ("credit_repeated", None, "deleted", 2)]
+    assert_same_rows(failures, [*links, ("film_no_tag", "f", None, 1), ("person_no_time", "undated", None, 1)])
+
+
+def test_chains_of_namesakes_are_merged_once_and_for_all(spark, tmp_path, out):
+    names = {"a": "Ян Ли", "b": " ян  ЛИ ", "c": "ЯН ЛИ", "elsewhere": "Ян Ли", "tab": "Ян\tЛи", "x": " ", "y": ""}
+    casts = {"1": "a a b tab x y", "2": "b c", "3": "c", "4": "elsewhere", "deleted": "a elsewhere"}
+    credits = [(film, person, None) for film, cast in casts.items() for person in cast.split()]
+    source = write_tables(tmp_path / "source", film_work="1234", person=names.items(), person_film_work=credits)
+    groups = [(person, names[person], "b", films, 3) for person, films in (("a", 1), ("b", 2), ("c", 2))]
+    assert_same_rows(catalogue.merge_duplicate_persons(spark, source, out), groups)
+
+    merged = {name: load(f"{out}/merged", name) for name in ("person", "person_film_work")}
+    assert {person["id"] for person in merged["person"]} == names.keys() - {"a", "c"}
+    assert_same_rows(merged["person_film_work"], [(f, "b" if p in "ac" else p, None) for f, p, _ in credits])
+    assert_same_rows(spark.read.parquet(f"{out}/rebuild"), [("1",), ("2",), ("3",)])
+    again = write_tables(tmp_path / "again", film_work="1234", **merged)
+    assert catalogue.merge_duplicate_persons(spark, again).isEmpty()
