@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelindex.functions.analyzer import Analyzer, is_among, tokens
 from reelindex.functions.columns import bind, once
-from reelindex.runtime import materialize, spread
+from reelindex.runtime import materialize, spread, stage
 from reelindex.schemas import NAME_LISTS, PEOPLE_LISTS
 
 PROSE_FIELDS = ("title", "description")
@@ -123,11 +123,29 @@ class TextIndex:
     def of_texts(cls, texts: DataFrame, analyzer: Analyzer) -> "TextIndex":
         """Analyse ``field_texts`` once; the three tables are views of that result."""
         vectors = materialize(term_vectors(texts, analyzer))
-        postings = vectors.select("field", "id", "field_length", F.inline("counts"))
+        return cls._of_views(vectors.select("field", "id", "field_length", F.inline("counts")), vectors)
+
+    @classmethod
+    def of_terms(
+        cls, documents: DataFrame, analyzer: Analyzer, fields: Iterable[str], wanted: DataFrame
+    ) -> "TextIndex":
+        """The part of the index that ranks by the values of ``term`` in ``wanted``.
+
+        Texts are analysed once. Of the result only the postings of these terms are kept, and each field's length.
+        """
+        vectors = term_vectors(field_texts(spread(documents), fields), analyzer)
+        entries = vectors.select("field", "id", "field_length", F.posexplode("counts")).select("*", "col.*").drop("col")
+        marked = entries.join(wanted.select("term", F.lit(True).alias("is_wanted")).distinct(), "term", "left")
+        is_wanted, is_first = F.col("is_wanted"), F.col("pos") == 0
+        kept = stage(marked.where(is_wanted | is_first))
+        return cls._of_views(kept.where(is_wanted), kept.where(is_first))
+
+    @classmethod
+    def _of_views(cls, postings: DataFrame, lengths: DataFrame) -> "TextIndex":
         return cls(
             postings.select("field", "term", "id", "tf", "field_length"),
             postings.groupBy("field", "term").agg(F.count("*").alias("doc_freq"), F.sum("tf").alias("total_freq")),
-            vectors.groupBy("field").agg(
+            lengths.groupBy("field").agg(
                 F.count("*").alias("field_docs"), F.sum("field_length").alias("total_length")
             ),
         )

@@ -28,42 +28,48 @@ def _text_inputs(spark: SparkSession, source_dir: str, kind: str) -> tuple[DataF
     return *_inputs(spark, source_dir, kind), read_analyzer(spark, source_dir)
 
 
-def _prose_index(documents: DataFrame, analyzer: Analyzer, stored_at: str | None) -> TextIndex:
+def _scores(documents: DataFrame, requests: DataFrame, analyzer: Analyzer, stored_at: str | None) -> DataFrame:
+    wanted = search.query_terms(requests, analyzer)
     if stored_at:
-        return TextIndexStore(documents.sparkSession, stored_at).read()
-    return TextIndex.build(documents, analyzer, PROSE_FIELDS)
+        index = TextIndexStore(documents.sparkSession, stored_at).lookup(PROSE_FIELDS, wanted)
+    else:
+        index = TextIndex.of_terms(documents, analyzer, PROSE_FIELDS, wanted)
+    return search.bm25_scores(index, requests, analyzer)
 
 
-def _postings(documents: DataFrame, analyzer: Analyzer, fields: Iterable[str], stored_at: str | None) -> DataFrame:
+def _postings(
+    documents: DataFrame, requests: DataFrame, analyzer: Analyzer, fields: Iterable[str], stored_at: str | None
+) -> DataFrame:
     if stored_at:
-        return TextIndexStore(documents.sparkSession, stored_at).read().postings
+        wanted = search.query_terms(requests, analyzer)
+        return TextIndexStore(documents.sparkSession, stored_at).lookup(fields, wanted).postings
     return bare_postings(documents, analyzer, fields)
 
 
 def text_search(spark: SparkSession, source_dir: str, text_index_dir: str | None = None) -> DataFrame:
     """Rank documents by BM25 over title and description, and return each search's ten best."""
     documents, requests, analyzer = _text_inputs(spark, source_dir, "text")
-    return search.best_hits(search.bm25_scores(_prose_index(documents, analyzer, text_index_dir), requests, analyzer))
+    return search.best_hits(_scores(documents, requests, analyzer, text_index_dir))
 
 
 def filtered_search(spark: SparkSession, source_dir: str, text_index_dir: str | None = None) -> DataFrame:
     """Return each search's ten best hits within its genres and ratings, and its total number of hits."""
     documents, requests, analyzer = _text_inputs(spark, source_dir, "filtered")
-    scores = search.bm25_scores(_prose_index(documents, analyzer, text_index_dir), requests, analyzer)
-    return search.best_filtered_hits(scores, documents, requests)
+    return search.best_filtered_hits(_scores(documents, requests, analyzer, text_index_dir), documents, requests)
 
 
 def search_facets(spark: SparkSession, source_dir: str, text_index_dir: str | None = None) -> DataFrame:
     """Break all hits of each text search down by genre, with counts and mean rating."""
     documents, requests, analyzer = _text_inputs(spark, source_dir, "text")
-    postings = _postings(documents, analyzer, PROSE_FIELDS, text_index_dir)
+    postings = _postings(documents, requests, analyzer, PROSE_FIELDS, text_index_dir)
     return search.genre_facets(search.any_term_hits(postings, requests, analyzer), documents)
 
 
 def search_by_name(spark: SparkSession, source_dir: str, text_index_dir: str | None = None) -> DataFrame:
     """Find films by words in the names of one role; the words may come from different people."""
     documents, requests, analyzer = _text_inputs(spark, source_dir, "name")
-    return search.name_matches(_postings(documents, analyzer, NAME_LISTS.values(), text_index_dir), requests, analyzer)
+    postings = _postings(documents, requests, analyzer, NAME_LISTS.values(), text_index_dir)
+    return search.name_matches(postings, requests, analyzer)
 
 
 def phrase_search(spark: SparkSession, source_dir: str) -> DataFrame:

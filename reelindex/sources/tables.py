@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from reelindex.functions.analyzer import Analyzer
 from reelindex.schemas import TABLES, require_columns
 
-# Stop lists become constants of the plan, like any other setting of the analyzer.
-MAX_STOP_WORDS = 20_000
-
 
 def read_table(spark: SparkSession, source_dir: str, name: str, verify: bool = False) -> DataFrame:
     """One input table.
@@ -23,11 +20,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str, verify: bool = F
 
 
 def read_analyzer(spark: SparkSession, source_dir: str) -> Analyzer:
-    """The analyzer whose stop lists are the English and Russian rows of ``stop_words``."""
+    """The analyzer whose stop lists are the English and Russian rows of ``stop_words``.
+
+    They are settings, which don't grow with the data, and become constants of the plan.
+    """
     stop_words = read_table(spark, source_dir, "stop_words").dropna()
-    rows = stop_words.where(F.col("lang").isin("en", "ru")).take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"an analyzer takes at most {MAX_STOP_WORDS} stop words")
+    rows = stop_words.where(F.col("lang").isin("en", "ru")).collect()
     return Analyzer(
         english_stop_words=frozenset(row.word for row in rows if row.lang == "en"),
         russian_stop_words=frozenset(row.word for row in rows if row.lang == "ru"),

@@ -8,11 +8,13 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from reelindex.operators.documents import build_documents
 from reelindex.plans import search
-from reelindex.plans.text import term_postings
+from reelindex.plans.text import reindex_cutover, term_postings
 from reelindex.schemas import NAME_LISTS, PEOPLE_LISTS
+from reelindex.sinks.editions import Editions, IncompleteEdition
 from tests.support.plain_text import PlainAnalyzer, tokens
-from tests.support.tables import assert_same_rows, load
+from tests.support.tables import assert_same_rows, load, write_tables
 
 
 def requests_of(source_dir, kind):
@@ -170,3 +172,49 @@ def test_a_stored_index_gives_the_same_answers(spark, awkward_dir, out):
     term_postings(spark, awkward_dir, out)
     for job in (search.text_search, search.filtered_search, search.search_facets, search.search_by_name):
         assert_same_rows(job(spark, awkward_dir, f"{out}/text_index"), job(spark, awkward_dir))
+
+
+@pytest.fixture
+def outdated_dir(tmp_path):
+    """Searches that each find the films "kept" and "deleted" in the index, and "kept" and 11 more in the catalogue."""
+    films, ann = ["kept", *(f"new{i}" for i in range(11))], [{"id": "p", "name": "Ann Lee"}]
+    stored = {"title": "Red Stars", "imdb_rating": 7.0, "genres": ["Drama"], "actors": ann}
+    requests = [
+        {"kind": "text", "query_text": "blue star"},
+        {"kind": "filtered", "query_text": "red", "field_values": ["Drama"], "min_rating": 6.0},
+        {"kind": "phrase", "query_text": "red star"},
+        {"kind": "fuzzy", "query_text": "stirs"},
+        {"kind": "prefix", "query_text": "red s"},
+        {"kind": "name", "query_text": "lee", "role": "actor"},
+        {"kind": "keyword", "field_name": "genres", "field_values": ["Drama"]},
+        {"kind": "range", "min_rating": 6.5},
+        {"kind": "Text", "query_text": "red"},
+        {"kind": None, "query_text": "red"},
+    ]
+    return write_tables(
+        tmp_path / "source",
+        movie_index=[{"id": "kept", **stored}, {"id": "deleted", **stored}, {"id": "other", "title": "Red"}],
+        film_work=[("other", "Red"), *((film, "Red Stars", "red stars", 7.0) for film in films)],
+        person=[("p", "Ann Lee")],
+        genre=[("g", "Drama")],
+        person_film_work=[(film, "p", "actor") for film in films],
+        genre_film_work=[(film, "g") for film in films],
+        search_requests=[{"search_id": number, **request} for number, request in enumerate(requests)],
+    )
+
+
+def test_a_cutover_replays_every_kind_of_search_and_can_be_rolled_back(spark, outdated_dir, out):
+    requests = [(request["search_id"], request["kind"]) for request in load(outdated_dir, "search_requests")]
+    expected = [(*request, 2, 12, 1, 11) for request in requests[:8]] + [(*r, 0, 0, 0, 0) for r in requests[8:]]
+    assert_same_rows(reindex_cutover(spark, outdated_dir, out), expected)
+    editions = Editions(spark, f"{out}/editions")
+    assert editions.live().documents.read().count() == 13
+    editions.roll_back()
+    assert_same_rows(editions.live().documents.read(), load(outdated_dir, "movie_index"))
+
+
+def test_an_incomplete_rebuild_leaves_the_old_index_live(spark, outdated_dir, out, monkeypatch):
+    monkeypatch.setattr("reelindex.plans.text.build_documents", lambda films: build_documents(films).limit(12))
+    with pytest.raises(IncompleteEdition):
+        reindex_cutover(spark, outdated_dir, out)
+    assert_same_rows(Editions(spark, f"{out}/editions").live().documents.read(), load(outdated_dir, "movie_index"))
