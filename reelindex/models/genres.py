@@ -2,22 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from reelindex.functions.analyzer import Analyzer
-from reelindex.models.features import TEST, TRAIN, split_of, vector_sum
+from reelindex.models.features import TEST, TRAIN, split_of
 from reelindex.operators.corpus import prose
-from reelindex.runtime import materialize, run_together, small_table, spread
-from reelindex.schemas import INT, STRING, STRINGS, record
+from reelindex.runtime import materialize, spread, stage
+from reelindex.schemas import LONG, STRING, record
 from reelindex.sinks.tables import write_table
 from reelindex.sources.catalogue import Catalogue
 
-# Terms are hashed and the commonest genres are the classes. The weights thus take at most 1 MB per class
-# however large the catalogue, and can be broadcast.
-FEATURES = 2**18
-MAX_CLASSES = 128
 # Every term is taken to have been seen in this many more films, spread like all films over the genres.
 SMOOTHING = 4.0
 # Log odds are kept in whole millionths. Their sums are then exact, and equal texts always score alike.
@@ -25,75 +20,62 @@ _UNITS = 1e6
 # The feature that every film has; its weights are the genres' prior odds.
 _PRIOR = -1
 
-_CLASSES = record(place=INT, genre_id=STRING)
-_WEIGHTS = record(feature=INT, weights=ArrayType(INT))
+_WEIGHTS = record(feature=LONG, genre_id=STRING, weight=LONG)
 
 
 def genre_examples(catalogue: Catalogue, analyzer: Analyzer = Analyzer()) -> DataFrame:
     """Every film with its ``split``, its genre ids as ``labels`` and its hashed terms as ``features``."""
     tags = catalogue.existing(catalogue.tags, genre_id="genre")
     labels = tags.groupBy(F.col("film_id").alias("id")).agg(F.collect_set("genre_id").alias("labels"))
-    hashed = F.transform(analyzer.distinct_terms(prose()), lambda term: F.pmod(F.hash(term), F.lit(FEATURES)))
-    films = spread(catalogue.films).select("id", F.array_union(hashed, F.lit([_PRIOR])).alias("features"))
+    hashed = F.transform(analyzer.distinct_terms(prose()), lambda term: F.xxhash64(term))
+    films = spread(catalogue.films).select("id", F.array_append(hashed, F.lit(_PRIOR).cast(LONG)).alias("features"))
     return materialize(films.join(labels, "id", "left").withColumn("split", split_of(F.col("labels").isNotNull())))
 
 
 @dataclass(frozen=True)
 class GenreModel:
-    """The genre ids, commonest first, and for each feature its log odds for each of them."""
+    """Log odds as a table of (feature, genre_id, weight).
+
+    A term that no film of a genre has weighs exactly 0 for it and needs no row. The table is thus sparse, and any
+    number of genres fits.
+    """
 
-    classes: list[str]
     weights: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "GenreModel":
         """Learn from the training films. One with several genres counts a share for each."""
-        votes = examples.where(F.col("split") == TRAIN).withColumn("share", 1 / F.size("labels"))
-        sizes = votes.withColumn("genre_id", F.explode("labels")).groupBy("genre_id").count()
-        commonest = dict(sizes.orderBy(F.desc("count"), "genre_id").take(MAX_CLASSES))
-        if not commonest:
-            return cls([], small_table(examples.sparkSession, [], _WEIGHTS))
-        classes = list(commonest)
-        priors = F.lit([size / sum(commonest.values()) for size in commonest.values()])
-
-        def log_odds(films: Column, prior: Column) -> Column:
-            odds = F.when(F.col("feature") == _PRIOR, prior).otherwise(1 + films / (SMOOTHING * prior))
-            return F.round(F.log(odds) * _UNITS).cast("int")
-
-        shares = F.transform(F.lit(classes), lambda name: F.array_contains("labels", name).cast("int") * F.col("share"))
-        by_feature = votes.withColumn("shares", shares).withColumn("feature", F.explode("features")).groupBy("feature")
-        counts = by_feature.agg(vector_sum("shares", len(classes)).alias("films"))
-        return cls(classes, counts.select("feature", F.zip_with("films", priors, log_odds).alias("weights")))
+        training = examples.where(F.col("split") == TRAIN).withColumn("share", 1 / F.size("labels"))
+        votes = training.select("features", "share", F.explode("labels").alias("genre_id"))
+        sizes = votes.groupBy("genre_id").count()
+        priors = stage(sizes.select("genre_id", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("prior")))
+        by_feature = votes.withColumn("feature", F.explode("features")).groupBy("feature", "genre_id")
+        counts = by_feature.agg(F.sum("share").alias("films")).join(priors, "genre_id")
+        prior = F.col("prior")
+        odds = F.when(F.col("feature") == _PRIOR, prior).otherwise(1 + F.col("films") / (SMOOTHING * prior))
+        return cls(counts.select("feature", "genre_id", F.round(F.log(odds) * _UNITS).cast(LONG).alias("weight")))
 
     def save(self, path: str) -> None:
-        spark = self.weights.sparkSession
-        run_together(
-            spark,
-            lambda: write_table(small_table(spark, enumerate(self.classes), _CLASSES), f"{path}/classes"),
-            lambda: write_table(self.weights, f"{path}/weights"),
-        )
+        write_table(self.weights, f"{path}/weights")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "GenreModel":
-        classes = sorted(spark.read.schema(_CLASSES).parquet(f"{path}/classes").collect())
-        return cls([row.genre_id for row in classes], spark.read.schema(_WEIGHTS).parquet(f"{path}/weights"))
+        return cls(spark.read.schema(_WEIGHTS).parquet(f"{path}/weights"))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Each film's most likely ``genre_id``; null only if there was nothing to learn from."""
-        if not self.classes:
-            return examples.select("id", "split", F.lit(None).cast(STRING).alias("genre_id"))
-        features = examples.select("id", "split", F.explode("features").alias("feature"))
-        evidence = features.join(F.broadcast(self.weights), "feature")
-        scored = evidence.groupBy("id", "split").agg(vector_sum("weights", len(self.classes)).alias("scores"))
-        best = F.array_position("scores", F.array_max("scores")).cast("int")
-        return scored.select("id", "split", F.element_at(F.lit(self.classes), best).alias("genre_id"))
+        evidence = examples.select("id", F.explode("features").alias("feature")).join(self.weights, "feature")
+        scores = evidence.groupBy("id", "genre_id").agg(F.sum("weight").alias("score"))
+        best = scores.groupBy("id").agg(F.max(F.struct("score", "genre_id"))["genre_id"].alias("genre_id"))
+        return examples.select("id", "split").join(best, "id", "left")
 
     def evaluate(self, examples: DataFrame, predictions: DataFrame) -> DataFrame:
         """The share of right guesses on held-out films, beside that of always guessing the commonest genre."""
+        priors = self.weights.where(F.col("feature") == _PRIOR)
+        commonest = priors.agg(F.max(F.struct("weight", "genre_id"))["genre_id"]).scalar()
         tested = examples.where(F.col("split") == TEST).join(predictions.drop("split"), "id")
-        baseline = F.lit(self.classes[:1]).cast(STRINGS)
-        return tested.agg(
+        return tested.withColumn("baseline", commonest).agg(
             F.count("*").alias("test_films"),
             F.avg(F.array_contains("labels", F.col("genre_id")).cast("int")).alias("hit_rate"),
-            F.avg(F.arrays_overlap("labels", baseline).cast("int")).alias("baseline_hit_rate"),
+            F.avg(F.array_contains("labels", F.col("baseline")).cast("int")).alias("baseline_hit_rate"),
         )
