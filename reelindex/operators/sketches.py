@@ -1,13 +1,13 @@
 """Estimates from fixed-size summaries, which tasks build locally and merge in place of shuffling rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelindex.functions.analyzer import Analyzer
 from reelindex.functions.columns import utc_date
 from reelindex.operators.corpus import PROSE_FIELDS, token_table, without_stop_words
 from reelindex.operators.feed import dated_notices, delay_micros
-from reelindex.runtime import materialize
+from reelindex.runtime import materialize, stage
 from reelindex.sources.catalogue import Catalogue
 
 # 2**14 registers give a standard error of 0.8% in about 16 KB.
@@ -31,20 +31,33 @@ def people_estimates(sketches: DataFrame) -> DataFrame:
     return merged.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("people"))
 
 
+def _real_delays(notices: DataFrame, estimates: DataFrame, group: list[str]) -> DataFrame:
+    """Turn each (group, percent, estimate) into the ``delay`` that it stands for.
+
+    The sketch holds doubles, which round delays of over 285 years. Of the few distinct delays that round to an
+    estimate, the first that reaches the wanted rank is taken.
+    """
+    key, rounded = [*group, "notices", "percent"], F.col("delay").cast("double")
+    # All smaller delays are counted together, under null.
+    candidate = F.when(rounded == F.col("estimate"), F.col("delay")).alias("delay")
+    counts = notices.join(estimates, group).where(rounded <= F.col("estimate")).groupBy(*key, candidate).count()
+    ranked = counts.withColumn("rank", F.sum("count").over(Window.partitionBy(*key).orderBy("delay")))
+    reaching = F.when(100 * F.col("rank") >= F.col("percent") * F.col("notices"), F.col("delay"))
+    return ranked.groupBy(*key).agg(F.coalesce(F.min(reaching), F.max("delay")).alias("delay"))
+
+
 def delay_percentiles(feed: DataFrame) -> DataFrame:
-    """Percentiles of the notices' delay, for each watched table and UTC day of arrival."""
-    notices = dated_notices(feed).select(
-        "change_id", "entity", utc_date("received_at").alias("received_day"), delay_micros().alias("delay")
-    )
-    estimates = F.percentile_approx("delay", [p / 100 for p in PERCENTILES], PERCENTILE_ACCURACY)
-    return (
-        notices.distinct()
-        .groupBy("entity", "received_day")
-        .agg(
-            F.count("*").alias("notices"),
-            *[estimates[i].alias(f"p{p}_micros") for i, p in enumerate(PERCENTILES)],
-        )
+    """Percentiles of the notices' delay, for each watched table and UTC day of arrival. Each is a real delay."""
+    group, day = ["entity", "received_day"], utc_date("received_at").alias("received_day")
+    notices = dated_notices(feed).select("change_id", "entity", day, delay_micros().alias("delay")).distinct()
+    sketched = notices.groupBy(*group).agg(
+        F.count("*").alias("notices"),
+        F.percentile_approx("delay", [p / 100 for p in PERCENTILES], PERCENTILE_ACCURACY).alias("estimates"),
     )
+    by_percent = F.map_from_arrays(F.lit(list(PERCENTILES)), F.col("estimates").cast("array<double>"))
+    estimates = stage(sketched.select(*group, "notices", F.explode(by_percent).alias("percent", "estimate")))
+    columns = [F.max(F.when(F.col("percent") == p, F.col("delay"))).alias(f"p{p}_micros") for p in PERCENTILES]
+    return _real_delays(notices, estimates, group).groupBy(*group, "notices").agg(*columns)
 
 
 def frequent_tokens(films: DataFrame, analyzer: Analyzer, one_in: int = 1000) -> DataFrame:

@@ -1,11 +1,11 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from reelindex.plans import reports
 from reelindex.schemas import ENTITIES, ROLES
 from tests.support.plain_text import PlainAnalyzer, tokens
-from tests.support.tables import assert_same_rows, load, rows_of
+from tests.support.tables import assert_same_rows, at, load, rows_of, write_tables
 
 
 def test_people_per_genre_is_within_five_percent(spark, source_dir):
@@ -40,6 +40,15 @@ def test_delay_percentiles_are_close_in_rank(spark, source_dir):
             assert bisect_left(delays, estimate) + 1 - slack <= place <= bisect_right(delays, estimate) + slack
 
 
+def test_percentiles_of_delays_that_no_double_can_hold(spark, tmp_path):
+    year_one = datetime(1, 1, 2, tzinfo=UTC)
+    notices = [(i, "person", "p", year_one, at(0) + timedelta(microseconds=i)) for i in range(1, 101)]
+    source = write_tables(tmp_path, change_feed=[*notices, (0, "genre", *notices[0][2:])])
+    base = (at(0) - year_one) // timedelta(microseconds=1)
+    expected = [("person", 100, base + 50, base + 95, base + 99), ("genre", 1, *[base + 1] * 3)]
+    assert_same_rows(reports.approx_delay_percentiles(spark, source).drop("received_day"), expected)
+
+
 def test_frequent_tokens(spark, source_dir):
     analyzer = PlainAnalyzer(source_dir)
     texts = [film[field] for film in load(source_dir, "film_work") for field in ("title", "description")]
