@@ -28,6 +28,8 @@ def test_verdicts_and_quarantine(spark, source_dir, out):
     verdicts = [(row["submission_id"], row["doc_id"], row["verdict"]) for row in judged(source_dir)]
     assert_same_rows(ingest.validate_documents(spark, source_dir, out), verdicts)
     assert_same_rows(spark.read.parquet(f"{out}/quarantine"), rejects(source_dir))
+    accepted = [(r["submission_id"], r["doc_id"], *r["content"].values()) for r in valid_submissions(source_dir)]
+    assert_same_rows(spark.read.parquet(f"{out}/accepted").drop("received_at"), accepted)
 
 
 def test_rejects_by_kind_of_unknown_key(spark, source_dir):
