@@ -4,11 +4,10 @@ import random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 COLUMNS = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("source", pa.string()), ("lang", pa.string())])
 # Names that the operators use for columns of their own.
-CLASHING = "key row size count bucket spans tokens node label pattern n_words failures site copy place picks col".split()
+CLASHING = "key row size count bucket spans tokens node label pattern n_words failures site copy place col".split()
 
 
 def prose(seed: int, length: int, alphabet: str = "abcdefghiklmnoprstué") -> str:
@@ -25,10 +24,16 @@ def edited(text: str, places) -> str:
     return " ".join(words)
 
 
-def frame(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
+def arrow_table(rows) -> pa.Table:
     """Rows are tuples of the leading ``COLUMNS``. Columns with clashing names are added."""
     table = pa.Table.from_pylist([dict(zip(COLUMNS.names, row, strict=False)) for row in rows], COLUMNS)
-    return spark.createDataFrame(table).repartition(partitions).withColumns({name: F.lit(name) for name in CLASHING})
+    for name in CLASHING:
+        table = table.append_column(name, pa.repeat(name, len(table)))
+    return table
+
+
+def frame(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows)).repartition(partitions)
 
 
 def odd_documents() -> list[tuple]:

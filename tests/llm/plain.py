@@ -72,8 +72,9 @@ def base_measurements(text: str | None) -> tuple:
 def overlaps(text: str | None, item: str | None) -> bool:
     """Whether some alignment agrees in 13 of 16 tokens, or in all of an item of 7 to 12."""
     document, item = (regex.findall(r"[\p{L}\p{M}\p{N}]+", (side or "").lower()) for side in (text, item))
-    for shift in {place - offset for place, token in enumerate(document) for offset in range(len(item)) if item[offset] == token}:
-        agree = [0 <= shift + offset < len(document) and document[shift + offset] == token for offset, token in enumerate(item)]
+    placed = dict(enumerate(document))
+    for shift in {place - offset for offset, token in enumerate(item) for place in placed if placed[place] == token}:
+        agree = [placed.get(shift + offset) == token for offset, token in enumerate(item)]
         if len(item) >= 7 and any(sum(agree[start : start + 16]) >= min(13, len(item)) for start in range(len(item))):
             return True
     return False
@@ -84,8 +85,8 @@ def without_repeats(documents, width: int) -> list[tuple]:
     counts = Counter(window for doc_id, data in encoded if doc_id is not None for window in windows(data, width))
     rows = []
     for doc_id, data in encoded:
-        starts = [start for start, window in enumerate(windows(data, width)) if doc_id is not None and counts[window] > 1]
-        marks = covered(starts, width, len(data))
+        own = windows(data, width) if doc_id is not None else []
+        marks = covered([start for start, window in enumerate(own) if counts[window] > 1], width, len(data))
         kept = bytes(byte for byte, mark in zip(data, marks, strict=True) if not mark)
         rows.append((doc_id, len(data), sum(marks), runs(marks), kept))
     return rows
@@ -112,7 +113,7 @@ def word_pieces(word: str, vocabulary: set[str]) -> int:
     while start < len(word):
         marker = "##" if start else ""
         stops = range(min(len(word), start + 40), start, -1)
-        fitting = (stop for stop in stops if marker + word[start:stop] in vocabulary and (start or word[:stop][:2] != "##"))
+        fitting = (stop for stop in stops if marker + word[start:stop] in vocabulary)
         if (start := next(fitting, None)) is None:
             return 0
         count += 1

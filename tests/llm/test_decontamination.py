@@ -17,7 +17,8 @@ def benchmark(spark, items):
 
 @pytest.mark.parametrize("max_broadcast_seeds", [0, 10_000])
 def test_items_found_match_trying_every_alignment(spark, max_broadcast_seeds):
-    items = [(1, QUESTION), (1, QUESTION), (2, prose(1, 30)), (3, prose(41, 9)), (4, prose(42, 6)), (5, None), (6, ""), (7, "la " * 20)]
+    items = [(1, QUESTION), (1, QUESTION), (2, prose(1, 30)), (3, prose(41, 9)), (4, prose(42, 6))]
+    items += [(5, None), (6, ""), (7, "la " * 20)]
     words = QUESTION.split()
     planted = [
         QUESTION,
@@ -35,7 +36,7 @@ def test_items_found_match_trying_every_alignment(spark, max_broadcast_seeds):
     texts = planted + [f"{prose(50, 25)} {text} {prose(51, 25)}" for text in planted]
     rows = odd_documents() + list(enumerate(texts, 100))
     found = find_contamination(frame(spark, rows), benchmark(spark, items), max_broadcast_seeds=max_broadcast_seeds)
-    expected = [(doc_id, sorted({item_id for item_id, item in items if plain.overlaps(text, item)})) for doc_id, text in rows]
+    expected = [(doc_id, sorted({i for i, item in items if plain.overlaps(text, item)})) for doc_id, text in rows]
     assert [bool(ids) for _, ids in expected[-11:]] == [1, 1, 1, 1, 0, 1, 0, 1, 1, 0, 0]
     assert_same_rows(found.select("doc_id", F.array_distinct("overlaps.item_id")), expected)
 

@@ -31,11 +31,12 @@ def test_components_and_links_match_all_pairs(spark):
     assert_same_rows(join.components().select(*RESULT), expected)
 
     sets = [plain.shingles(text) for _, text in rows]
-    names = {own: min((row[0] for row, other in zip(rows, sets, strict=True) if other == own and row[0] is not None), default=None) for own in sets}
+    owned = [(doc_id, own) for (doc_id, _), own in zip(rows, sets, strict=True)]
+    names = {own: min({doc_id for doc_id, other in owned if other == own} - {None}, default=None) for own in sets}
     different = {frozenset((sets[a], sets[b])) for a, b in plain.linked_pairs(rows) if sets[a] != sets[b]}
     links = [(*sorted((names[a], names[b])), len(a & b), len(a & b) / len(a | b)) for a, b in different]
     assert_same_rows(join.links(), links)
-    assert_same_rows(join.copies(), [(row[0], names[own] if own else row[0]) for row, own in zip(rows, sets, strict=True)])
+    assert_same_rows(join.copies(), [(doc_id, names[own] if own else doc_id) for doc_id, own in owned])
 
 
 @pytest.mark.parametrize(("width", "percent"), [(1, 60), (2, 100)])
@@ -48,6 +49,6 @@ def test_other_settings_on_texts_from_few_words(spark, width, percent):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     article = prose(1, 100)
-    rows = [(None, article), (7, edited(article, [0])), (3, article), (3, article), (3, prose(2, 9)), (4, None), (5, "")]
     kept = [(3, article), (3, prose(2, 9)), (4, None), (5, "")]
+    rows = [(None, article), (7, edited(article, [0])), (3, article), *kept]
     assert_same_rows(drop_near_duplicates(frame(spark, rows)), frame(spark, kept))

@@ -58,7 +58,8 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
     rows = [*odd_documents(), (50, "12 + 34 😀"), (51, "ж")]
     found = rows_of(model.predict(frame(spark, rows)))
     assert len(found) == len(rows) and all(0 <= row["score"] <= 1 for row in found)
-    assert {(row["doc_id"], row["score"]) for row in found if row["lang_pred"] == "und"} == {(0, 0), (1, 0), (2, 0), (50, 0)}
+    undetermined = {row["doc_id"]: row["score"] for row in found if row["lang_pred"] == "und"}
+    assert undetermined == {0: 0, 1: 0, 2: 0, 50: 0}
 
 
 @pytest.mark.parametrize(("label", "answer"), [(None, ("und", 0)), ("up", ("up", 1))])

@@ -26,7 +26,8 @@ def test_only_lines_on_enough_sites_go(spark):
     rows = [(doc_id, text, f"site{place % 5}") for place, (doc_id, text) in enumerate(odd_documents())]
     rows += [(100 + n, f"own footer\nstory {n}\nown footer", "hot") for n in range(50)]
     rows += [(200, "cookies\n\ntwo sites\ncookies", "a"), (201, " cookies\r\ntwo sites\n", ""), (202, "cookies", "c")]
-    rows += [(203, "two sites\ncookies", None), (None, "cookies\nmine", "a"), (202, "cookies", "c"), (202, "other", "c")]
+    rows += [(203, "two sites\ncookies", None), (None, "cookies\nmine", "a")]
+    rows += [(202, "cookies", "c"), (202, "other", "c")]
     expected = cleaned(rows, 3)
     assert (200, 4, 2, [0, 3], "\ntwo sites") in expected
     assert_same_rows(remove_boilerplate(frame(spark, rows), min_sites=3), expected)
@@ -36,6 +37,6 @@ def test_exact_counts_decide_where_merged_sketches_are_off(spark):
     spreads = [1000, 2998, 2999, 3000, 3001, 4000]
     rows = [(site, "\n".join(f"on {n} sites" for n in spreads if site < n), f"site{site}") for site in range(4000)]
     documents = frame(spark, rows)
-    sketches = merge_sketches(site_sketches(documents.where("doc_id < 2500")), site_sketches(documents.where("doc_id > 1500")))
+    sketches = merge_sketches(*(site_sketches(documents.where(part)) for part in ("doc_id < 2500", "doc_id > 1500")))
     assert sorted(row[0] for row in sketches.select(F.hll_sketch_estimate("sites")).collect()) != spreads
     assert_same_rows(remove_boilerplate(documents, min_sites=3000, sketches=sketches), cleaned(rows, 3000))

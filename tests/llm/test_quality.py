@@ -56,10 +56,14 @@ def test_ablations_equal_applying_the_switched_policies(ledger):
     failed, found = failures(ledger), {row["rule"]: row for row in rows_of(ledger.ablations(STANDARD_POLICY))}
     for name in FAILING:
         switched = STANDARD_POLICY.rules ^ {name}
-        turned = [text for (_, text), own in zip(ROWS, failed, strict=True) if bool(own & switched) != bool(own & STANDARD_POLICY.rules)]
+        turned = [
+            len(plain.words(text))
+            for (_, text), own in zip(ROWS, failed, strict=True)
+            if bool(own & switched) != bool(own & STANDARD_POLICY.rules)
+        ]
         assert found[name]["enforced"] == (name in STANDARD_POLICY.rules)
         assert found[name]["n_failed"] == sum(name in own for own in failed)
-        assert (found[name]["n_changed"], found[name]["words_changed"]) == (len(turned), sum(len(plain.words(text)) for text in turned))
+        assert (found[name]["n_changed"], found[name]["words_changed"]) == (len(turned), sum(turned))
 
 
 def test_a_policy_cannot_name_an_unknown_rule(ledger):

@@ -62,7 +62,7 @@ def test_files_hold_every_document_in_order(spark, tokenizer, tmp_path, end_id,
     rows.sort(key=lambda row: (row[0] is None, row[0]))
     ids = [[*ids_of(tokenizer, text), end_id] for _, text in rows]
     starts = [0, *accumulate(map(len, ids))]
-    assert_same_rows(files.read(), [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids, strict=False)])
+    assert_same_rows(files.read(), zip([row[0] for row in rows], starts, map(len, ids), ids, strict=False))
 
     manifest = rows_of(files.manifest().orderBy("shard"))
     flat = [np.memmap(folder / f"{entry['name']}.tokens", dtype, "r") for entry in manifest]
