@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +43,10 @@ _SHARD = "shard int, name string, dtype string, n_documents long, n_tokens long"
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path of a folder as Spark spells it."""
-    parts = urlparse(uri)
-    return (fs.LocalFileSystem(), parts.path) if parts.scheme == "file" else fs.FileSystem.from_uri(uri)
+    scheme, _, path = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else uri)
 
 
 def _map_file(uri: str, dtype: str) -> np.ndarray:
@@ -132,6 +133,7 @@ class TokenFiles:
         ordered = documents.repartitionByRange(shards, *order).sortWithinPartitions(*order)
         written = store(ordered.mapInArrow(write_partition, _SHARD))
 
+        # This window holds one row per shard, not per document.
         earlier = Window.partitionBy("dtype").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
         bases = {f"{unit}_base": F.zeroifnull(F.sum(f"n_{unit}s").over(earlier)) for unit in ("document", "token")}
         written.withColumns(bases).write.parquet(f"{uri}/manifest")
