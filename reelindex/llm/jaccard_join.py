@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelindex.llm.arrays import as_lists, group_sums, mix, offsets_of, owners_of, ranges, run_offsets, window_hashes
+from reelindex.llm.components import least_connected
 from reelindex.llm.corpus import document_key, id_and_text, store, text_bytes, with_results
 from reelindex.llm.tasks import Columns, bucket_count, by_bucket, map_buckets, map_texts, records
 from reelindex.llm.texts import Texts
-from reelindex.operators.graph import component_labels
 from reelindex.runtime import spread
 
 # Lone shingles are sought in a share of the hash range that is this many times the share a linked document may have.
@@ -101,16 +101,19 @@ def _shingle_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
         return [sizes, fingerprints, as_lists(listed.view(np.int64), offsets)]
 
     documents = id_and_text(documents, document_key()).select("key", F.xxhash64("key").alias("owner"), "text")
-    sieved = spread(documents).join(_lone_shingles(documents, width, percent), "owner", "left")
+    sieved = documents.join(_lone_shingles(documents, width, percent), "owner", "left")
     returns = "size long, fingerprint struct<low: long, high: long>, shingles array<long>"
     sets = map_texts(sieved, build_sets, returns, keep=["key"])
-    return store(sets.withColumn("row", F.monotonically_increasing_id()))
+    # Hashing a long is one to one. It puts the rows in the random order that ``least_connected`` wants.
+    return store(sets.withColumn("row", F.xxhash64(F.monotonically_increasing_id())))
 
 
-def _ordered_tokens(nodes: DataFrame) -> DataFrame:
-    """(node, size, token, frequency, weight, rest) for the shared shingles of each node.
+def _segments(nodes: DataFrame, percent: int) -> DataFrame:
+    """(node, size, fragment, weights, prefix): the shared shingles of each node, cut vertically.
 
-    The global order is by frequency, then token. ``rest`` counts the node's shingles from this token to its end.
+    The global order is by frequency, then token, and a new fragment starts wherever the frequency doubles.
+    ``weights`` maps a segment's tokens to their numbers of shingles. ``prefix`` lists those that can be the first
+    that the node shares with a linked one, each with the ``rest`` of the node's shingles from there to its end.
     """
     postings = nodes.select("node", "size", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("shingle").agg(
@@ -119,7 +122,14 @@ def _ordered_tokens(nodes: DataFrame) -> DataFrame:
     shared = postings.join(store(holders.where(F.col("frequency") > 1)), "shingle")
     tokens = shared.groupBy("node", "size", "token", "frequency").agg(F.count("*").alias("weight"))
     from_the_end = Window.partitionBy("node").orderBy(F.desc("frequency"), F.desc("token"))
-    return store(tokens.withColumn("rest", F.sum("weight").over(from_the_end)))
+    tokens = tokens.withColumns({"rest": F.sum("weight").over(from_the_end), "fragment": F.floor(F.log2("frequency"))})
+    is_early = 100 * F.col("rest") >= percent * F.col("size")
+    return store(
+        tokens.groupBy("node", "size", "fragment").agg(
+            F.map_from_entries(F.collect_list(F.struct("token", "weight"))).alias("weights"),
+            F.collect_list(F.when(is_early, F.struct("token", "rest"))).alias("prefix"),
+        )
+    )
 
 
 def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
@@ -129,7 +139,7 @@ def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
 
 def _relabel(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Give rows one ``label`` where their labels are connected by ``links``, a table of two label columns."""
-    merged = store(component_labels(links.toDF("a", "b")).toDF("label", "merged"))
+    merged = least_connected(links).toDF("label", "merged")
     return rows.join(merged, "label", "left").withColumn("label", F.coalesce("merged", "label")).drop("merged")
 
 
@@ -143,11 +153,11 @@ class JaccardJoin:
     repeated or its id is null or reused. An empty table gives empty results.
 
     members: key, row, size, node; one per input row. ``node`` is the ``row`` that stands for all with the same set.
-    tokens: the shared shingles of each node in the global order.
+    segments: the shared shingles of each node in each fragment of the global order.
     """
 
     members: DataFrame
-    tokens: DataFrame
+    segments: DataFrame
     percent: int
 
     @classmethod
@@ -159,7 +169,7 @@ class JaccardJoin:
         members = sets.join(nodes, "fingerprint").select("key", "row", "size", "node")
         loners = sets.where(F.isnull("fingerprint")).select("key", "row", "size", F.col("row").alias("node"))
         distinct_sets = sets.withColumnRenamed("row", "node").join(nodes, "node", "left_semi")
-        return cls(members.union(loners), _ordered_tokens(distinct_sets), percent)
+        return cls(members.union(loners), _segments(distinct_sets, percent), percent)
 
     def links(self) -> DataFrame:
         """Every link between different sets: doc_id, other_doc_id, overlap, jaccard.
@@ -210,19 +220,11 @@ class JaccardJoin:
         return (100 + self.percent) * overlap >= self.percent * (F.col("size") + F.col("other_size"))
 
     def _prefixes(self) -> DataFrame:
-        """The tokens of a node that can be the first that it shares with a linked node."""
-        early = 100 * F.col("rest") >= self.percent * F.col("size")
-        return self.tokens.where(early).select("token", "node", "size", "rest")
+        return self.segments.select("node", "size", F.inline("prefix"))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        """The links among (node, other_node): partial overlaps are counted per fragment and summed per pair.
-
-        The global order is cut wherever the frequency doubles.
-        """
-        fragment = F.floor(F.log2("frequency")).alias("fragment")
-        weights = F.map_from_entries(F.collect_list(F.struct("token", "weight"))).alias("weights")
-        segments = self.tokens.groupBy("node", "size", fragment).agg(weights)
-
+        """The links among (node, other_node): partial overlaps are counted per fragment and summed per pair."""
+        segments = self.segments.drop("prefix")
         pairs = pairs.select(F.least("node", "other_node"), F.greatest("node", "other_node")).toDF("node", "other_node")
         met = pairs.distinct().join(segments, "node").join(_as_other(segments, "fragment"), ["other_node", "fragment"])
         common = F.map_zip_with("weights", "other_weights", lambda _, a, b: F.least(F.zeroifnull(a), F.zeroifnull(b)))
