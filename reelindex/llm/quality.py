@@ -38,6 +38,7 @@ MEASUREMENTS = (
     "n_upper",
     "n_lower",
     "n_letter_words",
+    "n_echo_words",
     "n_bullet_lines",
     "n_ellipsis_lines",
     "n_blocked_runs",
@@ -73,13 +74,14 @@ RULES = (
     Rule("shouting", "n_upper > n_lower AND 3 * n_upper > word_chars"),
     Rule("bullet_list", "n_lines > 2 AND 100 * n_bullet_lines > 90 * n_lines"),
     Rule("teasers", "n_lines > 2 AND 100 * n_ellipsis_lines > 30 * n_lines"),
+    Rule("stuttering", "100 * n_echo_words > 30 * n_words"),
     Rule("too_long", "n_words > 100000"),
     Rule("blocked_words", "n_blocked_runs > 0"),
 )
 
 BASE_POLICY = Policy(1, frozenset({"too_short", "repeated_passages"}))
 STANDARD_POLICY = BASE_POLICY.next_version(
-    "symbols", "repeated_lines", "word_length", "few_letters", "shouting", "bullet_list", "teasers"
+    "symbols", "repeated_lines", "word_length", "few_letters", "shouting", "bullet_list", "teasers", "stuttering"
 )
 STRICT_POLICY = STANDARD_POLICY.next_version("too_long", "blocked_words")
 
@@ -102,19 +104,21 @@ def _character_counts(texts: Texts) -> dict[str, np.ndarray]:
 
 
 def _word_counts(texts: Texts, words: Spans) -> dict[str, np.ndarray]:
-    text, first = words.windows(REPEAT_WINDOW)
+    hashes, (text, first) = texts.hashes(words), words.windows(REPEAT_WINDOW)
     # Adding the number of the text keeps equal windows of different texts apart.
-    windows = window_hashes(texts.hashes(words), REPEAT_WINDOW)[first] + text.view(np.uint64) * GOLDEN
+    windows = window_hashes(hashes, REPEAT_WINDOW)[first] + text.view(np.uint64) * GOLDEN
     # So does a gap of one position for the spans.
     repeated = (first + text)[is_repeated(windows)]
     starts, stops = merge_spans(repeated, repeated + REPEAT_WINDOW)
     span_offsets = np.searchsorted(starts, words.offsets + np.arange(len(texts) + 1))
 
+    text, first = words.windows(2)
     lowered = texts.lower().data
     is_letter = ((lowered >= ord("a")) & (lowered <= ord("z"))) | (lowered >= 0x80)
     return {
         "n_words": words.counts,
         "n_repeat_words": group_sums(stops - starts, span_offsets),
+        "n_echo_words": np.bincount(text[hashes[first] == hashes[first + 1]], minlength=len(texts)),
         "n_letter_words": group_sums(np.logical_or.reduceat(is_letter, words.starts), words.offsets),
     }
 
@@ -141,6 +145,7 @@ def measure(documents: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS)
     n_repeat_words: words in a window of eight that occurs twice or more in the text, the first time included
     n_upper, n_lower: letters from A to Z in either case
     n_letter_words: words with such a letter or a character beyond ASCII
+    n_echo_words: words that equal the word before them
     n_blocked_runs: runs of whole ``blocked_words``, in any case
     """
     any_blocked = "|".join(map(re.escape, blocked_words))

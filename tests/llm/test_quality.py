@@ -17,6 +17,7 @@ FAILING = {
     "shouting": CLEAN.upper(),
     "bullet_list": "\n".join(f"- {prose(seed, 9)}" for seed in range(20, 24)),
     "teasers": "\n".join(f"{prose(seed, 9)}..." for seed in range(30, 34)),
+    "stuttering": " ".join(f"{word} {word}" for word in CLEAN.split()),
     "too_long": prose(3, 100_001, "abcdefgh"),
     "blocked_words": f"{CLEAN} Moron!",
 }
