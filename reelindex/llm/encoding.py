@@ -1,74 +1,108 @@
-"""Turning batches of texts into token ids with the ``tokenizers`` library, encoding each distinct word once."""
+"""Turning batches of texts into token ids with the ``tokenizers`` library, encoding each distinct word once.
+
+The split pattern of byte-level BPE always starts a new piece at a space that a visible character follows, and at
+punctuation after a letter. No merge crosses pieces, so a text can be cut into *words* at such places, and words that
+open with such a space can be joined, without changing an id.
+"""
 
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from reelindex.llm.arrays import as_binary, as_lists, offsets_of
 from reelindex.llm.texts import SPACE, Texts
 
 # A task remembers the ids of this many words. Frequent words come early, so the first ones seen are kept.
-REMEMBERED_WORDS = 600_000
-_STRINGS_PER_CALL = 2048
+REMEMBERED_WORDS = 400_000
+_STRINGS_PER_CALL = 256
+_WORDS_PER_STRING = 64
+_PUNCTUATION = ".,\n"
 # The first bytes of all white space characters beyond ASCII, in UTF-8.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
-def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether a text gets the same ids if it is cut before each space that a visible character follows.
-
-    The split pattern of byte-level BPE always starts a new piece there, and no merge crosses pieces.
-    """
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
+    """Whether texts may be cut into words, and every byte of them ends up in exactly one token."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
+        and isinstance(model, BPE)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not getattr(tokenizer.model, "dropout", None)
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(model.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and all(token.content.isascii() and set(token.content).isdisjoint(" " + _PUNCTUATION) for token in added)
     )
 
 
+def _opens_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which of these places hold a space that a visible character follows."""
+    following = data[places + 1]
+    return (data[places] == SPACE) & (following > SPACE) & ~np.isin(following, _SPACE_LEADS)
+
+
+def _word_offsets(texts: Texts) -> np.ndarray:
+    data = texts.data[: texts.offsets[-1] + 1]
+    is_cut = np.logical_or.reduce([data == mark for mark in _PUNCTUATION.encode()])
+    is_cut[1:] &= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    spaces = np.flatnonzero(data == SPACE)
+    is_cut[spaces] = _opens_word(texts.data, spaces)
+    is_cut[texts.offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 class Encoder:
-    """Gives what ``tokenizer.encode(text, add_special_tokens=False)`` gives, never truncated or padded."""
+    """Gives what ``tokenizer.encode(text, add_special_tokens=False)`` gives, never truncated or padded.
+
+    Tokenizers of other kinds than plain byte-level BPE are given whole texts.
+    """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_apart(self._tokenizer)
+        self._by_word = _is_plain_byte_bpe(self._tokenizer)
         self._words, self._word_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
-
-    @property
-    def max_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
+        vocabulary = self._tokenizer.get_vocab()
+        self.max_id = max(vocabulary.values())
+        self._token_bytes = np.zeros(self.max_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids."""
         if not self._by_word:
             lists = self._encode_each(as_binary(texts.data, texts.offsets))
             return lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
-        spaces = np.flatnonzero(texts.data[: texts.offsets[-1]] == SPACE)
-        following = texts.data[spaces + 1]
-        is_cut = np.zeros(texts.offsets[-1] + 1, bool)
-        is_cut[spaces[(following > SPACE) & ~np.isin(following, _SPACE_LEADS)]] = True
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_offsets(texts)
         lists = self._look_up(as_binary(texts.data, cuts))
         return lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)].astype(np.int64)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._word_ids, self._encode_each(numbered.dictionary[known:])])
+        ids = pa.concat_arrays([self._word_ids, self._encode_words(numbered.dictionary[known:])])
         self._words, self._word_ids = numbered.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
         return ids.take(numbered.indices[known:])
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Like ``_encode_each``. A string costs more than a word in it, so words are joined where they may be."""
+        spelled = Texts.of(words)
+        joinable = _opens_word(spelled.data, spelled.offsets[:-1]) & (np.diff(spelled.offsets) > 1)
+        joined = Texts.of(words.filter(joinable))
+        borders = np.append(joined.offsets[:-1:_WORDS_PER_STRING], joined.offsets[-1])
+        ids = self._encode_each(as_binary(joined.data, borders)).values
+        parted = as_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), joined.offsets))
+        both = pa.concat_arrays([parted, self._encode_each(words.filter(~joinable))])
+        return both.take(np.where(joinable, np.cumsum(joinable), len(parted) + np.cumsum(~joinable)) - 1)
+
     def _encode_each(self, strings: pa.Array) -> pa.Array:
+        """The list of ids of each string."""
         strings, ids, counts = strings.cast(pa.large_string()), [np.empty(0, np.uint32)], []
         for start in range(0, len(strings), _STRINGS_PER_CALL):
             part = strings[start : start + _STRINGS_PER_CALL].to_pylist()

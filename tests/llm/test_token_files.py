@@ -15,7 +15,7 @@ from reelindex.llm.token_files import Shard, TokenFiles
 from tests.llm.corpora import frame, odd_documents, prose
 from tests.support.tables import assert_same_rows, rows_of
 
-FRAGMENTS = [*" \t\n\r\x1c\x7f\x85\xa0  ​　aZé7.'—😀", "  ", "'s", " 'll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\x1c\x7f\x85\xa0  ​　aZé7.,'—😀", "  ", "'s", " 'll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
