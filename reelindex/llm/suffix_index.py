@@ -105,12 +105,14 @@ class SuffixIndex:
     """The index in ``path``, a folder that all executors share. It takes one writer at a time.
 
     An index that exists there is continued, with the ``shards`` and ``sampling`` that it was made with. A batch is
-    committed by a manifest after its tables are written, so one that failed can simply be added again.
+    committed by a manifest after its tables are written, so one that failed can simply be added again. Levels
+    that this object wrote are removed once it has merged them; those of earlier writers are left.
     """
 
     def __init__(self, spark: SparkSession, path: str, shards: int, sampling: Sampling | None = None):
         self._spark, self._folder = spark, Folder(spark, path)
         self.shards, self.sampling, self.levels = shards, sampling or Sampling(), []
+        self._own_levels: set[Level] = set()
         if manifest := self._folder.last_match("manifest-*.json"):
             stored = json.loads(self._folder.read_text(manifest))
             self.shards, self.sampling = stored["shards"], Sampling(**stored["sampling"])
@@ -166,6 +168,7 @@ class SuffixIndex:
             writer = dealt.write.bucketBy(self.shards, "head").sortBy("head")
             writer.saveAsTable(self._table(level), "parquet", path=self._path(level))
         self._spark.sql(f"DROP TABLE {self._table(level)}")
+        self._own_levels.add(level)
         return level
 
     def _entries(self, level: Level) -> DataFrame:
@@ -184,3 +187,6 @@ class SuffixIndex:
         batches = sum(level.batches for level in levels)
         self._folder.publish_text(f"manifest-{batches:010d}.json", json.dumps(manifest))
         self.levels = levels
+        for level in self._own_levels - set(levels):
+            self._folder.remove(level.name)
+        self._own_levels &= set(levels)

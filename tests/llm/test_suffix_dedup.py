@@ -1,5 +1,7 @@
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelindex.llm.suffix_dedup import remove_matches, remove_repeats
@@ -39,3 +41,16 @@ def test_levels_merge_like_a_binary_counter_and_survive_reopening(spark, out):
     assert [{row.doc_id for row in found.collect()} for found in matches] == [set()] * 4 + [{0, 4}, {1, 5}]
     rows = sum(batches, [])
     assert_same_rows(remove_matches(frame(spark, rows), union_all(matches), sampling), plain.without_repeats(rows, 60))
+
+
+def test_levels_are_sorted_and_scanned_without_a_shuffle(spark, out, capsys):
+    index = SuffixIndex(spark, out, shards=2, sampling=Sampling(min_match=60, head_bytes=16))
+    for number in range(3):
+        index.add(frame(spark, [(number, prose(number, 200))]))
+    assert {folder.name for folder in Path(out).glob("level-*")} == {level.name for level in index.levels}
+    for file in Path(out).glob("level-*/*.parquet"):
+        heads = pq.read_table(file)["head"].to_pylist()
+        assert heads == sorted(heads)
+    index._merge_scan(*index.levels).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
