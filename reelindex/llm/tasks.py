@@ -16,7 +16,8 @@ from reelindex.llm.texts import Texts
 
 BATCH_BYTES = 2**20
 BUCKET_BYTES = 8 * 2**20
-_BUCKETS_PER_TASK = 3
+# A task works through its buckets one by one. It gets more of them once every core has many tasks.
+_MIN_BUCKETS_PER_TASK, _MAX_BUCKETS_PER_TASK, _TASKS_PER_CORE = 3, 128, 32
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -68,7 +69,7 @@ def map_texts(
 
 def bucket_count(spark: SparkSession, total_bytes: float, bucket_bytes: int = BUCKET_BYTES) -> int:
     """Enough buckets to bound their size, and to give every core some."""
-    return max(_BUCKETS_PER_TASK * spark.sparkContext.defaultParallelism, math.ceil(total_bytes / bucket_bytes))
+    return max(_MIN_BUCKETS_PER_TASK * spark.sparkContext.defaultParallelism, math.ceil(total_bytes / bucket_bytes))
 
 
 def by_bucket(buckets: np.ndarray, *columns: np.ndarray) -> Columns:
@@ -95,5 +96,7 @@ def map_buckets(rows: DataFrame, buckets: int, function: Callable[[pa.Table], Co
         return pa.Table.from_batches([to_batch(function(bucket), arrow_schema)])
 
     run.__name__ = function.__name__
-    dealt = rows.repartition(math.ceil(buckets / _BUCKETS_PER_TASK), "bucket")
+    per_task = buckets / (_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    per_task = min(max(per_task, _MIN_BUCKETS_PER_TASK), _MAX_BUCKETS_PER_TASK)
+    dealt = rows.repartition(math.ceil(buckets / per_task), "bucket")
     return dealt.groupBy("bucket").applyInArrow(run, schema)
