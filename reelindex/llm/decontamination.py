@@ -133,7 +133,8 @@ def find_contamination(
 
     A null or empty text, on either side, matches nothing. Long texts are searched whole. Every row is judged by its
     own text, also if it is repeated or its id is null; a repeated item is reported once, and a null item id as null.
-    With an empty benchmark all documents are clean, and without documents the result is empty.
+    With an empty benchmark all documents are clean, and without documents the result is empty. Items that match
+    equally well are all listed. Other columns are ignored, whatever their names.
     """
     documents = id_and_text(documents, document_key())
     items = benchmark.select(F.monotonically_increasing_id().alias("item"), "item_id", _token_hashes().alias("tokens"))

@@ -151,6 +151,7 @@ class JaccardJoin:
     shingle has that sequence as its only shingle. A null, empty or blank text has none and no link. Long texts are
     used whole. A pair exactly on the threshold is a link. Every row takes part with its own text, also if it is
     repeated or its id is null or reused. An empty table gives empty results.
+    Other columns are ignored, whatever their names.
 
     members: key, row, size, node; one per input row. ``node`` is the ``row`` that stands for all with the same set.
     segments: the shared shingles of each node in each fragment of the global order.

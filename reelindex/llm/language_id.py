@@ -122,6 +122,7 @@ class LanguageModel:
         Only the text is used, and all of it. If it is null or has no letter, or the model had nothing to learn from,
         the answer is ``und`` with a score of 0. Of tied languages the first by name wins. Repeated rows and rows with
         a null id are labelled like any other, and an empty table gives an empty result.
+        Other columns are ignored, whatever their names.
         """
         names = np.array([UNDETERMINED, *self.languages], object)
 

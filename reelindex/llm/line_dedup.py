@@ -69,6 +69,7 @@ def remove_boilerplate(
     Blank lines always stay. A null text stays null with no lines; an empty one is one blank line. Long texts are
     used whole. A null site adds to no count, but its documents are cleaned. Repeated rows add no site, and each
     gets its result, as does a row with a null id. An empty table gives an empty result.
+    Other columns are ignored, whatever their names.
     """
     lines = store(_lines(documents, site_column))
     boilerplate = _boilerplate(lines, _sketch(lines) if sketches is None else sketches, min_sites)

@@ -114,7 +114,7 @@ class SourcePool:
     A null among a document's sources is a source like any other. A document with a null or empty list of sources,
     or without a positive size, is never picked. Documents are picked whole, however long. Repeated rows and rows
     with a null id each count on their own. Equally good choices are decided by the order of the sources' names and
-    by the seed, so reruns agree. An empty table gives an empty mix.
+    by the seed, so reruns agree. An empty table gives an empty mix. Other columns are ignored, whatever their names.
 
     members: key, pattern, size; one per input row
     capacities, counts: the tokens and the documents of each pattern

@@ -173,6 +173,7 @@ class QualityLedger:
     A null or empty text measures 0 throughout and fails ``too_short`` alone. Long texts are measured whole. Each
     row is judged by its own text, so repeated rows and rows with a null id get entries like any other. A value
     exactly on a threshold passes. An empty table gives an empty ledger.
+    Other columns are ignored, whatever their names.
     """
 
     entries: DataFrame

@@ -172,6 +172,7 @@ def remove_seen_passages(documents: DataFrame, width: int = 13, hot_super_kmers:
     A null or blank text has no words and becomes empty. Long texts are used whole. Repeats within one id, and thus
     repeated rows, are ties, and stay. Different texts under one id lose the spans found in any of them. A row with a
     null id is neither earlier nor later than any other. An empty table gives an empty result.
+    Other columns are ignored, whatever their names.
     """
     if width < 1:
         raise ValueError("width must be positive")

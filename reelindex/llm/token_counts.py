@@ -130,6 +130,7 @@ def count_tokens(documents: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     Words are runs of anything but ASCII white space, unchanged. One that the greedy rule can't cut into pieces is
     unknown and counts as one token. Words and texts of any length are counted whole. A null or blank text counts 0.
     Repeated rows and rows with a null id are counted like any other, and an empty table gives an empty result.
+    The longest match is unique, so there are no ties. Other columns are ignored, whatever their names.
     """
 
     def count_batch(texts: Texts, _: pa.RecordBatch) -> Columns:

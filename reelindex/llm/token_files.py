@@ -112,6 +112,7 @@ class TokenFiles:
         A null or empty text is ``end_id`` alone. Rows with equal ids are all written, ordered by a hash of the text,
         and rows with a null id come last. An empty table gives a manifest without shards. A folder that already
         holds a corpus is refused. The tokenizer file only has to exist where the application starts.
+        Other columns are ignored, whatever their names.
         """
         if self._folder.exists("manifest"):
             raise FileExistsError(f"{self.uri} already holds a tokenized corpus")
