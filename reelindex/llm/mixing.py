@@ -81,6 +81,11 @@ class _Network:
         return not supply
 
 
+def _tokens_at(step: int, capacity: int) -> int:
+    """How many tokens a pattern offers at one step of its cost. Those of an epoch add up to its capacity."""
+    return capacity * (step + 1) // COST_STEPS_PER_EPOCH - capacity * step // COST_STEPS_PER_EPOCH
+
+
 def min_cost_flow(
     capacities: Mapping[Pattern, int], quotas: Mapping[Source, int], max_epochs: int
 ) -> dict[Pattern, dict[Source, int]]:
@@ -91,9 +96,7 @@ def min_cost_flow(
     """
     network, open_patterns = _Network(quotas), list(capacities)
     for step in range(max_epochs * COST_STEPS_PER_EPOCH):
-        # Rounded like this, the arcs of one epoch add up to exactly the pattern's tokens.
-        rounding = step % COST_STEPS_PER_EPOCH
-        arcs = {pattern: (capacities[pattern] + rounding) // COST_STEPS_PER_EPOCH for pattern in open_patterns}
+        arcs = {pattern: _tokens_at(step, capacities[pattern]) for pattern in open_patterns}
         open_patterns = [pattern for pattern, supply in arcs.items() if network.push(pattern, supply)]
     return {pattern: {source: network.flows[source][pattern] for source in pattern} for pattern in capacities}
 
