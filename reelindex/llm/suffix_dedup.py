@@ -185,7 +185,7 @@ def remove_repeats(
 
     A null text is empty. Long texts are used whole. A repeated row is a copy like any other. Different texts under
     one id lose the spans found in any of them. A row with a null id is neither indexed nor changed. An empty table
-    gives an empty result.
+    gives an empty result. Other columns are ignored, whatever their names.
     """
     spark, documents = documents.sparkSession, id_and_text(documents)
     shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes(documents) / TEXT_BYTES_PER_SHARD))
