@@ -167,7 +167,7 @@ def remove_matches(
     context_bytes = F.sum(F.col("last_window") - F.col("first_window") + sampling.min_match)
     buckets = bucket_count(documents.sparkSession, matches.agg(context_bytes).first()[0] or 0)
     grouped, settled = _thin_out(_pieces(documents, matches, sampling), sampling, max_group)
-    dealt = grouped.withColumn("bucket", F.pmod("group", F.lit(buckets))).drop("group")
+    dealt = grouped.withColumn("bucket", F.pmod("group", F.lit(buckets)).cast("int")).drop("group")
     spans = union_all([map_buckets(dealt, buckets, extend_matches, "doc_id long, start int, stop int"), *settled])
     returns = f"n_bytes long, n_removed long, spans {SPANS}, kept binary"
     return map_texts(with_spans(documents, spans), cut_bytes, returns, keep=["doc_id"])

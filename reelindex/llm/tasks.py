@@ -87,8 +87,18 @@ def records(bucket: pa.Table, name: str) -> np.ndarray:
     return pc.list_flatten(bucket[name]).to_numpy()
 
 
+def _task_count(spark: SparkSession, buckets: int) -> int:
+    """The session's number of shuffle partitions, or more where tasks would get too long. None is left empty."""
+    per_task = buckets / (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    per_task = min(max(per_task, _MIN_BUCKETS_PER_TASK), _MAX_BUCKETS_PER_TASK)
+    return min(buckets, max(math.ceil(buckets / per_task), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def map_buckets(rows: DataFrame, buckets: int, function: Callable[[pa.Table], Columns], returns: str) -> DataFrame:
-    """Call ``function`` on the rows of each value of the column ``bucket``, of which there are ``buckets``."""
+    """Call ``function`` on the rows of each value of the int column ``bucket``, from 0 to ``buckets - 1``.
+
+    Buckets are dealt to the tasks in turn. Hashing so few numbers would give some tasks several times their share.
+    """
     schema = StructType.fromDDL(returns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -96,7 +106,5 @@ def map_buckets(rows: DataFrame, buckets: int, function: Callable[[pa.Table], Co
         return pa.Table.from_batches([to_batch(function(bucket), arrow_schema)])
 
     run.__name__ = function.__name__
-    per_task = buckets / (_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-    per_task = min(max(per_task, _MIN_BUCKETS_PER_TASK), _MAX_BUCKETS_PER_TASK)
-    dealt = rows.repartition(math.ceil(buckets / per_task), "bucket")
+    dealt = rows.repartitionById(_task_count(rows.sparkSession, buckets), "bucket")
     return dealt.groupBy("bucket").applyInArrow(run, schema)
