@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from reelindex.runtime import stage
 
 _WHILE_STORING = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -50,7 +53,8 @@ def storing(spark: SparkSession) -> Iterator[None]:
     """Settings for writing an intermediate table.
 
     The table cuts the lineage, so the shuffle files behind it are freed at once and don't wait for a garbage
-    collection. Small Arrow batches and row groups bound the memory of a task whose rows are wide.
+    collection. Small Arrow batches and row groups bound the memory of a task whose rows are wide. A hot join key is
+    split over tasks in any session, even where an aggregate on the same key follows and needs one more shuffle.
     """
     previous = {name: spark.conf.get(name, None) for name in _WHILE_STORING}
     for name, value in _WHILE_STORING.items():
