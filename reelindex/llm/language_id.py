@@ -4,18 +4,20 @@ The network labels every byte, and a document's probabilities are the mean over
 stretches of a fixed length that are read side by side, so time and memory are linear in the text.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelindex.llm.arrays import as_lists, owners_of, ranges
+from reelindex.llm.arrays import as_lists, group_sums, owners_of, ranges, run_offsets
 from reelindex.llm.byte_gru import PAD, ByteGru
 from reelindex.llm.corpus import id_and_text, store
 from reelindex.llm.tasks import Columns, map_texts
-from reelindex.llm.texts import Texts
+from reelindex.llm.texts import Spans, Texts
 from reelindex.runtime import spread
 
 UNDETERMINED = "und"
@@ -107,15 +109,32 @@ class LanguageModel:
         with open(path, "xb") as file:
             np.savez(file, np.array(self.languages, str), *self.network.weights())
 
-    def pooled(self, texts: Texts) -> np.ndarray:
-        """For each text the mean, over all its bytes, of the probability of each language."""
-        stretches, sums = _Stretches(texts), np.zeros((len(texts), len(self.languages)))
+    def _read(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """All stretches in order, a bounded number at a time: their texts, their symbols and their probabilities."""
+        stretches = _Stretches(texts)
         for start in range(0, len(stretches.text) if self.languages else 0, _STRETCHES_PER_PASS):
             part = slice(start, start + _STRETCHES_PER_PASS)
-            by_stretch = self.network.probabilities(stretches.symbols(part)).sum(axis=0)
-            np.add.at(sums, stretches.text[part], by_stretch.T.astype(np.float64))
+            symbols = stretches.symbols(part)
+            yield stretches.text[part], symbols, self.network.probabilities(symbols)
+
+    def pooled(self, texts: Texts) -> np.ndarray:
+        """For each text the mean, over all its bytes, of the probability of each language."""
+        sums = np.zeros((len(texts), len(self.languages)))
+        for text, _, probabilities in self._read(texts):
+            np.add.at(sums, text, probabilities.sum(axis=0).T.astype(np.float64))
         return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1)
 
+    def _summed(self, texts: Texts, spans: Spans) -> np.ndarray:
+        """For each span the sum, over its bytes, of the probability of each language."""
+        borders = np.column_stack([spans.starts, spans.stops]).ravel()
+        before, done, total = np.zeros((len(borders), len(self.languages))), 0, 0
+        for _, symbols, probabilities in self._read(texts):
+            running = total + probabilities.transpose(2, 0, 1)[symbols.T != PAD].cumsum(axis=0, dtype=np.float64)
+            reached = slice(*np.searchsorted(borders, [done, done + len(running)], side="right"))
+            before[reached] = running[borders[reached] - done - 1]
+            done, total = done + len(running), running[-1]
+        return before[1::2] - before[::2]
+
     def predict(self, documents: DataFrame) -> DataFrame:
         """Per input row: doc_id, lang_pred, its probability as ``score``, and the ``probabilities`` of all languages.
 
@@ -136,3 +155,26 @@ class LanguageModel:
         readable = spread(id_and_text(documents)).withColumn("text", F.when(text.rlike(_LETTER), text))
         returns = "lang_pred string, score double, probabilities array<double>"
         return map_texts(readable, label_batch, returns, keep=["doc_id"])
+
+    def passages(self, documents: DataFrame) -> DataFrame:
+        """Where each language stands in a text: doc_id, start and stop in UTF-8 bytes, lang_pred and score.
+
+        The labels of the bytes are pooled by line, and neighbouring lines of one language form one passage. Lines
+        without a letter are ``und``. Empty lines are passed over, so a null or empty text has no passage. Ties,
+        repeated rows, null ids, empty tables and other columns are treated as in ``predict``.
+        """
+        names = np.array([UNDETERMINED, *self.languages], object)
+
+        def label_lines(texts: Texts, batch: pa.RecordBatch) -> Columns:
+            lines = texts.runs(texts.data != ord("\n"))
+            has_letter = pc.match_substring_regex(texts.slices(lines.starts, lines.stops).cast(pa.string()), _LETTER)
+            sums = np.pad(self._summed(texts, lines) * np.array(has_letter)[:, None], ((0, 0), (1, 0)))
+            text, best = owners_of(lines.counts), sums.argmax(axis=1)
+            runs = run_offsets(text, best)
+            first, last, text = runs[:-1], runs[1:] - 1, text[runs[:-1]]
+            scores = group_sums(sums.max(axis=1), runs) / group_sums(lines.stops - lines.starts, runs)
+            ends = [lines.starts[first] - texts.offsets[text], lines.stops[last] - texts.offsets[text]]
+            return [batch["doc_id"].take(text), *ends, names[best[first]], scores.clip(0, 1)]
+
+        returns = "doc_id long, start long, stop long, lang_pred string, score double"
+        return map_texts(spread(id_and_text(documents)), label_lines, returns)

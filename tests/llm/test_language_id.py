@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,31 @@ def test_every_byte_of_a_long_text_counts(model):
     assert model.pooled(Texts.of(pa.array([f"{first} {rest}"])))[0] == pytest.approx([0.75, 0, 0.25], abs=0.03)
 
 
+def test_passages_follow_the_languages_of_a_mixed_text(spark, model):
+    parts = [
+        ("up", f"{speak('up', 1)}\n\n{speak('up', 2, 20_000)}"),
+        ("und", "12 34"),
+        ("east", speak("east", 3)),
+        ("down", speak("down", 4)),
+    ]
+    text = "\n".join(part for _, part in parts)
+    found = rows_of(model.passages(frame(spark, [(1, None), (2, text), (3, "\n")], 1)).orderBy("start"))
+    assert [(row["lang_pred"], text.encode()[row["start"] : row["stop"]].decode()) for row in found] == parts
+
+
+def test_a_single_line_scores_like_its_document(spark, model):
+    documents = frame(spark, list(enumerate([speak("up", 1, 20_000), "12 34", speak("east", 2), "cba"])), 1)
+    lines, whole = (rows_of(label(documents).orderBy("doc_id")) for label in (model.passages, model.predict))
+    assert [row["score"] for row in lines] == pytest.approx([row["score"] for row in whole], abs=1e-5)
+
+
+def test_passages_of_odd_rows_and_of_no_rows(spark, model):
+    rows = odd_documents()
+    opening = [row["doc_id"] for row in rows_of(model.passages(frame(spark, rows))) if row["start"] == 0]
+    assert Counter(opening) == Counter(doc_id for doc_id, text in rows if text)
+    assert all(model.passages(frame(spark, blank)).isEmpty() for blank in ([], [(1, None)]))
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     rows = [*odd_documents(), (50, "12 + 34 😀"), (51, "ж")]
     found = rows_of(model.predict(frame(spark, rows)))
