@@ -84,6 +84,8 @@ STANDARD_POLICY = BASE_POLICY.next_version(
     "symbols", "repeated_lines", "word_length", "few_letters", "shouting", "bullet_list", "teasers", "stuttering"
 )
 STRICT_POLICY = STANDARD_POLICY.next_version("too_long", "blocked_words")
+# What a model may learn from: well-formed texts of any length that insult nobody.
+TRAINING_POLICY = Policy(4, STRICT_POLICY.rules - {"too_long"})
 
 
 def _character_counts(texts: Texts) -> dict[str, np.ndarray]:

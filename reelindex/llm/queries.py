@@ -15,7 +15,7 @@ from reelindex.llm.jaccard_join import JaccardJoin
 from reelindex.llm.language_id import LanguageModel
 from reelindex.llm.line_dedup import remove_boilerplate
 from reelindex.llm.mixing import MixPlan, SourcePool, word_count
-from reelindex.llm.quality import BASE_POLICY, STANDARD_POLICY, QualityLedger
+from reelindex.llm.quality import BASE_POLICY, STANDARD_POLICY, TRAINING_POLICY, QualityLedger
 from reelindex.llm.substring_dedup import remove_seen_passages
 from reelindex.llm.suffix_dedup import remove_repeats
 from reelindex.llm.token_counts import PieceAutomaton, count_tokens, sentencepiece_vocabulary
@@ -62,7 +62,7 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's main measurements, whether the standard policy keeps it, and all rules that it fails."""
+    """Each document's main measurements, the verdicts of the standard and training policies, and its failed rules."""
     ledger = QualityLedger.build(read_documents(spark, source_dir))
     return ledger.entries.select(
         "doc_id",
@@ -73,6 +73,7 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
         "n_repeat_words",
         (~ledger.passes(BASE_POLICY)).alias("base_failed"),
         ledger.passes(STANDARD_POLICY).alias("kept"),
+        ledger.passes(TRAINING_POLICY).alias("fit_for_training"),
         "failures",
         F.array_join(ledger.failed_rules(), ",").alias("failed_rules"),
     )

@@ -53,6 +53,18 @@ def test_verdicts_follow_the_quality_labels(spark, sample_dir):
     assert fmean(row["kept"] for good, row in judged if not good) < 0.05
 
 
+def test_the_quality_stage_drops_english_insults_and_no_clean_document(spark, sample_dir):
+    filtered = corpus_pipeline.filter_quality(spark, queries.read_documents(spark, sample_dir), sample_dir)
+    kept, verdicts = {row.doc_id for row in filtered.collect()}, rows_of(queries.quality_verdicts(spark, sample_dir))
+    assert kept == {row["doc_id"] for row in verdicts if row["fit_for_training"]}
+
+    english = {document["doc_id"] for document in load(sample_dir, "documents") if document["lang"] == "en"}
+    is_toxic = {label["doc_id"]: label["toxic"] for label in load(sample_dir, "labels")}
+    well_formed = {row["doc_id"] for row in verdicts if row["kept"]} & is_toxic.keys()
+    assert all(doc_id in kept for doc_id in well_formed if not is_toxic[doc_id])
+    assert fmean(doc_id in kept for doc_id in well_formed & english if is_toxic[doc_id]) < 0.2
+
+
 def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, sample_dir):
     items = [item["text"].casefold() for item in load(sample_dir, "benchmark")]
     quoting = [(d["doc_id"],) for d in load(sample_dir, "documents") if any(i in d["text"].casefold() for i in items)]
