@@ -88,6 +88,14 @@ def _split(pieces: DataFrame, width: int, sampling: Sampling) -> DataFrame:
     return narrower.toDF(*pieces.columns)
 
 
+def _spans_except(pieces: DataFrame, unique: DataFrame) -> DataFrame:
+    """The spans of the pieces that aren't ``unique``. They are joined by place, as many may have the same bytes."""
+    stop, content = F.col("start") + F.length("context"), F.xxhash64("lead", "context")
+    place = ["doc_id", "start", stop.alias("stop"), content.alias("content")]
+    copies = pieces.select(place).join(unique.select(place), ["doc_id", "start", "content"], "left_anti")
+    return copies.drop("content")
+
+
 def _thin_out(pieces: DataFrame, sampling: Sampling, max_group: int) -> tuple[DataFrame, list[DataFrame]]:
     """Pieces with a ``group`` of bounded size, and the spans that were settled on the way there.
 
@@ -105,8 +113,7 @@ def _thin_out(pieces: DataFrame, sampling: Sampling, max_group: int) -> tuple[Da
         crowded = store(keyed.join(crowds, "group", "left_semi"))
         variants = crowded.groupBy("lead", "context").agg(F.count("*"), F.min("doc_id"), F.min("start"))
         variants = store(variants.toDF("lead", "context", "copies", "doc_id", "start"))
-        copies = crowded.join(variants.where(F.col("copies") > 1), ["lead", "context"], "left_semi")
-        settled.append(copies.select("doc_id", "start", (F.col("start") + F.length("context")).alias("stop")))
+        settled.append(_spans_except(crowded, variants.where(F.col("copies") == 1)))
 
         width //= _SPLIT_FACTOR
         owner = F.when(F.col("copies") == 1, F.col("doc_id")).alias("doc_id")

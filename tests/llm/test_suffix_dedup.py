@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from reelindex.llm.suffix_dedup import remove_matches, remove_repeats
+from reelindex.llm.suffix_dedup import _thin_out, remove_matches, remove_repeats
 from reelindex.llm.suffix_index import Sampling, SuffixIndex
 from reelindex.operators.ordering import union_all
 from tests.llm import plain
@@ -30,6 +31,15 @@ def test_crowds_of_partial_matches_are_resolved_exactly(spark, max_group):
     assert_same_rows(found, plain.without_repeats(rows, 30))
 
 
+def test_the_copies_of_one_passage_are_settled_in_many_tasks(spark, many_blocks, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    context = F.when(F.col("id") > 0, b"a" * 30).otherwise(b"a" * 29 + b"b")
+    pieces = spark.range(700).select("id", F.lit(0), F.lit(0), context).toDF("doc_id", "start", "lead", "context")
+    _, [settled] = _thin_out(pieces, Sampling(min_match=30, head_bytes=8), max_group=2)
+    assert_same_rows(settled, [(number, 0, 30) for number in range(1, 700)])
+    assert max(row["count"] for row in settled.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
 def test_levels_merge_like_a_binary_counter_and_survive_reopening(spark, out):
     batches = [[(number, f"{prose(number, 20)} {prose(70 + number % 4, 20)}")] for number in range(6)]
     sampling, sizes, matches = Sampling(min_match=60, head_bytes=16), [], []
