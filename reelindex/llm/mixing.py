@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,8 @@ from reelindex.runtime import small_table, spread
 MAX_PATTERNS = 200_000
 # The cost of a pattern's next token rises this many times in each pass over its documents.
 COST_STEPS_PER_EPOCH = 16
+# More rows than this with one id and text are a crowd, which is split over tasks.
+MAX_GROUP = 1024
 
 Source = str | None
 Pattern = tuple[Source, ...]
@@ -101,6 +103,33 @@ def min_cost_flow(
     return {pattern: {source: network.flows[source][pattern] for source in pattern} for pattern in capacities}
 
 
+def _with_sum_before(rows: DataFrame, value: Column, group: str, *order: str) -> DataFrame:
+    """Add ``before``: the sum of ``value`` over the rows of the group that come earlier by ``slice`` and ``order``.
+
+    Slices are summed separately, so a window holds the rows of one slice or one row for each slice.
+    """
+
+    def sum_before(amount: Column, window: WindowSpec) -> Column:
+        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
+
+    totals = rows.groupBy(group, "slice").agg(F.sum(value).alias("total"))
+    base = sum_before(F.col("total"), Window.partitionBy(group).orderBy("slice"))
+    within = sum_before(value, Window.partitionBy(group, "slice").orderBy(*order))
+    based = rows.join(totals.select(group, "slice", base.alias("base")), [group, "slice"])
+    return based.withColumn("before", F.col("base") + within).drop("base", "slice")
+
+
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which tells equal rows apart in any partitioning. They are counted and rebuilt block by block."""
+    last = F.col("count") - 1
+    firsts = F.sequence(F.lit(0), last, F.lit(MAX_GROUP))
+    blocks = rows.groupBy(*rows.columns).count().withColumn("first", F.explode(firsts))
+    # A block is small until it is rebuilt, so without a fixed number adaptive execution would merge the tasks.
+    dealt = blocks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key", "first")
+    copies = F.sequence("first", F.least(F.col("first") + MAX_GROUP - 1, last))
+    return dealt.select(*rows.columns, F.explode(copies).alias("copy"))
+
+
 @dataclass(frozen=True)
 class MixPlan:
     """Each source's target, and the flows that fill them. These fall short only where sources compete for tokens."""
@@ -119,7 +148,7 @@ class SourcePool:
     with a null id each count on their own. Equally good choices are decided by the order of the sources' names and
     by the seed, so reruns agree. An empty table gives an empty mix. Other columns are ignored, whatever their names.
 
-    members: key, pattern, size; one per input row
+    members: key, pattern, size, copy; one per input row
     capacities, counts: the tokens and the documents of each pattern
     """
 
@@ -132,7 +161,8 @@ class SourcePool:
         """``sources`` lists the sources of a document, and ``size`` counts its tokens."""
         pattern = F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array())))
         size = F.greatest(size.cast("long"), F.lit(0))
-        members = store(spread(documents).select(document_key(), pattern.alias("pattern"), size.alias("size")))
+        sized = spread(documents).select(document_key(), pattern.alias("pattern"), size.alias("size"))
+        members = store(_with_copy_numbers(sized))
         totals = members.groupBy("pattern").agg(F.sum("size"), F.count("*")).orderBy("pattern").take(max_patterns + 1)
         if len(totals) > max_patterns:
             raise ValueError(f"more than {max_patterns} distinct sets of sources; raise max_patterns if that is meant")
@@ -189,25 +219,23 @@ class SourcePool:
 
         A pattern of n documents is cut into √n slices, which are summed separately. No window holds more than that.
         """
-        drawn = members.withColumn("draw", F.xxhash64(F.lit(seed), "key")).withColumn("slice", F.pmod("draw", "slices"))
-        totals = drawn.groupBy("pattern", "slice").agg(F.sum("size").alias("size"))
-
-        def tokens_before(window: Window) -> Column:
-            return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-
-        base = tokens_before(Window.partitionBy("pattern").orderBy("slice"))
-        within = tokens_before(Window.partitionBy("pattern", "slice").orderBy("draw", "key", "size"))
-        based = drawn.join(totals.select("pattern", "slice", base.alias("base")), ["pattern", "slice"])
-        return based.withColumn("before", F.col("base") + within)
+        drawn = members.withColumn("draw", F.xxhash64(F.lit(seed), "key", F.nullifzero("copy")))
+        sliced = drawn.withColumn("slice", F.pmod("draw", "slices"))
+        return _with_sum_before(sliced, F.col("size"), "pattern", "draw", "key", "size")
 
 
 def repeat_picked(documents: DataFrame, selection: DataFrame) -> DataFrame:
     """The mix itself: each document, with all its columns, as often as ``SourcePool.select`` picked it.
 
-    Rows with the same id and text share their picks evenly.
+    Rows with the same id and text share their picks evenly. A crowd of n such rows is numbered in √n slices.
     """
     picked = selection.groupBy("key").agg(F.sum(F.size("picks")).alias("picks"), F.count("*").alias("rows"))
-    joined = with_results(documents, store(picked.where(F.col("picks") > 0)))
-    numbered = joined.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-    turns = F.sequence(F.col("place").cast("long"), "picks", "rows")
-    return numbered.where(F.col("place") <= F.col("picks")).select("row", F.explode(turns)).select("row.*")
+    picked, is_crowd = store(picked.where(F.col("picks") > 0)), F.col("rows") > MAX_GROUP
+    before = F.row_number().over(Window.partitionBy("key").orderBy("key")).cast("long") - 1
+    numbered = with_results(documents, picked.where(~is_crowd)).withColumn("before", before)
+    if not picked.where(is_crowd).isEmpty():
+        any_slice = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.ceil(F.sqrt("rows")))
+        crowds = store(with_results(documents, picked.where(is_crowd)).withColumn("slice", any_slice))
+        numbered = numbered.unionByName(_with_sum_before(crowds, F.lit(1), "key", "slice"))
+    turns = F.sequence(F.col("before") + 1, "picks", "rows")
+    return numbered.where(F.col("before") < F.col("picks")).select("row", F.explode(turns)).select("row.*")
