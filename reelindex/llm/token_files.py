@@ -131,7 +131,9 @@ class TokenFiles:
         documents = id_and_text(documents)
         shards = max(self._spark.sparkContext.defaultParallelism, math.ceil(text_bytes(documents) / shard_text_bytes))
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-        ordered = documents.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+        # The partition that a row comes from breaks ties, so a shard can end within a long run of repeated rows.
+        ranged = documents.withColumn("origin", F.spark_partition_id()).repartitionByRange(shards, *order, "origin")
+        ordered = ranged.drop("origin").sortWithinPartitions(*order)
         written = store(ordered.mapInArrow(write_partition, _SHARD))
 
         # This window holds one row per shard, not per document.

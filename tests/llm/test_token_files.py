@@ -75,3 +75,10 @@ def test_a_corpus_is_never_overwritten(spark, out):
     assert files.read().isEmpty() and not list(Path(out).glob("*.tokens"))
     with pytest.raises(FileExistsError):
         files.write(frame(spark, [(1, "text")]), tokenizer_file(TOKENIZER_FILE), 2)
+
+
+def test_a_crowd_of_repeated_rows_fills_several_shards(spark, out):
+    rows = [(1, "first"), *[(2, "again")] * 1000, (3, "last")]
+    files = TokenFiles(spark, out).write(frame(spark, rows, 12), tokenizer_file(TOKENIZER_FILE), end_id=2)
+    assert max(shard.n_documents for shard in files.manifest().collect()) < len(rows) / 2
+    assert_same_rows(files.read().select("doc_id", "start"), [(row[0], 2 * place) for place, row in enumerate(rows)])
