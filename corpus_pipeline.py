@@ -11,13 +11,13 @@ from reelindex.llm.corpus import store
 from reelindex.llm.decontamination import drop_contaminated
 from reelindex.llm.jaccard_join import drop_near_duplicates
 from reelindex.llm.mixing import repeat_picked
-from reelindex.llm.quality import TRAINING_POLICY, QualityLedger
-from reelindex.llm.queries import export_tokens, plan_mix, read_benchmark, read_documents
+from reelindex.llm.quality import TRAINING_POLICY
+from reelindex.llm.queries import export_tokens, plan_mix, quality_ledger, read_benchmark, read_documents
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the training policy rejects: junk, insults, and null and empty texts. Repeated rows stay."""
-    return QualityLedger.build(docs).filter(docs, TRAINING_POLICY)
+    return quality_ledger(docs, sf_dir).filter(docs, TRAINING_POLICY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

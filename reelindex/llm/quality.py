@@ -20,6 +20,7 @@ from reelindex.llm.arrays import GOLDEN, group_sums, is_repeated, merge_spans, o
 from reelindex.llm.corpus import document_key, id_and_text, store, without
 from reelindex.llm.tasks import Columns, map_texts
 from reelindex.llm.texts import Spans, Texts
+from reelindex.llm.word_lists import count_listed, word_hashes
 from reelindex.runtime import spread
 
 REPEAT_WINDOW = 8
@@ -42,6 +43,7 @@ MEASUREMENTS = (
     "n_bullet_lines",
     "n_ellipsis_lines",
     "n_blocked_runs",
+    "n_flagged_words",
 )
 
 
@@ -77,6 +79,7 @@ RULES = (
     Rule("stuttering", "100 * n_echo_words > 30 * n_words"),
     Rule("too_long", "n_words > 100000"),
     Rule("blocked_words", "n_blocked_runs > 0"),
+    Rule("flagged_words", "n_flagged_words > 1 AND 100 * n_flagged_words > n_words"),
 )
 
 BASE_POLICY = Policy(1, frozenset({"too_short", "repeated_passages"}))
@@ -85,7 +88,7 @@ STANDARD_POLICY = BASE_POLICY.next_version(
 )
 STRICT_POLICY = STANDARD_POLICY.next_version("too_long", "blocked_words")
 # What a model may learn from: well-formed texts of any length that insult nobody.
-TRAINING_POLICY = Policy(4, STRICT_POLICY.rules - {"too_long"})
+TRAINING_POLICY = Policy(4, STRICT_POLICY.rules - {"too_long"}).next_version("flagged_words")
 
 
 def _character_counts(texts: Texts) -> dict[str, np.ndarray]:
@@ -115,8 +118,7 @@ def _word_counts(texts: Texts, words: Spans) -> dict[str, np.ndarray]:
     span_offsets = np.searchsorted(starts, words.offsets + np.arange(len(texts) + 1))
 
     text, first = words.windows(2)
-    lowered = texts.lower().data
-    is_letter = ((lowered >= ord("a")) & (lowered <= ord("z"))) | (lowered >= 0x80)
+    is_letter = texts.lower().letter_bytes()
     return {
         "n_words": words.counts,
         "n_repeat_words": group_sums(stops - starts, span_offsets),
@@ -138,7 +140,9 @@ def _line_counts(texts: Texts, words: Spans) -> dict[str, np.ndarray]:
     }
 
 
-def measure(documents: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
+def measure(
+    documents: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS, flagged_words: Sequence[str] = ()
+) -> DataFrame:
     """For each row its ``doc_id``, ``key`` and the ``MEASUREMENTS`` of its whole text.
 
     word_chars: code points in words
@@ -149,7 +153,9 @@ def measure(documents: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS)
     n_letter_words: words with such a letter or a character beyond ASCII
     n_echo_words: words that equal the word before them
     n_blocked_runs: runs of whole ``blocked_words``, in any case
+    n_flagged_words: runs of letters that are ``flagged_words``, in any case
     """
+    flagged = np.unique(word_hashes(pa.array(flagged_words, pa.string()))[0])
     any_blocked = "|".join(map(re.escape, blocked_words))
     patterns = {
         "n_bullet_lines": r"\n[ \t]*[-*•‣◦][ \t]",
@@ -162,6 +168,7 @@ def measure(documents: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS)
         framed = pc.binary_join_element_wise("", batch["text"].fill_null(""), "", "\n")
         matches = {name: pc.count_substring_regex(framed, pattern) for name, pattern in patterns.items()}
         found = _character_counts(texts) | _word_counts(texts, words) | _line_counts(texts, words) | matches
+        found["n_flagged_words"] = count_listed(batch["text"], flagged)
         return [found[name] for name in MEASUREMENTS]
 
     returns = ", ".join(f"{name} long" for name in MEASUREMENTS)
@@ -183,13 +190,22 @@ class QualityLedger:
 
     @classmethod
     def build(
-        cls, documents: DataFrame, rules: Sequence[Rule] = RULES, blocked_words: Sequence[str] = BLOCKED_WORDS
+        cls,
+        documents: DataFrame,
+        rules: Sequence[Rule] = RULES,
+        blocked_words: Sequence[str] = BLOCKED_WORDS,
+        flagged_words: Sequence[str] = (),
     ) -> "QualityLedger":
-        """Evaluate every rule once and store the outcome. This is the only step that reads texts."""
+        """Evaluate every rule once and store the outcome. This is the only step that reads texts.
+
+        A single one of the ``blocked_words`` fails its rule. ``flagged_words``, such as ``learn_word_list`` gives,
+        are less certain, and count only where a text is dense with them.
+        """
         if not 0 < len(rules) < 64:
             raise ValueError("a ledger holds 1 to 63 rules")
         bits = [F.when(F.expr(rule.fails_when), 1 << bit).otherwise(0).cast("long") for bit, rule in enumerate(rules)]
-        return cls(store(measure(documents, blocked_words).withColumn("failures", reduce(operator.add, bits))), rules)
+        measured = measure(documents, blocked_words, flagged_words)
+        return cls(store(measured.withColumn("failures", reduce(operator.add, bits))), rules)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QualityLedger":

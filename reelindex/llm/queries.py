@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelindex.folders import Folder
 from reelindex.llm.decontamination import find_contamination
 from reelindex.llm.jaccard_join import JaccardJoin
 from reelindex.llm.language_id import LanguageModel
@@ -20,6 +21,7 @@ from reelindex.llm.substring_dedup import remove_seen_passages
 from reelindex.llm.suffix_dedup import remove_repeats
 from reelindex.llm.token_counts import PieceAutomaton, count_tokens, sentencepiece_vocabulary
 from reelindex.llm.token_files import TokenFiles
+from reelindex.llm.word_lists import learn_word_list
 from reelindex.runtime import job_dir, small_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -43,6 +45,15 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def quality_ledger(documents: DataFrame, source_dir: str) -> QualityLedger:
+    """The ledger of all rules. Words are flagged that mark toxic documents in the table ``labels``, if there is one."""
+    spark, source = documents.sparkSession, Folder(documents.sparkSession, source_dir)
+    if not source.exists("labels.parquet"):
+        return QualityLedger.build(documents)
+    labels = spark.read.parquet(f"{source.path}/labels.parquet")
+    return QualityLedger.build(documents, flagged_words=learn_word_list(documents, labels, "toxic"))
+
+
 def plan_mix(documents: DataFrame) -> tuple[SourcePool, MixPlan]:
     """The mix by words of the column ``source``, whose values weigh 1, 2, 3, 1, ... in the order of their names."""
     pool = SourcePool.of(documents, F.array("source"), word_count())
@@ -63,7 +74,7 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's main measurements, the verdicts of the standard and training policies, and its failed rules."""
-    ledger = QualityLedger.build(read_documents(spark, source_dir))
+    ledger = quality_ledger(read_documents(spark, source_dir), source_dir)
     return ledger.entries.select(
         "doc_id",
         "n_words",

@@ -71,6 +71,10 @@ class Texts:
         """Which bytes belong to a word."""
         return (self.data != SPACE) & ((self.data < 0x09) | (self.data > 0x0D))
 
+    def letter_bytes(self) -> np.ndarray:
+        """Which bytes belong to a letter from a to z, or to a character beyond ASCII."""
+        return ((self.data >= ord("a")) & (self.data <= ord("z"))) | (self.data >= 0x80)
+
     def words(self) -> Spans:
         """The matches of ``WORD``."""
         return self.runs(self.word_bytes())

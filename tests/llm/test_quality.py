@@ -6,7 +6,7 @@ from tests.llm.corpora import frame, odd_documents, prose
 from tests.support.tables import assert_same_rows, rows_of
 
 CLEAN = prose(0, 60)
-# Junk and an insult, made up for the test so that each fails one rule.
+# Junk and insults, made up for the test so that each fails one rule.
 FAILING = {
     "too_short": prose(1, 19),
     "repeated_passages": f"{prose(2, 20)} {prose(2, 20)}",
@@ -20,13 +20,14 @@ FAILING = {
     "stuttering": " ".join(f"{word} {word}" for word in CLEAN.split()),
     "too_long": prose(3, 100_001, "abcdefgh"),
     "blocked_words": f"{CLEAN} Moron!",
+    "flagged_words": f"Zorblé, {CLEAN} zorblé",
 }
-ROWS = list(enumerate([*FAILING.values(), CLEAN, prose(4, 20), None, "NO $$$ IDIOT", f"{CLEAN} oxymoron"]))
+ROWS = list(enumerate([*FAILING.values(), CLEAN, prose(4, 20), None, "NO $$$ IDIOT", f"{CLEAN} oxymoron zorblé"]))
 
 
 @pytest.fixture(scope="module")
 def ledger(spark):
-    return QualityLedger.build(frame(spark, ROWS))
+    return QualityLedger.build(frame(spark, ROWS), flagged_words=["zorblé"])
 
 
 def failures(ledger: QualityLedger) -> list[set[str]]:

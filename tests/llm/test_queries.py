@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelindex.llm import queries, sql
+from reelindex.llm.quality import STANDARD_POLICY, TRAINING_POLICY
 from reelindex.llm.token_files import TokenFiles
 from tests.llm import plain
 from tests.llm.corpora import arrow_table, edited, frame, odd_documents, prose
@@ -65,6 +66,20 @@ def test_the_quality_stage_drops_english_insults_and_no_clean_document(spark, sa
     assert fmean(doc_id in kept for doc_id in well_formed & english if is_toxic[doc_id]) < 0.2
 
 
+def test_the_quality_stage_drops_held_out_insults_in_every_language(spark, data_dir, tmp_path):
+    source = f"{data_dir}/sf0.1"
+    documents, labels = queries.read_documents(spark, source), spark.read.parquet(f"{source}/labels.parquet")
+    labelled = documents.join(labels, "doc_id").selectExpr("*", "pmod(xxhash64(text), 4) = 0 AS held_out")
+    labelled.where("NOT held_out").select(labels.columns).write.parquet(f"{tmp_path}/labels.parquet")
+
+    ledger = queries.quality_ledger(documents, str(tmp_path))
+    verdicts = ledger.entries.where(ledger.passes(STANDARD_POLICY)).withColumn("kept", ledger.passes(TRAINING_POLICY))
+    rows = labelled.where("held_out").join(verdicts, "doc_id").select("lang", "toxic", "kept").collect()
+    assert fmean(row.kept for row in rows if not row.toxic) > 0.998
+    assert fmean(row.kept for row in rows if row.toxic and row.lang == "en") < 0.02
+    assert fmean(row.kept for row in rows if row.toxic and row.lang != "en") < 0.2
+
+
 def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, sample_dir):
     items = [item["text"].casefold() for item in load(sample_dir, "benchmark")]
     quoting = [(d["doc_id"],) for d in load(sample_dir, "documents") if any(i in d["text"].casefold() for i in items)]
