@@ -65,14 +65,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later joins are planned from the true size.
 
     A checkpoint keeps its plan's size estimate, which in a loop of joins grows without bound. The files
     are removed when the application ends.
     """
     shared, name = Folder(rows.sparkSession, shared_dir(rows.sparkSession)), f"stage-{uuid.uuid4().hex}"
-    rows.write.parquet(f"{shared.path}/{name}")
+    rows.write.partitionBy(list(partition_by)).parquet(f"{shared.path}/{name}")
     shared.remove_at_exit(name)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{shared.path}/{name}")
 
