@@ -7,14 +7,14 @@ A batch is a matrix of symbols with one row per step and one column per sequence
 sequences in their last axis, so that each gate is one contiguous block.
 """
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 import numpy as np
 
+from reelindex.llm.training import Network
+
 # The symbol after the end of a sequence. Its embedding is zero, so it leaves the zero start state as it is.
 PAD = 256
-_ADAM_DECAYS = (0.9, 0.99)
-_MAX_GRADIENT_NORM = 1.0
 
 
 def _softsign(values: np.ndarray) -> np.ndarray:
@@ -67,7 +67,7 @@ def _run_back(recurrent: np.ndarray, symbols: np.ndarray, tape: list, d_states:
 
 
 @dataclass(frozen=True)
-class ByteGru:
+class ByteGru(Network):
     """The weights. The first axis of all but ``bias`` is the direction, and rows are reset, update and candidate."""
 
     embedding: np.ndarray
@@ -83,9 +83,6 @@ class ByteGru:
         output = rng.normal(0, hidden**-0.5, (2, classes, hidden))
         return cls(*(weights.astype(dtype) for weights in (embedding, recurrent, output, np.zeros((classes, 1)))))
 
-    def weights(self) -> list[np.ndarray]:
-        return [getattr(self, field.name) for field in fields(self)]
-
     def _forward(self, symbols: np.ndarray, tapes: tuple) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
         ahead = _run(self.embedding[0], self.recurrent[0], symbols, tapes[0])
         back = _run(self.embedding[1], self.recurrent[1], symbols[::-1], tapes[1])[::-1]
@@ -101,27 +98,13 @@ class ByteGru:
         """The probability of each class at each position, as (step, class, sequence); zero at padding."""
         return self._forward(symbols, (None, None))[0]
 
-    def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """The gradients of the mean cross-entropy over all positions, each labelled with its sequence's class."""
+    def gradients(self, symbols: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1) -> list[np.ndarray]:
+        """The gradients of the mean cross-entropy over all positions, each with its sequence's class and emphasis."""
         tapes = ([], [])
         d_scores, states = self._forward(symbols, tapes)
         d_scores[:, labels, np.arange(len(labels))] -= symbols != PAD
-        d_scores /= np.count_nonzero(symbols != PAD)
+        d_scores *= emphasis / np.count_nonzero(symbols != PAD)
         ahead = _run_back(self.recurrent[0], symbols, tapes[0], self.output[0].T @ d_scores)
         back = _run_back(self.recurrent[1], symbols[::-1], tapes[1], (self.output[1].T @ d_scores)[::-1])
         d_output = np.stack([(d_scores @ direction.transpose(0, 2, 1)).sum(axis=0) for direction in states])
         return [*map(np.stack, zip(ahead, back, strict=True)), d_output, d_scores.sum(axis=(0, 2))[:, None]]
-
-    def fit(self, symbols: np.ndarray, labels: np.ndarray, batches: np.ndarray, learning_rate: float) -> None:
-        """Train in place with Adam, at a rate that falls to zero. Each row of ``batches`` lists some sequences."""
-        means, squares = ([np.zeros_like(weights) for weights in self.weights()] for _ in range(2))
-        for step, batch in enumerate(batches, 1):
-            gradients = self.gradients(symbols[:, batch], labels[batch])
-            norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))
-            unbiased = (1 - _ADAM_DECAYS[1] ** step) ** 0.5 / (1 - _ADAM_DECAYS[0] ** step)
-            rate = learning_rate * unbiased * (1 - (step - 1) / len(batches))
-            for weights, gradient, mean, square in zip(self.weights(), gradients, means, squares, strict=True):
-                gradient /= max(1, norm / _MAX_GRADIENT_NORM)
-                mean += (1 - _ADAM_DECAYS[0]) * (gradient - mean)
-                square += (1 - _ADAM_DECAYS[1]) * (np.square(gradient) - square)
-                weights -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -1,6 +1,6 @@
 """What the operators share on the Spark side: the identity of a document, and intermediate tables."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,7 +69,7 @@ def storing(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor, and read them from there."""
     with storing(rows.sparkSession):
-        return stage(rows)
+        return stage(rows, partition_by)

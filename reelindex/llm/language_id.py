@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from reelindex.llm.arrays import as_lists, group_sums, owners_of, ranges, run_offsets
 from reelindex.llm.byte_gru import PAD, ByteGru
-from reelindex.llm.corpus import id_and_text, store
+from reelindex.llm.corpus import id_and_text
 from reelindex.llm.tasks import Columns, map_texts
 from reelindex.llm.texts import Spans, Texts
+from reelindex.llm.training import Training, draw_documents, example_draws, fit
 from reelindex.runtime import spread
 
 UNDETERMINED = "und"
@@ -26,31 +27,17 @@ _LETTER = r"\p{L}"
 _STRETCHES_PER_PASS = 1024
 
 
-@dataclass(frozen=True)
-class Training:
-    """How a model is fitted.
-
-    It learns from at most ``max_documents`` labelled documents, shared evenly among the languages, and from one
-    excerpt of ``excerpt_bytes`` at a seeded place in each. That bounds the sample, to 8 MB by default. Eight hidden
-    units in each direction tell a handful of languages apart; take more for more.
-    """
-
-    max_documents: int = 8192
-    excerpt_bytes: int = 1024
-    hidden: int = 8
-    steps: int = 200
-    batch_size: int = 96
-    learning_rate: float = 0.05
-    seed: int = 0
-
-
 class _Stretches:
-    """A batch of texts cut into stretches. ``text`` tells whose each is."""
+    """A batch of texts cut into stretches. ``text`` tells whose each is, and ``number`` its place in that text."""
 
     def __init__(self, texts: Texts):
         counts = -(-np.diff(texts.offsets) // STRETCH_BYTES)
-        self._texts, self.text = texts, owners_of(counts)
-        self._starts = texts.offsets[self.text] + STRETCH_BYTES * ranges(0, counts)
+        self._texts, self.text, self.number = texts, owners_of(counts), ranges(0, counts)
+        self._starts = texts.offsets[self.text] + STRETCH_BYTES * self.number
+
+    def column(self) -> pa.Array:
+        stops = np.minimum(self._starts + STRETCH_BYTES, self._texts.offsets[self.text + 1])
+        return self._texts.slices(self._starts, stops)
 
     def symbols(self, part: slice = slice(None)) -> np.ndarray:
         """Some stretches as a batch for the network."""
@@ -59,20 +46,16 @@ class _Stretches:
         return np.where(inside, self._texts.data.take(places, mode="clip"), np.intp(PAD))
 
 
-def _training_sample(labelled: DataFrame, training: Training) -> pa.Table:
-    """(lang, excerpt), drawn by hashes of the texts, so that neither ids nor the order of rows matter."""
-    usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    usable = usable.where(F.col("text").rlike(_LETTER))
-    sizes = store(usable.groupBy("lang").count())
-    per_language = training.max_documents / max(1, sizes.count())
+def _examples(sample: DataFrame, languages: pa.Array) -> DataFrame:
+    """Every stretch of every text as (draw, stretch, label), the place of its ``lang`` among the languages."""
+
+    def cut_stretches(texts: Texts, batch: pa.RecordBatch) -> Columns:
+        stretches = _Stretches(texts)
+        draws = example_draws(batch["hash"].to_numpy()[stretches.text], stretches.number)
+        return [draws, stretches.column(), pc.index_in(batch["lang"], languages).take(stretches.text)]
 
-    draw = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(2**53))
-    start = 1 + draw % F.greatest(F.octet_length("text") - training.excerpt_bytes + 1, F.lit(1))
-    excerpt = F.substring(F.col("text").cast("binary"), start.cast("int"), training.excerpt_bytes)
-    drawn = usable.select("lang", excerpt.alias("excerpt"), (draw / 2**53).alias("draw")).join(sizes, "lang")
-    ranked = drawn.select((F.col("draw") * F.col("count")).alias("rank"), "lang", "excerpt")
-    chosen = ranked.where(F.col("rank") < per_language).distinct()
-    return chosen.orderBy("rank", "lang").limit(training.max_documents).toArrow()
+    hashed = spread(sample).withColumn("hash", F.xxhash64("lang", "text"))
+    return map_texts(hashed, cut_stretches, "draw long, stretch binary, label int")
 
 
 @dataclass(frozen=True)
@@ -84,19 +67,25 @@ class LanguageModel:
 
     @classmethod
     def train(cls, labelled: DataFrame, training: Training | None = None) -> "LanguageModel":
-        """Learn from ``text`` and ``lang``. Rows with a null in either, or without a letter, are skipped."""
+        """Learn from ``lang`` and the whole ``text`` of at most ``training.max_documents`` rows.
+
+        Rows with a null in either, or without a letter, are skipped. Each language gets an even share of the rows
+        and of the loss. Eight hidden units in each direction tell a handful of languages apart; take more for more.
+        """
         training = training or Training()
-        sample = _training_sample(labelled, training)
-        languages, classes = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
-        rng = np.random.default_rng(training.seed)
-        network = ByteGru.random(training.hidden, len(languages), rng)
-        if len(languages) > 1:
-            stretches = _Stretches(Texts.of(sample["excerpt"].combine_chunks()))
-            labels = classes[stretches.text]
-            evenly = 1 / (len(languages) * np.bincount(labels)[labels])
-            batches = rng.choice(len(labels), (training.steps, training.batch_size), p=evenly)
-            network.fit(stretches.symbols(), labels, batches, training.learning_rate)
-        return cls(tuple(languages), network)
+        usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+        sample = draw_documents(usable.where(F.col("text").rlike(_LETTER)), F.col("lang"), training)
+        sizes = dict(sorted(sample.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()))
+        network = ByteGru.random(training.hidden, len(sizes), np.random.default_rng(training.seed))
+        emphasis = np.array([sum(sizes.values()) / (len(sizes) * size) for size in sizes.values()])
+
+        def as_batch(rows: pa.Table, _: np.random.Generator) -> tuple:
+            labels = rows["label"].to_numpy()
+            return _Stretches(Texts.of(rows["stretch"].combine_chunks())).symbols(), labels, emphasis[labels]
+
+        if len(sizes) > 1:
+            network = fit(network, _examples(sample, pa.array(list(sizes))), as_batch, training)
+        return cls(tuple(sizes), network)
 
     @classmethod
     def load(cls, path: str) -> "LanguageModel":

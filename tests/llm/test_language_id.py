@@ -1,13 +1,15 @@
 import random
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelindex.llm.byte_gru import PAD, ByteGru
-from reelindex.llm.language_id import LanguageModel, Training
+from reelindex.llm.language_id import STRETCH_BYTES, LanguageModel
 from reelindex.llm.texts import Texts
+from reelindex.llm.training import Training
 from tests.llm.corpora import frame, odd_documents
 from tests.support.tables import rows_of
 
@@ -25,7 +27,8 @@ def model(spark):
     languages = ["up"] * 200 + ["down"] * 20 + ["east"] * 5
     rows = [(seed, speak(language, seed), None, language) for seed, language in enumerate(languages)]
     unusable = [(900, speak("up", 0), None, None), (901, None, None, "silent"), (902, "12 34", None, "digits")]
-    return LanguageModel.train(frame(spark, rows + unusable), Training(max_documents=90, steps=100, batch_size=32))
+    training = Training(max_documents=90, warm_up_steps=100, batch_size=32)
+    return LanguageModel.train(frame(spark, rows + unusable), training)
 
 
 def test_backpropagation_agrees_with_finite_differences():
@@ -42,6 +45,50 @@ def test_backpropagation_agrees_with_finite_differences():
         assert (loss() - before) / 1e-7 == pytest.approx((gradient * direction).sum(), rel=1e-3)
 
 
+def plain_probabilities(network: ByteGru, data: bytes) -> np.ndarray:
+    """The mean over all bytes, from the equations of the cell applied to one byte at a time."""
+
+    def states(direction: int, stretch: bytes):
+        state = np.zeros(network.recurrent.shape[2])
+        for byte in stretch:
+            read, kept = network.embedding[direction][:, byte].reshape(3, -1), network.recurrent[direction] @ state
+            reset, update = ((1 + z / (1 + abs(z))) / 2 for z in (read + kept.reshape(3, -1))[:2])
+            candidate = read[2] + reset * kept.reshape(3, -1)[2]
+            state = (1 - update) * state + update * candidate / (1 + abs(candidate))
+            yield state
+
+    odds = [
+        np.exp(network.output[0] @ ahead + network.output[1] @ back + network.bias[:, 0])
+        for stretch in (data[start : start + STRETCH_BYTES] for start in range(0, len(data), STRETCH_BYTES))
+        for ahead, back in zip(states(0, stretch), list(states(1, stretch[::-1]))[::-1], strict=True)
+    ]
+    return np.mean([own / own.sum() for own in odds], axis=0)
+
+
+def test_probabilities_match_a_network_that_reads_byte_by_byte(spark, model):
+    texts = ["a", "b" * 64, "жа" * 33, f"{speak('up', 1)} {speak('down', 2)} {speak('east', 3)}"]
+    for row in rows_of(model.predict(frame(spark, list(enumerate(texts))))):
+        expected = plain_probabilities(model.network, texts[row["doc_id"]].encode())
+        assert row["probabilities"] == pytest.approx(expected, abs=1e-5)
+
+
+def test_of_tied_languages_the_first_by_name_wins(spark, model):
+    undecided = LanguageModel(model.languages, model.network.with_weights(0 * model.network.flattened()))
+    found = undecided.predict(frame(spark, [(1, "abc")])).first()
+    assert (found.lang_pred, found.score) == ("down", pytest.approx(1 / 3))
+
+
+def test_the_bound_is_on_rows_and_all_of_their_text_is_trained_on(spark, monkeypatch):
+    shown = []
+    monkeypatch.setattr("reelindex.llm.language_id.fit", lambda _, examples, *rest: shown.extend(rows_of(examples)))
+    rows = [(seed, speak(language, seed, 2000), None, language) for seed, language in enumerate(["up", "east"] * 9)]
+    LanguageModel.train(frame(spark, rows), Training(max_documents=8))
+    seen = Counter(example["stretch"] for example in shown)
+    cut = [Counter(map(bytes, batched(text.encode(), STRETCH_BYTES))) for _, text, *_ in rows]
+    chosen = [stretches for stretches in cut if stretches <= seen]
+    assert 2 <= len(chosen) <= 8 and sum(chosen, Counter()) == seen
+
+
 def test_unseen_texts_get_their_language(spark, model):
     languages = list(SYLLABLES) * 30
     rows = [(seed, speak(language, 1000 + seed, words=1 + seed)) for seed, language in enumerate(languages)]
