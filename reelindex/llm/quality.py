@@ -24,8 +24,6 @@ from reelindex.llm.word_lists import count_listed, word_hashes
 from reelindex.runtime import spread
 
 REPEAT_WINDOW = 8
-# Common English insults: the default list of the rule ``blocked_words``.
-BLOCKED_WORDS = ("idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "worthless")
 
 MEASUREMENTS = (
     "n_words",
@@ -87,8 +85,8 @@ STANDARD_POLICY = BASE_POLICY.next_version(
     "symbols", "repeated_lines", "word_length", "few_letters", "shouting", "bullet_list", "teasers", "stuttering"
 )
 STRICT_POLICY = STANDARD_POLICY.next_version("too_long", "blocked_words")
-# What a model may learn from: well-formed texts of any length that insult nobody.
-TRAINING_POLICY = Policy(4, STRICT_POLICY.rules - {"too_long"}).next_version("flagged_words")
+# What a model may learn from: well-formed texts of any length that aren't dense with insults. One word decides nothing.
+TRAINING_POLICY = Policy(6, STANDARD_POLICY.rules | {"flagged_words"})
 
 
 def _character_counts(texts: Texts) -> dict[str, np.ndarray]:
@@ -140,9 +138,7 @@ def _line_counts(texts: Texts, words: Spans) -> dict[str, np.ndarray]:
     }
 
 
-def measure(
-    documents: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS, flagged_words: Sequence[str] = ()
-) -> DataFrame:
+def measure(documents: DataFrame, blocked_words: Sequence[str] = (), flagged_words: Sequence[str] = ()) -> DataFrame:
     """For each row its ``doc_id``, ``key`` and the ``MEASUREMENTS`` of its whole text.
 
     word_chars: code points in words
@@ -193,7 +189,7 @@ class QualityLedger:
         cls,
         documents: DataFrame,
         rules: Sequence[Rule] = RULES,
-        blocked_words: Sequence[str] = BLOCKED_WORDS,
+        blocked_words: Sequence[str] = (),
         flagged_words: Sequence[str] = (),
     ) -> "QualityLedger":
         """Evaluate every rule once and store the outcome. This is the only step that reads texts.

@@ -7,7 +7,7 @@ Here a word is a run of letters and marks, in lower case.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.llm.arrays import group_sums, is_member
@@ -16,43 +16,49 @@ from reelindex.llm.texts import Texts
 from reelindex.runtime import spread
 
 MAX_EXAMPLES = 10_000
-MAX_WORDS = 10_000
 # A word is telling if so many flagged texts have it, and it is so many times as common in them as in the others.
 MIN_FLAGGED_TEXTS, MIN_LIFT = 3, 40
-# A text adds only its most telling words. Otherwise near copies of one text would add all of its rare words.
-WORDS_PER_TEXT = 8
+_SHINGLE_WORDS = 5
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The examples most of whose shingles no earlier example has. A group of near copies leaves about one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
+    shingles = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _SHINGLE_WORDS)))
+    sets = examples.select("example", F.array_distinct(shingles).alias("shingles"))
+    held = sets.select(F.struct("example", F.size("shingles").alias("size")).alias("holder"), F.explode("shingles"))
+    firsts = held.groupBy("col").agg(F.min("holder").alias("holder")).groupBy("holder").count()
+    originals = firsts.where(2 * F.col("count") > F.col("holder.size")).select("holder.example")
+    return examples.join(originals, "example", "left_semi")
 
 
 def learn_word_list(
-    documents: DataFrame, labels: DataFrame, label: str, max_examples: int = MAX_EXAMPLES, max_words: int = MAX_WORDS
+    documents: DataFrame, labels: DataFrame, label: str, max_examples: int = MAX_EXAMPLES
 ) -> tuple[str, ...]:
-    """Up to ``max_words`` words, the most telling first, that mark the documents whose ``label`` is 1 or true.
+    """All words that mark the documents whose ``label`` is 1 or true, the most telling first.
 
     ``labels`` has that column and ``doc_id``. The list is fitted on at most ``max_examples`` labelled ids, drawn by
     their hashes, and on their whole texts. Rows with a null id, label or text are skipped. An id with both labels
-    is flagged, copies of a text count once, and ties go by the order of the words. Without both flagged and other
-    examples the list is empty. Other columns are ignored, whatever their names.
+    is flagged. Copies of a text count once, and so do near copies of a flagged one, whose every rare word would
+    otherwise seem telling. Ties go by the order of the words. Without both flagged and other examples the list is
+    empty. Other columns are ignored, whatever their names.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("boolean").alias("flagged")).dropna()
     drawn = known.groupBy("doc_id").agg(F.bool_or("flagged").alias("flagged")).orderBy(F.xxhash64("doc_id"))
     texts = spread(id_and_text(documents).dropna()).join(F.broadcast(drawn.limit(max_examples)), "doc_id")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), 0))
-    examples = store(texts.select("flagged", words.alias("words")).distinct())
+    examples = store(texts.select("flagged", F.lower("text").alias("text")).distinct())
+    words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), 0)
+    examples = examples.select("flagged", F.xxhash64("text").alias("example"), words.alias("words"))
+    examples = store(_without_near_copies(examples.where("flagged"))).unionByName(examples.where("NOT flagged"))
 
     counts = [F.count_if("flagged").alias("in_flagged"), F.count_if(~F.col("flagged")).alias("in_others")]
     n_flagged, n_others = examples.agg(*counts).first()
     if not n_flagged or not n_others:
         return ()
-    uses = examples.withColumn("example", F.xxhash64("words"))
-    uses = uses.select("example", "flagged", F.explode("words").alias("word"))
+    uses = examples.select("flagged", F.explode(F.array_distinct("words")).alias("word"))
     lift = (F.col("in_flagged") / n_flagged) / ((F.col("in_others") + 0.5) / n_others)
-    telling = uses.groupBy("word").agg(*counts).withColumn("lift", lift)
-    telling = telling.where((F.col("in_flagged") >= MIN_FLAGGED_TEXTS) & (F.col("lift") >= MIN_LIFT))
-
-    best_first = [F.desc("lift"), "word"]
-    rank = F.row_number().over(Window.partitionBy("example").orderBy(*best_first))
-    added = uses.where("flagged").join(telling, "word").withColumn("rank", rank).where(F.col("rank") <= WORDS_PER_TEXT)
-    return tuple(row.word for row in added.select("word", "lift").distinct().orderBy(*best_first).take(max_words))
+    telling = uses.groupBy("word").agg(*counts).where((F.col("in_flagged") >= MIN_FLAGGED_TEXTS) & (lift >= MIN_LIFT))
+    return tuple(word for _, word in sorted(telling.select(-lift, "word").collect()))
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

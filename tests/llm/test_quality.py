@@ -27,7 +27,7 @@ ROWS = list(enumerate([*FAILING.values(), CLEAN, prose(4, 20), None, "NO $$$ IDI
 
 @pytest.fixture(scope="module")
 def ledger(spark):
-    return QualityLedger.build(frame(spark, ROWS), flagged_words=["zorblé"])
+    return QualityLedger.build(frame(spark, ROWS), blocked_words=["idiot", "moron"], flagged_words=["zorblé"])
 
 
 def failures(ledger: QualityLedger) -> list[set[str]]:

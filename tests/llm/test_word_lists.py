@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,7 +7,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelindex.llm.word_lists import WORDS_PER_TEXT, count_listed, learn_word_list, word_hashes
+from reelindex.llm.word_lists import count_listed, learn_word_list, word_hashes
 from tests.llm.corpora import edited, frame, odd_documents, prose
 
 # Insults in no real language, made up for the test.
@@ -35,10 +37,16 @@ def test_only_words_that_set_the_flagged_texts_apart_are_listed(spark):
     assert learn_word_list(documents, known, "toxic") == tuple(sorted(INSULTS))
 
 
-def test_near_copies_of_a_flagged_text_add_few_words(spark):
+def test_near_copies_of_a_flagged_text_add_no_words(spark):
     near = [(1000 + place, edited(prose(1, 500), [place])) for place in range(60)]
     listed = learn_word_list(frame(spark, [*CLEAN, *RUDE, *near]), labels(spark, [*RUDE, *near], CLEAN), "toxic")
-    assert set(INSULTS) <= set(listed) and len(listed) <= len(INSULTS) + WORDS_PER_TEXT + 1
+    assert set(listed) == set(INSULTS)
+
+
+def test_every_telling_word_is_listed_however_many_a_text_has(spark):
+    insults = prose(1, 40).split()
+    rude = [(seed, " ".join(random.Random(seed).sample(insults, len(insults)))) for seed in range(5)]
+    assert set(learn_word_list(frame(spark, [*CLEAN, *rude]), labels(spark, rude, CLEAN), "toxic")) == set(insults)
 
 
 @pytest.mark.parametrize(("flagged", "others"), [(RUDE, []), ([], CLEAN), ([], [])])
