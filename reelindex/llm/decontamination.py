@@ -4,18 +4,27 @@ A seed is the hash of the tokens that a mask selects from some position on. The
 differ, so seeds survive substituted words where every contiguous n-gram is broken. Equal seeds align an item with
 a document, and the tokens around these hits are then compared one by one. See Kucherov, Noé and Roytberg,
 "Multiseed Lossless Filtration" (2005).
+
+A hit is verified from its *context* alone: the tokens of all windows that hold its position. Hits with equal contexts
+are merged on both sides before they meet, so repetitive texts cost no more than their length.
 """
 
+import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelindex.functions.columns import once
 from reelindex.llm.corpus import document_key, id_and_text, store, without
 from reelindex.runtime import spread
 
-TOKEN = r"[\p{L}\p{M}\p{N}]+"
+# Scripts without spaces between words: Thai, Lao, Tibetan and Myanmar; Khmer; kana; and three ranges of Han.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{M}}\p{{N}}]"
 # About 50 MB as a hash table. The seeds of a larger benchmark are joined by a shuffle.
 MAX_BROADCAST_SEEDS = 1_000_000
 
@@ -25,7 +34,7 @@ class OverlapRule:
     """A document overlaps an item if, aligned, they differ in at most ``substitutions`` of ``window`` tokens in a row.
 
     Positions past the end of either text count as differing. An item with fewer tokens than must agree has to occur
-    whole. One that is shorter than every mask is too short to be evidence, and matches nothing.
+    whole, however short it is.
 
     The masks must hit every such overlap, wherever its substitutions are; this is checked.
     """
@@ -37,6 +46,8 @@ class OverlapRule:
     def __post_init__(self):
         if not all(set(mask) <= {"0", "1"} and mask[:1] == mask[-1:] == "1" for mask in self.masks):
             raise ValueError("a mask consists of 0 and 1, and begins and ends with 1")
+        if not 0 <= self.substitutions < self.window <= 32:
+            raise ValueError("a window has up to 32 tokens, and more than there are substitutions")
         placements = [
             {start + offset for offset in _selected(mask)}
             for mask in self.masks
@@ -59,65 +70,81 @@ def _token_hashes() -> Column:
     return F.transform(tokens, lambda token: F.xxhash64(token))
 
 
-def _seeds(rows: DataFrame, owner: str, rule: OverlapRule) -> DataFrame:
-    """(owner, position, seed) for every mask at every position of the column ``tokens`` where it fits."""
+def _seeds(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """Add position, mask and seed for every mask at every position of the column ``tokens`` where it fits."""
     position, size = F.col("position"), F.array_size("tokens")
 
     def seed(number: int, mask: str) -> Column:
         selected = [F.get("tokens", position + offset) for offset in _selected(mask)]
         return F.when(position + len(mask) <= size, F.xxhash64(F.lit(number), *selected))
 
-    positions = rows.select(owner, "tokens", F.explode(F.sequence(F.lit(0), size)).alias("position"))
-    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(rule.masks)))
-    return positions.select(owner, "position", F.explode(seeds).alias("seed")).dropna(subset="seed")
-
-
-def _alignments(documents: DataFrame, items: DataFrame, rule: OverlapRule, max_broadcast_seeds: int) -> DataFrame:
-    """Per document with a hit: key, and the stretches of items to compare with it from a ``start`` on."""
-    item_seeds = _seeds(items, "item", rule).withColumnRenamed("position", "item_position")
-    if item_seeds.count() <= max_broadcast_seeds:
-        item_seeds = F.broadcast(item_seeds)
-    tokenized = spread(documents).select("key", _token_hashes().alias("tokens"))
-    hits = _seeds(tokenized, "key", rule).join(item_seeds, "seed")
+    positions = rows.withColumn("position", F.explode(F.sequence(F.lit(0), size)))
+    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(masks)))
+    return positions.select("*", F.posexplode(seeds).alias("mask", "seed")).dropna(subset="seed")
 
-    diagonals = hits.groupBy("key", "item", (F.col("position") - F.col("item_position")).alias("shift")).agg(
-        F.greatest(F.min("item_position") - rule.window, F.lit(0)).alias("first"),
-        (F.max("item_position") + rule.window).alias("last"),
-    )
-    alignment = F.struct(
-        "item_id",
-        F.size("tokens").alias("item_tokens"),
-        (F.col("first") + F.col("shift")).alias("start"),
-        F.slice("tokens", F.col("first") + 1, F.col("last") - F.col("first") + 1).alias("expected"),
-    )
-    return store(diagonals.join(items, "item").groupBy("key").agg(F.collect_list(alignment).alias("alignments")))
 
+def _context(rule: OverlapRule) -> Column:
+    """The ``tokens`` that lie less than a window from ``position``; null beyond the ends of the text."""
+    return F.array(*(F.get("tokens", F.col("position") + offset) for offset in range(1 - rule.window, rule.window)))
 
-def _verified(rule: OverlapRule) -> Column:
-    """The overlaps that a document's ``alignments`` really have with its ``tokens``."""
 
-    def compare(alignment: Column) -> Column:
-        def place_if_equal(expected: Column, offset: Column) -> Column:
-            return F.when(F.get("tokens", alignment.start + offset) == expected, alignment.start + offset)
+def _masks(items: DataFrame, rule: OverlapRule) -> list[str]:
+    """The rule's masks, and a solid one for each length of the items that none of these fits into."""
+    lengths = items.select("item_tokens").where(F.col("item_tokens") < min(map(len, rule.masks))).distinct()
+    return [*rule.masks, *("1" * length for [length] in sorted(lengths.collect()))]
 
-        return alignment.withField("agreeing", F.array_compact(F.transform(alignment.expected, place_if_equal)))
 
-    def is_dense(alignment: Column) -> Column:
-        needed = F.least(alignment.item_tokens, F.lit(rule.window - rule.substitutions))
-        places = alignment.agreeing
-        widths = F.transform(places, lambda place, rank: F.get(places, rank + needed - 1) - place + 1)
-        return F.array_min(widths) <= rule.window
+def _item_seeds(items: DataFrame, masks: Sequence[str], rule: OverlapRule) -> DataFrame:
+    """Each item's distinct seeds with their ``expected`` contexts, and the ``positions`` at which it has these."""
+    covers_item = F.get(F.lit(list(map(len, masks))), "mask") == F.col("item_tokens")
+    seeds = _seeds(items, masks).where((F.col("mask") < len(rule.masks)) | covers_item)
+    return seeds.groupBy("item", "item_id", "item_tokens", "seed", _context(rule).alias("expected")).agg(
+        F.collect_list("position").alias("positions")
+    )
 
-    def describe(alignment: Column) -> Column:
-        return F.struct(
-            alignment.item_id.alias("item_id"),
-            F.array_min(alignment.agreeing).alias("first_token"),
-            F.array_max(alignment.agreeing).alias("last_token"),
-            F.size(alignment.agreeing).alias("matched_tokens"),
-            alignment.item_tokens.alias("item_tokens"),
-        )
 
-    return F.sort_array(F.array_distinct(F.transform(F.filter(F.transform("alignments", compare), is_dense), describe)))
+def _hits(documents: DataFrame, known_seeds: DataFrame, masks: Sequence[str], rule: OverlapRule) -> DataFrame:
+    """Each document's distinct known seeds with their contexts, and the ``first`` and ``last`` position of each."""
+    tokenized = spread(documents).select("key", _token_hashes().alias("tokens"))
+    found = _seeds(tokenized, masks).drop("tokens").join(known_seeds, "seed", "left_semi")
+    listed = store(found.groupBy("key").agg(F.collect_set(F.struct("position", "seed")).alias("hits")))
+    suspects = documents.join(listed, "key").select("key", "hits", once(_token_hashes()).alias("tokens"))
+    hits = suspects.select("key", "tokens", F.inline("hits")).groupBy("key", "seed", _context(rule).alias("context"))
+    return hits.agg(F.min("position").alias("first"), F.max("position").alias("last"))
+
+
+def _verified(hits: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The pairs with equal seeds that overlap. ``agreeing`` has one bit for each token of the context that agrees."""
+    context, expected = F.col("context"), F.col("expected")
+    bits = [F.when(context[at] == expected[at], 1 << at).otherwise(0).cast("long") for at in range(2 * rule.window - 1)]
+    windows = [F.shiftright("agreeing", start).bitwiseAND(2**rule.window - 1) for start in range(rule.window)]
+    needed = F.least("item_tokens", F.lit(rule.window - rule.substitutions))
+    compared = hits.join(item_seeds, "seed").withColumn("agreeing", once(reduce(operator.add, bits)))
+    return compared.where(F.array_max(F.array(*map(F.bit_count, windows))) >= needed)
+
+
+def _overlaps(verified: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Per document: key, and one entry in ``overlaps`` for each item, which sums up all their verified hits."""
+    agreeing, position, pair = F.col("agreeing"), F.col("position"), ["key", "item", "item_id", "item_tokens"]
+    lowest, highest = (F.length(F.bin(bits)) - rule.window for bits in (agreeing.bitwiseAND(-agreeing), agreeing))
+    # The agreeing tokens of an item are gathered in a bitmap of 64-bit words. A context touches two of them.
+    lower = F.call_function("shiftleft", agreeing, position % 64)
+    upper = F.call_function("shiftright", F.shiftright(agreeing, 1), 63 - position % 64)
+    placed = verified.withColumn("position", F.explode("positions")).select("*", F.posexplode(F.array(lower, upper)))
+    words = placed.groupBy(*pair, F.shiftright(position, 6) + F.col("pos")).agg(
+        F.min(F.col("first") + lowest).alias("first"),
+        F.max(F.col("last") + highest).alias("last"),
+        F.bit_count(F.bit_or("col")).alias("matched"),
+    )
+    overlap = F.struct(
+        "item_id",
+        F.min("first").alias("first_token"),
+        F.max("last").alias("last_token"),
+        F.sum("matched").cast("int").alias("matched_tokens"),
+        "item_tokens",
+    )
+    per_item = words.groupBy(*pair).agg(overlap.alias("overlap"))
+    return per_item.groupBy("key").agg(F.sort_array(F.collect_set("overlap")).alias("overlaps"))
 
 
 def find_contamination(
@@ -128,8 +155,9 @@ def find_contamination(
 ) -> DataFrame:
     """Per input row: doc_id, contaminated, key, and its ``overlaps`` with the items (item_id, text) of a benchmark.
 
-    An overlap has item_id, first_token and last_token in the document, matched_tokens and item_tokens. Tokens are
-    runs of letters and digits in lower case, so case, spacing and punctuation hide nothing.
+    An overlap has item_id, the first_token and last_token of the document that agree with the item, and how many of
+    its item_tokens are matched_tokens. Tokens are runs of letters and digits in lower case, so case, spacing and
+    punctuation hide nothing. In scripts without spaces, such as Chinese, each character is a token.
 
     A null or empty text, on either side, matches nothing. Long texts are searched whole. Every row is judged by its
     own text, also if it is repeated or its id is null; a repeated item is reported once, and a null item id as null.
@@ -137,13 +165,20 @@ def find_contamination(
     equally well are all listed. Other columns are ignored, whatever their names.
     """
     documents = id_and_text(documents, document_key())
-    items = benchmark.select(F.monotonically_increasing_id().alias("item"), "item_id", _token_hashes().alias("tokens"))
-    suspects = documents.join(_alignments(documents, store(items), rule, max_broadcast_seeds), "key", "left")
-    suspects = suspects.withColumn("tokens", F.when(F.isnotnull("alignments"), _token_hashes()))
-    # Reading ``tokens`` twice keeps the optimizer from inlining the tokenizer into the comparison of each token.
-    overlaps = F.when(F.isnotnull("tokens"), _verified(rule)).otherwise(F.array())
-    checked = store(suspects.select("doc_id", overlaps.alias("overlaps"), "key"))
-    return checked.select("doc_id", (F.size("overlaps") > 0).alias("contaminated"), "overlaps", "key")
+    items = benchmark.select("item_id", _token_hashes().alias("tokens")).where(F.size("tokens") > 0).distinct()
+    items = store(items.withColumns({"item": F.monotonically_increasing_id(), "item_tokens": F.size("tokens")}))
+    masks = _masks(items, rule)
+    item_seeds = store(_item_seeds(items, masks, rule))
+    known_seeds = item_seeds.select("seed").distinct()
+    if item_seeds.count() <= max_broadcast_seeds:
+        known_seeds = F.broadcast(known_seeds)
+    overlaps = store(_overlaps(_verified(_hits(documents, known_seeds, masks, rule), item_seeds, rule), rule))
+    return documents.join(overlaps, "key", "left").select(
+        "doc_id",
+        F.isnotnull("overlaps").alias("contaminated"),
+        F.coalesce("overlaps", F.array()).alias("overlaps"),
+        "key",
+    )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:

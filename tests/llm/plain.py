@@ -1,8 +1,9 @@
 """The operators' results by brute force, straight from their definitions. Documents are (doc_id, text) pairs."""
 
+import hashlib
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 import regex
@@ -70,25 +71,28 @@ def base_measurements(text: str | None) -> tuple:
 
 
 def overlaps(text: str | None, item: str | None) -> bool:
-    """Whether some alignment agrees in 13 of 16 tokens, or in all of an item of 7 to 12."""
-    document, item = (regex.findall(r"[\p{L}\p{M}\p{N}]+", (side or "").lower()) for side in (text, item))
+    """Whether some alignment agrees in 13 of 16 tokens, or in all of a shorter item."""
+    spaced = (regex.sub(r"[\p{Han}\p{Hiragana}\p{Thai}]", r" \g<0> ", (side or "").lower()) for side in (text, item))
+    document, item = (regex.findall(r"[\p{L}\p{M}\p{N}]+", side) for side in spaced)
     placed = dict(enumerate(document))
     for shift in {place - offset for offset, token in enumerate(item) for place in placed if placed[place] == token}:
         agree = [placed.get(shift + offset) == token for offset, token in enumerate(item)]
-        if len(item) >= 7 and any(sum(agree[start : start + 16]) >= min(13, len(item)) for start in range(len(item))):
+        if any(sum(agree[start : start + 16]) >= min(13, len(item)) for start in range(len(item))):
             return True
     return False
 
 
-def without_repeats(documents, width: int) -> list[tuple]:
+def without_repeats(documents, width: int, shared_width: int) -> list[tuple]:
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in documents]
     counts = Counter(window for doc_id, data in encoded if doc_id is not None for window in windows(data, width))
+    holders = Counter(it for own, data in set(encoded) if own is not None for it in set(windows(data, shared_width)))
     rows = []
     for doc_id, data in encoded:
-        own = windows(data, width) if doc_id is not None else []
-        marks = covered([start for start, window in enumerate(own) if counts[window] > 1], width, len(data))
+        indexed = data if doc_id is not None else b""
+        marks = covered([at for at, it in enumerate(windows(indexed, width)) if counts[it] > 1], width, len(data))
+        shared = [at for at, it in enumerate(windows(indexed, shared_width)) if holders[it] > 1]
         kept = bytes(byte for byte, mark in zip(data, marks, strict=True) if not mark)
-        rows.append((doc_id, len(data), sum(marks), runs(marks), kept))
+        rows.append((doc_id, len(data), sum(marks), runs(marks), kept, sum(covered(shared, shared_width, len(data)))))
     return rows
 
 
@@ -118,3 +122,65 @@ def word_pieces(word: str, vocabulary: set[str]) -> int:
             return 0
         count += 1
     return count
+
+
+def collocations(documents, max_words: int = 3, min_count: int = 10, limit: int = 2000) -> list[tuple]:
+    """Documents are (text, lang) pairs here."""
+    counts, rows = defaultdict(Counter), []
+    for text, lang in documents:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(_LOWER)):
+            for size in range(1, max_words + 1):
+                counts["und" if lang is None else lang].update(windows(tuple(words(piece)), size))
+    for lang, f in counts.items():
+        n, ranked = sum(count for gram, count in f.items() if len(gram) == 1), []
+        candidates = {gram: count for gram, count in f.items() if len(gram) > 1 and count >= min_count}
+        fragments = {
+            part
+            for gram in candidates
+            for size in range(2, len(gram))
+            for part in windows(gram, size)
+            if 100 * f[gram] >= 50 * f[part]
+        }
+        for gram in candidates.keys() - fragments:
+            score, k = min((10**6 * f[gram] ** 2 // (f[gram[:k]] * f[gram[k:]]), k) for k in range(1, len(gram)))
+            ranked.append((" ".join(gram), f[gram], f[gram[:k]], f[gram[k:]], n, score))
+        ranked.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        rows += [(lang, rank, *row) for rank, row in enumerate(ranked[:limit], 1)]
+    return rows
+
+
+def _passes_luhn(digits: str) -> bool:
+    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(digits[::-1])) % 10 == 0
+
+
+def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
+    rules = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
+        ("ip", r"[0-9]+(\.[0-9]+){3}", lambda found, digits: max(map(int, found.split("."))) <= 255),
+        ("card", r"[0-9]([ -]?[0-9])+", lambda found, digits: 13 <= len(digits) <= 19 and _passes_luhn(digits)),
+        ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda found, digits: 9 <= len(digits) <= 15),
+    ]
+    return [
+        (kind, *match.span())
+        for kind, pattern, is_valid in rules
+        for match in re.finditer(pattern, text or "")
+        if is_valid(match[0], re.sub("[^0-9]", "", match[0]))
+    ]
+
+
+def k_means(rows, clusters: int, rounds: int, seed: int) -> tuple[list, list[tuple]]:
+    """The centroids, and each row's id, cluster and distance. Rows are (vec_id, integer vector) pairs here."""
+
+    def nearest(vector) -> tuple[int, int]:
+        distances = [sum((a - b) ** 2 for a, b in zip(vector, centroid, strict=True)) for centroid in centroids]
+        return distances.index(min(distances)), min(distances)
+
+    drawn = sorted((i is None, hashlib.sha256(f"{seed}:{i}".encode()).hexdigest(), vector) for i, vector in rows)
+    centroids = [vector for *_, vector in drawn[:clusters]]
+    for _ in range(rounds):
+        members = defaultdict(list)
+        for _, vector in rows:
+            members[nearest(vector)[0]].append(vector)
+        for cluster, vectors in members.items():
+            centroids[cluster] = [sum(values) // len(vectors) for values in zip(*vectors, strict=True)]
+    return centroids, [(vec_id, *nearest(vector)) for vec_id, vector in rows]

@@ -1,8 +1,10 @@
+import re
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelindex.llm.corpus import store
 from reelindex.llm.decontamination import OverlapRule, drop_contaminated, find_contamination
 from tests.llm import plain
 from tests.llm.corpora import edited, frame, odd_documents, prose
@@ -37,7 +39,7 @@ def test_items_found_match_trying_every_alignment(spark, max_broadcast_seeds):
     rows = odd_documents() + list(enumerate(texts, 100))
     found = find_contamination(frame(spark, rows), benchmark(spark, items), max_broadcast_seeds=max_broadcast_seeds)
     expected = [(doc_id, sorted({i for i, item in items if plain.overlaps(text, item)})) for doc_id, text in rows]
-    assert [bool(ids) for _, ids in expected[-11:]] == [1, 1, 1, 1, 0, 1, 0, 1, 1, 0, 0]
+    assert [bool(ids) for _, ids in expected[-11:]] == [1, 1, 1, 1, 0, 1, 0, 1, 1, 0, 1]
     assert_same_rows(found.select("doc_id", F.array_distinct("overlaps.item_id")), expected)
 
 
@@ -49,6 +51,29 @@ def test_no_three_substitutions_hide_an_item(spark):
     assert_same_rows(found.where("doc_id = 0").select("overlaps"), [([(9, 8, 20, 13, 16)],)])
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    chinese = "下列哪一种气体在地球大气中所占的比例最高？"
+    items = [(1, "What is the capital of France?"), (2, chinese), (3, "Define entropy.")]
+    texts = ["what is the capital of france", "What is the capital of Spain?", f"第三题{chinese.replace('地球', '火星')}答案"]
+    rows = list(enumerate([*texts, "Now define: ENTROPY!", "entropy define"]))
+    found = find_contamination(frame(spark, rows), benchmark(spark, items)).select("doc_id", "overlaps.item_id")
+    assert_same_rows(found, [(0, [1]), (1, []), (2, [2]), (3, [3]), (4, [])])
+    assert_same_rows(found, [(doc_id, [i for i, item in items if plain.overlaps(text, item)]) for doc_id, text in rows])
+
+
+def test_repetitive_texts_give_one_overlap_and_need_no_python(spark, monkeypatch):
+    plans = []
+
+    def note_and_store(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr("reelindex.llm.decontamination.store", note_and_store)
+    found = find_contamination(frame(spark, [(1, "0 " * 100_000)]), benchmark(spark, [(9, "0 " * 800)]))
+    assert_same_rows(found.select("overlaps"), [([(9, 0, 99_999, 800, 800)],)])
+    assert not re.search("Python|InArrow|InPandas", "".join(plans))
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         OverlapRule(masks=("111111",))
