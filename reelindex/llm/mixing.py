@@ -10,7 +10,10 @@ from collections import Counter, defaultdict, deque
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +28,10 @@ MAX_PATTERNS = 200_000
 COST_STEPS_PER_EPOCH = 16
 # More rows than this with one id and text are a crowd, which is split over tasks.
 MAX_GROUP = 1024
+# A flow is filled up from the tape behind its end, for the length of so many of the longest and of average documents.
+FILL_LONGEST, FILL_AVERAGE = 4, 256
+# A gap below this share of a pattern's flows isn't worth starting one more epoch.
+TOLERANCE = 0.005
 
 Source = str | None
 Pattern = tuple[Source, ...]
@@ -130,6 +137,29 @@ def _with_copy_numbers(rows: DataFrame) -> DataFrame:
     return dealt.select(*rows.columns, F.explode(copies).alias("copy"))
 
 
+def _fill_up(loose: pa.Table) -> pa.Table:
+    """Deal a pattern's copies near the ends of its stretches out again, each stretch getting as much as it held.
+
+    A stretch takes, in the order of the tape, every copy that still fits. Last it takes the smallest that is left, if
+    that brings it nearer to its length.
+    """
+    starts, sizes, documents = (loose.sort_by("start")[name].to_numpy() for name in ("start", "size", "before"))
+    stretches, is_left, picks = loose["stretches"][0].as_py(), np.ones(len(loose), bool), []
+    in_extra_epoch, negligible = starts - documents >= stretches[-1]["stop"], TOLERANCE * stretches[-1]["stop"]
+    for stretch in stretches:
+        room, taken = np.diff(np.clip([starts, starts + sizes], stretch["start"], stretch["stop"]), axis=0).sum(), []
+        for copy in np.flatnonzero(is_left):
+            if sizes[copy] <= room and (room > negligible or not in_extra_epoch[copy]):
+                taken.append(copy)
+                room -= sizes[copy]
+        is_left[taken] = False
+        if len(nearer := np.flatnonzero(is_left & (sizes < 2 * room) & ((room > negligible) | ~in_extra_epoch))):
+            taken.append(nearer[sizes[nearer].argmin()])
+            is_left[taken] = False
+        picks += [{"route": loose["route"][0], "before": it, "source": stretch["source"]} for it in documents[taken]]
+    return pa.Table.from_pylist(picks, pa.schema({"route": pa.int32(), "before": pa.int64(), "source": pa.string()}))
+
+
 @dataclass(frozen=True)
 class MixPlan:
     """Each source's target, and the flows that fill them. These fall short only where sources compete for tokens."""
@@ -149,12 +179,13 @@ class SourcePool:
     by the seed, so reruns agree. An empty table gives an empty mix. Other columns are ignored, whatever their names.
 
     members: key, pattern, size, copy; one per input row
-    capacities, counts: the tokens and the documents of each pattern
+    capacities, counts, longest: the tokens, the documents and the greatest size of each pattern
     """
 
     members: DataFrame
     capacities: dict[Pattern, int]
     counts: dict[Pattern, int]
+    longest: dict[Pattern, int]
 
     @classmethod
     def of(cls, documents: DataFrame, sources: Column, size: Column, max_patterns: int = MAX_PATTERNS) -> "SourcePool":
@@ -163,11 +194,11 @@ class SourcePool:
         size = F.greatest(size.cast("long"), F.lit(0))
         sized = spread(documents).select(document_key(), pattern.alias("pattern"), size.alias("size"))
         members = store(_with_copy_numbers(sized))
-        totals = members.groupBy("pattern").agg(F.sum("size"), F.count("*")).orderBy("pattern").take(max_patterns + 1)
+        by_pattern = members.groupBy("pattern").agg(F.sum("size"), F.count("*"), F.max("size"))
+        totals = by_pattern.orderBy("pattern").take(max_patterns + 1)
         if len(totals) > max_patterns:
             raise ValueError(f"more than {max_patterns} distinct sets of sources; raise max_patterns if that is meant")
-        capacities = {tuple(pattern): tokens for pattern, tokens, _ in totals}
-        return cls(members, capacities, {tuple(pattern): count for pattern, _, count in totals})
+        return cls(members, *({tuple(row.pattern): row[column] for row in totals} for column in (1, 2, 3)))
 
     def source_sizes(self) -> dict[Source, int]:
         """The tokens of each source, in the order of their code points, null last."""
@@ -189,29 +220,42 @@ class SourcePool:
         """Per input row: doc_id, key, pattern, size, and ``picks``, the source that each of its copies serves.
 
         A pattern's documents are laid end to end in seeded order, once per epoch, and its flows take one stretch
-        of this tape each. A copy goes to the stretch that holds its middle, so a flow is met within one document.
+        of this tape each. A copy serves the stretch in which it lies. Those on and shortly behind the end of a stretch
+        are *loose*: a document that doesn't fit is passed over there, and later ones fill the gap.
         """
-        placed = self._placed(self.members.join(F.broadcast(self._routes(plan)), "pattern"), seed)
-
-        def stretch_of(epoch: Column) -> Column:
-            middle = epoch * F.col("capacity") + F.col("before") + F.shiftright("size", 1)
-            return F.filter("stretches", lambda it: (F.col("size") > 0) & (it.start <= middle) & (middle < it.stop))
-
-        picks = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(plan.max_epochs - 1)), stretch_of))["source"]
-        return placed.select("key.doc_id", "key", "pattern", "size", picks.alias("picks"))
+        placed = store(self._placed(self.members.join(F.broadcast(self._routes(plan)), "pattern"), seed))
+        size, epochs = F.col("size"), F.sequence(F.lit(0), F.lit(plan.max_epochs - 1))
+        starts = F.filter(F.transform(epochs, lambda it: it * F.col("capacity") + F.col("before")), lambda _: size > 0)
+
+        def is_loose(start: Column) -> Column:
+            return F.exists("stretches", lambda it: (it.stop < start + size) & (start < it.stop + F.col("reach")))
+
+        def stretch_of(start: Column) -> Column:
+            return F.filter("stretches", lambda it: (it.start <= start) & (start < it.stop) & ~is_loose(start))
+
+        loose_start = F.explode(F.filter(starts, is_loose)).alias("start")
+        loose = placed.select("route", "stretches", "before", "size", loose_start)
+        dealt = loose.groupBy("route").applyInArrow(_fill_up, "route int, before long, source string")
+        filling = store(dealt.groupBy("route", "before").agg(F.collect_list(F.struct("source")).alias("filling")))
+        firm = F.flatten(F.transform(starts, stretch_of))["source"]
+        picks = F.array_sort(F.concat(firm, F.coalesce("filling.source", F.array())))
+        # A document without a size shares its place on the tape with the next one, but none of its picks.
+        distinct_places = placed.withColumn("before", F.when(size > 0, F.col("before")))
+        filled = distinct_places.join(filling, ["route", "before"], "left")
+        return filled.select("key.doc_id", "key", "pattern", "size", picks.alias("picks"))
 
     def _routes(self, plan: MixPlan) -> DataFrame:
         """One row per pattern, so at most ``max_patterns``."""
         rows = []
-        for pattern, flows in plan.flows.items():
-            stretches, start = [], 0
-            for source, tokens in flows.items():
-                stretches.append({"source": source, "start": start, "stop": start + tokens})
-                start += tokens
-            rows.append((list(pattern), self.capacities[pattern], math.isqrt(self.counts[pattern]), stretches))
-        stretch = "struct<source: string, start: long, stop: long>"
-        schema = StructType.fromDDL(f"pattern array<string>, capacity long, slices long, stretches array<{stretch}>")
-        return small_table(self.members.sparkSession, rows, schema)
+        for route, (pattern, flows) in enumerate(plan.flows.items()):
+            ends = zip(flows.items(), accumulate(flows.values()), strict=True)
+            stretches = [{"source": name, "start": stop - flow, "stop": stop} for (name, flow), stop in ends if flow]
+            capacity, count = self.capacities[pattern], self.counts[pattern]
+            reach = FILL_LONGEST * self.longest[pattern] + FILL_AVERAGE * capacity // count
+            rows.append((list(pattern), route, capacity, math.isqrt(count), reach, stretches))
+        stretches = "array<struct<source: string, start: long, stop: long>>"
+        columns = f"pattern array<string>, route int, capacity long, slices long, reach long, stretches {stretches}"
+        return small_table(self.members.sparkSession, rows, StructType.fromDDL(columns))
 
     @staticmethod
     def _placed(members: DataFrame, seed: int) -> DataFrame:
