@@ -5,13 +5,15 @@ as one segment per fragment. The overlap of a pair is counted in each fragment s
 never brings two texts or two whole sets together (Rong et al., "Fast and Scalable Distributed Set Similarity Joins
 for Big Data Analytics", 2017).
 
-Four reductions keep that affordable, and none of them loses a link:
+Five reductions keep that affordable, and none of them loses a link:
 
 1. A document with too many shingles that no other has is set aside.
 2. Documents with equal sets become one *node*.
 3. Shingles that occur in exactly the same nodes become one weighted *token*.
 4. A pair is only counted if it shares a token so early in the order that enough shingles follow in both nodes
    (the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+5. Nor is it counted if the nodes' *signatures*, the parities of their shingles in 1,024 hash classes, differ in more
+   bits than linked sets can differ in shingles (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
 
 Shingles are compared by 64-bit hashes.
 """
@@ -36,6 +38,9 @@ _SIEVE_MARGIN = 1.5
 # A shingle and its owner take 16 bytes, and a word about 6.
 _POSTING_BYTES_PER_TEXT_BYTE = 16 / 6
 _SEVERAL_OWNERS = 0
+_SIGNATURE_WORDS = 16
+# The nodes under one token are compared in tiles of about this many, so that no task gets all of its pairs.
+TILE = 256
 
 
 def _shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +90,16 @@ def _lone_shingles(documents: DataFrame, width: int, percent: int) -> DataFrame:
     return store(map_buckets(found, buckets, add_up, "owner long, lone long"))
 
 
+def _signatures(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The signature of each set, as a list of 64-bit words; an empty list for an empty set."""
+    words = np.zeros(_SIGNATURE_WORDS * np.count_nonzero(sizes), np.uint64)
+    word = _SIGNATURE_WORDS * owners_of(sizes[sizes > 0]) + (shingles // 64 % _SIGNATURE_WORDS).view(np.int64)
+    np.bitwise_xor.at(words, word, np.uint64(1) << shingles % 64)
+    return as_lists(words.view(np.int64), offsets_of(_SIGNATURE_WORDS * (sizes > 0)))
+
+
 def _shingle_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """(row, key, size, fingerprint, shingles) per input row. One that can't have a link lists no shingles."""
+    """(row, key, size, fingerprint, shingles, signature) per input row. One that can't link lists no shingles."""
 
     def build_sets(texts: Texts, batch: pa.RecordBatch) -> Columns:
         text, shingles = _shingles(texts, width)
@@ -98,11 +111,11 @@ def _shingle_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
         listed, offsets = shingles[distinct[may_link[text[distinct]]]], offsets_of(sizes * may_link)
         halves = [group_sums(values, offsets).view(np.int64) for values in (listed, mix(listed))]
         fingerprints = pa.StructArray.from_arrays(halves, ["low", "high"], mask=pa.array(~may_link))
-        return [sizes, fingerprints, as_lists(listed.view(np.int64), offsets)]
+        return [sizes, fingerprints, as_lists(listed.view(np.int64), offsets), _signatures(listed, sizes * may_link)]
 
     documents = id_and_text(documents, document_key()).select("key", F.xxhash64("key").alias("owner"), "text")
     sieved = documents.join(_lone_shingles(documents, width, percent), "owner", "left")
-    returns = "size long, fingerprint struct<low: long, high: long>, shingles array<long>"
+    returns = "size long, fingerprint struct<low: long, high: long>, shingles array<long>, signature array<long>"
     sets = map_texts(sieved, build_sets, returns, keep=["key"])
     # Hashing a long is one to one. It puts the rows in the random order that ``least_connected`` wants.
     return store(sets.withColumn("row", F.xxhash64(F.monotonically_increasing_id())))
@@ -137,6 +150,18 @@ def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
     return rows.toDF(*(name if name in unchanged else f"other_{name}" for name in rows.columns))
 
 
+def _tile_count(nodes: Column) -> Column:
+    return F.ceil(nodes / TILE).alias("tiles")
+
+
+def _tile_of(node: str, tiles: Column) -> Column:
+    return F.pmod(F.xxhash64(node), tiles)
+
+
+def _every_tile(tiles: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), tiles - 1))
+
+
 def _relabel(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Give rows one ``label`` where their labels are connected by ``links``, a table of two label columns."""
     merged = least_connected(links).toDF("label", "merged")
@@ -155,10 +180,12 @@ class JaccardJoin:
 
     members: key, row, size, node; one per input row. ``node`` is the ``row`` that stands for all with the same set.
     segments: the shared shingles of each node in each fragment of the global order.
+    signatures: node, signature.
     """
 
     members: DataFrame
     segments: DataFrame
+    signatures: DataFrame
     percent: int
 
     @classmethod
@@ -170,7 +197,8 @@ class JaccardJoin:
         members = sets.join(nodes, "fingerprint").select("key", "row", "size", "node")
         loners = sets.where(F.isnull("fingerprint")).select("key", "row", "size", F.col("row").alias("node"))
         distinct_sets = sets.withColumnRenamed("row", "node").join(nodes, "node", "left_semi")
-        return cls(members.union(loners), _segments(distinct_sets, percent), percent)
+        signatures = distinct_sets.select("node", "signature")
+        return cls(members.union(loners), _segments(distinct_sets, percent), signatures, percent)
 
     def links(self) -> DataFrame:
         """Every link between different sets: doc_id, other_doc_id, overlap, jaccard.
@@ -234,19 +262,36 @@ class JaccardJoin:
         return overlaps.where(self._suffices(F.col("overlap")))
 
     def _feasible_pairs(self, probes: DataFrame, prefixes: DataFrame) -> DataFrame:
-        """The pairs of a probe and a prefix entry with one token and two labels that pass the position filter.
+        """The pairs of a probe and a prefix entry with one token and two labels that pass all filters.
+
+        Each fitting probe is sent to every tile of the nodes that it fits, so a task's work is in proportion to what
+        it reads. Signatures are compared as the pairs arise, before any is shuffled.
+        """
+        shape, tiles = ["token", "other_size", "other_rest"], F.col("other_tiles")
+        fitting = store(self._fitting_shapes(probes, prefixes))
+        sought = _as_other(prefixes, "token").join(fitting.select(*shape, tiles).distinct(), shape)
+        others = sought.join(_as_other(self.signatures), "other_node").withColumn("tile", _tile_of("other_node", tiles))
+        probing = fitting.join(self.signatures, "node").withColumn("tile", _every_tile(tiles))
+        words = [F.col("signature")[at].bitwiseXOR(F.col("other_signature")[at]) for at in range(_SIGNATURE_WORDS)]
+        greatest_overlap = F.shiftright(F.col("size") + F.col("other_size") - sum(map(F.bit_count, words)), 1)
+        pairs = probing.join(others, [*shape, "tile"]).where(F.col("label") != F.col("other_label"))
+        return pairs.where(self._suffices(greatest_overlap)).select("node", "other_node")
+
+    def _fitting_shapes(self, probes: DataFrame, prefixes: DataFrame) -> DataFrame:
+        """Each probe with the shapes, distinct sizes and rests, under its token that pass the position filter.
 
-        The filter only looks at size and rest, so it is applied to each distinct such shape and not to each node.
         A passage that very many unrelated documents share therefore yields no pairs and no comparisons of pairs.
         """
         shapes = prefixes.groupBy("token", "size", "rest").agg(
-            F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label")
+            F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"), _tile_count(F.count("*"))
         )
-        fitting = probes.join(_as_other(shapes, "token"), "token").where(
+        hot = store(probes.groupBy("token").agg(_tile_count(F.count("*"))).where(F.col("tiles") > 1))
+        tiles = F.ifnull("tiles", F.lit(1))
+        tiled = probes.join(hot, "token", "left").withColumn("tile", _tile_of("node", tiles))
+        copies = _as_other(shapes, "token").join(hot, "token", "left").withColumn("tile", _every_tile(tiles))
+        return tiled.join(copies, ["token", "tile"]).drop("tile", "tiles").where(
             self._suffices(F.least("rest", "other_rest")) & ~F.col("label").eqNullSafe(F.col("other_only_label"))
         )
-        pairs = fitting.join(_as_other(prefixes, "token"), ["token", "other_size", "other_rest"])
-        return pairs.where(F.col("label") != F.col("other_label"))
 
     def _labels(self) -> DataFrame:
         """(node, label) for the nodes that may have a link; nodes share a label if links connect them.

@@ -1,6 +1,8 @@
 import random
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelindex.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tests.llm import plain
@@ -47,6 +49,29 @@ def test_other_settings_on_texts_from_few_words(spark, width, percent):
     assert_same_rows(found.select(*RESULT), plain.components(rows, width, percent))
 
 
+def test_templated_pages_are_pruned_before_counting_and_compared_in_tiles(spark, many_blocks, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("reelindex.llm.jaccard_join.TILE", 16)
+    rng, counted, verify = random.Random(0), [], JaccardJoin._verify
+    pages = [" ".join(f"{prose(slot, 9)} {rng.choice('abc')}" for slot in range(20)) for _ in range(300)]
+    rows = list(enumerate([*pages, *(edited(page, [50, 100, 150]) for page in pages[:20])]))
+
+    def count_and_verify(join, pairs):
+        counted.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", count_and_verify)
+    join = JaccardJoin.of(frame(spark, rows))
+    assert_same_rows(join.components().select(*RESULT), plain.components(rows))
+    assert counted[-1] < len(rows)
+
+    crowd = spark.range(200).selectExpr("id AS node", "id AS label", "0 AS token", "9 AS size", "9 AS rest")
+    alike = crowd.select("node", F.array_repeat(F.lit(0), 16).alias("signature"))
+    pairs = replace(join, signatures=alike)._feasible_pairs(crowd, crowd)
+    loads = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 200 * 199 and max(loads) < sum(loads) / 2
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     article = prose(1, 100)
     kept = [(3, article), (3, prose(2, 9)), (4, None), (5, "")]
