@@ -1,4 +1,4 @@
-"""What three of the jobs in ``queries`` return, stated in DuckDB's SQL over a view ``documents``, for the tests."""
+"""What four of the jobs in ``queries`` return, stated in DuckDB's SQL over a view ``documents``, for the tests."""
 
 NEAR_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE lowered AS (
@@ -68,3 +68,36 @@ SELECT
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH lowered AS (
+    SELECT
+        coalesce(lang, 'und') AS lang, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS t
+    FROM documents
+), pieces AS (
+    SELECT lang, regexp_extract_all(unnest(regexp_split_to_array(t, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM lowered
+), grams AS (
+    SELECT lang, unnest([words[start:start + size - 1] FOR start IN generate_series(1, len(words) - size + 1)]) AS gram
+    FROM pieces, generate_series(1, 3) AS sizes (size)
+), counts AS MATERIALIZED (
+    SELECT lang, gram, count(*) AS f FROM grams GROUP BY ALL
+), candidates AS (
+    SELECT lang, gram, f AS a FROM counts WHERE len(gram) > 1 AND f >= 10
+), scored AS (
+    SELECT c.lang, c.gram, a, l.f AS l, r.f AS r, (1000000 * a::HUGEINT * a // (l.f::HUGEINT * r.f))::BIGINT AS score
+    FROM (SELECT *, unnest(generate_series(1, len(gram) - 1)) AS k FROM candidates) c
+    JOIN counts l ON l.lang = c.lang AND l.gram = c.gram[:k]
+    JOIN counts r ON r.lang = c.lang AND r.gram = c.gram[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.gram ORDER BY score, k) = 1
+), containing AS (
+    SELECT lang, unnest([gram[:2], gram[2:]]) AS part, a FROM candidates WHERE len(gram) = 3
+), whole AS (
+    SELECT s.*, array_to_string(gram, ' ') AS phrase
+    FROM scored s ANTI JOIN containing c ON c.lang = s.lang AND c.part = s.gram AND 100 * c.a >= 50 * s.a
+)
+SELECT
+    lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM whole JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(gram) = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
