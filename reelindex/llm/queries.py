@@ -1,4 +1,4 @@
-"""Each operator with its production settings, applied to the whole of ``<source_dir>/documents.parquet``.
+"""Each operator with its production settings, applied to a whole table in ``source_dir``, mostly ``documents``.
 
 Where an operator returns rewritten texts or token ids, the job reports a digest of them.
 """
@@ -6,16 +6,19 @@ Where an operator returns rewritten texts or token ids, the job reports a digest
 import os
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelindex.folders import Folder
+from reelindex.llm.clustering import Clustering, quantize
+from reelindex.llm.collocations import PhraseCounts, best_collocations
 from reelindex.llm.decontamination import find_contamination
 from reelindex.llm.jaccard_join import JaccardJoin
 from reelindex.llm.language_id import LanguageModel
 from reelindex.llm.line_dedup import remove_boilerplate
 from reelindex.llm.mixing import MixPlan, SourcePool, word_count
+from reelindex.llm.personal_data import PATTERNS, bootstrap_tagger, find_personal_data
 from reelindex.llm.quality import BASE_POLICY, STANDARD_POLICY, TRAINING_POLICY, QualityLedger
 from reelindex.llm.substring_dedup import remove_seen_passages
 from reelindex.llm.suffix_dedup import remove_repeats
@@ -90,6 +93,11 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def quality_ablations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each rule, the documents and words that the training policy would gain or lose if it were switched."""
+    return quality_ledger(read_documents(spark, source_dir), source_dir).ablations(TRAINING_POLICY)
+
+
 def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each document holds a passage of the table ``benchmark``, of which items, and how many tokens agree."""
     found = find_contamination(read_documents(spark, source_dir), read_benchmark(spark, source_dir))
@@ -116,13 +124,17 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur twice in the corpus."""
+    """What is left of each document without the strings of 400 bytes that occur twice in the corpus.
+
+    ``n_shared_bytes`` also measures shorter borrowings, which stay: strings of 256 bytes that another document has.
+    """
     return remove_repeats(read_documents(spark, source_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_shared_bytes",
     )
 
 
@@ -156,3 +168,36 @@ def seen_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without the runs of 13 words that a document with a smaller id has."""
     cleaned = remove_seen_passages(read_documents(spark, source_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, among those that occur ten times or more."""
+    return best_collocations(PhraseCounts.of(read_documents(spark, source_dir)))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's personal data as kind:start:end, with counts and a digest of what the patterns alone find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop)), ",")
+
+    documents, certain = read_documents(spark, source_dir), F.filter("spans", lambda span: span.by_pattern)
+    counts = [(F.size(certain) - F.size(F.array_remove(certain.kind, kind))).cast("long") for kind in PATTERNS]
+    return find_personal_data(documents, bootstrap_tagger(documents)).select(
+        "doc_id",
+        *(count.alias(f"n_{kind}") for kind, count in zip(PATTERNS, counts, strict=True)),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each usable 64-dimensional vector of ``embeddings`` with its cluster, of eight, after ten rounds of k-means."""
+    embeddings = spark.read.parquet(f"{source_dir.rstrip('/')}/embeddings.parquet")
+    clustering = Clustering.fit(quantize(embeddings, dimensions=64), clusters=8, rounds=10, seed=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    # There is one row for each of the eight clusters.
+    clusters = F.broadcast(clustering.summary().withColumn("centroid_sha256", digest))
+    return clustering.members.join(clusters, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256", "n_compared"
+    )

@@ -32,7 +32,7 @@ def tokenizer():
     return Tokenizer.from_file(queries.tokenizer_file(queries.TOKENIZER_FILE))
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_groups", "boilerplate_lines", "seen_passages"])
+@pytest.mark.parametrize("name", ["near_duplicate_groups", "boilerplate_lines", "seen_passages", "phrase_collocations"])
 def test_job_matches_its_statement(spark, sample_dir, name):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
@@ -80,6 +80,19 @@ def test_the_quality_stage_drops_held_out_insults_in_every_language(spark, data_
     assert fmean(row.kept for row in rows if row.toxic and row.lang != "en") < 0.2
 
 
+def test_the_quality_stage_keeps_texts_that_merely_mention_an_insult(spark, sample_dir):
+    mentions = ["Dostoevsky wrote The Idiot.", "The loser of the match plays again."]
+    innocent = frame(spark, [(-number, f"{prose(number, 300)} {text}") for number, text in enumerate(mentions, 1)])
+    documents = queries.read_documents(spark, sample_dir).unionByName(innocent, allowMissingColumns=True)
+    assert corpus_pipeline.filter_quality(spark, documents, sample_dir).where("doc_id < 0").count() == 2
+
+
+def test_ablations_count_the_documents_that_one_rule_alone_rejects(spark, tmp_path):
+    rows = enumerate([prose(0, 30), prose(1, 5), prose(2, 5).upper(), prose(3, 30).upper()])
+    found = queries.quality_ablations(spark, write_corpus(tmp_path, rows)).where("n_failed > 0").drop("implies")
+    assert_same_rows(found, [("too_short", True, 2, 1, 5), ("shouting", True, 2, 1, 30)])
+
+
 def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, sample_dir):
     items = [item["text"].casefold() for item in load(sample_dir, "benchmark")]
     quoting = [(d["doc_id"],) for d in load(sample_dir, "documents") if any(i in d["text"].casefold() for i in items)]
@@ -106,7 +119,8 @@ def test_digests_of_kept_bytes_and_of_token_ids(spark, tmp_path, tokenizer):
     rows = [(1, None), (2, f"<{prose(0, 90)}>"), (3, f"[{prose(0, 90)}]")]
     source, size = write_corpus(tmp_path, rows), len(prose(0, 90).encode())
     kept = [(1, 0, 0, 0, b""), (2, size + 2, size, 1, b"<>"), (3, size + 2, size, 1, b"[]")]
-    assert_same_rows(queries.repeated_bytes(spark, source), [(*r[:4], hashlib.sha256(r[4]).hexdigest()) for r in kept])
+    digested = [(*row[:4], hashlib.sha256(row[4]).hexdigest(), row[2]) for row in kept]
+    assert_same_rows(queries.repeated_bytes(spark, source), digested)
 
     ids = [[*tokenizer.encode(text or "").ids, 2] for _, text in rows]
     checksums = [zlib.crc32(b"".join(token.to_bytes(4, "little") for token in own)) for own in ids]
@@ -127,6 +141,8 @@ def test_digests_of_kept_bytes_and_of_token_ids(spark, tmp_path, tokenizer):
         queries.boilerplate_lines,
         queries.document_languages,
         queries.seen_passages,
+        queries.phrase_collocations,
+        queries.personal_data_spans,
         corpus_pipeline.run,
     ],
 )
@@ -152,3 +168,9 @@ def test_stages_pass_odd_rows_on_unchanged(spark, tmp_path, stage):
     kept = stage(spark, documents, write_corpus(tmp_path, [], [(1, prose(1, 20))]))
     assert kept.dtypes == documents.dtypes
     assert set() < set(kept.collect()) < set(documents.collect())
+
+
+def test_the_last_stage_writes_every_odd_row(spark, tmp_path, tokenizer):
+    written = corpus_pipeline.write_tokens(spark, frame(spark, odd_documents()), str(tmp_path))
+    expected = [(doc_id, len(tokenizer.encode(text or "").ids) + 1) for doc_id, text in odd_documents()]
+    assert_same_rows(written.select("doc_id", "n_tokens"), expected)
