@@ -1,8 +1,10 @@
 """A bidirectional LSTM over characters with a conditional random field on top, in numpy.
 
-See Huang, Xu and Yu, "Bidirectional LSTM-CRF Models for Sequence Tagging" (2015). A gate is (1 + tanh z) / 2, the
-sigmoid of 2z, so that one call of tanh serves all of a cell. A batch is a matrix of symbols with one row per step
-and one column per sequence. Both directions take each step together, the second on the reversed sequences.
+See Huang, Xu and Yu, "Bidirectional LSTM-CRF Models for Sequence Tagging" (2015). Gates are hard sigmoids, the
+candidate is a hard tanh, and the memory is shown through a softsign. Numpy computes these ten times as fast as tanh.
+
+A batch is a matrix of symbols with one row per step and one column per sequence. Both directions take each step
+together, the second on the reversed sequences.
 """
 
 from dataclasses import dataclass
@@ -14,6 +16,7 @@ from reelindex.llm.training import Network
 
 SYMBOLS = 256
 EMBEDDING_SIZE = 8
+_GATE_SLOPE = 0.25
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class CharLstm(Network):
         alike = [ord("0" if it.isdigit() else "a" if it.isalpha() else it) for it in characters]
         embedding = rng.normal(0, 1, (EMBEDDING_SIZE, SYMBOLS))[:, alike]
         cell = rng.normal(0, 0.5 * (hidden + EMBEDDING_SIZE) ** -0.5, (2, 4 * hidden, hidden + EMBEDDING_SIZE + 1))
-        cell[:, hidden : 2 * hidden, -1] = np.linspace(0, 1.5, hidden)
+        cell[:, hidden : 2 * hidden, -1] = np.linspace(0, 1.8, hidden)
         output = rng.normal(0, hidden**-0.5, (2, tags, hidden))
         return cls(*(it.astype(dtype) for it in (embedding, cell, output, np.zeros((tags, 1)), np.zeros((tags, tags)))))
 
@@ -49,29 +52,30 @@ class CharLstm(Network):
         inputs[0, :, :size], inputs[:, :, -1] = 0, 1
         inputs[:-1, 0, size:-1], inputs[:-1, 1, size:-1] = embedded, embedded[::-1]
         memory = np.zeros((2, size, sequences), self.cell.dtype)
-        by_gate = np.ascontiguousarray(self.cell.reshape(2, 4, size, -1).swapaxes(0, 1))
+        by_gate = self.cell.reshape(2, 4, size, -1).swapaxes(0, 1).copy()
+        by_gate[:3] *= _GATE_SLOPE
+        by_gate[:3, ..., -1] += 0.5
         for step in range(steps):
             gates = by_gate @ inputs[step]
-            np.tanh(gates, out=gates)
-            gates[:3] += 1
-            gates[:3] *= 0.5
+            gates[:3].clip(0, 1, out=gates[:3])
+            gates[3].clip(-1, 1, out=gates[3])
             admit, forget, emit, candidate = gates
             before, memory = memory, forget * memory
             memory += admit * candidate
-            shown = np.tanh(memory)
+            shown = memory / (1 + np.abs(memory))
             np.multiply(emit, shown, out=inputs[step + 1, :, :size])
             if tape is not None:
                 tape.append((gates, before, shown))
         return inputs
 
     def _run_back(self, tape: list, d_states: np.ndarray) -> np.ndarray:
-        """Backpropagation through time: the gradients of all gates before their tanh, in the layout of ``cell``."""
+        """Backpropagation through time: the gradients of all gates before clipping, in the layout of ``cell``."""
         gates, before, shown = map(np.stack, zip(*tape, strict=True))
         admit, forget, emit, candidate = gates.swapaxes(0, 1)
-        slopes = 2 * gates * (1 - gates)
-        slopes[:, 3] = 1 - candidate**2
+        slopes = np.multiply((0 < gates) & (gates < 1), _GATE_SLOPE, dtype=gates.dtype)
+        slopes[:, 3] = np.abs(candidate) < 1
         d_gates = np.ascontiguousarray((slopes * np.stack([candidate, before, shown, admit], axis=1)).swapaxes(1, 2))
-        through_memory, size = emit * (1 - shown**2), self.output.shape[2]
+        through_memory, size = emit * (1 - np.abs(shown)) ** 2, self.output.shape[2]
         recurrent = np.ascontiguousarray(self.cell[:, :, :size].swapaxes(1, 2))
         stacked, d_state, d_memory = d_gates.reshape(len(tape), 2, 4 * size, -1), 0, 0
         for step in reversed(range(len(tape))):

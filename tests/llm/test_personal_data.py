@@ -43,9 +43,9 @@ def plain_scores(network: CharLstm, symbols: list[int]) -> np.ndarray:
         state = memory = np.zeros(network.output.shape[2])
         for symbol in sequence:
             *gates, candidate = (network.cell[direction] @ [*state, *network.embedding[:, symbol], 1]).reshape(4, -1)
-            admit, forget, emit = (1 / (1 + np.exp(-2 * gate)) for gate in gates)
-            memory = forget * memory + admit * np.tanh(candidate)
-            yield (state := emit * np.tanh(memory))
+            admit, forget, emit = (np.clip(0.5 + gate / 4, 0, 1) for gate in gates)
+            memory = forget * memory + admit * np.clip(candidate, -1, 1)
+            yield (state := emit * memory / (1 + abs(memory)))
 
     both = zip(states(0, symbols), list(states(1, symbols[::-1]))[::-1], strict=True)
     return np.array([network.output[0] @ ahead + network.output[1] @ back + network.bias[:, 0] for ahead, back in both])
