@@ -1,5 +1,6 @@
 """Small file operations through Hadoop's file system API, so they work wherever Spark can write."""
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,18 @@ class Folder:
         matches = self._fs.globStatus(self._resolve(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
+    def fingerprint(self, name: str) -> str:
+        """A digest that changes when a file at or under ``name`` is added, removed or rewritten."""
+        files, entries = self._fs.listFiles(self._resolve(name), True), []
+        while files.hasNext():
+            file = files.next()
+            entries.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()
+
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder. An existing target is never replaced."""
         if self.exists(new_name):
@@ -67,3 +80,17 @@ class Folder:
         finally:
             stream.close()
         self.move(draft, name)
+
+
+class Pointer:
+    """A short text in a folder that tells readers what is current. It is replaced whole or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def read(self) -> str | None:
+        latest = self._folder.last_match("current-*")
+        return self._folder.read_text(latest) if latest else None
+
+    def move(self, text: str) -> None:
+        self._folder.publish_text(f"current-{len(self._folder.matches('current-*')):06d}", text)

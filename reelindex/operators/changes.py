@@ -81,7 +81,7 @@ def links_naming(catalogue: Catalogue, entity: str, changed: Catalogue) -> DataF
 
 def touched_film_ids(catalogue: Catalogue, changes: DataFrame) -> DataFrame:
     """The distinct film ids (``id``) that ``changes`` touch."""
-    return follow_links(catalogue, changes).select(F.col("film_id").alias("id")).distinct()
+    return follow_links(catalogue.near_links_of(changes), changes).select(F.col("film_id").alias("id")).distinct()
 
 
 def touched_films(catalogue: Catalogue, changes: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def distinct_films(spark: SparkSession, source_dir: str) -> DataFrame:
 def select_by_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fetch the whole source rows of the films that the next cycle rebuilds, by their set of ids."""
     catalogue, pending = _pending(spark, source_dir, *ENTITIES)
-    return catalogue.only_films(changes.touched_film_ids(catalogue, pending)).films
+    return catalogue.with_keys("film_work", "id", changes.touched_film_ids(catalogue, pending))
 
 
 def affected_films(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelindex.schemas import ENTITIES, ROLES
+from reelindex.sources.keyed_files import KeyedFiles
 from reelindex.sources.marks import Marks
 from reelindex.sources.tables import read_table
 
@@ -16,16 +17,25 @@ CATALOGUE_TABLES = (*ENTITIES, *LINK_TABLES.values())
 # The column that holds the film's id, in each table that has one.
 FILM_KEYS = {"film_work": "id", "person_film_work": "film_work_id", "genre_film_work": "film_work_id"}
 
+# Given a table's name, an id column and a one-column table of ids: at least the rows with these ids, or None for all.
+Lookup = Callable[[str, str, DataFrame], DataFrame | None]
+
 
 class Catalogue:
-    """Opens each table on first use, through a function from table name to DataFrame."""
+    """Opens each table on first use, through a function from table name to DataFrame.
+
+    A source that can find rows by id without reading the whole table also passes a ``lookup``.
+    """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        self.table = cache(open_table)
+    def __init__(self, open_table: Callable[[str], DataFrame], lookup: Lookup = lambda name, column, keys: None):
+        self.table, self._lookup = cache(open_table), lookup
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, source_dir: str, verify: bool = False) -> "Catalogue":
-        return cls(partial(read_table, spark, source_dir, verify=verify))
+        def lookup(name: str, column: str, keys: DataFrame) -> DataFrame | None:
+            return KeyedFiles(spark, source_dir, name, column).near(keys)
+
+        return cls(partial(read_table, spark, source_dir, verify=verify), lookup)
 
     @property
     def films(self) -> DataFrame:
@@ -64,19 +74,34 @@ class Catalogue:
         return rows
 
     def replacing(self, **tables: DataFrame) -> "Catalogue":
-        return Catalogue(lambda name: tables[name] if name in tables else self.table(name))
+        return Catalogue(
+            lambda name: tables[name] if name in tables else self.table(name),
+            lambda name, column, keys: None if name in tables else self._lookup(name, column, keys),
+        )
+
+    def near(self, name: str, column: str, keys: DataFrame) -> DataFrame:
+        """As little of a table as the source must read for the rows whose ``column`` is in the one of ``keys``."""
+        found = self._lookup(name, column, keys)
+        return self.table(name) if found is None else found
+
+    def with_keys(self, name: str, column: str, keys: DataFrame) -> DataFrame:
+        """Exactly those rows."""
+        return self.near(name, column, keys).join(keys.toDF(column), column, "left_semi")
 
     def only_films(self, film_ids: DataFrame) -> "Catalogue":
         """The catalogue narrowed to the films in column ``id``, links included, before any wide join."""
         ids = film_ids.select("id")
-        return self.replacing(
-            **{name: self.table(name).join(ids.toDF(key), key, "left_semi") for name, key in FILM_KEYS.items()}
-        )
+        return self.replacing(**{name: self.with_keys(name, key, ids) for name, key in FILM_KEYS.items()})
 
     def only_credited(self) -> "Catalogue":
-        """The catalogue without the persons whom no document of its films lists."""
-        credited = self.listed_credits.select(F.col("person_id").alias("id")).distinct()
-        return self.replacing(person=self.persons.join(credited, "id", "left_semi"))
+        """The catalogue without the persons, and if the source can skip them the genres, that no document lists."""
+        credited = self.with_keys("person", "id", self.listed_credits.select("person_id").distinct())
+        return self.replacing(person=credited, genre=self.near("genre", "id", self.tags.select("genre_id")))
+
+    def near_links_of(self, changes: DataFrame) -> "Catalogue":
+        """The catalogue with at least the links of the persons and genres among (entity, id) ``changes``."""
+        ids = {entity: changes.where(F.col("entity") == entity).select("id") for entity in LINK_TABLES}
+        return self.replacing(**{name: self.near(name, f"{it}_id", ids[it]) for it, name in LINK_TABLES.items()})
 
     def around_changes(self, marks: Marks, entities: Sequence[str] = ENTITIES) -> "Catalogue":
         """A catalogue with at least the rows needed to rebuild the films that edits after ``marks`` touch.

@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str, verify: bool = F
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
     if verify:
         require_columns(spark.read.parquet(path).schema, TABLES[name], f"table {name}")
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
 
 
 def read_analyzer(spark: SparkSession, source_dir: str) -> Analyzer:

@@ -2,19 +2,17 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelindex.folders import Folder
-from reelindex.runtime import cached, small_table
+from reelindex.runtime import cached, default_settings, small_table
 
 TRIGGER_PERIOD = timedelta(seconds=30)
 
-# No row is dropped for being late, so there are no watermarks and state has to live on disk.
+# No row is dropped for being late, so most state is kept for good and has to live on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,19 +21,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 class StreamJob(ABC):
     """Keeps tables under ``path`` current. Subclasses must make applying a batch twice harmless."""
 
@@ -75,7 +60,7 @@ class StreamJob(ABC):
         )
         # Adaptive execution doesn't merge state partitions, so unless told otherwise there is one per core.
         partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _default_settings(self.spark, _STATE_SETTINGS | partitions):
+        with default_settings(self.spark, _STATE_SETTINGS | partitions):
             return writer.start()
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
