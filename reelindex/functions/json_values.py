@@ -37,6 +37,12 @@ def quote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
 
 
+def is_number_at(text: Column, key: str) -> Column:
+    """Whether the object that ``text`` consists of has a number, and not a string that holds one, under ``key``."""
+    zeroed = parse_exactly(F.regexp_replace(text, _NEXT_BARE_NUMBER, "$1 0"), "map<string,variant>")
+    return F.to_json(zeroed[key]) == "0"
+
+
 def members(value: Column, path: str = "$") -> Column:
     """The object at ``path`` as a map of variants; null for any other kind of value."""
     return F.try_variant_get(value, path, "map<string,variant>")

@@ -10,9 +10,12 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from reelindex.functions import json_values as J
 from reelindex.functions.columns import bind, finite, once
 from reelindex.runtime import spread
-from reelindex.schemas import CONTENT_COLUMNS, DOCUMENT, DOUBLE, PEOPLE, PEOPLE_LISTS
+from reelindex.schemas import DOCUMENT, DOUBLE, INT, LONG, PEOPLE, PEOPLE_LISTS, STRING, STRINGS, TIMESTAMP
+from reelindex.sources.marks import mark_instant
 
 VALID = "valid"
+# The types of the top-level fields that a schema may have beyond those of a document.
+ADDABLE_TYPES = (STRING, STRINGS, DOUBLE, INT, LONG, TIMESTAMP)
 
 
 def _fits(value: Column, kind: DataType) -> Column:
@@ -25,6 +28,10 @@ def _fits(value: Column, kind: DataType) -> Column:
         # Search engines hold the rating as a 32-bit float, so it must be finite as one.
         text = value.try_cast("string")
         fits = text.rlike(rf"\A{J.NUMBER}\z") & finite(text.try_cast("double").cast("float")).isNotNull()
+    elif kind in (INT, LONG):
+        fits = value.try_cast("string").rlike(r"\A-?[0-9]+\z") & _typed(value, kind).isNotNull()
+    elif kind == TIMESTAMP:
+        fits = _typed(value, kind).isNotNull()
     else:
         fits = J.is_scalar(value)
     return J.is_absent(value) | fits
@@ -38,16 +45,18 @@ def _typed(value: Column, kind: DataType) -> Column:
     if isinstance(kind, ArrayType):
         single = F.when(~J.is_absent(value), F.array(value.try_cast(kind.elementType)))
         return F.coalesce(value.try_cast(kind), single)
+    if kind == TIMESTAMP:
+        return mark_instant(value.try_cast("string"))
     return value.try_cast(kind)
 
 
-def _unknown_keys(body: Column) -> dict[str, Column]:
+def _unknown_keys(body: Column, declared: StructType = DOCUMENT) -> dict[str, Column]:
     """The distinct undeclared keys by parent: '' for the top level, else the people list that has them."""
 
     def outside(keys: Column, schema: StructType) -> Column:
         return F.array_except(F.coalesce(keys, F.array()), F.lit(schema.names))
 
-    unknown = {"": outside(F.map_keys(body), DOCUMENT)}
+    unknown = {"": outside(F.map_keys(body), declared)}
     for column in PEOPLE_LISTS.values():
         keys = F.transform(J.as_list(body[column]), lambda person: F.map_keys(J.members(person)))
         unknown[column] = outside(F.flatten(F.array_compact(keys)), PEOPLE.elementType)
@@ -65,29 +74,35 @@ def _with_body(submissions: DataFrame) -> DataFrame:
 
 
 @cache
-def _verdict() -> Column:
+def _verdict(schema: StructType) -> Column:
     """The first fault of ``body``, or 'valid'. The expression is large, so it is built only once."""
     body = F.col("body")
-    top_level, *nested = _unknown_keys(body).values()
+    top_level, *nested = _unknown_keys(body, schema).values()
+    whole_numbers = [field.name for field in schema if field.dataType in (INT, LONG)]
+    unquoted = [J.is_absent(body[name]) | J.is_number_at(F.col("raw"), name) for name in whole_numbers]
     return (
         F.when(body.isNull(), "malformed")
         .when(F.size(top_level) > 0, "unknown_field")
         .when(F.size(F.concat(*nested)) > 0, "unknown_nested")
-        .when(_members_fit(body, DOCUMENT), VALID)
+        .when(reduce(and_, unquoted, _members_fit(body, schema)), VALID)
         .otherwise("bad_type")
     )
 
 
 @cache
-def _content() -> Column:
-    columns = [_typed(F.col("body")[name], DOCUMENT[name].dataType).alias(name) for name in CONTENT_COLUMNS]
+def _content(schema: StructType) -> Column:
+    columns = [_typed(F.col("body")[it.name], it.dataType).alias(it.name) for it in schema if it.name != "id"]
     return F.when(F.col("verdict") == VALID, F.struct(*columns))
 
 
-def with_verdicts(submissions: DataFrame) -> DataFrame:
-    """Add ``verdict``, and for valid rows the typed ``content``."""
-    judged = _with_body(submissions).withColumn("verdict", once(_verdict()))
-    return judged.withColumn("content", _content()).drop("body")
+def with_verdicts(submissions: DataFrame, schema: StructType = DOCUMENT) -> DataFrame:
+    """Add ``verdict``, and for valid rows the typed ``content``.
+
+    In a wider ``schema``, an integer takes a JSON number without fraction or exponent that fits it, and a timestamp
+    takes a string with a date, a time and an offset.
+    """
+    judged = _with_body(submissions).withColumn("verdict", once(_verdict(schema)))
+    return judged.withColumn("content", _content(schema)).drop("body")
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelindex.operators import history, validation
 from reelindex.plans.sync import index_copy
 from reelindex.runtime import cached, job_dir, run_together
 from reelindex.schemas import DOCUMENT_COLUMNS
+from reelindex.sinks.strict_index import StrictIndex
 from reelindex.sinks.tables import write_table
 from reelindex.sources.tables import read_table
 
+ADDED_FIELDS = "type string, year int, created_at timestamp_ltz"
+
 
 def _judged(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.with_verdicts(read_table(spark, source_dir, "raw_documents"))
@@ -65,6 +69,23 @@ def upsert_documents(spark: SparkSession, source_dir: str, output_dir: str | Non
     return index.read().join(winners, "id", "left")
 
 
+def migrate_index_schema(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, added_fields: str = ADDED_FIELDS
+) -> DataFrame:
+    """Add fields to the strict index, let in the quarantined submissions that now fit, and return the index.
+
+    If the output folder has no ``strict_index`` yet, it is first filled from ``movie_index`` and the submissions.
+    An added field that ``film_work`` has too, with the same type, is backfilled from there.
+    """
+    index, added = StrictIndex(spark, f"{job_dir(spark, output_dir)}/strict_index"), StructType.fromDDL(added_fields)
+    if not index.exists():
+        index.create(read_table(spark, source_dir, "movie_index"), read_table(spark, source_dir, "raw_documents"))
+    films = read_table(spark, source_dir, "film_work")
+    known = [field.name for field in added if field in films.drop("id").schema]
+    index.migrate(added, films.select("id", *known) if known else None)
+    return index.live().documents.read().drop("received_at")
+
+
 def document_versions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each document's ``history``: numbered versions with validity periods, and which changed nothing."""
     versions = history.version_history(validation.accepted(_judged(spark, source_dir)))

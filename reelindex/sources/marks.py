@@ -4,7 +4,7 @@ import re
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelindex.runtime import small_table
@@ -31,6 +31,12 @@ def parse_mark(text: str | None) -> datetime | None:
         return None
 
 
+def mark_instant(text: Column) -> Column:
+    """``parse_mark`` for a column of texts."""
+    time, offset = (F.regexp_extract(text, rf"\A\s*{_MARK.pattern}\s*\z", group) for group in (1, 2))
+    return F.concat(F.regexp_replace(time, r"\A.{16}\z", "$0:00"), offset).try_cast("timestamp_ltz")
+
+
 def marks_from_table(table: DataFrame) -> Marks:
     """The readable marks in a table of unique (mark_key, mark_value) rows; at most three are fetched."""
     stored = dict(table.where(F.col("mark_key").isin(*MARK_KEYS.values())).collect())
