@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelindex.functions.analyzer import Analyzer, is_among, tokens
 from reelindex.functions.columns import bind, once
+from reelindex.functions.positions import place, to_gaps
 from reelindex.runtime import materialize, spread, stage
 from reelindex.schemas import NAME_LISTS, PEOPLE_LISTS
 
@@ -33,7 +34,7 @@ def field_texts(documents: DataFrame, fields: Iterable[str] = TEXT_FIELDS) -> Da
 
 def edited_texts(old: DataFrame, new: DataFrame) -> DataFrame:
     """The ``field_texts`` of the ``new`` documents that their ``old`` editions, if any, don't have."""
-    digest = F.sha2(F.concat_ws(" ", "texts"), 256)
+    digest = F.sha2(F.to_json(F.struct("texts")), 256)
     before = field_texts(old.join(new.select("id"), "id", "left_semi")).withColumn("digest", digest)
     after = field_texts(new).withColumn("digest", digest)
     return after.join(before, ["id", "field", "digest"], "left_anti").drop("digest")
@@ -72,33 +73,48 @@ def bare_postings(documents: DataFrame, analyzer: Analyzer, fields: Iterable[str
     return field_texts(spread(documents), fields).select("field", terms, "id")
 
 
-def count_terms(sorted_terms: Column) -> Column:
-    """A non-empty sorted list of terms as a list of distinct (term, tf), counted within the row."""
+def count_terms(sorted_terms: Column, places: Column | None = None) -> Column:
+    """A non-empty sorted list of terms as a list of distinct (term, tf), counted within the row.
 
-    def ends_run(place: Column) -> Column:
-        return ~F.get(sorted_terms, place - 1).eqNullSafe(F.get(sorted_terms, place))
+    Given the ``places`` of these occurrences, ascending for each term, the entries also have them as ``gaps``.
+    """
+
+    def ends_run(end: Column) -> Column:
+        return ~F.get(sorted_terms, end - 1).eqNullSafe(F.get(sorted_terms, end))
+
+    def run(start: Column, end: Column) -> Column:
+        gaps = [] if places is None else [bind(F.slice(places, start + 1, end - start), to_gaps).alias("gaps")]
+        return F.struct(F.get(sorted_terms, start).alias("term"), (end - start).cast("long").alias("tf"), *gaps)
 
     def runs(ends: Column) -> Column:
-        return F.transform(
-            ends,
-            lambda end, i: F.struct(
-                F.get(sorted_terms, end - 1).alias("term"),
-                (end - F.coalesce(F.get(ends, i - 1), F.lit(0))).cast("long").alias("tf"),
-            ),
-        )
+        return F.transform(ends, lambda end, i: run(F.coalesce(F.get(ends, i - 1), F.lit(0)), end))
 
     return bind(F.filter(F.sequence(F.lit(1), F.size(sorted_terms)), ends_run), runs)
 
 
-def term_vectors(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
+def _occurrences(analyzer: Analyzer) -> Column:
+    """A select item that gives the sorted ``terms`` of ``texts`` and their ``places``."""
+
+    def in_text(text: Column, element: Column) -> Column:
+        terms = analyzer.positioned_terms(F.coalesce(text, F.lit("")))
+        return F.transform(terms, lambda term, i: F.struct(term.alias("term"), place(element, i).alias("place")))
+
+    ordered = F.sort_array(F.filter(F.flatten(F.transform("texts", in_text)), lambda it: it.term.isNotNull()))
+    return F.inline(F.array(bind(ordered, lambda it: F.struct(it.term.alias("terms"), it.place.alias("places")))))
+
+
+def term_vectors(texts: DataFrame, analyzer: Analyzer, positions: bool = False) -> DataFrame:
     """For the ``field_texts`` that have terms: ``field_length`` and the term ``counts``. Needs no shuffle."""
-    terms = F.sort_array(analyzer.terms(F.concat_ws(" ", "texts")))
-    analysed = texts.select("id", "field", once(terms).alias("terms"))
+    if positions:
+        analysed = texts.select("id", "field", _occurrences(analyzer))
+    else:
+        terms = F.sort_array(analyzer.terms(F.concat_ws(" ", "texts")))
+        analysed = texts.select("id", "field", once(terms).alias("terms"))
     return analysed.where(F.size("terms") > 0).select(
         "id",
         "field",
         F.size("terms").cast("long").alias("field_length"),
-        count_terms(F.col("terms")).alias("counts"),
+        count_terms(F.col("terms"), F.col("places") if positions else None).alias("counts"),
     )
 
 
@@ -106,7 +122,7 @@ def term_vectors(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
 class TextIndex:
     """An inverted index as tables.
 
-    postings: field, term, id, tf, field_length
+    postings: field, term, id, tf, field_length, and unless it was built without positions, ``gaps``
     terms: field, term, doc_freq, total_freq
     fields: field, field_docs, total_length
     """
@@ -116,24 +132,26 @@ class TextIndex:
     fields: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, analyzer: Analyzer, fields: Iterable[str] = TEXT_FIELDS) -> "TextIndex":
-        return cls.of_texts(field_texts(spread(documents), fields), analyzer)
+    def build(
+        cls, documents: DataFrame, analyzer: Analyzer, fields: Iterable[str] = TEXT_FIELDS, positions: bool = True
+    ) -> "TextIndex":
+        return cls.of_texts(field_texts(spread(documents), fields), analyzer, positions)
 
     @classmethod
-    def of_texts(cls, texts: DataFrame, analyzer: Analyzer) -> "TextIndex":
+    def of_texts(cls, texts: DataFrame, analyzer: Analyzer, positions: bool = True) -> "TextIndex":
         """Analyse ``field_texts`` once; the three tables are views of that result."""
-        vectors = materialize(term_vectors(texts, analyzer))
+        vectors = materialize(term_vectors(texts, analyzer, positions))
         return cls._of_views(vectors.select("field", "id", "field_length", F.inline("counts")), vectors)
 
     @classmethod
     def of_terms(
-        cls, documents: DataFrame, analyzer: Analyzer, fields: Iterable[str], wanted: DataFrame
+        cls, documents: DataFrame, analyzer: Analyzer, fields: Iterable[str], wanted: DataFrame, positions: bool = False
     ) -> "TextIndex":
         """The part of the index that ranks by the values of ``term`` in ``wanted``.
 
         Texts are analysed once. Of the result only the postings of these terms are kept, and each field's length.
         """
-        vectors = term_vectors(field_texts(spread(documents), fields), analyzer)
+        vectors = term_vectors(field_texts(spread(documents), fields), analyzer, positions)
         entries = vectors.select("field", "id", "field_length", F.posexplode("counts")).select("*", "col.*").drop("col")
         marked = entries.join(wanted.select("term", F.lit(True).alias("is_wanted")).distinct(), "term", "left")
         is_wanted, is_first = F.col("is_wanted"), F.col("pos") == 0
@@ -143,7 +161,7 @@ class TextIndex:
     @classmethod
     def _of_views(cls, postings: DataFrame, lengths: DataFrame) -> "TextIndex":
         return cls(
-            postings.select("field", "term", "id", "tf", "field_length"),
+            postings.select("field", "term", "id", "tf", "field_length", *{"gaps"}.intersection(postings.columns)),
             postings.groupBy("field", "term").agg(F.count("*").alias("doc_freq"), F.sum("tf").alias("total_freq")),
             lengths.groupBy("field").agg(
                 F.count("*").alias("field_docs"), F.sum("field_length").alias("total_length")

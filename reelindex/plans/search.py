@@ -1,6 +1,7 @@
 """Jobs that answer the saved searches of one kind against the stored documents.
 
 Those that take ``text_index_dir`` use the inverted index stored there, if given, and then analyse no document.
+Those that take ``filter_index_dir`` likewise skip most documents. Without an index, a job passes over them once.
 """
 
 from collections.abc import Iterable
@@ -9,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelindex.functions.analyzer import Analyzer
-from reelindex.operators import filters, search
-from reelindex.operators.corpus import PERSON_FIELDS, PROSE_FIELDS, TextIndex, bare_postings, term_table
+from reelindex.operators import filters, positional, search
+from reelindex.operators.corpus import PERSON_FIELDS, PROSE_FIELDS, TextIndex, bare_postings
+from reelindex.operators.top_hits import Impacts
+from reelindex.runtime import job_dir, stage
 from reelindex.schemas import NAME_LISTS
+from reelindex.sinks.filter_index import FilterIndex
 from reelindex.sinks.text_index import TextIndexStore
 from reelindex.sources.tables import read_analyzer, read_table
 
@@ -28,13 +32,18 @@ def _text_inputs(spark: SparkSession, source_dir: str, kind: str) -> tuple[DataF
     return *_inputs(spark, source_dir, kind), read_analyzer(spark, source_dir)
 
 
-def _scores(documents: DataFrame, requests: DataFrame, analyzer: Analyzer, stored_at: str | None) -> DataFrame:
-    wanted = search.query_terms(requests, analyzer)
+def _index_for(
+    wanted: DataFrame,
+    documents: DataFrame,
+    analyzer: Analyzer,
+    stored_at: str | None,
+    fields: Iterable[str] = PROSE_FIELDS,
+    positions: bool = False,
+) -> TextIndex:
+    """The part of the index with the ``wanted`` terms: read from the stored one, or else written now."""
     if stored_at:
-        index = TextIndexStore(documents.sparkSession, stored_at).lookup(PROSE_FIELDS, wanted)
-    else:
-        index = TextIndex.of_terms(documents, analyzer, PROSE_FIELDS, wanted)
-    return search.bm25_scores(index, requests, analyzer)
+        return TextIndexStore(documents.sparkSession, stored_at).lookup(fields, wanted)
+    return TextIndex.of_terms(documents, analyzer, fields, wanted, positions)
 
 
 def _postings(
@@ -49,13 +58,15 @@ def _postings(
 def text_search(spark: SparkSession, source_dir: str, text_index_dir: str | None = None) -> DataFrame:
     """Rank documents by BM25 over title and description, and return each search's ten best."""
     documents, requests, analyzer = _text_inputs(spark, source_dir, "text")
-    return search.best_hits(_scores(documents, requests, analyzer, text_index_dir))
+    wanted = stage(search.query_terms(requests, analyzer))
+    return Impacts.of(_index_for(wanted, documents, analyzer, text_index_dir), wanted).best_hits(wanted)
 
 
 def filtered_search(spark: SparkSession, source_dir: str, text_index_dir: str | None = None) -> DataFrame:
     """Return each search's ten best hits within its genres and ratings, and its total number of hits."""
     documents, requests, analyzer = _text_inputs(spark, source_dir, "filtered")
-    return search.best_filtered_hits(_scores(documents, requests, analyzer, text_index_dir), documents, requests)
+    index = _index_for(search.query_terms(requests, analyzer), documents, analyzer, text_index_dir)
+    return search.best_filtered_hits(search.bm25_scores(index, requests, analyzer), documents, requests)
 
 
 def search_facets(spark: SparkSession, source_dir: str, text_index_dir: str | None = None) -> DataFrame:
@@ -72,25 +83,38 @@ def search_by_name(spark: SparkSession, source_dir: str, text_index_dir: str | N
     return search.name_matches(postings, requests, analyzer)
 
 
-def phrase_search(spark: SparkSession, source_dir: str) -> DataFrame:
+def phrase_search(spark: SparkSession, source_dir: str, text_index_dir: str | None = None) -> DataFrame:
     """Count where a search's words stand in a title or description in order and at the same distances."""
     documents, requests, analyzer = _text_inputs(spark, source_dir, "phrase")
-    return search.phrase_matches(term_table(documents, analyzer, PROSE_FIELDS), requests, analyzer)
+    index = _index_for(search.query_terms(requests, analyzer), documents, analyzer, text_index_dir, positions=True)
+    return positional.phrase_matches(index, requests, analyzer)
 
 
-def nested_person_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+def nested_person_filter(spark: SparkSession, source_dir: str, text_index_dir: str | None = None) -> DataFrame:
     """Find films in which one and the same person meets every condition on id and name."""
     documents, requests, analyzer = _text_inputs(spark, source_dir, "name")
-    return search.person_matches(term_table(documents, analyzer, PERSON_FIELDS.values()), documents, requests, analyzer)
+    wanted = search.query_terms(requests, analyzer)
+    index = _index_for(wanted, documents, analyzer, text_index_dir, PERSON_FIELDS.values(), positions=True)
+    return positional.person_matches(index, documents, requests, analyzer)
+
+
+def filter_index(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the ``filter_index`` for keyword and rating filters, and count each genre's documents from its bitmaps."""
+    path = f"{job_dir(spark, output_dir)}/filter_index"
+    return FilterIndex.write(read_table(spark, source_dir, "movie_index"), path).genre_sizes()
 
 
-def keyword_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+def keyword_filter(spark: SparkSession, source_dir: str, filter_index_dir: str | None = None) -> DataFrame:
     """Find documents by exact id, genre or title."""
+    if filter_index_dir:
+        return FilterIndex.read(spark, filter_index_dir).keyword_matches(saved_searches(spark, source_dir, "keyword"))
     return filters.keyword_matches(*_inputs(spark, source_dir, "keyword"))
 
 
-def rating_range(spark: SparkSession, source_dir: str) -> DataFrame:
+def rating_range(spark: SparkSession, source_dir: str, filter_index_dir: str | None = None) -> DataFrame:
     """Find documents by rating range, compared with a search engine's 32-bit precision."""
+    if filter_index_dir:
+        return FilterIndex.read(spark, filter_index_dir).rating_matches(saved_searches(spark, source_dir, "range"))
     return filters.rating_matches(*_inputs(spark, source_dir, "range"))
 
 

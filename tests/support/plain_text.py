@@ -1,6 +1,9 @@
 """The analyzer written step by step, as the papers describe it, to check the column expressions against."""
 
+import math
+from collections import Counter, defaultdict
 from functools import cache
+from statistics import fmean
 
 import regex
 
@@ -126,6 +129,27 @@ class PlainAnalyzer:
         return [term for text in texts for term in self.positioned(text).values()]
 
 
+class PlainRanking:
+    """BM25 over the stored titles and descriptions, scoring every match."""
+
+    def __init__(self, source_dir: str):
+        self.analyzer, self.weights = PlainAnalyzer(source_dir), defaultdict(Counter)
+        for field in ("title", "description"):
+            bags = {row["id"]: Counter(self.analyzer.terms(row[field])) for row in load(source_dir, "movie_index")}
+            lengths = [bag.total() for bag in bags.values() if bag]
+            having, mean_length = Counter(term for bag in bags.values() for term in bag), fmean(lengths or [1])
+            for film, bag in bags.items():
+                norm = 1.2 * (0.25 + 0.75 * bag.total() / mean_length)
+                for term, tf in bag.items():
+                    idf = math.log(1 + (len(lengths) - having[term] + 0.5) / (having[term] + 0.5))
+                    self.weights[term][film] += idf * 2.2 * tf / (tf + norm)
+
+    def hits(self, query: str | None) -> list[tuple[str, float]]:
+        """All (id, score), best first."""
+        scores = sum((self.weights[term] for term in set(self.analyzer.terms(query))), Counter())
+        return sorted(scores.items(), key=lambda hit: (-round(hit[1], 6), hit[0]))
+
+
 def field_texts(document: dict, field: str) -> list[str | None]:
     if field in ("title", "description"):
         return [document[field]]

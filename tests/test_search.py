@@ -1,7 +1,7 @@
 """Each search job against a comparison of every request with every document."""
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from functools import cache
 from statistics import fmean
 
@@ -13,7 +13,7 @@ from reelindex.plans import search
 from reelindex.plans.text import reindex_cutover, term_postings
 from reelindex.schemas import NAME_LISTS, PEOPLE_LISTS
 from reelindex.sinks.editions import Editions, IncompleteEdition
-from tests.support.plain_text import PlainAnalyzer, tokens
+from tests.support.plain_text import PlainAnalyzer, PlainRanking, tokens
 from tests.support.tables import assert_same_rows, load, write_tables
 
 
@@ -32,23 +32,9 @@ def finite_ratings(documents):
 
 def ranked_hits(source_dir, kind):
     """Each request with all its (document, score), best first."""
-    analyzer, documents = PlainAnalyzer(source_dir), {d["id"]: d for d in load(source_dir, "movie_index")}
-    fields = [
-        {film: bag for film, document in documents.items() if (bag := Counter(analyzer.terms(document[field])))}
-        for field in ("title", "description")
-    ]
+    ranking, documents = PlainRanking(source_dir), {d["id"]: d for d in load(source_dir, "movie_index")}
     for request in requests_of(source_dir, kind):
-        scores = Counter()
-        for bags in filter(None, fields):
-            mean_length = fmean(bag.total() for bag in bags.values())
-            for term in set(analyzer.terms(request["query_text"])):
-                having = {film: bag for film, bag in bags.items() if term in bag}
-                idf = math.log(1 + (len(bags) - len(having) + 0.5) / (len(having) + 0.5))
-                for film, bag in having.items():
-                    norm = 1.2 * (0.25 + 0.75 * bag.total() / mean_length)
-                    scores[film] += idf * 2.2 * bag[term] / (bag[term] + norm)
-        best_first = sorted(scores.items(), key=lambda hit: (-round(hit[1], 6), hit[0]))
-        yield request, [(documents[film], score) for film, score in best_first]
+        yield request, [(documents[film], score) for film, score in ranking.hits(request["query_text"])]
 
 
 def passes_filters(request, document):
@@ -138,6 +124,17 @@ def test_nested_person_filter(spark, source_dir):
     assert_same_rows(search.nested_person_filter(spark, source_dir), expected)
 
 
+def test_long_position_lists_are_intersected_whole(spark, tmp_path):
+    actors = [{"id": "p", "name": name} for name in ["Ann Lee", "Ann Ray", "Bo Lee"] * 40]
+    source = write_tables(
+        tmp_path,
+        movie_index=[{"id": "f", "description": "la la di " * 5000, "actors": actors}],
+        search_requests=[(1, "phrase", "la di la la"), (2, "name", "lee ann", "actor")],
+    )
+    assert_same_rows(search.phrase_search(spark, source), [(1, "f", "description", 4999)])
+    assert_same_rows(search.nested_person_filter(spark, source), [(2, "f", 40)])
+
+
 def test_title_suggest(spark, source_dir):
     titles, expected = defaultdict(list), []
     for document in load(source_dir, "movie_index"):
@@ -170,7 +167,8 @@ def test_a_stored_index_gives_the_same_answers(spark, awkward_dir, out):
     with pytest.raises(FileNotFoundError):
         search.text_search(spark, awkward_dir, f"{out}/text_index")
     term_postings(spark, awkward_dir, out)
-    for job in (search.text_search, search.filtered_search, search.search_facets, search.search_by_name):
+    positional = (search.phrase_search, search.nested_person_filter)
+    for job in (search.text_search, search.filtered_search, search.search_facets, search.search_by_name, *positional):
         assert_same_rows(job(spark, awkward_dir, f"{out}/text_index"), job(spark, awkward_dir))
 
 
