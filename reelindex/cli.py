@@ -1,4 +1,4 @@
-"""The command line: single jobs, the polling service and the endless streams."""
+"""The command line: single jobs, the services that keep an index current, and the endless streams."""
 
 import argparse
 import inspect
@@ -12,26 +12,38 @@ from pyspark.sql import SparkSession
 
 from reelindex.plans.registry import all_jobs
 from reelindex.plans.search import saved_searches
+from reelindex.reconcile import Reconciler
 from reelindex.runtime import build_session
 from reelindex.sinks.bulk_endpoint import BulkLoader, HttpTransport, ResendingLoader
 from reelindex.sources.catalogue import Catalogue
 from reelindex.sources.database import Database
+from reelindex.sources.marks import read_marks
 from reelindex.sources.tables import read_analyzer, read_table
+from reelindex.streaming.follower import CatalogueFollower
 from reelindex.streaming.indexing import DocumentIngest, LiveIndex, SearchAlerts
 from reelindex.streaming.job import TRIGGER_PERIOD, StreamJob
 from reelindex.streaming.monitoring import ChangeRates, EditBursts, IndexLag, RebuildQueue
+from reelindex.streaming.repeats import RepeatFilter
 from reelindex.streaming.replay import file_stream
 from reelindex.sync import PAUSE, IndexSync, Publisher, first_marks, repeat
 
 # JDBC properties that are read from the environment, to keep them out of process listings.
 LOGIN_VARIABLES = {"user": "REELINDEX_DB_USER", "password": "REELINDEX_DB_PASSWORD"}
-_SELF_CONTAINED_STREAMS = {"ingest": DocumentIngest, "rates": ChangeRates, "bursts": EditBursts, "lag": IndexLag}
+_SELF_CONTAINED_STREAMS = {
+    "ingest": DocumentIngest,
+    "rates": ChangeRates,
+    "bursts": EditBursts,
+    "lag": IndexLag,
+    "repeats": RepeatFilter,
+}
 STREAMS = ("index", "queue", "alerts", *_SELF_CONTAINED_STREAMS)
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
-    options = {"output_dir": args.output, "text_index_dir": args.text_index}
+    options = {"output_dir": args.output, "text_index_dir": args.text_index, "filter_index_dir": args.filter_index}
+    if args.add_fields:
+        options["added_fields"] = args.add_fields
     if args.output:
         options |= {"index_dir": f"{args.output}/index", "state_dir": f"{args.output}/state"}
     if args.endpoint:
@@ -54,13 +66,28 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     return Database(spark, args.jdbc_url, login, slices=args.slices)
 
 
-def _run_sync(spark: SparkSession, args: argparse.Namespace) -> None:
-    def with_catalogue(action: Callable[[Catalogue], object]) -> None:
-        if args.jdbc_url:
-            _database(spark, args).with_catalogue(action)
-        else:
-            action(Catalogue.from_parquet(spark, args.source, verify=True))
+def _with_catalogue(spark: SparkSession, args: argparse.Namespace, action: Callable[[Catalogue], object]) -> None:
+    if args.jdbc_url:
+        _database(spark, args).with_catalogue(action)
+    else:
+        action(Catalogue.from_parquet(spark, args.source, verify=True))
+
+
+def _run_follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    source = _database(spark, args) if args.jdbc_url else args.source
+    follower = CatalogueFollower(spark, args.output, source, _publisher(args.endpoint, args.output))
+    if args.seed_from:
+        follower.seed(read_table(spark, args.seed_from, "movie_index"))
+        follower.start_from(read_marks(spark, args.seed_from))
+    follower.follow(None if args.drain else args.every)
+
+
+def _run_reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    _with_catalogue(spark, args, Reconciler(spark, args.index, args.state).run)
 
+
+def _run_sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    with_catalogue = partial(_with_catalogue, spark, args)
     sync = IndexSync(spark, args.index, args.state, _publisher(args.endpoint, args.state), args.look_back)
     if args.full_load:
         with_catalogue(sync.full_load)
@@ -74,7 +101,8 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     match args.stream:
         case "index":
             source = _database(spark, args) if args.jdbc_url else open_catalogue
-            return LiveIndex(spark, args.output, source, _publisher(args.endpoint, args.output))
+            publish = _publisher(args.endpoint, args.output)
+            return LiveIndex(spark, args.output, source, publish, skip_repeats=args.skip_repeats)
         case "queue":
             return RebuildQueue(spark, args.output, open_catalogue)
         case "alerts":
@@ -104,20 +132,27 @@ def _parser() -> argparse.ArgumentParser:
     database_help = f"the live database; log in by {' and '.join(LOGIN_VARIABLES.values())}"
     slices_help = "parallel reads per database table"
 
+    def catalogue_command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary)
+        origin = command.add_mutually_exclusive_group(required=True)
+        origin.add_argument("--source", help=source_help)
+        origin.add_argument("--jdbc-url", help=database_help)
+        command.add_argument("--slices", type=int, default=Database.slices, help=slices_help)
+        command.set_defaults(action=action)
+        return command
+
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--source", required=True, help=source_help)
     run.add_argument("--output", help="folder for the tables that the job writes")
     run.add_argument("--text-index", help="for searches: folder of an inverted index that term_postings wrote")
+    run.add_argument("--filter-index", help="for filters: folder of the tables that filter_index wrote")
+    run.add_argument("--add-fields", help="for migrate_index_schema: names and types, such as 'year int, tags string'")
     run.add_argument("--endpoint", help="for bulk_load: base URL of the search engine; without it, a dry run")
     run.add_argument("--result", help="new folder for the result; without it the first rows are shown")
     run.set_defaults(action=_run_job)
 
-    sync = commands.add_parser("sync", help="poll the catalogue and keep an index current")
-    origin = sync.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--source", help=source_help)
-    origin.add_argument("--jdbc-url", help=database_help)
-    sync.add_argument("--slices", type=int, default=Database.slices, help=slices_help)
+    sync = catalogue_command("sync", _run_sync, "poll the catalogue and keep an index current")
     sync.add_argument("--index", required=True, help="folder of the document table")
     sync.add_argument("--state", required=True, help="folder of the marks")
     sync.add_argument("--endpoint", help="base URL of a search engine that is also sent the documents")
@@ -125,7 +160,17 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--cycles", type=int, help="stop after this many; by default never")
     sync.add_argument("--pause", type=_seconds, default=PAUSE, help="seconds between cycles (default 30)")
     sync.add_argument("--look-back", type=_seconds, default=timedelta(0), help="seconds to reread before a mark")
-    sync.set_defaults(action=_run_sync)
+
+    follow = catalogue_command("follow", _run_follow, "stream the catalogue's own edits into an index")
+    follow.add_argument("--output", required=True, help="folder of the index, its cursors and the checkpoint")
+    follow.add_argument("--seed-from", help="folder with the movie_index and sync_marks to start from")
+    follow.add_argument("--every", type=_seconds, default=TRIGGER_PERIOD, help="seconds per batch (default 30)")
+    follow.add_argument("--endpoint", help="base URL of a search engine that is also sent the documents")
+    follow.add_argument("--drain", action="store_true", help="stop once the present edits are done")
+
+    reconcile = catalogue_command("reconcile", _run_reconcile, "repair an index after deletions and link edits")
+    reconcile.add_argument("--index", required=True, help="folder of the document table")
+    reconcile.add_argument("--state", required=True, help="folder for each run's repairs and report")
 
     stream = commands.add_parser("stream", help="run a streaming job on arriving Parquet files")
     stream.add_argument("stream", choices=STREAMS)
@@ -137,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", type=_seconds, default=TRIGGER_PERIOD, help="seconds per batch (default 30)")
     stream.add_argument("--seed", action="store_true", help="index, ingest: start from the source's movie_index")
     stream.add_argument("--endpoint", help="index: base URL of a search engine that is also sent the documents")
+    stream.add_argument("--skip-repeats", action="store_true", help="index: ignore notices resent within an hour")
     stream.add_argument("--drain", action="store_true", help="stop when the present files are done")
     stream.set_defaults(action=_run_stream)
     return parser
@@ -146,7 +192,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "stream":
-        for option, streams in (("seed", ("index", "ingest")), ("endpoint", ("index",)), ("jdbc_url", ("index",))):
+        limited = dict.fromkeys(["endpoint", "jdbc_url", "skip_repeats"], ("index",)) | {"seed": ("index", "ingest")}
+        for option, streams in limited.items():
             if getattr(args, option) and args.stream not in streams:
                 parser.error(f"--{option.replace('_', '-')} doesn't apply to the {args.stream} stream")
         reads_tables = args.seed or not (args.jdbc_url or args.stream in _SELF_CONTAINED_STREAMS)

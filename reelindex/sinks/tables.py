@@ -20,8 +20,9 @@ class BatchLog:
         self.spark, self.path, self.schema = spark, path, schema
         Folder(spark, path).make(".")
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        write_table(strictly(rows, self.schema, self.path), f"{self.path}/batch_id={batch_id}")
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch and return it as stored."""
+        return write_table(strictly(rows, self.schema, self.path), f"{self.path}/batch_id={batch_id}")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
