@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelindex.llm.arrays import as_lists, covered_by, group_sums, merge_spans, owners_of
@@ -13,10 +13,14 @@ from reelindex.runtime import spread
 SPANS = "array<struct<start: long, stop: long>>"
 
 
-def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add to each document the list of its ``spans`` (doc_id, start, stop), which its length bounds."""
-    listed = spans.dropna().groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    return spread(documents).join(store(listed), "doc_id", "left")
+def with_spans(documents: DataFrame, spans: DataFrame, **lists: Column) -> DataFrame:
+    """Add to each document the list of its ``spans`` (doc_id, start, stop), which its length bounds.
+
+    With ``lists``, each of these names gets the spans that meet its condition.
+    """
+    span, conditions = F.struct("start", "stop"), lists or {"spans": F.lit(True)}
+    collected = [F.collect_set(F.when(condition, span)).alias(name) for name, condition in conditions.items()]
+    return spread(documents).join(store(spans.dropna().groupBy("doc_id").agg(*collected)), "doc_id", "left")
 
 
 class Cuts:

@@ -4,9 +4,12 @@ This is the exact-substring rule of Lee et al., "Deduplicating Training Data Mak
 The index in ``suffix_index`` tells which suffixes share their head with another. Here those matches are extended in
 both directions, byte by byte, to the windows that really are repeated.
 
-The unit of that work is a *piece*: the ``context`` bytes from ``start`` on in a document, which hold all windows
-that elected one suffix. That suffix begins ``lead`` bytes into the context. Equal windows have their suffix equally
-far in, so pieces are compared with their suffixes aligned.
+One index serves two lengths. *Short* windows are as long as the matches that it finds, and count if another document
+has them. *Long* windows count if they start anywhere else, and are found through the short ones that they begin with.
+
+The unit of that work is a *piece*: the ``context`` bytes from ``start`` on in a document, whose first ``n_short`` and
+``n_long`` positions start the windows that elected one suffix. That suffix begins ``lead`` bytes into the context.
+Equal windows have their suffix equally far in, so pieces are compared with their suffixes aligned.
 """
 
 import math
@@ -24,7 +27,7 @@ from pyspark.sql.types import StructType
 from reelindex.llm.arrays import as_binary, is_repeated, offsets_of, owners_of
 from reelindex.llm.corpus import id_and_text, store, text_bytes
 from reelindex.llm.spans import SPANS, Cuts, with_spans
-from reelindex.llm.suffix_index import Sampling, SuffixIndex
+from reelindex.llm.suffix_index import Sampling, SuffixIndex, sampled_suffixes
 from reelindex.llm.tasks import (
     BATCH_BYTES,
     Columns,
@@ -39,14 +42,16 @@ from reelindex.llm.texts import Texts
 from reelindex.operators.ordering import union_all
 from reelindex.runtime import job_dir, spread
 
+MIN_REMOVED = 400
 # More pieces than this around the same bytes are a crowd, which is split before it goes to a task.
 MAX_GROUP = 512
 TEXT_BYTES_PER_SHARD = 256 * 2**20
 _SPLIT_FACTOR = 8
-_PIECE = "doc_id long, start int, lead int, context binary"
+_PIECE = "doc_id long, start int, lead int, n_short int, n_long int, context binary"
+_SPAN = "doc_id long, start int, stop int, is_long boolean"
 
 
-def _pieces(documents: DataFrame, matches: DataFrame, sampling: Sampling) -> DataFrame:
+def _pieces(documents: DataFrame, matches: DataFrame, sampling: Sampling, min_removed: int) -> DataFrame:
     """The piece of each matched suffix."""
     schema = to_arrow_schema(StructType.fromDDL(_PIECE))
 
@@ -55,48 +60,73 @@ def _pieces(documents: DataFrame, matches: DataFrame, sampling: Sampling) -> Dat
             texts, text = Texts.of(batch["text"]), owners_of(pc.list_value_length(batch["places"]).to_numpy())
             anchor, first, last = (field.to_numpy() for field in batch["places"].flatten().flatten())
             ids, starts = batch["doc_id"].to_numpy()[text], texts.offsets[text] + first
-            sizes = last - first + sampling.min_match
+            n_short, room = last - first + 1, texts.offsets[text + 1] - starts
+            n_long = np.clip(room - min_removed + 1, 0, n_short)
+            sizes = np.maximum(n_short - 1 + sampling.min_match, (n_long - 1 + min_removed) * (n_long > 0))
             # Where different texts have one id, a place may lie beyond the end of some of them.
-            fits = starts + sizes <= texts.offsets[text + 1]
-            ids, starts, sizes, first, anchor = (column[fits] for column in (ids, starts, sizes, first, anchor))
-            for part in portions(sizes, BATCH_BYTES):
-                contexts = texts.slices(starts[part], starts[part] + sizes[part])
-                yield to_batch([ids[part], first[part], anchor[part] - first[part], contexts], schema)
+            fitting = np.flatnonzero(sizes <= room)
+            for part in (fitting[portion] for portion in portions(sizes[fitting], BATCH_BYTES)):
+                columns = [column[part] for column in (ids, first, anchor - first, n_short, n_long)]
+                yield to_batch([*columns, texts.slices(starts[part], starts[part] + sizes[part])], schema)
 
     places = F.sort_array(F.collect_set(F.struct("anchor", "first_window", "last_window"))).alias("places")
     return store(documents.join(matches.groupBy("doc_id").agg(places), "doc_id").mapInArrow(cut_pieces, _PIECE))
 
 
-def _group(width: int, sampling: Sampling) -> Column:
+def _window_length(sampling: Sampling, min_removed: int) -> Column:
+    """The length of a piece's windows; that of the short ones if it has both."""
+    return F.when(F.col("n_short") > 0, sampling.min_match).otherwise(min_removed)
+
+
+def _group(width: int, sampling: Sampling, min_removed: int) -> Column:
     """A key that pieces with an equal window share: a hash of the bytes that lie in every window of their cell.
 
     A cell is a range of ``width`` leads, and a piece lies within one. The narrower the cell, the more bytes there
     are, from the head alone to the whole window.
     """
-    least = F.col("lead") - F.col("lead") % width
+    least, length = F.col("lead") - F.col("lead") % width, _window_length(sampling, min_removed)
     greatest = F.least(least + width - 1, F.lit(sampling.max_lead))
-    return F.xxhash64(least, F.substring("context", F.col("lead") - least + 1, sampling.min_match - greatest + least))
+    return F.xxhash64(least, F.substring("context", F.col("lead") - least + 1, length - greatest + least))
 
 
-def _split(pieces: DataFrame, width: int, sampling: Sampling) -> DataFrame:
-    """Cut pieces so that each lies within one cell of ``width`` leads."""
-    last_lead = F.col("lead") - F.length("context") + sampling.min_match
-    cells = pieces.withColumn("cell", F.explode(F.sequence(last_lead - last_lead % width, "lead", F.lit(width))))
+def _split(pieces: DataFrame, width: int, sampling: Sampling, min_removed: int) -> DataFrame:
+    """Cut pieces so that each has windows of one length, and lies within one cell of ``width`` leads."""
+    by_length = pieces.select("*", F.posexplode(F.array("n_short", "n_long")).alias("kind", "windows"))
+    is_long, last_lead = F.col("kind") == 1, F.col("lead") - F.col("windows") + 1
+    cell = F.explode(F.sequence(last_lead - last_lead % width, "lead", F.lit(width)))
+    cells = by_length.where(F.col("windows") > 0).withColumn("cell", cell)
     lead = F.least("lead", F.col("cell") + width - 1)
-    skipped, size = F.col("lead") - lead, lead - F.greatest(last_lead, "cell") + sampling.min_match
-    narrower = cells.select("doc_id", F.col("start") + skipped, lead, F.substring("context", skipped + 1, size))
-    return narrower.toDF(*pieces.columns)
+    skipped, windows = F.col("lead") - lead, lead - F.greatest(last_lead, "cell") + 1
+    length = F.when(is_long, min_removed).otherwise(sampling.min_match)
+    counts = [F.when(is_own, windows).otherwise(0) for is_own in (~is_long, is_long)]
+    context = F.substring("context", skipped + 1, windows - 1 + length)
+    return cells.select("doc_id", F.col("start") + skipped, lead, *counts, context).toDF(*pieces.columns)
 
 
-def _spans_except(pieces: DataFrame, unique: DataFrame) -> DataFrame:
-    """The spans of the pieces that aren't ``unique``. They are joined by place, as many may have the same bytes."""
-    stop, content = F.col("start") + F.length("context"), F.xxhash64("lead", "context")
-    place = ["doc_id", "start", stop.alias("stop"), content.alias("content")]
-    copies = pieces.select(place).join(unique.select(place), ["doc_id", "start", "content"], "left_anti")
-    return copies.drop("content")
+def _are_copies() -> Column:
+    """An aggregate over pieces with windows of one length: whether those that they have in common count."""
+    has_stand_in = F.count("doc_id") < F.count("*")
+    return (F.count("*") > 1) & ((F.max("n_long") > 0) | has_stand_in | (F.min("doc_id") != F.max("doc_id")))
 
 
-def _thin_out(pieces: DataFrame, sampling: Sampling, max_group: int) -> tuple[DataFrame, list[DataFrame]]:
+def _settle(crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spans of the pieces that have a copy, and what is left: the others, and a stand-in without id for the copies.
+
+    Pieces find their verdict by document, as any number of documents may have the same bytes.
+    """
+    shape = ["lead", "n_short", "n_long", "context"]
+    content, stop = F.xxhash64(*shape).alias("content"), (F.col("start") + F.length("context")).alias("stop")
+    variants = store(crowded.groupBy(content, *shape).agg(F.when(~_are_copies(), F.min("doc_id")).alias("doc_id")))
+    places = store(crowded.select("doc_id", "start", stop, (F.col("n_long") > 0).alias("is_long"), content))
+    unique, stand_ins = variants.dropna(subset="doc_id"), variants.where(F.isnull("doc_id"))
+    spans = places.join(unique.select("doc_id", "content"), ["doc_id", "content"], "left_anti").drop("content")
+    left = [places.join(unique, ["doc_id", "content"]), stand_ins.withColumn("start", F.lit(0))]
+    return spans, union_all(pieces.select(*crowded.columns) for pieces in left)
+
+
+def _thin_out(
+    pieces: DataFrame, sampling: Sampling, min_removed: int, max_group: int
+) -> tuple[DataFrame, list[DataFrame]]:
     """Pieces with a ``group`` of bounded size, and the spans that were settled on the way there.
 
     In a crowd, identical pieces are repeated as a whole, and one stands in for them from then on. The rest is cut
@@ -105,19 +135,17 @@ def _thin_out(pieces: DataFrame, sampling: Sampling, max_group: int) -> tuple[Da
     grouped, settled = [], []
     width = _SPLIT_FACTOR ** math.ceil(math.log(sampling.max_lead + 1.5, _SPLIT_FACTOR))
     while width:
-        keyed = pieces.withColumn("group", _group(width, sampling))
-        crowds = store(keyed.groupBy("group").count().where(F.col("count") > max_group).select("group"))
+        keyed = pieces.withColumn("group", _group(width, sampling, min_removed))
+        groups = keyed.groupBy("group").agg(F.count("*").alias("size"), _are_copies().alias("may_count"))
+        crowds = store(groups.where(F.col("size") > max_group))
         grouped.append(keyed.join(crowds, "group", "left_anti"))
-        if crowds.isEmpty():
+        if crowds.where("may_count").isEmpty():
             break
-        crowded = store(keyed.join(crowds, "group", "left_semi"))
-        variants = crowded.groupBy("lead", "context").agg(F.count("*"), F.min("doc_id"), F.min("start"))
-        variants = store(variants.toDF("lead", "context", "copies", "doc_id", "start"))
-        settled.append(_spans_except(crowded, variants.where(F.col("copies") == 1)))
-
+        crowded = keyed.join(crowds.where("may_count"), "group", "left_semi").drop("group")
+        spans, left = _settle(_split(store(crowded), width, sampling, min_removed))
+        settled.append(spans)
         width //= _SPLIT_FACTOR
-        owner = F.when(F.col("copies") == 1, F.col("doc_id")).alias("doc_id")
-        pieces = _split(variants.select(owner, "start", "lead", "context"), max(width, 1), sampling)
+        pieces = _split(store(left), max(width, 1), sampling, min_removed)
     return union_all(grouped), settled
 
 
@@ -136,59 +164,83 @@ class _SortedStrings:
         return offsets_of(self._common < depth)[self._rank[strings]]
 
 
-def _extend(bucket: pa.Table, sampling: Sampling) -> Columns:
-    """The span that the repeated windows of each piece cover. It is one run, since all its windows overlap."""
-    contexts, lead = Texts.of(bucket["context"].combine_chunks()), bucket["lead"].to_numpy()
-    last_lead = lead - np.diff(contexts.offsets) + sampling.min_match
-    # Both strings run on past the piece. No window of the piece reaches those bytes, so they decide nothing.
-    strings = sliding_window_view(np.pad(contexts.data, sampling.min_match), sampling.min_match)
-    anchors = contexts.offsets[:-1] + lead
-    before, after = _SortedStrings(strings[anchors, ::-1]), _SortedStrings(strings[anchors + sampling.min_match])
+def _in_several(classes: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Which elements have a class that occurs in more than one document."""
+    _, first, inverse = np.unique(classes, return_index=True, return_inverse=True)
+    return np.bincount(inverse, documents != documents[first][inverse])[inverse] > 0
 
-    greatest, least = np.full(len(lead), -1), np.full(len(lead), sampling.max_lead)
-    for depth in range(sampling.max_lead + 1):
-        present = np.flatnonzero((last_lead <= depth) & (depth <= lead))
-        windows = before.classes(present, depth) * len(lead) + after.classes(present, sampling.min_match - depth)
-        repeated = present[is_repeated(windows)]
-        greatest[repeated], least[repeated] = depth, np.minimum(least[repeated], depth)
 
-    found, anchor = greatest >= 0, bucket["start"].to_numpy() + lead
-    spans = [anchor - greatest, anchor - least + sampling.min_match]
-    return [bucket["doc_id"].combine_chunks().filter(found), *(column[found] for column in spans)]
+def _extend(bucket: pa.Table, sampling: Sampling, min_removed: int) -> Columns:
+    """The spans that the counting windows of each piece cover. Those of one length overlap, so they form one run."""
+    contexts, lead = Texts.of(bucket["context"].combine_chunks()), bucket["lead"].to_numpy()
+    ids, anchor = bucket["doc_id"].combine_chunks(), bucket["start"].to_numpy() + lead
+    documents = ids.dictionary_encode().indices.fill_null(-1).to_numpy()
+    # Both strings run on past the piece. No window of the piece reaches those bytes, so they decide nothing.
+    strings = sliding_window_view(np.pad(contexts.data, min_removed), min_removed)
+    suffixes = contexts.offsets[:-1] + lead
+    before = _SortedStrings(strings[suffixes, : -sampling.max_lead - 2 : -1])
+    after = _SortedStrings(strings[suffixes + min_removed])
+
+    def spans(length: int, counts: np.ndarray, is_long: bool) -> np.ndarray:
+        greatest, least = np.full(len(lead), -1), np.full(len(lead), sampling.max_lead)
+        for depth in range(sampling.max_lead + 1):
+            present = np.flatnonzero((lead - counts < depth) & (depth <= lead))
+            windows = before.classes(present, depth) * len(lead) + after.classes(present, length - depth)
+            counting = present[is_repeated(windows) if is_long else _in_several(windows, documents[present])]
+            greatest[counting], least[counting] = depth, np.minimum(least[counting], depth)
+        columns = [np.arange(len(lead)), anchor - greatest, anchor - least + length, np.full(len(lead), is_long)]
+        return np.stack(columns)[:, greatest >= 0]
+
+    short = spans(sampling.min_match, bucket["n_short"].to_numpy(), is_long=False)
+    long = spans(min_removed, bucket["n_long"].to_numpy(), is_long=True)
+    piece, starts, stops, is_long = np.ascontiguousarray(np.hstack([short, long]))
+    return [ids.take(piece), starts, stops, is_long > 0]
 
 
 def remove_matches(
-    documents: DataFrame, matches: DataFrame, sampling: Sampling, max_group: int = MAX_GROUP
+    documents: DataFrame,
+    matches: DataFrame,
+    sampling: Sampling,
+    min_removed: int = MIN_REMOVED,
+    max_group: int = MAX_GROUP,
 ) -> DataFrame:
     """The result of ``remove_repeats`` from all that ``SuffixIndex.add`` returned for the batches of ``documents``."""
+    if min_removed < sampling.min_match:
+        raise ValueError(f"the index finds no match under {sampling.min_match} bytes")
 
     def extend_matches(bucket: pa.Table) -> Columns:
-        return _extend(bucket, sampling)
+        return _extend(bucket, sampling, min_removed)
 
     def cut_bytes(texts: Texts, batch: pa.RecordBatch) -> Columns:
-        cuts, sizes = Cuts(batch["spans"], texts.offsets), np.diff(texts.offsets)
+        cuts, sizes = Cuts(batch["repeats"], texts.offsets), np.diff(texts.offsets)
         kept = as_binary(texts.data[: texts.offsets[-1]][~cuts.removed], offsets_of(sizes - cuts.counts))
-        return [sizes, cuts.counts, cuts.spans, kept]
+        return [sizes, cuts.counts, cuts.spans, kept, Cuts(batch["shared"], texts.offsets).counts]
 
-    documents = id_and_text(documents)
-    context_bytes = F.sum(F.col("last_window") - F.col("first_window") + sampling.min_match)
+    documents, is_long = id_and_text(documents), F.col("is_long")
+    context_bytes = F.sum(F.col("last_window") - F.col("first_window") + min_removed)
     buckets = bucket_count(documents.sparkSession, matches.agg(context_bytes).first()[0] or 0)
-    grouped, settled = _thin_out(_pieces(documents, matches, sampling), sampling, max_group)
+    grouped, settled = _thin_out(_pieces(documents, matches, sampling, min_removed), sampling, min_removed, max_group)
     dealt = grouped.withColumn("bucket", F.pmod("group", F.lit(buckets)).cast("int")).drop("group")
-    spans = union_all([map_buckets(dealt, buckets, extend_matches, "doc_id long, start int, stop int"), *settled])
-    returns = f"n_bytes long, n_removed long, spans {SPANS}, kept binary"
-    return map_texts(with_spans(documents, spans), cut_bytes, returns, keep=["doc_id"])
+    spans = union_all([store(map_buckets(dealt, buckets, extend_matches, _SPAN)), *settled])
+    returns = f"n_bytes long, n_removed long, spans {SPANS}, kept binary, n_shared_bytes long"
+    marked = with_spans(documents, spans, repeats=is_long, shared=~is_long)
+    return map_texts(marked, cut_bytes, returns, keep=["doc_id"])
 
 
 def remove_repeats(
-    documents: DataFrame, sampling: Sampling | None = None, batches: int = 4, max_group: int = MAX_GROUP
+    documents: DataFrame,
+    sampling: Sampling | None = None,
+    min_removed: int = MIN_REMOVED,
+    batches: int = 4,
+    max_group: int = MAX_GROUP,
 ) -> DataFrame:
-    """Per input row: doc_id, n_bytes, n_removed, the removed ``spans`` (start, stop) and the ``kept`` bytes.
+    """Per input row: doc_id, n_bytes, n_removed, the removed ``spans`` (start, stop), ``kept`` and n_shared_bytes.
 
-    Texts are UTF-8 bytes. A byte goes if it lies in a string of ``min_match`` bytes, 400 by default, that also
-    starts at another place in any document, its own included. All occurrences go, so there are no ties. Cuts can
-    fall inside a character, which is why ``kept`` is binary. The documents enter a new index in ``batches`` parts,
-    whose number doesn't affect the result.
+    Texts are UTF-8 bytes. A byte goes if it lies in a string of ``min_removed`` bytes that also starts at another
+    place in any document, its own included. All occurrences go, so there are no ties. Cuts can fall inside a
+    character, which is why ``kept`` is binary. ``n_shared_bytes`` counts the bytes, removed or not, in strings of
+    ``sampling.min_match`` bytes that a document with another id has. The documents enter a new index in ``batches``
+    parts, whose number doesn't affect the result.
 
     A null text is empty. Long texts are used whole. A repeated row is a copy like any other. Different texts under
     one id lose the spans found in any of them. A row with a null id is neither indexed nor changed. An empty table
@@ -198,6 +250,7 @@ def remove_repeats(
     shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes(documents) / TEXT_BYTES_PER_SHARD))
     shards = min(shards, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     index = SuffixIndex(spark, job_dir(spark, None), shards, sampling)
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    matches = [index.add(spread(documents.where(part == number))) for number in range(batches)]
-    return remove_matches(documents, union_all(matches), index.sampling, max_group)
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    suffixes = store(sampled_suffixes(spread(documents), index.sampling).withColumn("batch", batch), ["batch"])
+    matches = [index.add_suffixes(suffixes.where(F.col("batch") == number)) for number in range(batches)]
+    return remove_matches(documents, union_all(matches), index.sampling, min_removed, max_group)

@@ -40,8 +40,8 @@ _LOW_BITS = np.uint64(2**32 - 1)
 class Sampling:
     """Matches of ``min_match`` bytes are sought among suffixes that are sorted to a depth of ``head_bytes``."""
 
-    min_match: int = 400
-    head_bytes: int = 64
+    min_match: int = 256
+    head_bytes: int = 32
 
     def __post_init__(self):
         if not 8 <= self.head_bytes <= self.min_match:
@@ -127,7 +127,10 @@ class SuffixIndex:
 
         Suffixes that an earlier batch returned may be left out.
         """
-        suffixes = store(sampled_suffixes(documents, self.sampling))
+        return self.add_suffixes(store(sampled_suffixes(documents, self.sampling)))
+
+    def add_suffixes(self, suffixes: DataFrame) -> DataFrame:
+        """Like ``add``, from a stored table of the batch's ``sampled_suffixes``."""
         location = [F.min(name).alias(name) for name in LOCATION]
         newest = self._write(suffixes.groupBy("head").agg(F.count("*").alias("occurrences"), *location), batches=1)
 

@@ -16,27 +16,31 @@ from tests.support.tables import assert_same_rows
 def test_removed_bytes_match_counting_every_window(spark):
     long, short, halves = prose(60, 99, "abcdefg")[:400], prose(61, 99, "abcdefg")[:399], prose(62, 99, "abcdefg")
     borderline = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", halves[:300], halves[300:], halves]
-    rows = odd_documents() + list(enumerate(borderline, 100))
-    expected = plain.without_repeats(rows, 400)
+    borrowed = [f"{mark}{prose(size, 99, 'abcdefg')[:size]}{mark}" for size in (255, 256) for mark in "<>"]
+    rows = odd_documents() + list(enumerate([*borrowed, prose(63, 60) * 2, *borderline], 100))
+    expected = plain.without_repeats(rows, 400, 256)
+    assert [row[-1] for row in expected[-12:-3]] == [0, 0, 256, 256, 0, 400, 400, 399, 399]
     assert [row[2] for row in expected[-7:]] == [400, 400, 0, 0, 0, 0, 0]
     assert_same_rows(remove_repeats(frame(spark, rows)), expected)
 
 
-@pytest.mark.parametrize("max_group", [2, 10_000])
-def test_crowds_of_partial_matches_are_resolved_exactly(spark, max_group):
+@pytest.mark.parametrize(("max_group", "min_match"), [(2, 22), (10_000, 22), (10_000, 30)])
+def test_crowds_of_partial_matches_are_resolved_exactly(spark, max_group, min_match):
     rng = random.Random(0)
     phrases = ["".join(rng.choices("ab\x00", k=rng.randint(3, 14))) for _ in range(7)]
     rows = [(number, "".join(rng.choices(phrases, k=rng.randint(1, 9)))) for number in range(150)]
-    found = remove_repeats(frame(spark, rows), Sampling(min_match=30, head_bytes=8), batches=1, max_group=max_group)
-    assert_same_rows(found, plain.without_repeats(rows, 30))
+    rows += [(200, "xyz" * 60), (201, "0123456789" * 20), (202, "0123456789" * 2 + "0123")]
+    found = remove_repeats(frame(spark, rows), Sampling(min_match, head_bytes=8), 30, batches=1, max_group=max_group)
+    assert_same_rows(found, plain.without_repeats(rows, 30, min_match))
 
 
 def test_the_copies_of_one_passage_are_settled_in_many_tasks(spark, many_blocks, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     context = F.when(F.col("id") > 0, b"a" * 30).otherwise(b"a" * 29 + b"b")
-    pieces = spark.range(700).select("id", F.lit(0), F.lit(0), context).toDF("doc_id", "start", "lead", "context")
-    _, [settled] = _thin_out(pieces, Sampling(min_match=30, head_bytes=8), max_group=2)
-    assert_same_rows(settled, [(number, 0, 30) for number in range(1, 700)])
+    pieces = spark.range(700).select("id", F.lit(0), F.lit(0), F.lit(0), F.lit(1), context)
+    pieces = pieces.toDF("doc_id", "start", "lead", "n_short", "n_long", "context")
+    _, [settled] = _thin_out(pieces, Sampling(min_match=30, head_bytes=8), min_removed=30, max_group=2)
+    assert_same_rows(settled, [(number, 0, 30, True) for number in range(1, 700)])
     assert max(row["count"] for row in settled.groupBy(F.spark_partition_id()).count().collect()) < 200
 
 
@@ -50,7 +54,8 @@ def test_levels_merge_like_a_binary_counter_and_survive_reopening(spark, out):
     assert sizes == [[1], [2], [2, 1], [4], [4, 1], [4, 2]]
     assert [{row.doc_id for row in found.collect()} for found in matches] == [set()] * 4 + [{0, 4}, {1, 5}]
     rows = sum(batches, [])
-    assert_same_rows(remove_matches(frame(spark, rows), union_all(matches), sampling), plain.without_repeats(rows, 60))
+    found = remove_matches(frame(spark, rows), union_all(matches), sampling, min_removed=60)
+    assert_same_rows(found, plain.without_repeats(rows, 60, 60))
 
 
 def test_levels_are_sorted_and_scanned_without_a_shuffle(spark, out, capsys):
