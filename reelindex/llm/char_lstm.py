@@ -1,13 +1,17 @@
 """A bidirectional LSTM over characters with a conditional random field on top, in numpy.
 
-See Huang, Xu and Yu, "Bidirectional LSTM-CRF Models for Sequence Tagging" (2015). Gates are hard sigmoids, the
-candidate is a hard tanh, and the memory is shown through a softsign. Numpy computes these ten times as fast as tanh.
+See Huang, Xu and Yu, "Bidirectional LSTM-CRF Models for Sequence Tagging" (2015). The input and forget gates are
+coupled, which costs no accuracy (Greff et al., "LSTM: A Search Space Odyssey", 2017) and keeps the memory between -1
+and 1. Gates are hard sigmoids and the candidate is a hard tanh, which numpy computes ten times as fast as tanh.
 
 A batch is a matrix of symbols with one row per step and one column per sequence. Both directions take each step
 together, the second on the reversed sequences.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,14 +20,32 @@ from reelindex.llm.training import Network
 
 SYMBOLS = 256
 EMBEDDING_SIZE = 8
+# As many sequences are read side by side as leave the cells in a core's cache.
+SEQUENCES_PER_PASS = 1024
 _GATE_SLOPE = 0.25
 
 
+class _Cells(NamedTuple):
+    """Both directions after a step, as (direction, unit, sequence). ``gates`` has the three of ``cell`` in front."""
+
+    gates: np.ndarray
+    memory: np.ndarray
+    state: np.ndarray
+
+
+def _before_each_step(after: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros_like(after[:1]), after[:-1]])
+
+
+def _both_ways(values: np.ndarray) -> np.ndarray:
+    return np.stack([values, values[::-1]], axis=1)
+
+
 @dataclass(frozen=True)
 class CharLstm(Network):
     """The weights.
 
-    cell: for each direction, from (state, embedded symbol, 1) to the input, forget and output gates and the candidate
+    cell: for each direction, from (state, embedded symbol, 1) to the input gate, the output gate and the candidate
     output: for each direction, from its state to the scores of the tags
     """
 
@@ -39,73 +61,71 @@ class CharLstm(Network):
         characters = [chr(symbol) if symbol < 0x80 else "a" for symbol in range(SYMBOLS)]
         alike = [ord("0" if it.isdigit() else "a" if it.isalpha() else it) for it in characters]
         embedding = rng.normal(0, 1, (EMBEDDING_SIZE, SYMBOLS))[:, alike]
-        cell = rng.normal(0, 0.5 * (hidden + EMBEDDING_SIZE) ** -0.5, (2, 4 * hidden, hidden + EMBEDDING_SIZE + 1))
-        cell[:, hidden : 2 * hidden, -1] = np.linspace(0, 1.8, hidden)
+        cell = rng.normal(0, 0.5 * (hidden + EMBEDDING_SIZE) ** -0.5, (2, 3 * hidden, hidden + EMBEDDING_SIZE + 1))
+        cell[:, :hidden, -1] = np.linspace(1, -1.7, hidden)
         output = rng.normal(0, hidden**-0.5, (2, tags, hidden))
         return cls(*(it.astype(dtype) for it in (embedding, cell, output, np.zeros((tags, 1)), np.zeros((tags, tags)))))
 
-    def _run(self, symbols: np.ndarray, tape: list | None) -> np.ndarray:
-        """What the cells read, as (step, direction, row, sequence). The state after a step is read by the next."""
-        size, (steps, sequences) = self.output.shape[2], symbols.shape
-        inputs = np.empty((steps + 1, 2, self.cell.shape[2], sequences), self.cell.dtype)
-        embedded = self.embedding.take(symbols, axis=1).swapaxes(0, 1)
-        inputs[0, :, :size], inputs[:, :, -1] = 0, 1
-        inputs[:-1, 0, size:-1], inputs[:-1, 1, size:-1] = embedded, embedded[::-1]
-        memory = np.zeros((2, size, sequences), self.cell.dtype)
-        by_gate = self.cell.reshape(2, 4, size, -1).swapaxes(0, 1).copy()
-        by_gate[:3] *= _GATE_SLOPE
-        by_gate[:3, ..., -1] += 0.5
-        for step in range(steps):
-            gates = by_gate @ inputs[step]
-            gates[:3].clip(0, 1, out=gates[:3])
-            gates[3].clip(-1, 1, out=gates[3])
-            admit, forget, emit, candidate = gates
-            before, memory = memory, forget * memory
-            memory += admit * candidate
-            shown = memory / (1 + np.abs(memory))
-            np.multiply(emit, shown, out=inputs[step + 1, :, :size])
-            if tape is not None:
-                tape.append((gates, before, shown))
-        return inputs
-
-    def _run_back(self, tape: list, d_states: np.ndarray) -> np.ndarray:
+    def _run(self, symbols: np.ndarray) -> Iterator[_Cells]:
+        """The cells after each step. Their arrays are reused, since fresh memory would cost as much as the step."""
+        size, sequences, dtype = self.output.shape[2], symbols.shape[1], self.cell.dtype
+        by_gate = self.cell.reshape(2, 3, size, -1).swapaxes(0, 1).copy()
+        by_gate[:2] *= _GATE_SLOPE
+        by_gate[:2, ..., -1] += 0.5
+        inputs, gates = np.zeros((2, self.cell.shape[2], sequences), dtype), np.empty((3, 2, size, sequences), dtype)
+        inputs[:, -1] = 1
+        (admit, emit, candidate), sigmoids, state = gates, gates[:2], inputs[:, :size]
+        memory, change = np.zeros_like(sigmoids)
+        for ahead, back in zip(symbols, symbols[::-1], strict=True):
+            self.embedding.take(ahead, axis=1, out=inputs[0, size:-1], mode="clip")
+            self.embedding.take(back, axis=1, out=inputs[1, size:-1], mode="clip")
+            np.matmul(by_gate, inputs, out=gates)
+            sigmoids.clip(0, 1, out=sigmoids)
+            np.subtract(candidate.clip(-1, 1, out=candidate), memory, out=change)
+            memory += np.multiply(admit, change, out=change)
+            yield _Cells(gates, memory, np.multiply(emit, memory, out=state))
+
+    def _run_back(self, tape: _Cells, d_states: np.ndarray) -> np.ndarray:
         """Backpropagation through time: the gradients of all gates before clipping, in the layout of ``cell``."""
-        gates, before, shown = map(np.stack, zip(*tape, strict=True))
-        admit, forget, emit, candidate = gates.swapaxes(0, 1)
-        slopes = np.multiply((0 < gates) & (gates < 1), _GATE_SLOPE, dtype=gates.dtype)
-        slopes[:, 3] = np.abs(candidate) < 1
-        d_gates = np.ascontiguousarray((slopes * np.stack([candidate, before, shown, admit], axis=1)).swapaxes(1, 2))
-        through_memory, size = emit * (1 - np.abs(shown)) ** 2, self.output.shape[2]
-        recurrent = np.ascontiguousarray(self.cell[:, :, :size].swapaxes(1, 2))
-        stacked, d_state, d_memory = d_gates.reshape(len(tape), 2, 4 * size, -1), 0, 0
-        for step in reversed(range(len(tape))):
+        admit, emit, candidate = tape.gates.swapaxes(0, 1)
+        partners = [(admit, candidate - _before_each_step(tape.memory)), (emit, tape.memory)]
+        through_gates = [_GATE_SLOPE * partner * ((0 < gate) & (gate < 1)) for gate, partner in partners]
+        d_gates = np.concatenate([*through_gates, admit * (np.abs(candidate) < 1)], axis=2)
+        recurrent = np.ascontiguousarray(self.cell[:, :, : self.output.shape[2]].swapaxes(1, 2))
+        kept, d_state, d_memory = 1 - admit, 0, 0
+        for step in reversed(range(len(d_states))):
             d_state = d_state + d_states[step]
-            d_memory = d_memory + d_state * through_memory[step]
-            stacked[step] *= np.concatenate([d_memory, d_memory, d_state, d_memory], axis=1)
-            d_state, d_memory = recurrent @ stacked[step], d_memory * forget[step]
-        return stacked
-
-    def _scores(self, inputs: np.ndarray) -> np.ndarray:
-        states = inputs[1:, :, : self.output.shape[2]]
-        scores = self.output[0] @ states[:, 0]
-        scores += self.output[1] @ states[::-1, 1]
-        scores += self.bias
-        return scores
+            d_memory = d_memory + d_state * emit[step]
+            d_gates[step] *= np.concatenate([d_memory, d_state, d_memory], axis=1)
+            d_state, d_memory = recurrent @ d_gates[step], d_memory * kept[step]
+        return d_gates
 
     def scores(self, symbols: np.ndarray) -> np.ndarray:
         """The score of each tag at each position, as (step, tag, sequence)."""
-        return self._scores(self._run(symbols, None))
+        scores = np.full((len(symbols), len(self.bias), symbols.shape[1]), self.bias)
+        passes = math.ceil(symbols.shape[1] / SEQUENCES_PER_PASS)
+        for part, own in zip(*(np.array_split(it, passes, axis=-1) for it in (symbols, scores)), strict=True):
+            votes = np.empty((2, *own.shape[1:]), own.dtype)
+            for step, cells in enumerate(self._run(part)):
+                np.matmul(self.output, cells.state, out=votes)
+                own[step] += votes[0]
+                own[-1 - step] += votes[1]
+        return scores
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
         """The gradients of the negative log-likelihood of the sequences' ``tags``, divided by their total length."""
-        tape, size = [], self.output.shape[2]
-        inputs = self._run(symbols, tape)
-        d_scores, d_transitions = crf.likelihood_gradients(self._scores(inputs), self.transitions, tags)
-        by_direction = np.stack([d_scores, d_scores[::-1]], axis=1)
-        d_output = (by_direction @ inputs[1:, :, :size].swapaxes(2, 3)).sum(axis=0)
-        d_gates = self._run_back(tape, self.output.swapaxes(1, 2) @ by_direction)
-        d_cell = (d_gates @ inputs[:-1].swapaxes(2, 3)).sum(axis=0)
-        d_embedded = self.cell[:, :, size:-1].swapaxes(1, 2) @ d_gates
+        steps = [[array.copy() for array in cells] for cells in self._run(symbols)]
+        tape = _Cells(*map(np.stack, zip(*steps, strict=True)))
+        votes = self.output @ tape.state
+        scores = votes[:, 0] + votes[::-1, 1] + self.bias
+        d_scores, d_transitions = crf.likelihood_gradients(scores, self.transitions, tags)
+        d_output = (_both_ways(d_scores) @ tape.state.swapaxes(2, 3)).sum(axis=0)
+        d_gates = self._run_back(tape, self.output.swapaxes(1, 2) @ _both_ways(d_scores))
+
+        embedded = _both_ways(self.embedding.take(symbols, axis=1).swapaxes(0, 1))
+        inputs = np.concatenate([_before_each_step(tape.state), embedded, np.ones_like(embedded[:, :, :1])], axis=2)
+        d_cell = (d_gates @ inputs.swapaxes(2, 3)).sum(axis=0)
+        d_embedded = self.cell[:, :, -1 - EMBEDDING_SIZE : -1].swapaxes(1, 2) @ d_gates
         d_embedded = (d_embedded[:, 0] + d_embedded[::-1, 1]).swapaxes(0, 1)
         d_embedding = np.array([np.bincount(symbols.ravel(), row.ravel(), SYMBOLS) for row in d_embedded], d_cell.dtype)
         gradients = [d_embedding, d_cell, d_output, d_scores.sum(axis=(0, 2))[:, None], d_transitions]

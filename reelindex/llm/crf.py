@@ -54,19 +54,23 @@ def _may_lie_in_span(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     interval over which an upper bound of the gain is positive.
     """
     extra = (transitions - transitions[OUTSIDE, OUTSIDE]).astype(scores.dtype)
-    gains = (scores[1:] + extra[:, 1:].max(axis=0)[:, None]).max(axis=0) - scores[OUTSIDE]
-    totals = np.concatenate([[0], np.cumsum(gains, dtype=np.float64)])
-    best_interval = np.maximum.accumulate(totals[::-1])[-2::-1] - np.minimum.accumulate(totals)[:-1]
-    return best_interval + extra[1:, OUTSIDE].max() > -_TOLERANCE
+
+    def gains(tags: slice, entries: np.ndarray) -> np.ndarray:
+        best = [(row[tags] + entries[tags, None]).max(axis=0) - row[OUTSIDE] for row in scores]
+        return np.array(best).ravel("F")
+
+    totals = np.cumsum(gains(slice(1, None), extra[1:].max(axis=0)), dtype=np.float64)
+    best_opening = np.maximum.accumulate(gains(slice(1, None, 2), extra[OUTSIDE]) - totals)
+    return best_opening + np.maximum.accumulate(totals[::-1])[::-1] > -extra[1:, OUTSIDE].max() - _TOLERANCE
 
 
 def best_path(scores: np.ndarray, transitions: np.ndarray, is_gap: np.ndarray) -> np.ndarray:
-    """The best tags for one long sequence of ``scores`` (tag, position), outside before it, after it and in gaps.
+    """The best tags for one long sequence, which is outside any span before it, after it and in its gaps.
 
-    The result is exact. Viterbi's algorithm runs on all stretches that may hold a span side by side, longest first.
-    Of equally good tags the smaller wins.
+    ``scores`` is (step, tag, stride), where the strides lie end to end. The result is exact. Viterbi's algorithm runs
+    on all stretches that may hold a span side by side, longest first. Of equally good tags the smaller wins.
     """
-    transitions, tags = constrained(transitions), np.full(scores.shape[1], OUTSIDE, np.uint8)
+    transitions, tags = constrained(transitions), np.full(len(is_gap), OUTSIDE, np.uint8)
     is_open = _may_lie_in_span(scores, transitions) & ~is_gap
     borders = run_offsets(is_open)
     starts, lengths = borders[:-1][is_open[borders[:-1]]], np.diff(borders)[is_open[borders[:-1]]]
@@ -78,7 +82,8 @@ def best_path(scores: np.ndarray, transitions: np.ndarray, is_gap: np.ndarray) -
     for step, count in enumerate(unfinished):
         options = best[:count, :, None] + transitions
         pointers.append(options.argmax(axis=1).astype(np.uint8))
-        best[:count] = options.max(axis=1) + scores[:, starts[:count] + step].T
+        stride, within = np.divmod(starts[:count] + step, len(scores))
+        best[:count] = options.max(axis=1) + scores[within, :, stride]
     current = (best + transitions[:, OUTSIDE]).argmax(axis=1)
     for step, count in reversed(list(enumerate(unfinished))):
         tags[starts[:count] + step] = current[:count]

@@ -23,7 +23,7 @@ from reelindex.llm.training import Training, draw_documents
 from reelindex.runtime import spread
 
 SPANS = "array<struct<kind: string, start: long, stop: long, by_pattern: boolean>>"
-_BATCH_BYTES = 2**18
+_BATCH_BYTES = 600_000
 # A byte that ``characters`` leaves in no text.
 _MARK = b"\x80"
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -57,26 +57,34 @@ def _is_phone(matches: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Pattern:
-    """The leftmost, non-overlapping matches of an expression. One that isn't valid is dropped and not tried again."""
+    """The leftmost, non-overlapping matches of an expression. One that isn't valid is dropped and not tried again.
+
+    Every match has a character from ``needs[0]`` to ``needs[-1]``, which is far quicker to look for.
+    """
 
     expression: str
+    needs: str
     is_valid: Callable[[pa.Array], np.ndarray] | None = None
 
     def find(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Starts and stops in a batch of ``characters``. The matcher doesn't backtrack, so no text makes it slow."""
-        column = as_binary(texts.data, texts.offsets)
+        needed = np.flatnonzero((texts.data >= ord(self.needs[0])) & (texts.data <= ord(self.needs[-1])))
+        possible = np.flatnonzero(np.diff(np.searchsorted(needed, texts.offsets)))
+        column = as_binary(texts.data, texts.offsets).take(possible)
         marked = Texts.of(pc.replace_substring_regex(column, self.expression, _MARK + rb"\0" + _MARK))
         marks = np.flatnonzero(marked.data == ord(_MARK))
-        starts, stops = (marks - np.arange(len(marks))).reshape(-1, 2).T.copy()
+        skipped = texts.offsets[possible] - offsets_of(np.diff(texts.offsets)[possible])[:-1]
+        ends = marks - np.arange(len(marks)) + skipped[np.searchsorted(marked.offsets, marks, side="right") - 1]
+        starts, stops = ends.reshape(-1, 2).T.copy()
         valid = self.is_valid(texts.slices(starts, stops)) if self.is_valid and len(starts) else slice(None)
         return starts[valid], stops[valid]
 
 
 PATTERNS = {
-    "email": Pattern(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": Pattern(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", _is_address),
-    "card": Pattern(r"[0-9]([\x20-]?[0-9])+", _is_card),
-    "phone": Pattern(r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
+    "email": Pattern(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "@"),
+    "ip": Pattern(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "0-9", _is_address),
+    "card": Pattern(r"[0-9]([\x20-]?[0-9])+", "0-9", _is_card),
+    "phone": Pattern(r"\+[0-9][\x20().0-9-]+[0-9]", "+", _is_phone),
 }
 KINDS = (*PATTERNS, "key")
 

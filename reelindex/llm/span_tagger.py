@@ -24,12 +24,12 @@ from reelindex.llm.texts import SPACE, Texts
 from reelindex.llm.training import Training, draw_documents, example_draws, fit
 from reelindex.runtime import spread
 
-STRIDE, OVERLAP = 96, 32
-WINDOW = STRIDE + OVERLAP
+# A window is one stride and its overlap with the next. Training takes short ones, so that a batch has many.
+STRIDE, TRAINING_STRIDE, OVERLAP = 352, 96, 32
+_EXAMPLE_SIZE = TRAINING_STRIDE + OVERLAP
 # What the network reads beyond the end of a text.
 PAD = ord("\n")
 DEFAULT_TRAINING = Training(max_documents=512, hidden=12, warm_up_steps=400, batch_size=16, learning_rate=0.03)
-_WINDOWS_PER_PASS = 512
 
 # Makes up a value to train on: its kind, or None for a decoy, and its ASCII text.
 Inventor = Callable[[np.random.Generator], tuple[str | None, str]]
@@ -44,16 +44,16 @@ def characters(texts: Texts) -> Texts:
 class _Tape:
     """A batch of texts laid end to end, each followed by a gap that fills up its last stride."""
 
-    def __init__(self, texts: Texts):
+    def __init__(self, texts: Texts, stride: int):
         sizes = np.diff(texts.offsets)
-        self.window_counts = sizes // STRIDE + 1
-        self.starts = STRIDE * offsets_of(self.window_counts)
+        self.stride, self.window_counts = stride, sizes // stride + 1
+        self.starts = stride * offsets_of(self.window_counts)
         self.is_text = covered_by(self.starts[:-1], self.starts[:-1] + sizes, self.starts[-1])
-        self.overlaps_next = self.is_text[STRIDE - 1 :: STRIDE]
+        self.overlaps_next = self.is_text[stride - 1 :: stride]
 
     def windows(self, values: np.ndarray, filler: int) -> np.ndarray:
         """One row for each stride: the values of the characters in it, and in the overlap with the next."""
-        strides = np.full((len(self.overlaps_next) + 1, STRIDE), filler, np.uint8)
+        strides = np.full((len(self.overlaps_next) + 1, self.stride), filler, np.uint8)
         strides[:-1].reshape(-1)[self.is_text] = values[: np.count_nonzero(self.is_text)]
         return np.hstack([strides[:-1], np.where(self.overlaps_next[:, None], strides[1:, :OVERLAP], filler)])
 
@@ -63,12 +63,12 @@ def _examples(labelled: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
     def cut_windows(texts: Texts, batch: pa.RecordBatch) -> Columns:
         texts = characters(texts)
-        tape, tags = _Tape(texts), np.full(texts.offsets[-1], crf.OUTSIDE, np.uint8)
+        tape, tags = _Tape(texts, TRAINING_STRIDE), np.full(texts.offsets[-1], crf.OUTSIDE, np.uint8)
         spans = pc.list_flatten(batch["spans"]).to_pylist()
         for text, span in zip(pc.list_parent_indices(batch["spans"]).to_numpy(), spans, strict=True):
             own = tags[texts.offsets[text] : texts.offsets[text + 1]][span["start"] : span["stop"]]
             own[:] = crf.begin_tag(kinds.index(span["kind"])) + (np.arange(len(own)) > 0)
-        counts, offsets = tape.window_counts, WINDOW * np.arange(len(tape.overlaps_next) + 1)
+        counts, offsets = tape.window_counts, _EXAMPLE_SIZE * np.arange(len(tape.overlaps_next) + 1)
         draws = example_draws(batch["hash"].to_numpy()[owners_of(counts)], ranges(0, counts))
         windows = [tape.windows(texts.data, PAD), tape.windows(tags, crf.OUTSIDE)]
         return [draws, *(as_binary(values.ravel(), offsets) for values in windows)]
@@ -91,7 +91,7 @@ def _with_value(window: np.ndarray, kinds: Sequence[str], invent: Inventor, rng:
         return window
     place = rng.choice(free)
     longer = np.hstack([window[:, :place], np.stack([symbols, tags]), window[:, place:]])
-    return longer[:, rng.integers(len(symbols) + 1) :][:, :WINDOW]
+    return longer[:, rng.integers(len(symbols) + 1) :][:, :_EXAMPLE_SIZE]
 
 
 @dataclass(frozen=True)
@@ -119,8 +119,8 @@ class SpanTagger:
             raise ValueError("a tagger has 1 to 127 kinds")
 
         def as_batch(rows: pa.Table, rng: np.random.Generator) -> tuple:
-            columns = [Texts.of(rows[name].combine_chunks()).data[: WINDOW * len(rows)] for name in ("symbols", "tags")]
-            windows = list(np.stack([column.reshape(-1, WINDOW) for column in columns], axis=1))
+            columns = [np.frombuffer(b"".join(rows[name].to_pylist()), np.uint8) for name in ("symbols", "tags")]
+            windows = list(np.stack([column.reshape(len(rows), -1) for column in columns], axis=1))
             windows += [_with_value(window, kinds, invent, rng) for window in windows if invent]
             return tuple(np.stack(windows, axis=2))
 
@@ -130,21 +130,16 @@ class SpanTagger:
         return cls(kinds, fit(network, examples, as_batch, training))
 
     def _reconciled_scores(self, texts: Texts, tape: _Tape) -> np.ndarray:
-        """The score of each tag at each position of the tape."""
-        windows, fade = tape.windows(texts.data, PAD), np.linspace(1, 0, OVERLAP + 2, dtype=np.float32)[1:-1]
-        scores = np.empty((len(self.network.transitions), len(windows), STRIDE), np.float32)
-        for first in range(0, len(windows), _WINDOWS_PER_PASS):
-            # The window before is read again, for its overlap with the first one.
-            part = slice(max(first - 1, 0), first + _WINDOWS_PER_PASS)
-            own = self.network.scores(np.ascontiguousarray(windows[part].T))
-            share = fade[:, None, None] * tape.overlaps_next[part][:-1]
-            own[:OVERLAP, :, 1:] += share * (own[STRIDE:, :, :-1] - own[:OVERLAP, :, 1:])
-            scores[:, first : part.stop] = own[:STRIDE, :, first - part.start :].transpose(1, 2, 0)
-        return scores.reshape(len(scores), -1)
+        """The score of each tag at each position of the tape, as (step, tag, stride)."""
+        scores = self.network.scores(np.ascontiguousarray(tape.windows(texts.data, PAD).T))
+        for step in range(OVERLAP):
+            share = np.float32(1 - (step + 1) / (OVERLAP + 1)) * tape.overlaps_next[:-1]
+            scores[step, :, 1:] += share * (scores[STRIDE + step, :, :-1] - scores[step, :, 1:])
+        return scores[:STRIDE]
 
     def find(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The spans in a batch of ``characters``: their places in ``kinds``, and their starts and stops in it."""
-        tape = _Tape(texts)
+        tape = _Tape(texts, STRIDE)
         tags = crf.best_path(self._reconciled_scores(texts, tape), self.network.transitions, ~tape.is_text)
         kinds, starts, stops = crf.spans_of(tags)
         gaps = (tape.starts - texts.offsets)[np.searchsorted(tape.starts, starts, side="right") - 1]

@@ -13,13 +13,14 @@ from hypothesis import strategies as st
 from reelindex.llm import crf, queries
 from reelindex.llm.char_lstm import CharLstm
 from reelindex.llm.personal_data import PATTERNS, bootstrap_tagger, find_personal_data
-from reelindex.llm.span_tagger import OVERLAP, PAD, STRIDE, WINDOW, SpanTagger, characters
+from reelindex.llm.span_tagger import OVERLAP, PAD, STRIDE, SpanTagger, characters
 from reelindex.llm.texts import Texts
 from reelindex.llm.training import Training
 from tests.llm import plain
 from tests.llm.corpora import frame, odd_documents, prose
 from tests.support.tables import assert_same_rows, load, rows_of
 
+WINDOW = STRIDE + OVERLAP
 FRAGMENTS = ["a@b.c", "@", ".", "-", " ", "+", "(", "x", "é", "😀", "0", "255", "256", "1.2.", "4111111111111111", "\n"]
 BEYOND_THE_PATTERNS = {
     "jane.doe [at] example.org": "email",
@@ -42,10 +43,10 @@ def plain_scores(network: CharLstm, symbols: list[int]) -> np.ndarray:
     def states(direction: int, sequence: list[int]):
         state = memory = np.zeros(network.output.shape[2])
         for symbol in sequence:
-            *gates, candidate = (network.cell[direction] @ [*state, *network.embedding[:, symbol], 1]).reshape(4, -1)
-            admit, forget, emit = (np.clip(0.5 + gate / 4, 0, 1) for gate in gates)
-            memory = forget * memory + admit * np.clip(candidate, -1, 1)
-            yield (state := emit * memory / (1 + abs(memory)))
+            *gates, candidate = (network.cell[direction] @ [*state, *network.embedding[:, symbol], 1]).reshape(3, -1)
+            admit, emit = (np.clip(0.5 + gate / 4, 0, 1) for gate in gates)
+            memory = (1 - admit) * memory + admit * np.clip(candidate, -1, 1)
+            yield (state := emit * memory)
 
     both = zip(states(0, symbols), list(states(1, symbols[::-1]))[::-1], strict=True)
     return np.array([network.output[0] @ ahead + network.output[1] @ back + network.bias[:, 0] for ahead, back in both])
@@ -99,12 +100,12 @@ def test_backpropagation_agrees_with_finite_differences_over_all_paths():
 
 @pytest.mark.parametrize("outside_share", [0.2, 0.5, 0.7])
 def test_spans_match_decoding_each_whole_text_plainly(monkeypatch, outside_share):
-    monkeypatch.setattr("reelindex.llm.span_tagger._WINDOWS_PER_PASS", 3)
+    monkeypatch.setattr("reelindex.llm.char_lstm.SEQUENCES_PER_PASS", 3)
     rng = np.random.default_rng(1)
     network = CharLstm.random(4, 5, rng)
     network.output[:] *= 6
     network.transitions[:] = rng.normal(0, 0.3, (5, 5))
-    texts = [prose(size, 99, "a1@.é😀")[:size] for size in (400, 0, 1, STRIDE - 1, STRIDE, WINDOW, 2 * STRIDE + 1)]
+    texts = [prose(size, 300, "a1@.é😀")[:size] for size in (1100, 0, 1, STRIDE - 1, STRIDE, WINDOW, 2 * STRIDE + 1)]
     scores = plain_scores(network, [character.encode()[0] for character in texts[0]])
     network.bias[crf.OUTSIDE] = np.quantile(scores[:, 1:].max(axis=1) - scores[:, crf.OUTSIDE], outside_share)
     found = SpanTagger(("x", "y"), network).find(characters(Texts.of(pa.array(texts))))
