@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelindex.llm.arrays import as_lists, owners_of
+from reelindex.llm.arrays import as_binary, as_lists, offsets_of, owners_of
 from reelindex.llm.corpus import store, text_bytes
 from reelindex.llm.prefix_ranges import FAN_OUT, PARCEL, SAMPLES_PER_RANGE, PrefixRanges, united
 from reelindex.llm.tasks import Columns, bucket_count, map_buckets, map_texts, to_batch
@@ -35,17 +35,18 @@ SHARD_BYTES = 4 * 2**20
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS.encode()))
 _EXCERPT_BYTES = 96
-_RANKED_PER_KEPT = 64
+_RANKED_PER_KEPT = 8
 
 
 def _count_shard(texts: Texts, languages: pa.Array, max_words: int) -> CountTransducer:
     """Every word starts one n-gram, which runs on for ``max_words`` words or up to a break."""
     texts = texts.lower()
     is_break = _IS_BREAK[texts.data]
-    words = texts.runs(texts.word_bytes() & ~is_break)
-    text = owners_of(words.counts)
+    in_word = texts.word_bytes() & ~is_break
+    words = texts.runs(in_word)
+    text, spelled = owners_of(words.counts), as_binary(texts.data[in_word], offsets_of(words.stops - words.starts))
     piece = text + np.searchsorted(np.flatnonzero(is_break), words.starts)
-    symbols, (language_labels, labels) = alphabet(languages, texts.slices(words.starts, words.stops))
+    symbols, (language_labels, labels) = alphabet(languages, spelled)
     grams = np.full((1 + max_words, len(labels)), NO_LABEL, np.int32)
     grams[0], grams[1] = language_labels[text], labels
     for ahead in range(1, max_words):

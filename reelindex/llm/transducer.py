@@ -51,6 +51,17 @@ def _keys(states: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return (states.astype(np.int64) << _LABEL_BITS) + labels
 
 
+def _column_order(grams: np.ndarray) -> np.ndarray:
+    """The lexicographic order of the columns of labels, by sorting as many rows at once as fit into one number."""
+    keys, bound = np.zeros(grams.shape[1], np.int64), 1
+    for labels in grams - NO_LABEL:
+        digits = np.cumsum(np.bincount(labels, minlength=1) > 0)
+        if bound * (radix := int(digits[-1]) + 1) >= 2**63:
+            keys, bound = np.unique(keys, return_inverse=True)[1], len(keys)
+        keys, bound = keys * radix + digits[labels], bound * radix
+    return np.argsort(keys)
+
+
 def alphabet(*columns: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct byte strings of some columns in ascending order, and each column as labels: places in that list."""
     encoded = pa.concat_arrays([column.cast(pa.large_binary()) for column in columns]).dictionary_encode()
@@ -70,7 +81,7 @@ class CountTransducer:
     @classmethod
     def count(cls, symbols: pa.Array, grams: np.ndarray) -> "CountTransducer":
         """Count n-grams and all their prefixes. Each column of ``grams`` holds the labels of one occurrence."""
-        grams = grams.take(np.lexsort(grams[::-1]), axis=1)
+        grams = grams.take(_column_order(grams), axis=1)
         levels, parents, branches = [], np.zeros(grams.shape[1], np.int64), np.arange(grams.shape[1]) == 0
         for labels in grams:
             branches[1:] |= labels[1:] != labels[:-1]

@@ -13,7 +13,7 @@ from tests.llm import plain
 from tests.llm.corpora import frame, odd_documents, prose
 from tests.support.tables import assert_same_rows
 
-WORDS = st.sampled_from([b"", b"a", b"a\x00", b"ab", b"b", b"\xff"])
+WORDS = st.sampled_from([b"", b"a", b"a\x00", b"ab", b"long words", b"long word", b"\xff"])
 GRAMS = st.lists(st.lists(WORDS, min_size=1, max_size=3).map(tuple), max_size=25)
 
 
@@ -63,6 +63,13 @@ def test_states_with_equal_continuations_are_shared():
     assert [len(layer.arcs) for layer in counts.layers] == [50, 1, 2]
 
 
+def test_n_grams_too_long_for_one_sort_key_are_counted():
+    symbols, _ = alphabet(pa.array([f"{number:04}" for number in range(3000)]))
+    grams = np.random.default_rng(0).integers(3000, size=(7, 5000), dtype=np.int32)
+    labels, weights = CountTransducer.count(symbols, np.hstack([grams, grams])).paths(7)
+    assert labels.T.tolist() == sorted(grams.T.tolist()) and set(weights[-1]) == {2}
+
+
 def chatter(documents: int) -> list[tuple]:
     """Texts from few words, so that many phrases are frequent and many scores are tied."""
     rng = random.Random(0)
