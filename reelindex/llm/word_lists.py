@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelindex.functions.columns import once
 from reelindex.llm.arrays import group_sums, is_member
 from reelindex.llm.corpus import id_and_text, store
 from reelindex.llm.texts import Texts
@@ -25,7 +26,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     """The examples most of whose shingles no earlier example has. A group of near copies leaves about one."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
     shingles = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _SHINGLE_WORDS)))
-    sets = examples.select("example", F.array_distinct(shingles).alias("shingles"))
+    sets = examples.select("example", once(F.array_distinct(shingles)).alias("shingles"))
     held = sets.select(F.struct("example", F.size("shingles").alias("size")).alias("holder"), F.explode("shingles"))
     firsts = held.groupBy("col").agg(F.min("holder").alias("holder")).groupBy("holder").count()
     originals = firsts.where(2 * F.col("count") > F.col("holder.size")).select("holder.example")
@@ -48,7 +49,7 @@ def learn_word_list(
     texts = spread(id_and_text(documents).dropna()).join(F.broadcast(drawn.limit(max_examples)), "doc_id")
     examples = store(texts.select("flagged", F.lower("text").alias("text")).distinct())
     words = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}]+"), 0)
-    examples = examples.select("flagged", F.xxhash64("text").alias("example"), words.alias("words"))
+    examples = examples.select("flagged", F.xxhash64("text").alias("example"), once(words).alias("words"))
     examples = store(_without_near_copies(examples.where("flagged"))).unionByName(examples.where("NOT flagged"))
 
     counts = [F.count_if("flagged").alias("in_flagged"), F.count_if(~F.col("flagged")).alias("in_others")]
