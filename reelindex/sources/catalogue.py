@@ -1,6 +1,6 @@
 """The five relational tables of the film catalogue, wherever they are stored."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,11 @@ class Catalogue:
 
         return cls(partial(read_table, spark, source_dir, verify=verify), lookup)
 
+    @classmethod
+    def combined(cls, sources: Mapping[str, "Catalogue"]) -> "Catalogue":
+        """Each table from the catalogue that is listed under its name."""
+        return cls(lambda name: sources[name].table(name), lambda name, *sought: sources[name]._lookup(name, *sought))
+
     @property
     def films(self) -> DataFrame:
         return self.table("film_work")

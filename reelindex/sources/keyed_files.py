@@ -42,8 +42,8 @@ class KeyedFiles:
         """None if the files are missing, unfinished or plain."""
         return int(self.folder.read_text(_MARKER)) if self.folder.exists(_MARKER) else None
 
-    def replace(self, rows: DataFrame, partitions: int) -> None:
-        self._write(rows, partitions, "overwrite")
+    def create(self, rows: DataFrame, partitions: int) -> None:
+        self._write(rows, partitions, "errorifexists")
         self.folder.publish_text(_MARKER, str(partitions))
 
     def append(self, rows: DataFrame) -> None:
@@ -89,10 +89,10 @@ def partitions_for(size: int, partition_bytes: int = PARTITION_BYTES) -> int:
 
 
 def write_keyed(target_dir: str, tables: dict[str, DataFrame], partitions: dict[str, int] | None = None) -> None:
-    """Replace some catalogue tables by keyed ones with so many ``partitions``, or without these, append to them."""
+    """Create keyed tables with so many ``partitions``, or without these, append to them. None is ever replaced."""
     spark = next(iter(tables.values())).sparkSession
     writes = [
-        partial(files.replace, rows, partitions[name]) if partitions else partial(files.append, rows)
+        partial(files.create, rows, partitions[name]) if partitions else partial(files.append, rows)
         for name, rows in tables.items()
         for files in copies_of(spark, target_dir, name)
     ]

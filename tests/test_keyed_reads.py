@@ -4,10 +4,12 @@ import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 
 from reelindex.plans.catalogue import keyed_snapshot
 from reelindex.plans.changes import select_by_keys
-from reelindex.sources.keyed_files import LOOKUP_COLUMNS, copies_of
+from reelindex.sources.keyed_files import LOOKUP_COLUMNS, copies_of, write_keyed
 from reelindex.sources.marks import MARK_KEYS
 from reelindex.sources.mirror import KeyedMirror
 from reelindex.streaming.indexing import LiveIndex
@@ -57,8 +59,13 @@ def test_keyed_files_give_the_same_index_for_all_notices(spark, awkward_dir, out
 
 def test_a_mirror_copies_only_the_tables_that_have_changed(spark, tmp_path, out):
     source = write_tables(tmp_path / "source", film_work=[("f", "before")], person=[("p", "Ann")])
-    KeyedMirror(spark, source, out).catalogue()
-    persons = set(Path(out, "person.parquet").rglob("*"))
-    pq.write_table(arrow_table("film_work", [("f", "after")]), f"{source}/film_work.parquet")
-    assert KeyedMirror(spark, source, out).catalogue().films.first().title == "after"
-    assert set(Path(out, "person.parquet").rglob("*")) == persons
+    persons, mirror = KeyedMirror(spark, source, out).catalogue().persons.inputFiles(), KeyedMirror(spark, source, out)
+    for title in ("edited", "edited again"):
+        pq.write_table(arrow_table("film_work", [("f", title)]), f"{source}/film_work.parquet")
+        assert mirror.catalogue().films.first().title == title
+    assert mirror.catalogue().persons.inputFiles() == persons and len(list(Path(out).glob("copy-*"))) == 2
+
+
+def test_an_existing_table_is_never_replaced(spark, awkward_dir):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_keyed(awkward_dir, {"genre": spark.createDataFrame(arrow_table("genre", []))}, {"genre": 2})
