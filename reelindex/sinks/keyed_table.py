@@ -103,10 +103,11 @@ class KeyedTable:
         written = {"last_run": run, "last_label": label, "last_folder": folder}
         self._publish(manifest, **written, snapshot=folder, snapshot_rows=count, changes=[], changed_rows=0)
 
-    def merge(self, rows: DataFrame, run: int | None = None, label: str | None = None) -> None:
+    def merge(self, rows: DataFrame, run: int | None = None, label: str | None = None, compact: bool = True) -> None:
         """Insert or wholly replace ``rows``, which must have distinct keys.
 
-        A row that is true in the optional column ``DELETED`` removes its key instead.
+        A row that is true in the optional column ``DELETED`` removes its key instead. A caller with more urgent work
+        turns ``compact`` off, and calls that method afterwards.
         """
         manifest = self._manifest()
         run = manifest.last_run + 1 if run is None else run
@@ -118,14 +119,18 @@ class KeyedTable:
         folder, count = self._write(self._stamp(rows, run))
         written = {"last_run": run, "last_label": label, "last_folder": folder}
         changes = [*manifest.changes, folder] if count else manifest.changes
-        self._compact(self._publish(manifest, **written, changes=changes, changed_rows=manifest.changed_rows + count))
+        self._publish(manifest, **written, changes=changes, changed_rows=manifest.changed_rows + count)
+        if compact:
+            self.compact()
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished data folders. They can go once no write and no earlier read is running."""
         unused = set(self._folder.matches("data-*")) - self._manifest().folders
         return [f"{self._folder.path}/{name}" for name in sorted(unused)]
 
-    def _compact(self, manifest: _Manifest) -> None:
+    def compact(self) -> None:
+        """Fold the changes together, or into the snapshot, if enough have piled up. The rows stay the same."""
+        manifest = self._manifest()
         if manifest.changed_rows > MAX_CHANGED_SHARE * manifest.snapshot_rows:
             folder, count = self._write(self._current(manifest))
             self._publish(manifest, snapshot=folder, snapshot_rows=count, changes=[], changed_rows=0)

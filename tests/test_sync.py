@@ -113,3 +113,18 @@ def test_cycles_after_any_edits_equal_a_full_rebuild(spark, tmp_path_factory, hi
         source = write_tables(folder / str(time), **{name: rows.values() for name, rows in tables.items()}, **links)
         service.run_cycle(Catalogue.from_parquet(spark, source))
     assert_same_rows(service.index.read(), run_sql(source, "film_documents"))
+
+
+def test_documents_and_marks_do_not_wait_for_compaction(spark, tmp_path, out, monkeypatch):
+    source, published = write_tables(tmp_path / "source", film_work=[film("f", at(1))]), []
+    service = stored(spark, out, publish=lambda written: published.extend(row.id for row in written.collect()))
+    service.deploy(MARKS)
+
+    def run_out_of_space():
+        raise OSError
+
+    monkeypatch.setattr(service.index, "compact", run_out_of_space)
+    with pytest.raises(OSError):
+        service.run_cycle(Catalogue.from_parquet(spark, source))
+    assert published == ["f"] and service.marks()["film_work"] == at(1)
+    assert_same_rows(service.index.read().select("id"), [("f",)])
