@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelindex.plans.registry import all_jobs
 from reelindex.plans.search import saved_searches
 from reelindex.reconcile import Reconciler
 from reelindex.runtime import build_session
 from reelindex.sinks.bulk_endpoint import BulkLoader, HttpTransport, ResendingLoader
+from reelindex.sinks.live_postings import LivePostings
 from reelindex.sources.catalogue import Catalogue
 from reelindex.sources.database import Database
 from reelindex.sources.marks import read_marks
@@ -61,6 +62,25 @@ def _publisher(endpoint: str | None, folder: str) -> Publisher | None:
     return partial(ResendingLoader(HttpTransport(endpoint)).publish, folder=folder) if endpoint else None
 
 
+def _live_postings(spark: SparkSession, args: argparse.Namespace) -> LivePostings:
+    return LivePostings(spark, args.text_index, read_analyzer(spark, args.stop_words or args.source))
+
+
+def _keep_searchable(spark: SparkSession, args: argparse.Namespace, service: IndexSync | LiveIndex) -> None:
+    """If a text index is named, bring it level with the service's documents, and pass it each further batch first."""
+    if not args.text_index:
+        return
+    postings, pass_on = _live_postings(spark, args), service.publish
+
+    def publish(documents: DataFrame) -> None:
+        postings.update(documents)
+        if pass_on:
+            pass_on(documents)
+
+    postings.catch_up(service.index.read())
+    service.publish = publish
+
+
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
     return Database(spark, args.jdbc_url, login, slices=args.slices)
@@ -79,11 +99,15 @@ def _run_follow(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.seed_from:
         follower.seed(read_table(spark, args.seed_from, "movie_index"))
         follower.start_from(read_marks(spark, args.seed_from))
+    _keep_searchable(spark, args, follower)
     follower.follow(None if args.drain else args.every)
 
 
 def _run_reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
-    _with_catalogue(spark, args, Reconciler(spark, args.index, args.state).run)
+    reconciler = Reconciler(spark, args.index, args.state)
+    _with_catalogue(spark, args, reconciler.run)
+    if args.text_index:
+        _live_postings(spark, args).catch_up(reconciler.index.read())
 
 
 def _run_sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,6 +117,7 @@ def _run_sync(spark: SparkSession, args: argparse.Namespace) -> None:
         with_catalogue(sync.full_load)
     elif not sync.is_deployed():
         sync.deploy(first_marks())
+    _keep_searchable(spark, args, sync)
     repeat(lambda: with_catalogue(sync.run_cycle), args.cycles, args.pause)
 
 
@@ -116,6 +141,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = _stream_job(spark, args)
     if args.seed:
         job.seed(read_table(spark, args.source, "movie_index"))
+    _keep_searchable(spark, args, job)
     streams = [file_stream(spark, f"{args.inbox}/{table}", table) for table in job.inputs]
     job.start(*streams, every=None if args.drain else args.every).awaitTermination()
 
@@ -132,12 +158,17 @@ def _parser() -> argparse.ArgumentParser:
     database_help = f"the live database; log in by {' and '.join(LOGIN_VARIABLES.values())}"
     slices_help = "parallel reads per database table"
 
+    def add_text_index_options(command: argparse.ArgumentParser) -> None:
+        command.add_argument("--text-index", help="folder of an inverted index to keep in step with the documents")
+        command.add_argument("--stop-words", help="folder with its table stop_words; by default the source")
+
     def catalogue_command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary)
         origin = command.add_mutually_exclusive_group(required=True)
         origin.add_argument("--source", help=source_help)
         origin.add_argument("--jdbc-url", help=database_help)
         command.add_argument("--slices", type=int, default=Database.slices, help=slices_help)
+        add_text_index_options(command)
         command.set_defaults(action=action)
         return command
 
@@ -184,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--endpoint", help="index: base URL of a search engine that is also sent the documents")
     stream.add_argument("--skip-repeats", action="store_true", help="index: ignore notices resent within an hour")
     stream.add_argument("--drain", action="store_true", help="stop when the present files are done")
+    add_text_index_options(stream)
     stream.set_defaults(action=_run_stream)
     return parser
 
@@ -192,13 +224,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "stream":
-        limited = dict.fromkeys(["endpoint", "jdbc_url", "skip_repeats"], ("index",)) | {"seed": ("index", "ingest")}
-        for option, streams in limited.items():
+        limited = dict.fromkeys(["endpoint", "jdbc_url", "skip_repeats", "text_index"], ("index",))
+        for option, streams in (limited | {"seed": ("index", "ingest")}).items():
             if getattr(args, option) and args.stream not in streams:
                 parser.error(f"--{option.replace('_', '-')} doesn't apply to the {args.stream} stream")
         reads_tables = args.seed or not (args.jdbc_url or args.stream in _SELF_CONTAINED_STREAMS)
         if reads_tables and not args.source:
             parser.error("this stream needs --source")
+    if "stop_words" in args and args.text_index and not (args.stop_words or args.source):
+        parser.error("--text-index needs --stop-words or --source")
     if args.command == "run" and args.endpoint and args.job != "bulk_load":
         parser.error("--endpoint only applies to bulk_load")
     if args.command == "list":
