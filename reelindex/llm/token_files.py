@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from reelindex.folders import Folder
 from reelindex.llm.arrays import as_binary, as_lists
-from reelindex.llm.corpus import id_and_text, store, text_bytes
+from reelindex.llm.corpus import id_and_text, store
 from reelindex.llm.encoding import Encoder
 from reelindex.llm.tasks import portions, text_batches, to_batch
 from reelindex.llm.texts import Texts
@@ -97,6 +97,24 @@ def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, encoder: Encoder,
     return [shard, name, dtype, n_documents, n_tokens]
 
 
+def _sorted_shards(documents: DataFrame, shard_text_bytes: int) -> DataFrame:
+    """(doc_id, text, is_document) with one sorted partition per shard, none much above twice the mean size.
+
+    Spark gives ranges equal numbers of rows. So that a run of long documents is cut by its bytes instead, each one is
+    accompanied by a row without text for every average document that would fit in it. That at most doubles the rows.
+    """
+    size = F.zeroifnull(F.octet_length("text"))
+    rows, total = documents.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
+    shards = max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(total / shard_text_bytes))
+    weights = F.explode(F.sequence(F.lit(0), F.floor(size * (rows / max(total, 1)))))
+    # The partition that a row comes from breaks ties, so a shard can end within a long run of repeated rows.
+    keyed = documents.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    is_document, order = F.col("weight") == 0, [F.asc_nulls_last("doc_id"), "text_hash"]
+    weighted = keyed.withColumn("weight", weights).withColumn("text", F.when(is_document, F.col("text")))
+    ordered = weighted.repartitionByRange(shards, *order, "origin").sortWithinPartitions(*order)
+    return ordered.select("doc_id", "text", is_document.alias("is_document"))
+
+
 class TokenFiles:
     """The tokenized corpus in ``path``, a folder that all executors share."""
 
@@ -122,18 +140,13 @@ class TokenFiles:
 
         def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            batches = text_batches(batches, _ENCODE_BYTES)
+            batches = text_batches((batch.filter(batch["is_document"]) for batch in batches), _ENCODE_BYTES)
             if (first := next(batches, None)) is not None:
                 row = _write_shard(chain([first], batches), uri, Encoder(tokenizer_json), end_id, dtype)
                 yield to_batch([[value] for value in row], schema)
 
         self._folder.make("")
-        documents = id_and_text(documents)
-        shards = max(self._spark.sparkContext.defaultParallelism, math.ceil(text_bytes(documents) / shard_text_bytes))
-        order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-        # The partition that a row comes from breaks ties, so a shard can end within a long run of repeated rows.
-        ranged = documents.withColumn("origin", F.spark_partition_id()).repartitionByRange(shards, *order, "origin")
-        ordered = ranged.drop("origin").sortWithinPartitions(*order)
+        ordered = _sorted_shards(id_and_text(documents), shard_text_bytes)
         written = store(ordered.mapInArrow(write_partition, _SHARD))
 
         # This window holds one row per shard, not per document.

@@ -82,3 +82,18 @@ def test_a_crowd_of_repeated_rows_fills_several_shards(spark, out):
     files = TokenFiles(spark, out).write(frame(spark, rows, 12), tokenizer_file(TOKENIZER_FILE), end_id=2)
     assert max(shard.n_documents for shard in files.manifest().collect()) < len(rows) / 2
     assert_same_rows(files.read().select("doc_id", "start"), [(row[0], 2 * place) for place, row in enumerate(rows)])
+
+
+def test_a_run_of_long_documents_is_cut_by_its_bytes(spark, tokenizer, out):
+    rows = [(doc_id, prose(doc_id, 2000 if 500 <= doc_id < 540 else 2)) for doc_id in range(2000)]
+    files = TokenFiles(spark, out).write(frame(spark, rows), tokenizer_file(TOKENIZER_FILE), 2, 60_000)
+    sizes = [shard.n_tokens for shard in files.manifest().collect()]
+    assert max(sizes) < sum(sizes) / 4
+    assert_same_rows(files.read().select("doc_id", "ids"), [(i, [*ids_of(tokenizer, text), 2]) for i, text in rows])
+
+
+def test_a_batch_without_documents_writes_nothing(spark, tokenizer, out, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = [(doc_id, prose(0, 500) if doc_id == 7 else None) for doc_id in range(40)]
+    files = TokenFiles(spark, out).write(frame(spark, rows), tokenizer_file(TOKENIZER_FILE), end_id=2)
+    assert_same_rows(files.read().select("doc_id", "ids"), [(i, [*ids_of(tokenizer, text), 2]) for i, text in rows])
