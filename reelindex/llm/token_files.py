@@ -36,7 +36,7 @@ from reelindex.llm.tasks import portions, text_batches, to_batch
 from reelindex.llm.texts import Texts
 
 SHARD_TEXT_BYTES = 48 * 2**20
-_ENCODE_BYTES = 6 * 2**20
+_ENCODE_BYTES = 2 * 2**20
 _READ_TOKENS = 2**20
 _SHARD = "shard int, name string, dtype string, n_documents long, n_tokens long"
 
