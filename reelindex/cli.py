@@ -19,6 +19,7 @@ from reelindex.sinks.live_postings import LivePostings
 from reelindex.sources.catalogue import Catalogue
 from reelindex.sources.database import Database
 from reelindex.sources.marks import read_marks
+from reelindex.sources.mirror import KeyedMirror
 from reelindex.sources.tables import read_analyzer, read_table
 from reelindex.streaming.follower import CatalogueFollower
 from reelindex.streaming.indexing import DocumentIngest, LiveIndex, SearchAlerts
@@ -123,6 +124,8 @@ def _run_sync(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     open_catalogue = partial(Catalogue.from_parquet, spark, args.source, verify=True)
+    if args.mirror:
+        open_catalogue = KeyedMirror(spark, args.source, f"{args.output}/mirror").catalogue
     match args.stream:
         case "index":
             source = _database(spark, args) if args.jdbc_url else open_catalogue
@@ -214,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--seed", action="store_true", help="index, ingest: start from the source's movie_index")
     stream.add_argument("--endpoint", help="index: base URL of a search engine that is also sent the documents")
     stream.add_argument("--skip-repeats", action="store_true", help="index: ignore notices resent within an hour")
+    stream.add_argument("--mirror", action="store_true", help="index: look rows up in a keyed copy of plain files")
     stream.add_argument("--drain", action="store_true", help="stop when the present files are done")
     add_text_index_options(stream)
     stream.set_defaults(action=_run_stream)
@@ -224,13 +228,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "stream":
-        limited = dict.fromkeys(["endpoint", "jdbc_url", "skip_repeats", "text_index"], ("index",))
+        limited = dict.fromkeys(["endpoint", "jdbc_url", "mirror", "skip_repeats", "text_index"], ("index",))
         for option, streams in (limited | {"seed": ("index", "ingest")}).items():
             if getattr(args, option) and args.stream not in streams:
                 parser.error(f"--{option.replace('_', '-')} doesn't apply to the {args.stream} stream")
         reads_tables = args.seed or not (args.jdbc_url or args.stream in _SELF_CONTAINED_STREAMS)
         if reads_tables and not args.source:
             parser.error("this stream needs --source")
+        if args.mirror and args.jdbc_url:
+            parser.error("--mirror doesn't apply to a database, which looks rows up itself")
     if "stop_words" in args and args.text_index and not (args.stop_words or args.source):
         parser.error("--text-index needs --stop-words or --source")
     if args.command == "run" and args.endpoint and args.job != "bulk_load":

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelindex.folders import Folder
-from reelindex.runtime import default_settings, run_together
+from reelindex.runtime import default_settings, run_together, small_table
 from reelindex.schemas import INT, TABLES, record, strictly
 
 # The columns by which each table is looked up.
@@ -55,19 +55,25 @@ class KeyedFiles:
         """The rows of the partitions with the values in the one column of ``keys``; None if there is no choice.
 
         Only partition numbers are fetched, so any number of keys takes this path. Spark's own dynamic pruning would
-        apply only where it can tell beforehand that the keys are few enough to broadcast.
+        apply only where it can tell beforehand that the keys are few enough to broadcast, and only after it has
+        listed the files of every partition. Here the other partitions' folders aren't even entered.
         """
         if (partitions := self.partitions or 1) == 1:
             return None
         wanted = keys.select(F.collect_set(_partition_of(keys.columns[0], partitions))).first()[0]
-        return self._read().where(f"{_PARTITION} IN ({', '.join(map(str, wanted)) or 'NULL'})").drop(_PARTITION)
+        numbers = ",".join(sorted(map(str, wanted)))
+        if not (present := self.folder.matches(f"{_PARTITION}={{{numbers}}}")):
+            return small_table(self.spark, [], TABLES[self.name])
+        return self._read(*present).where(f"{_PARTITION} IN ({numbers})").drop(_PARTITION)
 
     def partition_sizes(self) -> DataFrame:
         """The ``count`` of rows in each partition that has any."""
         return self._read().groupBy(_PARTITION).count()
 
-    def _read(self) -> DataFrame:
-        return self.spark.read.schema(record(TABLES[self.name], **{_PARTITION: INT})).parquet(self.folder.path)
+    def _read(self, *subfolders: str) -> DataFrame:
+        paths = [f"{self.folder.path}/{name}" for name in subfolders] or [self.folder.path]
+        reader = self.spark.read.schema(record(TABLES[self.name], **{_PARTITION: INT}))
+        return reader.option("basePath", self.folder.path).parquet(*paths)
 
     def _write(self, rows: DataFrame, partitions: int, mode: str) -> None:
         rows = strictly(rows, TABLES[self.name], f"table {self.name}")

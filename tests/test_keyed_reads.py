@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from reelindex.cli import main
 from reelindex.plans.catalogue import keyed_snapshot
 from reelindex.plans.changes import select_by_keys
-from reelindex.sources.keyed_files import LOOKUP_COLUMNS, copies_of, write_keyed
+from reelindex.sinks.keyed_table import document_table
+from reelindex.sources.keyed_files import LOOKUP_COLUMNS, MAX_PARTITIONS, KeyedFiles, copies_of, write_keyed
 from reelindex.sources.marks import MARK_KEYS
 from reelindex.sources.mirror import KeyedMirror
 from reelindex.streaming.indexing import LiveIndex
@@ -33,7 +35,8 @@ def test_a_few_ids_open_a_small_share_of_the_files(spark, tmp_path, out, capsys)
     pq.write_table(marks, f"{out}/keyed/sync_marks.parquet")
     selected = select_by_keys(spark, f"{out}/keyed")
     selected.explain("formatted")
-    assert re.search(r"film_work.parquet\]\nPartitionFilters: \[.*key_partition\S* = \d+", capsys.readouterr().out)
+    one_partition = r"film_work.parquet/key_partition=(\d+)\]\nPartitionFilters: \[.*key_partition\S* = \1\b"
+    assert re.search(one_partition, capsys.readouterr().out)
     assert [row.id for row in selected.collect()] == ["f7"]
 
     intact = []
@@ -50,6 +53,30 @@ def test_a_few_ids_open_a_small_share_of_the_files(spark, tmp_path, out, capsys)
     assert_same_rows(job.result().select("title", "genres", "actors_names"), [("Title 7", ["Genre 7"], ["Name 7"])])
 
 
+def test_only_the_wanted_partitions_are_listed(spark, out):
+    files = KeyedFiles(spark, f"{out}/with space", "genre")
+    genres = arrow_table("genre", [(f"g{n}", f"Genre {n}") for n in range(20)])
+    files.create(spark.createDataFrame(genres), MAX_PARTITIONS)
+
+    def near(*ids):
+        return files.near(spark.createDataFrame(arrow_table("genre", [(it,) for it in ids])).select("id"))
+
+    assert len(near("g3", "g4", "unknown").inputFiles()) == 2
+    assert_same_rows(near("g3", "g4", "unknown"), [("g3", "Genre 3", None), ("g4", "Genre 4", None)])
+    for nothing in (near(), near("unknown")):
+        assert nothing.isEmpty() and nothing.schema == near("g3").schema
+    assert files.near(spark.range(10 * MAX_PARTITIONS).selectExpr("'g' || id AS id")).count() == len(genres)
+
+
+def test_the_stream_command_reads_plain_files_through_a_mirror(spark, tmp_path, out):
+    source, inbox = write_tables(tmp_path / "source", film_work=[("f", "Title")]), tmp_path / "inbox" / "change_feed"
+    inbox.mkdir(parents=True)
+    pq.write_table(arrow_table("change_feed", [(1, "film_work", "f", None, at(0))]), inbox / "0.parquet")
+    main(["stream", "index", "--source", source, "--mirror", "--inbox", str(inbox.parent), "--output", out, "--drain"])
+    assert_same_rows(document_table(spark, f"{out}/index").read().select("title"), [("Title",)])
+    assert len(list(Path(out).glob("mirror/copy-*"))) == 1
+
+
 def test_keyed_files_give_the_same_index_for_all_notices(spark, awkward_dir, out):
     job = LiveIndex(spark, out, KeyedMirror(spark, awkward_dir, f"{out}/mirror", partition_bytes=1000).catalogue)
     job.seed(spark.createDataFrame(arrow_table("movie_index", load(awkward_dir, "movie_index"))))
