@@ -15,6 +15,7 @@ from reelindex.plans.search import saved_searches
 from reelindex.reconcile import Reconciler
 from reelindex.runtime import build_session
 from reelindex.sinks.bulk_endpoint import BulkLoader, HttpTransport, ResendingLoader
+from reelindex.sinks.live_filters import LiveFilters
 from reelindex.sinks.live_postings import LivePostings
 from reelindex.sources.catalogue import Catalogue
 from reelindex.sources.database import Database
@@ -63,22 +64,30 @@ def _publisher(endpoint: str | None, folder: str) -> Publisher | None:
     return partial(ResendingLoader(HttpTransport(endpoint)).publish, folder=folder) if endpoint else None
 
 
-def _live_postings(spark: SparkSession, args: argparse.Namespace) -> LivePostings:
-    return LivePostings(spark, args.text_index, read_analyzer(spark, args.stop_words or args.source))
+def _caught_up(spark: SparkSession, args: argparse.Namespace, documents: DataFrame) -> list[LivePostings | LiveFilters]:
+    """The text index and the filter index, as far as they are named, brought level with these documents."""
+    indexes = []
+    if args.text_index:
+        indexes.append(LivePostings(spark, args.text_index, read_analyzer(spark, args.stop_words or args.source)))
+    if args.filter_index:
+        indexes.append(LiveFilters(spark, args.filter_index))
+    for index in indexes:
+        index.catch_up(documents)
+    return indexes
 
 
 def _keep_searchable(spark: SparkSession, args: argparse.Namespace, service: IndexSync | LiveIndex) -> None:
-    """If a text index is named, bring it level with the service's documents, and pass it each further batch first."""
-    if not args.text_index:
+    """Bring the named indexes level with the service's documents, and pass them each further batch first."""
+    if not (args.text_index or args.filter_index):
         return
-    postings, pass_on = _live_postings(spark, args), service.publish
+    indexes, pass_on = _caught_up(spark, args, service.index.read()), service.publish
 
     def publish(documents: DataFrame) -> None:
-        postings.update(documents)
+        for index in indexes:
+            index.update(documents)
         if pass_on:
             pass_on(documents)
 
-    postings.catch_up(service.index.read())
     service.publish = publish
 
 
@@ -107,8 +116,7 @@ def _run_follow(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     reconciler = Reconciler(spark, args.index, args.state)
     _with_catalogue(spark, args, reconciler.run)
-    if args.text_index:
-        _live_postings(spark, args).catch_up(reconciler.index.read())
+    _caught_up(spark, args, reconciler.index.read())
 
 
 def _run_sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,7 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     database_help = f"the live database; log in by {' and '.join(LOGIN_VARIABLES.values())}"
     slices_help = "parallel reads per database table"
 
-    def add_text_index_options(command: argparse.ArgumentParser) -> None:
+    def add_search_index_options(command: argparse.ArgumentParser) -> None:
+        command.add_argument("--filter-index", help="folder of a filter index to keep in step with the documents")
         command.add_argument("--text-index", help="folder of an inverted index to keep in step with the documents")
         command.add_argument("--stop-words", help="folder with its table stop_words; by default the source")
 
@@ -171,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         origin.add_argument("--source", help=source_help)
         origin.add_argument("--jdbc-url", help=database_help)
         command.add_argument("--slices", type=int, default=Database.slices, help=slices_help)
-        add_text_index_options(command)
+        add_search_index_options(command)
         command.set_defaults(action=action)
         return command
 
@@ -219,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--skip-repeats", action="store_true", help="index: ignore notices resent within an hour")
     stream.add_argument("--mirror", action="store_true", help="index: look rows up in a keyed copy of plain files")
     stream.add_argument("--drain", action="store_true", help="stop when the present files are done")
-    add_text_index_options(stream)
+    add_search_index_options(stream)
     stream.set_defaults(action=_run_stream)
     return parser
 
@@ -228,8 +237,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "stream":
-        limited = dict.fromkeys(["endpoint", "jdbc_url", "mirror", "skip_repeats", "text_index"], ("index",))
-        for option, streams in (limited | {"seed": ("index", "ingest")}).items():
+        index_only = ["endpoint", "jdbc_url", "mirror", "skip_repeats", "text_index", "filter_index"]
+        for option, streams in (dict.fromkeys(index_only, ("index",)) | {"seed": ("index", "ingest")}).items():
             if getattr(args, option) and args.stream not in streams:
                 parser.error(f"--{option.replace('_', '-')} doesn't apply to the {args.stream} stream")
         reads_tables = args.seed or not (args.jdbc_url or args.stream in _SELF_CONTAINED_STREAMS)
