@@ -12,7 +12,7 @@ from decimal import Decimal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -175,6 +175,33 @@ class Clustering:
                 break
         return cls(centroids, _memberships(projected, centroids, simplex))
 
+    @classmethod
+    def assign(cls, vectors: DataFrame, centroids: np.ndarray, pivots: int = PIVOTS) -> "Clustering":
+        """Put further vectors, such as a new batch of a corpus, into the clusters of centroids that stay fixed.
+
+        This takes one pass and no sample, as the first centroids are the pivots. Ties, repeated rows, null ids and
+        other columns are treated as in ``fit``. A vector that is null or has another length is left out, and so is one
+        with a null component. An empty table gives no members.
+        """
+        if not len(centroids) or pivots < 1:
+            raise ValueError("it takes at least one centroid and one pivot")
+        vectors = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+        usable = vectors.where((F.size("vector") == centroids.shape[1]) & F.forall("vector", F.isnotnull))
+        simplex = Simplex.over(centroids[:pivots])
+        return cls(centroids, _memberships(_with_apexes(usable, simplex), centroids, simplex))
+
+    def save(self, path: str) -> None:
+        """Write the tables ``members`` and ``clusters``, the ``summary``, to a new folder."""
+        self.members.write.parquet(f"{path}/members")
+        self.summary().write.parquet(f"{path}/clusters")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Clustering":
+        """What ``save`` wrote. Only the centroids are fetched."""
+        listed = spark.read.parquet(f"{path}/clusters").orderBy("cluster").toArrow()["centroid"]
+        centroids = _matrix(listed) if len(listed) else np.empty((0, 0), np.int64)
+        return cls(centroids, spark.read.parquet(f"{path}/members"))
+
     def summary(self) -> DataFrame:
         """One row per centroid: cluster, centroid, size, and the distances summed over it and over all clusters.
 

@@ -77,6 +77,24 @@ def test_ties_repeated_rows_null_ids_and_empty_clusters(spark):
     assert_same_rows(found.members.drop("n_compared"), members)
 
 
+def test_a_later_batch_joins_the_clusters_of_a_saved_run(spark, out):
+    rng = random.Random(2)
+    earlier, later = ([(n, [rng.randint(-3, 3) for _ in range(3)]) for n in range(60)] for _ in range(2))
+    Clustering.fit(vectors(spark, earlier), clusters=6, rounds=1).save(out)
+    saved, (centroids, members) = Clustering.load(spark, out), plain.k_means(earlier, 6, 1, 0)
+    assert saved.centroids.tolist() == centroids
+    assert_same_rows(saved.members.drop("n_compared"), members)
+
+    later += [later[0], (None, centroids[3])]
+    distances = [np.square(np.array(centroids) - vector).sum(axis=1).tolist() for _, vector in later]
+    expected = [(n, own.index(min(own)), min(own)) for (n, _), own in zip(later, distances, strict=True)]
+    assert any(own.count(min(own)) > 1 for own in distances)
+    for pivots in (2, 16):
+        batch = vectors(spark, [*later, (70, None), (71, [1]), (72, [1, None, 1])])
+        assert_same_rows(Clustering.assign(batch, saved.centroids, pivots).members.drop("n_compared"), expected)
+    assert Clustering.assign(vectors(spark, []), saved.centroids).members.isEmpty()
+
+
 def test_bounds_spare_most_comparisons_where_there_are_clusters(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(0, 300, (6, 48))[rng.integers(6, size=600)] + rng.normal(0, 20, (600, 48))
