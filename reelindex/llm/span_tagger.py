@@ -7,15 +7,17 @@ scores of a whole text. Spans therefore never conflict, and may be longer than a
 Positions are code points. A character is represented by its first UTF-8 byte: itself in ASCII, else its script.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelindex.folders import Folder
 from reelindex.llm import crf
 from reelindex.llm.arrays import as_binary, covered_by, offsets_of, owners_of, ranges
 from reelindex.llm.char_lstm import CharLstm
@@ -30,6 +32,7 @@ _EXAMPLE_SIZE = TRAINING_STRIDE + OVERLAP
 # What the network reads beyond the end of a text.
 PAD = ord("\n")
 DEFAULT_TRAINING = Training(max_documents=512, hidden=12, warm_up_steps=400, batch_size=16, learning_rate=0.03)
+_MODEL_FILE = "tagger.json"
 
 # Makes up a value to train on: its kind, or None for a decoy, and its ASCII text.
 Inventor = Callable[[np.random.Generator], tuple[str | None, str]]
@@ -129,6 +132,17 @@ class SpanTagger:
         network = CharLstm.random(training.hidden, crf.begin_tag(len(kinds)), np.random.default_rng(training.seed))
         return cls(kinds, fit(network, examples, as_batch, training))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the tagger to a folder on any of Spark's file systems. One that is stored there is never replaced."""
+        weights = [array.tolist() for array in self.network.weights()]
+        Folder(spark, path).publish_text(_MODEL_FILE, json.dumps({"kinds": self.kinds, "weights": weights}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SpanTagger":
+        """What ``save`` wrote, so that every batch of a corpus is masked by the same model."""
+        stored = json.loads(Folder(spark, path).read_text(_MODEL_FILE))
+        return cls(tuple(stored["kinds"]), CharLstm(*(np.array(array, np.float32) for array in stored["weights"])))
+
     def _reconciled_scores(self, texts: Texts, tape: _Tape) -> np.ndarray:
         """The score of each tag at each position of the tape, as (step, tag, stride)."""
         scores = self.network.scores(np.ascontiguousarray(tape.windows(texts.data, PAD).T))

@@ -127,6 +127,17 @@ def test_a_kind_is_learned_from_labels_and_found_whole_across_windows(spark):
     assert_same_rows(find_personal_data(frame(spark, [(1, text)]), coder), [(1, [("code", start, stop, False)])])
 
 
+def test_a_saved_tagger_comes_back_unchanged_and_is_never_replaced(spark, out):
+    original = SpanTagger(("x", "é"), CharLstm.random(4, 5, np.random.default_rng(0)))
+    original.save(spark, out)
+    loaded = SpanTagger.load(spark, out)
+    assert loaded.kinds == original.kinds
+    for weights, expected in zip(loaded.network.weights(), original.network.weights(), strict=True):
+        np.testing.assert_array_equal(weights, expected, strict=True)
+    with pytest.raises(FileExistsError):
+        loaded.save(spark, out)
+
+
 def test_the_tagger_adds_what_patterns_miss_and_leaves_look_alikes(spark, tagger):
     cases = [(value, prose(seed, seed)) for value in [*BEYOND_THE_PATTERNS, *HARMLESS] for seed in range(1, 31)]
     rows = [(number, f"{before} {value} {prose(0, 20)}") for number, (value, before) in enumerate(cases)]
