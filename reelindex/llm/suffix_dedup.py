@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelindex.llm.arrays import as_binary, is_repeated, offsets_of, owners_of
+from reelindex.llm.arrays import as_binary, is_member, is_repeated, offsets_of, owners_of
 from reelindex.llm.corpus import id_and_text, store, text_bytes
 from reelindex.llm.spans import SPANS, Cuts, with_spans
 from reelindex.llm.suffix_index import Sampling, SuffixIndex, sampled_suffixes
@@ -47,6 +47,7 @@ MIN_REMOVED = 400
 MAX_GROUP = 512
 TEXT_BYTES_PER_SHARD = 256 * 2**20
 _SPLIT_FACTOR = 8
+_STAND_IN = -1
 _PIECE = "doc_id long, start int, lead int, n_short int, n_long int, context binary"
 _SPAN = "doc_id long, start int, stop int, is_long boolean"
 
@@ -163,31 +164,56 @@ class _SortedStrings:
         """For some of the strings, numbers that are equal where their first ``depth`` bytes are."""
         return offsets_of(self._common < depth)[self._rank[strings]]
 
+    def reach(self) -> np.ndarray:
+        """For each string, the longest prefix that it has in common with any other."""
+        padded = np.pad(self._common, 1)
+        return np.maximum(padded[:-1], padded[1:])[self._rank]
+
 
 def _in_several(classes: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """Which elements have a class that occurs in more than one document."""
-    _, first, inverse = np.unique(classes, return_index=True, return_inverse=True)
-    return np.bincount(inverse, documents != documents[first][inverse])[inverse] > 0
+    order = np.argsort(classes)
+    ascending, holders = classes[order], documents[order]
+    return is_member(classes, ascending[1:][(ascending[1:] == ascending[:-1]) & (holders[1:] != holders[:-1])])
 
 
 def _extend(bucket: pa.Table, sampling: Sampling, min_removed: int) -> Columns:
-    """The spans that the counting windows of each piece cover. Those of one length overlap, so they form one run."""
-    contexts, lead = Texts.of(bucket["context"].combine_chunks()), bucket["lead"].to_numpy()
+    """The spans that the counting windows of each piece cover. Those of one length overlap, so they form one run.
+
+    Identical pieces count as a whole, and one stands in for them. Of the rest, only those that agree with others in
+    enough bytes before and after their suffix are compared window by window.
+    """
+    column, lead = bucket["context"].combine_chunks(), bucket["lead"].to_numpy()
+    contexts, contents = Texts.of(column), column.dictionary_encode().indices.to_numpy().astype(np.int64)
     ids, anchor = bucket["doc_id"].combine_chunks(), bucket["start"].to_numpy() + lead
-    documents = ids.dictionary_encode().indices.fill_null(-1).to_numpy()
+    documents = ids.dictionary_encode().indices.fill_null(_STAND_IN).to_numpy()
     # Both strings run on past the piece. No window of the piece reaches those bytes, so they decide nothing.
     strings = sliding_window_view(np.pad(contexts.data, min_removed), min_removed)
     suffixes = contexts.offsets[:-1] + lead
-    before = _SortedStrings(strings[suffixes, : -sampling.max_lead - 2 : -1])
-    after = _SortedStrings(strings[suffixes + min_removed])
+
+    def both_ways(pieces: np.ndarray) -> tuple[_SortedStrings, _SortedStrings]:
+        backwards = strings[suffixes[pieces], : -sampling.max_lead - 2 : -1]
+        return _SortedStrings(backwards), _SortedStrings(strings[suffixes[pieces] + min_removed])
 
     def spans(length: int, counts: np.ndarray, is_long: bool) -> np.ndarray:
+        def count(classes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+            return is_repeated(classes) if is_long else _in_several(classes, holders[pieces])
+
         greatest, least = np.full(len(lead), -1), np.full(len(lead), sampling.max_lead)
+        pieces, holders, last_lead = np.flatnonzero(counts), documents.copy(), lead - counts + 1
+        shapes = (contents * (sampling.max_lead + 1) + lead) * (sampling.max_lead + 1) + last_lead
+        is_copy = count(shapes[pieces], pieces)
+        copies = pieces[is_copy]
+        greatest[copies], least[copies], holders[copies] = lead[copies], last_lead[copies], _STAND_IN
+
+        pieces = np.concatenate([pieces[~is_copy], copies[np.unique(shapes[copies], return_index=True)[1]]])
+        pieces = pieces[sum(side.reach() for side in both_ways(pieces)) >= length]
+        (before, after), lowest, highest = both_ways(pieces), last_lead[pieces], lead[pieces]
         for depth in range(sampling.max_lead + 1):
-            present = np.flatnonzero((lead - counts < depth) & (depth <= lead))
-            windows = before.classes(present, depth) * len(lead) + after.classes(present, length - depth)
-            counting = present[is_repeated(windows) if is_long else _in_several(windows, documents[present])]
-            greatest[counting], least[counting] = depth, np.minimum(least[counting], depth)
+            present = np.flatnonzero((lowest <= depth) & (depth <= highest))
+            windows = before.classes(present, depth) * len(pieces) + after.classes(present, length - depth)
+            counting = pieces[present[count(windows, pieces[present])]]
+            greatest[counting], least[counting] = greatest[counting].clip(min=depth), least[counting].clip(max=depth)
         columns = [np.arange(len(lead)), anchor - greatest, anchor - least + length, np.full(len(lead), is_long)]
         return np.stack(columns)[:, greatest >= 0]
 

@@ -1,11 +1,14 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelindex.llm.suffix_dedup import _thin_out, remove_matches, remove_repeats
+from reelindex.llm.suffix_dedup import _extend, _thin_out, remove_matches, remove_repeats
 from reelindex.llm.suffix_index import Sampling, SuffixIndex
 from reelindex.operators.ordering import union_all
 from tests.llm import plain
@@ -34,6 +37,34 @@ def test_crowds_of_partial_matches_are_resolved_exactly(spark, max_group, min_ma
     assert_same_rows(found, plain.without_repeats(rows, 30, min_match))
 
 
+@st.composite
+def piece_shapes(draw) -> dict:
+    """The bytes around a suffix, with short windows of 11 bytes and long ones of 13."""
+    lead = draw(st.integers(0, 3))
+    n_short, n_long = draw(st.tuples(st.integers(0, lead + 1), st.integers(0, lead + 1)).filter(any))
+    size, odd_places = max(n_short + 10, (n_long + 12) * (n_long > 0)), draw(st.sets(st.integers(0, 15), max_size=2))
+    context = bytes(place in odd_places for place in range(size))
+    return {"lead": lead, "n_short": n_short, "n_long": n_long, "context": context}
+
+
+@given(st.lists(st.tuples(piece_shapes(), st.lists(st.sampled_from([1, 2, None]), min_size=1, max_size=3)), min_size=1))
+@settings(deadline=None, max_examples=300)
+def test_a_bucket_gives_the_spans_of_comparing_all_its_windows(shapes):
+    def windows(piece: dict, kind: str, length: int) -> set[tuple]:
+        return {(piece["lead"] - at, piece["context"][at : at + length]) for at in range(piece[kind])}
+
+    pieces, expected = [shape | {"doc_id": doc_id, "start": 0} for shape, ids in shapes for doc_id in ids], []
+    for kind, length, is_long in (("n_short", 11, False), ("n_long", 13, True)):
+        for piece in (piece for piece in pieces if piece["doc_id"]):
+            others = [it for it in pieces if it is not piece and (is_long or it["doc_id"] != piece["doc_id"])]
+            shared = windows(piece, kind, length) & set().union(*(windows(it, kind, length) for it in others))
+            if starts := [piece["lead"] - lead for lead, _ in shared]:
+                expected.append((piece["doc_id"], min(starts), max(starts) + length, is_long))
+    bucket = pa.Table.from_pylist(pieces, pa.Table.from_pylist([pieces[0] | {"doc_id": 0}]).schema)
+    found = zip(*(column.tolist() for column in _extend(bucket, Sampling(11, head_bytes=8), 13)), strict=True)
+    assert sorted(span for span in found if span[0]) == sorted(expected)
+
+
 def test_the_copies_of_one_passage_are_settled_in_many_tasks(spark, many_blocks, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     context = F.when(F.col("id") > 0, b"a" * 30).otherwise(b"a" * 29 + b"b")
