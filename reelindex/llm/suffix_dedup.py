@@ -40,7 +40,7 @@ from reelindex.llm.tasks import (
 )
 from reelindex.llm.texts import Texts
 from reelindex.operators.ordering import union_all
-from reelindex.runtime import job_dir, spread
+from reelindex.runtime import default_settings, job_dir, spread
 
 MIN_REMOVED = 400
 # More pieces than this around the same bytes are a crowd, which is split before it goes to a task.
@@ -50,6 +50,9 @@ _SPLIT_FACTOR = 8
 _STAND_IN = -1
 _PIECE = "doc_id long, start int, lead int, n_short int, n_long int, context binary"
 _SPAN = "doc_id long, start int, stop int, is_long boolean"
+# Heads and contexts are mostly distinct, so Parquet would build each dictionary only to give it up. With a writer for
+# each batch, suffixes needn't be sorted by batch first.
+_WRITE_SETTINGS = {"parquet.enable.dictionary": "false", "spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def _pieces(documents: DataFrame, matches: DataFrame, sampling: Sampling, min_removed: int) -> DataFrame:
@@ -277,6 +280,7 @@ def remove_repeats(
     shards = min(shards, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     index = SuffixIndex(spark, job_dir(spark, None), shards, sampling)
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    suffixes = store(sampled_suffixes(spread(documents), index.sampling).withColumn("batch", batch), ["batch"])
-    matches = [index.add_suffixes(suffixes.where(F.col("batch") == number)) for number in range(batches)]
-    return remove_matches(documents, union_all(matches), index.sampling, min_removed, max_group)
+    with default_settings(spark, _WRITE_SETTINGS):
+        suffixes = store(sampled_suffixes(spread(documents), index.sampling).withColumn("batch", batch), ["batch"])
+        matches = [index.add_suffixes(suffixes.where(F.col("batch") == number)) for number in range(batches)]
+        return remove_matches(documents, union_all(matches), index.sampling, min_removed, max_group)
