@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from reelindex.functions.analyzer import Analyzer
 from reelindex.models.features import TEST, TRAIN, split_of
 from reelindex.operators.corpus import prose
+from reelindex.operators.ordering import number_rows
 from reelindex.runtime import materialize, spread, stage
-from reelindex.schemas import LONG, STRING, record
+from reelindex.schemas import INT, LONG, STRING, record
 from reelindex.sinks.tables import write_table
 from reelindex.sources.catalogue import Catalogue
 
@@ -29,7 +30,8 @@ def genre_examples(catalogue: Catalogue, analyzer: Analyzer = Analyzer()) -> Dat
     labels = tags.groupBy(F.col("film_id").alias("id")).agg(F.collect_set("genre_id").alias("labels"))
     hashed = F.transform(analyzer.distinct_terms(prose()), lambda term: F.xxhash64(term))
     films = spread(catalogue.films).select("id", F.array_append(hashed, F.lit(_PRIOR).cast(LONG)).alias("features"))
-    return materialize(films.join(labels, "id", "left").withColumn("split", split_of(F.col("labels").isNotNull())))
+    labelled = films.join(labels.hint("merge"), "id", "left")
+    return materialize(labelled.withColumn("split", split_of(F.col("labels").isNotNull())))
 
 
 @dataclass(frozen=True)
@@ -63,11 +65,22 @@ class GenreModel:
         return cls(spark.read.schema(_WEIGHTS).parquet(f"{path}/weights"))
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Each film's most likely ``genre_id``; null only if there was nothing to learn from."""
-        evidence = examples.select("id", F.explode("features").alias("feature")).join(self.weights, "feature")
-        scores = evidence.groupBy("id", "genre_id").agg(F.sum("weight").alias("score"))
-        best = scores.groupBy("id").agg(F.max(F.struct("score", "genre_id"))["genre_id"].alias("genre_id"))
-        return examples.select("id", "split").join(best, "id", "left")
+        """Each film's most likely ``genre_id``; null only if there was nothing to learn from.
+
+        A feature's weights travel to a film as one row, and are unfolded by genre only in the task that sums them.
+        """
+        known = self.weights.where(F.col("feature") == _PRIOR).select("genre_id")
+        genres = stage(number_rows(known, ["genre_id"]).select("genre_id", F.col("position").cast(INT).alias("genre")))
+        by_feature = self.weights.join(genres, "genre_id").groupBy("feature")
+        listed = by_feature.agg(F.collect_list(F.struct("genre", "weight")).alias("odds"))
+        odds = listed.select("feature", "odds.genre", "odds.weight")
+        # Either side takes many times its estimated size in memory, so neither may be broadcast.
+        evidence = examples.select("id", F.explode("features").alias("feature")).join(odds.hint("merge"), "feature")
+        votes = evidence.repartition("id").select("id", F.inline(F.arrays_zip("genre", "weight")))
+        scores = votes.groupBy("id", "genre").agg(F.sum("weight").alias("score"))
+        best = scores.groupBy("id").agg(F.array_max(F.collect_list(F.struct("score", "genre")))["genre"].alias("genre"))
+        guesses = examples.select("id", "split").join(best.hint("merge"), "id", "left")
+        return guesses.join(genres, "genre", "left").drop("genre")
 
     def evaluate(self, examples: DataFrame, predictions: DataFrame) -> DataFrame:
         """The share of right guesses on held-out films, beside that of always guessing the commonest genre."""
