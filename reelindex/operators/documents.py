@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelindex.functions.id_digests import digest_columns, has_digest, id_digest
 from reelindex.schemas import DOCUMENT_COLUMNS, NAME_LISTS, PEOPLE_LISTS, STRING
 from reelindex.sources.catalogue import Catalogue
 
@@ -48,6 +49,12 @@ def distinct_names(people: Column) -> Column:
     return F.array_sort(F.array_distinct(people["name"]))
 
 
+def _with_lists(films: DataFrame, links: DataFrame, *lists: Column) -> DataFrame:
+    """Add these aggregates over each film's links, which name it by the digest ``film``."""
+    key = digest_columns("film")
+    return films.join(links.groupBy(*key).agg(*lists), has_digest("id", "film"), "left").drop(*key)
+
+
 def with_people(films: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Add each role's list of distinct people and list of names; both are null if nobody has the role."""
     person = F.struct(F.col("person_id").alias("id"), F.col("full_name").alias("name"))
@@ -55,19 +62,19 @@ def with_people(films: DataFrame, catalogue: Catalogue) -> DataFrame:
         _sorted_set(person, F.col("person_id").isNull(), F.col("role") == role).alias(column)
         for role, column in PEOPLE_LISTS.items()
     ]
-    credits = _with_persons(catalogue.listed_credits, catalogue.persons)
-    people = credits.groupBy(F.col("film_id").alias("id")).agg(*lists)
+    credits = catalogue.listed_credits.select(*id_digest("film_id", "film"), *id_digest("person_id", "person"), "role")
+    persons = catalogue.persons.select(F.col("id").alias("person_id"), "full_name")
+    credited = credits.join(persons, has_digest("person_id", "person"), "left")
     names = {NAME_LISTS[role]: distinct_names(F.col(column)) for role, column in PEOPLE_LISTS.items()}
-    return films.join(people, "id", "left").withColumns(names)
+    return _with_lists(films, credited, *lists).withColumns(names)
 
 
 def with_genre_names(films: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Add ``genres``, the distinct genre names. A film without links gets ``[null]``, as its readers expect."""
     names = _sorted_set(F.col("name"), F.col("name").isNull(), F.lit(True))
-    tags = _with_genres(catalogue.tags, catalogue.genres)
-    genres = tags.groupBy(F.col("film_id").alias("id")).agg(names.alias("genres"))
+    tags = _with_genres(catalogue.tags, catalogue.genres).select(*id_digest("film_id", "film"), "name")
     untagged = F.array(F.lit(None).cast(STRING))
-    return films.join(genres, "id", "left").withColumn("genres", F.coalesce("genres", untagged))
+    return _with_lists(films, tags, names.alias("genres")).withColumn("genres", F.coalesce("genres", untagged))
 
 
 def scalar_fields(films: DataFrame) -> DataFrame:

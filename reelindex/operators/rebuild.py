@@ -14,9 +14,8 @@ from reelindex.sources.catalogue import Catalogue
 def documents_for(catalogue: Catalogue, film_ids: DataFrame) -> DataFrame:
     """The current documents of the films in column ``id`` of a cached table.
 
-    Films, links and persons are each cut down by a semi join before they meet. The size of the cached ids is
-    known, so Spark filters the scans with them and shuffles no whole table unless they are many. From keyed files
-    or a database, little else is even read.
+    Films, links and persons are each cut down before they meet, by a filter that is broadcast however many the ids
+    are, so rows of other films stay out of the shuffles. From keyed files or a database, little else is even read.
     """
     return build_documents(catalogue.only_films(film_ids).only_credited())
 

@@ -6,6 +6,8 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelindex.functions.id_digests import has_digest, id_digest
+from reelindex.operators.key_filter import sift
 from reelindex.schemas import ENTITIES, ROLES
 from reelindex.sources.keyed_files import KeyedFiles
 from reelindex.sources.marks import Marks
@@ -94,19 +96,27 @@ class Catalogue:
         return self.near(name, column, keys).join(keys.toDF(column), column, "left_semi")
 
     def only_films(self, film_ids: DataFrame) -> "Catalogue":
-        """The catalogue narrowed to the films in column ``id``, links included, before any wide join."""
+        """The catalogue narrowed to the films in column ``id``, and few links but theirs, before any wide join."""
         ids = film_ids.select("id")
-        return self.replacing(**{name: self.with_keys(name, key, ids) for name, key in FILM_KEYS.items()})
+        tables = {name: sift(self.near(name, key, ids), key, ids) for name, key in FILM_KEYS.items()}
+        films, wanted = tables["film_work"], ids.select(*id_digest("id", "wanted")).distinct()
+        tables["film_work"] = films.join(wanted, has_digest("id", "wanted")).select(*films.columns)
+        return self.replacing(**tables)
 
     def only_credited(self) -> "Catalogue":
-        """The catalogue without the persons, and if the source can skip them the genres, that no document lists."""
-        credited = self.with_keys("person", "id", self.listed_credits.select("person_id").distinct())
+        """The catalogue with few of the persons, and if the source can skip them the genres, that no document lists."""
+        ids = self.listed_credits.select("person_id")
+        credited = sift(self.near("person", "id", ids), "id", ids)
         return self.replacing(person=credited, genre=self.near("genre", "id", self.tags.select("genre_id")))
 
     def near_links_of(self, changes: DataFrame) -> "Catalogue":
         """The catalogue with at least the links of the persons and genres among (entity, id) ``changes``."""
-        ids = {entity: changes.where(F.col("entity") == entity).select("id") for entity in LINK_TABLES}
-        return self.replacing(**{name: self.near(name, f"{it}_id", ids[it]) for it, name in LINK_TABLES.items()})
+
+        def links(entity: str, name: str) -> DataFrame:
+            ids = changes.where(F.col("entity") == entity).select("id")
+            return self.near(name, f"{entity}_id", ids)
+
+        return self.replacing(**{name: links(entity, name) for entity, name in LINK_TABLES.items()})
 
     def around_changes(self, marks: Marks, entities: Sequence[str] = ENTITIES) -> "Catalogue":
         """A catalogue with at least the rows needed to rebuild the films that edits after ``marks`` touch.
