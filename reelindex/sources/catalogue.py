@@ -114,7 +114,7 @@ class Catalogue:
 
         def links(entity: str, name: str) -> DataFrame:
             ids = changes.where(F.col("entity") == entity).select("id")
-            return self.near(name, f"{entity}_id", ids)
+            return sift(self.near(name, f"{entity}_id", ids), f"{entity}_id", ids, "inner")
 
         return self.replacing(**{name: links(entity, name) for entity, name in LINK_TABLES.items()})
 
