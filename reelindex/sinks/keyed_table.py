@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from reelindex.folders import Folder
+from reelindex.operators.key_filter import not_among
 from reelindex.operators.ordering import latest_per_key, union_all
 from reelindex.runtime import small_table
 from reelindex.schemas import DOCUMENT, LONG, record, strictly
@@ -28,6 +29,8 @@ RUN, DELETED = "_run", "_deleted"
 # Change folders are folded into one beyond this number, and into the snapshot beyond this share of its rows.
 MAX_CHANGE_FOLDERS = 16
 MAX_CHANGED_SHARE = 0.2
+# Spark broadcasts up to this many changed keys by itself, so sifting by them would only add jobs.
+MANY_KEYS = 5_000
 RETENTION_SECONDS = 24 * 3600
 
 
@@ -132,13 +135,14 @@ class KeyedTable:
         """Fold the changes together, or into the snapshot, if enough have piled up. The rows stay the same."""
         manifest = self._manifest()
         if manifest.changed_rows > MAX_CHANGED_SHARE * manifest.snapshot_rows:
-            folder, count = self._write(self._current(manifest))
+            folder, count = self._write(self._current(manifest, sifted=manifest.changed_rows > MANY_KEYS))
             self._publish(manifest, snapshot=folder, snapshot_rows=count, changes=[], changed_rows=0)
         elif len(manifest.changes) > MAX_CHANGE_FOLDERS:
             folder, count = self._write(self._one_per_key(self._scan(manifest.changes)))
             self._publish(manifest, changes=[folder], changed_rows=count)
 
-    def _current(self, manifest: _Manifest) -> DataFrame:
+    def _current(self, manifest: _Manifest, sifted: bool = False) -> DataFrame:
+        """``sifted`` keeps the snapshot out of the shuffle, but reads all its keys whatever filter follows."""
         snapshot = self._scan([manifest.snapshot])
         if not manifest.changes:
             return snapshot
@@ -148,7 +152,8 @@ class KeyedTable:
             changes = self._one_per_key(changes.unionByName(snapshot.join(keys, self.key, "left_semi")))
         elif len(manifest.changes) > 1:
             changes = self._one_per_key(changes)
-        return snapshot.join(keys, self.key, "left_anti").unionByName(changes.where(~F.col(DELETED)))
+        kept = not_among(snapshot, keys, self.key) if sifted else snapshot.join(keys, self.key, "left_anti")
+        return kept.unionByName(changes.where(~F.col(DELETED)))
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         if self._fold is None:
