@@ -21,7 +21,7 @@ from pyspark.sql.types import BooleanType, StructType
 from reelindex.folders import Folder
 from reelindex.operators.key_filter import not_among
 from reelindex.operators.ordering import latest_per_key, union_all
-from reelindex.runtime import small_table
+from reelindex.runtime import COMPRESSION, small_table
 from reelindex.schemas import DOCUMENT, LONG, record, strictly
 
 RUN, DELETED = "_run", "_deleted"
@@ -177,7 +177,7 @@ class KeyedTable:
         if self._order:
             rows = rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(self._partition_by)
-        writer.parquet(f"{self._folder.path}/{name}")
+        writer.parquet(f"{self._folder.path}/{name}", compression=COMPRESSION)
         self._own_folders_last_used[name] = time.monotonic()
         return name, written.get["rows"]
 

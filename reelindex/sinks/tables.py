@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelindex.folders import Folder
+from reelindex.runtime import COMPRESSION
 from reelindex.schemas import strictly
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` and return it as stored, so reading the result repeats no work."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
