@@ -16,6 +16,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelindex.functions.id_digests import digest_columns, id_digest
+from reelindex.operators.key_filter import among
 from reelindex.operators.ordering import union_all
 from reelindex.runtime import stage
 from reelindex.schemas import NAME_LISTS, PEOPLE_LISTS, STRING
@@ -68,20 +70,22 @@ def document_digests(documents: DataFrame) -> DataFrame:
 def catalogue_digests(catalogue: Catalogue) -> DataFrame:
     """What ``document_digests`` would give for the documents of all films."""
 
-    def facts(rows: DataFrame, film_id: str, origin: str, fact: Column) -> DataFrame:
-        return rows.dropna(subset=film_id).select(
-            F.xxhash64(film_id).alias("film"), F.lit(origin).alias("origin"), fact.alias("fact")
-        )
+    def hashed(rows: DataFrame, film_id: str) -> DataFrame:
+        return rows.dropna(subset=film_id).withColumn("film", F.xxhash64(film_id))
+
+    def facts(rows: DataFrame, origin: str, fact: Column) -> DataFrame:
+        return rows.select("film", F.lit(origin).alias("origin"), fact.alias("fact"))
 
     hashes = [_hash("id", "full_name").alias("person"), _hash("full_name").alias("name")]
-    persons = catalogue.persons.select(F.col("id").alias("person_id"), *hashes)
+    persons = catalogue.persons.select(*id_digest("id", "key"), *hashes)
+    credits = hashed(catalogue.listed_credits, "film_id").select("film", "role", *id_digest("person_id", "key"))
     genres = catalogue.genres.select(F.col("id").alias("genre_id"), _hash("name").alias("name"))
     name, person = F.coalesce("name", _hash(_no_text())), F.coalesce("person", _hash(_no_text(), _no_text()))
     credit_facts = F.explode(F.array(_fact("person", F.col("role"), person), _fact("name", F.col("role"), name)))
     all_facts = [
-        facts(catalogue.films, "id", "film", _hash("rating", "title", "description")),
-        facts(catalogue.listed_credits.join(persons, "person_id", "left"), "film_id", "credit", credit_facts),
-        facts(catalogue.tags.join(genres, "genre_id", "left"), "film_id", "tag", _genre_fact(name)),
+        facts(hashed(catalogue.films, "id"), "film", _hash("rating", "title", "description")),
+        facts(credits.join(persons, digest_columns("key"), "left"), "credit", credit_facts),
+        facts(hashed(catalogue.tags, "film_id").join(genres, "genre_id", "left"), "tag", _genre_fact(name)),
     ]
     untagged = F.when(F.bool_or(F.col("origin") == "tag"), 0).otherwise(_genre_fact(_hash(_no_text())))
     films = union_all(all_facts).distinct().groupBy("film").agg(
@@ -100,7 +104,8 @@ class Difference:
 
     def within(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``id`` lies in one of the ranges."""
-        return rows.join(self.ranges, _leading(F.xxhash64("id"), self.bits) == F.col("range"), "left_semi")
+        placed = rows.withColumn("range", _leading(F.xxhash64("id"), self.bits))
+        return among(placed, self.ranges, ["range"]).drop("range")
 
 
 def _leading(number: Column, bits: int) -> Column:

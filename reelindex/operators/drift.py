@@ -23,8 +23,11 @@ def _differs(column: str) -> Column:
     return ~(stored.eqNullSafe(rebuilt) | canonical(stored).eqNullSafe(canonical(rebuilt)))
 
 
-def compare_documents(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The ids that are 'missing' from the index, 'orphan' in it, or 'stale' in the listed ``fields``."""
+def compare_documents(stored: DataFrame, rebuilt: DataFrame, with_rebuilt: bool = False) -> DataFrame:
+    """The ids that are 'missing' from the index, 'orphan' in it, or 'stale' in the listed ``fields``.
+
+    ``with_rebuilt`` adds the columns of the rebuilt document, which are null for an orphan.
+    """
 
     def packed(documents: DataFrame, name: str) -> DataFrame:
         return documents.select("id", F.struct(*CONTENT_COLUMNS).alias(name))
@@ -36,6 +39,7 @@ def compare_documents(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         "id",
         one_sided.otherwise("stale").alias("status"),
         F.when(one_sided.isNull(), differing).otherwise(F.array()).alias("fields"),
+        *[f"rebuilt.{name}" for name in CONTENT_COLUMNS if with_rebuilt],
     )
     return findings.where((F.col("status") != "stale") | (F.size("fields") > 0))
 

@@ -65,5 +65,5 @@ class Reconciler:
 
 
 def _repairs(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    actions = compare_documents(stored, rebuilt).select("id", lookup(ACTIONS, "status").alias("action"))
-    return actions.join(rebuilt, "id", "left")
+    findings = compare_documents(stored, rebuilt, with_rebuilt=True)
+    return findings.select(lookup(ACTIONS, "status").alias("action"), *DOCUMENT_COLUMNS)
