@@ -1,0 +1,29 @@
+"""Term vectors that are learned block by block, against multiplying the whole matrix."""
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from reelindex.functions.analyzer import Analyzer
+from reelindex.models.features import term_bags
+from reelindex.models.related_terms import DEGREE_SMOOTHING, DIMENSIONS, PASSES, term_embeddings
+from reelindex.sources.tables import read_table
+from tests.support.shuffles import shuffles
+from tests.support.tables import write_tables
+
+
+def test_blocks_give_the_same_vectors_and_shuffle_none_per_film(spark, tmp_path):
+    rng, matrix = np.random.default_rng(0), np.zeros((10_000, 60))
+    for row in matrix:
+        row[rng.choice(60, 3, replace=False)] = 1
+    films = [(str(number), " ".join(f"w{term:02}" for term in row.nonzero()[0])) for number, row in enumerate(matrix)]
+    bags = term_bags(read_table(spark, write_tables(tmp_path, film_work=films), "film_work"), Analyzer())
+    noise = F.array(*[F.xxhash64(F.xxhash64("term"), F.lit(i + 1)) / 2.0**63 for i in range(DIMENSIONS)])
+    with shuffles(spark) as shuffled:
+        rows = sorted(term_embeddings(bags).withColumn("noise", noise).collect())
+
+    matrix /= np.sqrt(np.outer(matrix.sum(axis=1) + DEGREE_SMOOTHING, matrix.sum(axis=0) + DEGREE_SMOOTHING))
+    passed = np.linalg.matrix_power(matrix.T @ matrix, PASSES) @ np.array([row.noise for row in rows])
+    left, _, right = np.linalg.svd(passed, full_matrices=False)
+    expected = left @ right / np.linalg.norm(left, axis=1, keepdims=True)
+    assert np.allclose([row.vector for row in rows], expected)
+    assert shuffled.bytes < len(films) * DIMENSIONS * 8 * 2
