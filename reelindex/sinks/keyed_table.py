@@ -150,6 +150,9 @@ class KeyedTable:
         keys = changes.select(*self.key)
         if self._fold is not None:
             changes = self._one_per_key(changes.unionByName(snapshot.join(keys, self.key, "left_semi")))
+        elif len(manifest.changes) > 1 and sifted:
+            earlier, last = self._scan(manifest.changes[:-1]), self._scan(manifest.changes[-1:])
+            changes = self._one_per_key(not_among(earlier, last.select(*self.key), self.key)).unionByName(last)
         elif len(manifest.changes) > 1:
             changes = self._one_per_key(changes)
         kept = not_among(snapshot, keys, self.key) if sifted else snapshot.join(keys, self.key, "left_anti")

@@ -24,3 +24,17 @@ def test_untouched_rows_are_not_shuffled(spark, out, set_conf, monkeypatch, key,
         table.merge(rows(15_000, 21_000, "new").selectExpr("*", f"int(id) < 16000 AS {DELETED}"))
     assert_same_rows(table.read(), rows(0, 15_000, "old").union(rows(16_000, 21_000, "new")))
     assert is_filter_full or max(shuffled.rows) <= 6000
+
+
+def test_a_repeated_large_write_shuffles_only_its_keys(spark, out):
+    def rows(count: int, edition: int):
+        text = f"array_join(transform(sequence(1, 8), n -> sha2(concat_ws(' ', id, n, {edition}), 512)), '') AS text"
+        return spark.range(count).selectExpr("string(id) AS id", text)
+
+    table = KeyedTable(spark, out, record(id=STRING, text=STRING), ["id"])
+    table.replace(rows(10, 0))
+    table.merge(rows(3010, 1), compact=False)
+    with shuffles(spark) as shuffled:
+        table.merge(rows(3000, 2))
+    assert_same_rows(table.read(), rows(3000, 2).union(rows(3010, 1).where("int(id) >= 3000")))
+    assert shuffled.bytes < 3000 * 1024 / 4
