@@ -45,7 +45,9 @@ class Simplex:
             [apex] = simplex.apexes(pivot[None])
             if apex[-1] > _MIN_STEEPNESS * np.linalg.norm(apex):
                 base = np.vstack([np.pad(simplex.base, ((0, 0), (0, 1))), apex])
-                simplex = cls(np.vstack([simplex.pivots, pivot]), base)
+                # Edges of very unequal length can make the base singular in floating point, which no margin covers.
+                if np.isfinite(np.linalg.cond(base)):
+                    simplex = cls(np.vstack([simplex.pivots, pivot]), base)
         return simplex
 
     @classmethod

@@ -53,6 +53,14 @@ def test_bounds_enclose_every_distance_whatever_the_pivots(points, scale, pivots
         assert (lower <= exact).all() and (exact <= upper).all()
 
 
+def test_bounds_hold_when_one_edge_dwarfs_another():
+    points = np.array([[1, 0], [0, 1], [-(2**60), 0], [3, 4]])
+    exact = np.square(points.astype(object)[:, None] - points.astype(object)).sum(axis=2)
+    simplex = Simplex.over(points[:3])
+    lower, upper = simplex.bounds(simplex.apexes(points), simplex.apexes(points))
+    assert (lower <= exact).all() and (exact <= upper).all()
+
+
 def test_the_job_matches_plain_k_means(spark, sample_dir):
     assert_same_rows(embedding_clusters(spark, sample_dir).drop("n_compared"), expected_report(sample_dir))
 
